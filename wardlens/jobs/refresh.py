@@ -1,0 +1,110 @@
+"""Merging successive loads of FHIR messages into stored OMOP relations.
+
+A load is the messages received after the previous load and up to a given instant. It writes only
+the rows that it changes, and leaves the relations as a full rebuild would.
+"""
+
+from datetime import datetime, timedelta, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wardlens.operators import fhir, omop
+from wardlens.operators.fhir import RESOURCE_KEY, VERSION_ORDER
+from wardlens.operators.vocabulary import ConceptMap
+from wardlens.plans.frames import concurrently, stack
+from wardlens.plans.lookups import Lookup
+from wardlens.plans.scratch import checkpoint
+from wardlens.sources.datasets import read_tables
+from wardlens.sources.flat_tables import QUARANTINE
+from wardlens.sources.store import WITHDRAWN, Store
+
+APPLIED_LOADS = "applied_loads"
+_VERSIONS = "resource_versions"
+_PERIODS = "omop_observation_period"
+_VISITS = "omop_visit_occurrence"
+_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+
+# The relations that hold only some resources of their type, so that a new version can leave them.
+_SELECTIVE = ("omop_measurement", "omop_observation", "omop_death")
+
+
+def refresh_omop(spark: SparkSession, dataset: str, target: str, loads: int = 1) -> DataFrame:
+    """Apply the FHIR messages that arrived since the last run, in ``loads`` spans of equal time.
+
+    Each load is committed on its own, so a stop costs one load at most. Returns every stored row
+    by relation and FHIR id.
+    """
+    messages, concept_map = read_tables(spark, dataset, "fhir_messages", "concept_map")
+    concepts, store = ConceptMap(concept_map), Store(spark, target)
+    received = F.unix_micros("received_at")
+    first, last = _pending(messages, store).agg(F.min(received), F.max(received)).first()
+    if first is not None:
+        for number in range(1, loads + 1):
+            border = first + (last - first) * number // loads
+            apply_load(store, messages, concepts, _EPOCH + timedelta(microseconds=border))
+    elif _VERSIONS not in store:
+        _merge(store, messages, concepts)
+        store.commit()
+    return omop.record_list({name: store.read(name) for name in omop.RELATIONS})
+
+
+def apply_load(store: Store, messages: DataFrame, concepts: ConceptMap, through: datetime) -> bool:
+    """Merge and commit the pending messages received up to ``through``, which needs a zone.
+
+    Returns False, having changed nothing, if an earlier load already reached that instant.
+    """
+    if through.tzinfo is None:
+        raise ValueError("the end of a load needs a time zone")
+    applied = store.progress.setdefault(APPLIED_LOADS, [])
+    if applied and through <= datetime.fromisoformat(applied[-1]):
+        return False
+    end = F.lit(through.isoformat()).cast("timestamp")
+    _merge(store, _pending(messages, store).where(F.col("received_at") <= end), concepts)
+    applied.append(through.isoformat())
+    store.compact()
+    store.commit()
+    return True
+
+
+def _pending(messages: DataFrame, store: Store) -> DataFrame:
+    if applied := store.progress.get(APPLIED_LOADS):
+        return messages.where(F.col("received_at") > F.lit(applied[-1]).cast("timestamp"))
+    return messages
+
+
+def _merge(store: Store, messages: DataFrame, concepts: ConceptMap) -> None:
+    parsed = checkpoint(fhir.without_accepted_payloads(fhir.parse(messages)))
+    changed = checkpoint(fhir.current_versions(parsed))
+    replaced = changed.limit(0)
+    if _VERSIONS in store:
+        replaced = checkpoint(fhir.stored_versions(changed, store.history(_VERSIONS)))
+        changed = checkpoint(fhir.newer_versions(changed, replaced))
+
+    rows = omop.relations(changed, concepts)
+    keys = {name: [relation.source_id] for name, relation in omop.RELATIONS.items()}
+    if _VERSIONS in store:
+        for name in _SELECTIVE:
+            touched = fhir.of_type(changed, omop.RELATIONS[name].resource_type)
+            known = touched.join(replaced, RESOURCE_KEY, "semi").select("resource_id")
+            rows[name] = _or_withdrawn(rows[name], known.toDF(*keys[name]))
+        rows[_PERIODS] = _periods(store, rows[_VISITS], replaced)
+
+    rows[QUARANTINE], keys[QUARANTINE] = fhir.quarantine(parsed), ["message_id"]
+    rows[_VERSIONS] = changed.select(*RESOURCE_KEY, *VERSION_ORDER, "patient_id")
+    keys[_VERSIONS] = RESOURCE_KEY
+    concurrently(store.spark, lambda name: store.add(name, rows[name], keys[name]), rows)
+
+
+def _periods(store: Store, new_visits: DataFrame, replaced: DataFrame) -> DataFrame:
+    """The periods of every patient who gains or loses an encounter, from all their encounters."""
+    owners = [new_visits, fhir.of_type(replaced, "Encounter")]
+    patients = stack(rows.select("patient_id") for rows in owners).dropna().distinct()
+    stored = Lookup(patients, ["patient_id"]).join(store.read(_VISITS), "semi")
+    visits = stored.join(new_visits, "resource_id", "anti").unionByName(new_visits)
+    return _or_withdrawn(omop.observation_period(visits), patients)
+
+
+def _or_withdrawn(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``rows``, plus a withdrawal for each of ``keys`` that has no row."""
+    return stack([rows, keys.join(rows, keys.columns, "anti").withColumn(WITHDRAWN, F.lit(True))])
