@@ -7,9 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.helpers import settings
-from wardlens.plans.groups import GROUP_ROWS_SETTING
-from wardlens.plans.lookups import BROADCAST_BYTES_SETTING
+from tests.helpers import SKEW_SETTINGS, settings
 from wardlens.session import build_session
 
 
@@ -45,5 +43,5 @@ def small_dataset() -> str:
 @pytest.fixture
 def skew_plans(spark: SparkSession) -> Iterator[None]:
     """Make small data take the plans for hot keys and for tables too large to broadcast."""
-    with settings(spark, {GROUP_ROWS_SETTING: "12", BROADCAST_BYTES_SETTING: "0"}):
+    with settings(spark, SKEW_SETTINGS):
         yield

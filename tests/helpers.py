@@ -11,8 +11,14 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlens.plans.groups import GROUP_ROWS_SETTING
+from wardlens.plans.lookups import BROADCAST_BYTES_SETTING
+
 Rows = list[dict[str, Any]]
 
+# These make small data take the plans for hot keys and for tables too large to broadcast.
+SKEW_SETTINGS = {GROUP_ROWS_SETTING: "12", BROADCAST_BYTES_SETTING: "0"}
+
 
 def rows_of(result: DataFrame | pa.Table) -> Rows:
     """A result as dicts, with instants as naive UTC times."""

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wardlens.functions.labels import first_match
+
 _WITHOUT_SIGN = 2**63 - 1
 
 
@@ -18,4 +20,6 @@ def surrogate_key(text: Column | str) -> Column:
 
 def linked_id(link: Column, resource_type: str) -> Column:
     """The id in a FHIR link: the text after one leading ``<type>/`` or ``urn:uuid:``."""
-    return F.regexp_replace(link, rf"\A(?:{resource_type}/|urn:uuid:)", "")
+    prefixes = (f"{resource_type}/", "urn:uuid:")
+    cases = [(link.startswith(each), F.substr(link, F.lit(len(each) + 1))) for each in prefixes]
+    return first_match(cases, link)

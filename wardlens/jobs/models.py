@@ -16,6 +16,7 @@ from wardlens.operators import associations, features, labs, stays, targeting
 from wardlens.operators.categories import condition_categories
 from wardlens.plans.frames import side_by_side, stack
 from wardlens.plans.scratch import checkpoint
+from wardlens.sources.catalog import register_function, register_views
 from wardlens.sources.datasets import read_table, read_tables
 from wardlens.sources.store import Store, publish
 
@@ -127,6 +128,22 @@ def deploy_models(
     return stack(summaries)
 
 
+def open_models(spark: SparkSession, model_store: str) -> None:
+    """Let SQL query a model store's tables, and call its models as functions of their features.
+
+    For example: ``SELECT mortality_risk(age, total_conditions, total_visits) FROM ...``.
+    """
+    store = Store(spark, model_store)
+    register_views({name: store.read(name) for name in store.names()})
+    for name, kind, inputs in (
+        (readmission.MODEL_NAME, LogisticModel, readmission.TERMS),
+        (mortality.MODEL_NAME, LogisticModel, mortality.TERMS),
+        (segments.MODEL_NAME, SegmentModel, segments.COUNTS),
+    ):
+        if name in store:
+            register_function(spark, name, inputs, kind.load(store, name).formula())
+
+
 def validate_readmission_model(spark: SparkSession, dataset: str, target: str) -> DataFrame:
     """Cross-validate the readmission model by patient, and return each stay's held-out risk.
 

@@ -25,9 +25,9 @@ def weighted_cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return checkpoint(rows.groupBy(*columns).agg(F.count("*").alias(WEIGHT)))
 
 
-def feature_vector(values: Sequence[Column | str]) -> Column:
-    """The ``features`` column that Spark ML's estimators read."""
-    return array_to_vector(F.array(*values).cast("array<double>")).alias("features")
+def feature_vector(values: Sequence[str]) -> Column:
+    """SQL expressions as the ``features`` column that Spark ML's estimators read."""
+    return array_to_vector(F.array(*map(F.expr, values)).cast("array<double>")).alias("features")
 
 
 @dataclass(frozen=True)
@@ -55,12 +55,16 @@ class LogisticModel:
         slopes = dict(zip(terms, fitted.coefficients.toArray().tolist()))
         return cls(fitted.intercept, slopes, rows, positives)
 
-    def risk(self) -> Column:
-        """The probability of label 1 for a row with the model's terms; null if unfitted."""
+    def formula(self) -> str:
+        """SQL for the probability of label 1, given the model's terms; null if unfitted."""
         if not self.is_fitted:
-            return F.lit(None).cast("double")
-        terms = (F.col(term) * slope for term, slope in sorted(self.slopes.items()))
-        return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
+            return "CAST(NULL AS DOUBLE)"
+        terms = (f"{slope!r}D * {term}" for term, slope in sorted(self.slopes.items()))
+        return f"1 / (1 + exp(-({self.intercept!r}D + {' + '.join(terms)})))"
+
+    def risk(self) -> Column:
+        """``formula`` as a column."""
+        return F.expr(self.formula())
 
     def save(self, store: Store, name: str) -> DataFrame:
         """Store the model as a table with one row per term, or none if unfitted, and return it."""

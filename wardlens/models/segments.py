@@ -1,7 +1,9 @@
 """Patient archetypes: k-means on condition burden, polypharmacy and utilization."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,26 +34,27 @@ class SegmentModel:
     centres: tuple[Point, ...] = ()
     training_rows: int = 0
 
-    def standardized(self) -> list[Column]:
-        """A row's counts in standard units."""
+    def standardized(self) -> list[str]:
+        """SQL for a row's counts in standard units."""
         scaling = zip(COUNTS, self.means, self.spreads)
-        return [(F.col(count) - mean) / spread for count, mean, spread in scaling]
+        return [f"({count} - {mean!r}D) / {spread!r}D" for count, mean, spread in scaling]
 
-    def nearest(self) -> Column:
-        """A struct of the squared ``distance`` to a row's nearest centre and its ``segment_id``."""
-        point, options = self.standardized(), []
+    def nearest(self) -> str:
+        """SQL for a struct: the squared ``distance`` to the nearest centre, and its ``number``."""
+        options = []
         for number, centre in enumerate(self.centres, start=1):
-            distance = sum((value - at) * (value - at) for value, at in zip(point, centre))
-            segment = F.lit(number).cast("bigint")
-            options.append(F.struct(distance.alias("distance"), segment.alias("segment_id")))
-        return F.array_min(F.array(*options))
+            gaps = (f"pow({value} - {at!r}D, 2)" for value, at in zip(self.standardized(), centre))
+            options.append(f"struct({' + '.join(gaps)} AS distance, {number}L AS number)")
+        return f"array_min(array({', '.join(options)}))"
+
+    def formula(self) -> str:
+        """SQL for a row's segment, given its counts; null if unfitted."""
+        return f"{self.nearest()}.number" if self.centres else "CAST(NULL AS BIGINT)"
 
     def assign(self, patient_features: DataFrame) -> DataFrame:
         """The persons with a known age, with their ``segment_id``; none if nothing was fitted."""
-        persons = patient_features.where(F.col("age").isNotNull())
-        if not self.centres:
-            return persons.withColumn("segment_id", F.lit(None).cast("bigint")).limit(0)
-        return persons.withColumn("segment_id", self.nearest()["segment_id"])
+        persons = patient_features.where(F.col("age").isNotNull() & F.lit(bool(self.centres)))
+        return persons.withColumn("segment_id", F.expr(self.formula()))
 
     def save(self, store: Store, name: str = MODEL_NAME) -> DataFrame:
         """Store the model as a table with one row per segment, and return it."""
@@ -93,22 +96,32 @@ def fit(patient_features: DataFrame, segments: int = 5, starts: int = 3) -> Segm
     variances = (square - average**2 for square, average in zip(squares, means))
     scaling = tuple(means), tuple(variance**0.5 if variance > 0 else 1.0 for variance in variances)
 
+    located = feature_vector(SegmentModel(*scaling).standardized())
+
+    def model_at(centres: Iterable[np.ndarray]) -> SegmentModel:
+        points = (tuple(centre.tolist()) for centre in centres)
+        return SegmentModel(*scaling, tuple(sorted(points, key=lambda at: (sum(at), at))), persons)
+
+    if cell_count <= segments:
+        return model_at(row.features.toArray() for row in cells.select(located).collect())
+
     # Seeded starts repeat only if the same cells lie in the same order in the same partitions.
     points = checkpoint(
         cells.repartition(1 + cell_count // _CELLS_PER_TASK, *COUNTS)
         .sortWithinPartitions(*COUNTS)
-        .select(feature_vector(SegmentModel(*scaling).standardized()), WEIGHT)
+        .select(located, WEIGHT)
     )
 
     def cluster(seed: int) -> SegmentModel:
-        solver = KMeans(k=segments, weightCol=WEIGHT, seed=seed, initSteps=5, maxIter=100, tol=1e-3)
-        centres = (tuple(centre.tolist()) for centre in solver.fit(points).clusterCenters())
-        return SegmentModel(*scaling, tuple(sorted(centres, key=sum)), persons)
+        solver = KMeans(
+            k=segments, weightCol=WEIGHT, seed=seed, initSteps=segments, maxIter=100, tol=1e-3
+        )
+        return model_at(solver.fit(points).clusterCenters())
 
     def shortfall(model: SegmentModel) -> Column:
         """Lower is better: first more segments in use, then less squared distance."""
-        nearest = model.nearest()
-        used = F.size(F.collect_set(nearest["segment_id"]))
+        nearest = F.expr(model.nearest())
+        used = F.size(F.collect_set(nearest["number"]))
         return F.struct(-used, F.round(mean(nearest["distance"]), 9))
 
     models = concurrently(cells.sparkSession, cluster, range(starts))

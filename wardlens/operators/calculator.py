@@ -64,11 +64,12 @@ def grid_excess(
     baselines: DataFrame, by: Sequence[str] = (), grid: Grid = DEFAULT_GRID, program: Program = HRRP
 ) -> DataFrame:
     """The unrounded figures of each baseline, category and scenario of ``grid``."""
+    lines = baselines.withColumn("rate_multiplier", _each(grid.multipliers))
     if by:
-        # A few baseline rows look too small to spread, but each is about to become a whole grid.
-        baselines = baselines.repartition(shuffle_partitions(baselines.sparkSession), *by)
-    rates = category_rates(baselines).withColumn("rate_multiplier", _each(grid.multipliers))
-    adjusted = _adjust_rates(rates, program).withColumn("base_drg_revenue", _each(grid.revenues))
+        # These rows look too small to spread, but each is about to become a line of the grid.
+        lines = lines.repartition(shuffle_partitions(lines.sparkSession), *by, "rate_multiplier")
+    adjusted = _adjust_rates(category_rates(lines), program)
+    adjusted = adjusted.withColumn("base_drg_revenue", _each(grid.revenues))
     return _price_excess(_scale_discharges(adjusted, program))
 
 

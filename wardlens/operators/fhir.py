@@ -5,7 +5,6 @@ of the wrong shape is therefore null and spoils no other, and unused fields cost
 """
 
 import operator
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +15,7 @@ from wardlens.functions.labels import first_match
 from wardlens.functions.times import fhir_time, utc_day
 from wardlens.plans.frames import latest
 from wardlens.plans.lookups import Lookup, salted_join
-from wardlens.sources.fhir_schema import ADDRESSES, DURATION, EXTENSIONS, LINKS, RESOURCES
+from wardlens.sources.fhir_schema import COMMON_FIELDS, RESOURCES
 
 RESOURCE_KEY = ["resource_type", "resource_id"]
 VERSION_ORDER = ["last_updated", "message_id"]
@@ -42,8 +41,9 @@ def parse(messages: DataFrame, *resource_types: str) -> DataFrame:
     return (
         _with_document(messages)
         .withColumns({"resource_type": _read("resourceType"), "resource_id": _read("id")})
-        .withColumns({"reason": reason, **_fields(resource_types)})
-        .drop("document")
+        .withColumns({"reason": reason, **_as_sent(resource_types)})
+        .withColumns(_interpreted(resource_types))
+        .drop("document", "quantity", "extension")
     )
 
 
@@ -186,55 +186,50 @@ def _read(path: str, data_type: str = "string") -> Column:
     return F.try_variant_get("document", f"$[0].{path}", data_type)
 
 
-def _fields(resource_types: tuple[str, ...]) -> dict[str, Column]:
-    """The columns that all types share, followed by the details of the given types."""
+def _as_sent(resource_types: tuple[str, ...]) -> dict[str, Column]:
+    """Each declared field, read from the document exactly once."""
     kind = F.col("resource_type")
-
-    def read_by_type(paths: dict[str, str]) -> Column:
-        cases = [(kind == name, _read(path)) for name, path in paths.items()]
-        return first_match(cases).cast("string")
-
-    def shared(name: str) -> Column:
-        fields = {each: RESOURCES[each].fields().get(name) for each in resource_types}
-        return read_by_type({each: field.path for each, field in fields.items() if field})
-
-    patient = read_by_type({name: RESOURCES[name].patient_path for name in resource_types})
-    patient_id = F.when(kind == "Patient", patient).otherwise(linked_id(patient, "Patient"))
-    quantity = _read("valueQuantity.value", "variant")
-    is_number = F.schema_of_variant(quantity).rlike("^(BIGINT|DECIMAL|DOUBLE)")
+    cases = {name: [] for name in ("patient_id", "code", "start_time", "end_time")}
+    nested = {}
+    for resource_type in resource_types:
+        schema, is_type = RESOURCES[resource_type], kind == resource_type
+        cases["patient_id"].append((is_type, _read(schema.patient_path)))
+        for name, field in schema.fields().items():
+            cases[name].append((is_type, _read(field.path)))
+        for field in schema.nested:
+            nested[field.column] = F.when(is_type, _read(field.path, field.data_type))
     return {
-        "patient_id": F.nullif(patient_id, F.lit("")),
-        "last_updated": fhir_time(_read("meta.lastUpdated")),
-        "code": shared("code"),
-        "status": _read("status"),
-        "start_time": fhir_time(shared("start_time")),
-        "end_time": fhir_time(shared("end_time")),
-        "value": F.when(is_number, _read("valueQuantity.value", "double")),
-        "unit": _read("valueQuantity.unit"),
-        **{
-            detail: F.when(kind == name, _DETAILS[detail]())
-            for name in resource_types
-            for detail in RESOURCES[name].details
-        },
+        **{name: first_match(by_type).cast("string") for name, by_type in cases.items()},
+        **{field.column: _read(field.path, field.data_type) for field in COMMON_FIELDS},
+        **nested,
     }
 
 
-def _birth_precision() -> Column:
-    length = F.length(_read("birthDate"))
-    return first_match([(length == 4, "year"), (length == 7, "month"), (length > 7, "day")])
+def _interpreted(resource_types: tuple[str, ...]) -> dict[str, Column]:
+    """What the fields of ``_as_sent`` mean: ids for links, instants for text, and so on."""
+    link, quantity = F.col("patient_id"), F.col("quantity.value")
+    patient_id = F.when(F.col("resource_type") == "Patient", link).when(
+        ~link.isin("", "Patient/", "urn:uuid:"), linked_id(link, "Patient")
+    )
+    is_number = F.left(F.schema_of_variant(quantity), F.lit(7)).isin("BIGINT", "DECIMAL", "DOUBLE")
+    columns = {
+        "patient_id": patient_id,
+        **{name: fhir_time(F.col(name)) for name in ("last_updated", "start_time", "end_time")},
+        "value": F.when(is_number, quantity.try_cast("double")),
+        "unit": F.col("quantity.unit"),
+    }
+    if "Patient" in resource_types:
+        length = F.length("start_time")
+        precisions = [(length == 4, "year"), (length == 7, "month"), (length > 7, "day")]
+        columns["birth_precision"] = F.when(
+            F.col("resource_type") == "Patient", first_match(precisions)
+        )
+        columns |= {name: _extension(f"/{name}") for name in ("race", "ethnicity")}
+    if "DiagnosticReport" in resource_types:
+        columns["result"] = F.col("result.reference")
+    return columns
 
 
 def _extension(url_ending: str) -> Column:
-    extensions = _read("extension", EXTENSIONS)
-    matching = F.filter(extensions, lambda extension: extension["url"].endswith(url_ending))
+    matching = F.filter("extension", lambda extension: extension["url"].endswith(url_ending))
     return F.get(matching, 0)["valueString"]
-
-
-_DETAILS: dict[str, Callable[[], Column]] = {
-    "birth_precision": _birth_precision,
-    "race": lambda: _extension("/race"),
-    "ethnicity": lambda: _extension("/ethnicity"),
-    "address": lambda: _read("address", ADDRESSES),
-    "supply_duration": lambda: _read("dispenseRequest.expectedSupplyDuration", DURATION),
-    "result": lambda: _read("result", LINKS)["reference"],
-}

@@ -4,3 +4,21 @@ A query that publishes tables does so in a scratch folder; call the matching job
 ``wardlens.jobs`` or ``wardlens.streaming`` to keep them. The ``*_sql`` modules restate the
 results in DuckDB SQL, as an independent check that the tests run.
 """
+
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+AREAS = ("fhir", "omop", "readmissions", "penalties", "population", "labs", "models", "streams")
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every ready-made query by name."""
+    modules = [import_module(f"{__name__}.{area}") for area in AREAS]
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if getattr(member, "__module__", None) == module.__name__ and not name.startswith("_")
+    }

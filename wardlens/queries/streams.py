@@ -3,54 +3,38 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
-from wardlens.jobs.models import STAY_TABLES, train_readmission_model
-from wardlens.operators.categories import condition_categories
+from wardlens.jobs import streams as jobs
+from wardlens.jobs.models import train_readmission_model
 from wardlens.plans.scratch import scratch_folder
-from wardlens.sources import flat_tables
-from wardlens.sources.datasets import read_table, read_tables
+from wardlens.sources.datasets import read_table
 from wardlens.sources.store import Store
-from wardlens.sources.streams import replay_table
-from wardlens.streaming import fhir_feed, visit_feed
+from wardlens.sources.streams import write_batches
 
 
 def fhir_stream_ingest(spark: SparkSession, dataset: str) -> DataFrame:
     """The flat FHIR tables after all messages have streamed in."""
-    store = _replayed(spark, dataset, "fhir_messages", fhir_feed.ingest_messages)
-    return flat_tables.read_resources(store).select(*flat_tables.SUMMARY_COLUMNS)
+    return _replay(spark, dataset, "fhir_messages", jobs.ingest_messages)
 
 
 def stream_visit_volume(spark: SparkSession, dataset: str) -> DataFrame:
     """The monthly visit counts after all messages have streamed in."""
-    store = _replayed(spark, dataset, "fhir_messages", fhir_feed.track_visit_volume)
-    return store.read(fhir_feed.VISIT_VOLUME)
+    return _replay(spark, dataset, "fhir_messages", jobs.track_visit_volume)
 
 
 def stream_abnormal_labs(spark: SparkSession, dataset: str) -> DataFrame:
     """The alerts on streamed lab results that lie far from the stored population mean."""
-    measurements = read_table(spark, dataset, "measurement")
-
-    def start(messages: DataFrame, target: str) -> StreamingQuery:
-        return fhir_feed.flag_abnormal_labs(messages, measurements, target)
-
-    return _replayed(spark, dataset, "fhir_messages", start).read(fhir_feed.LAB_ALERTS)
+    return _replay(spark, dataset, "fhir_messages", jobs.flag_abnormal_labs, dataset)
 
 
 def stream_readmission_flags(spark: SparkSession, dataset: str) -> DataFrame:
     """The index admissions and their flags after all visits have streamed in."""
-    store = _replayed(spark, dataset, "visit_occurrence", visit_feed.track_readmissions)
-    return store.read(visit_feed.INDEX_ADMISSIONS)
+    return _replay(spark, dataset, "visit_occurrence", jobs.track_readmissions)
 
 
 def stream_err_monitor(spark: SparkSession, dataset: str) -> DataFrame:
     """Each hospital's ratios and open alerts after all visits have streamed in."""
-    diagnoses = condition_categories(read_table(spark, dataset, "condition_occurrence"))
-
-    def start(visits: DataFrame, target: str) -> StreamingQuery:
-        return visit_feed.monitor_err(visits, diagnoses, target)
-
-    return _replayed(spark, dataset, "visit_occurrence", start).read(visit_feed.ERR_RATIOS)
+    return _replay(spark, dataset, "visit_occurrence", jobs.monitor_err, dataset)
 
 
 def stream_discharge_risk(spark: SparkSession, dataset: str) -> DataFrame:
@@ -58,18 +42,13 @@ def stream_discharge_risk(spark: SparkSession, dataset: str) -> DataFrame:
     models = Store(spark, scratch_folder(spark))
     train_readmission_model(models, dataset)
     models.commit()
-    records = read_tables(spark, dataset, *STAY_TABLES)
-
-    def start(visits: DataFrame, target: str) -> StreamingQuery:
-        return visit_feed.score_discharges(visits, *records, models.root.uri, target)
-
-    return _replayed(spark, dataset, "visit_occurrence", start).read(visit_feed.DISCHARGE_SCORES)
+    job = jobs.score_discharges
+    return _replay(spark, dataset, "visit_occurrence", job, dataset, models.root.uri)
 
 
-def _replayed(
-    spark: SparkSession, dataset: str, table: str, start: Callable[[DataFrame, str], StreamingQuery]
-) -> Store:
+def _replay(
+    spark: SparkSession, dataset: str, table: str, job: Callable[..., DataFrame], *places: str
+) -> DataFrame:
     folder = scratch_folder(spark)
-    stream = replay_table(read_table(spark, dataset, table), table, f"{folder}/landing")
-    start(stream, f"{folder}/tables").awaitTermination()
-    return Store(spark, f"{folder}/tables")
+    files = write_batches(read_table(spark, dataset, table), f"{folder}/landing")
+    return job(spark, f"{folder}/landing", f"{folder}/tables", *places, files_per_batch=files)

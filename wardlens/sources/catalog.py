@@ -1,8 +1,8 @@
 """Making stored tables queryable by name in SQL."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.sources.store import Store
 
@@ -13,11 +13,17 @@ def register_views(tables: Mapping[str, DataFrame]) -> None:
         rows.createOrReplaceTempView(name)
 
 
+def register_function(spark: SparkSession, name: str, inputs: Sequence[str], formula: str) -> None:
+    """Let this session's SQL call a formula of numeric ``inputs``. Spark inlines it in the plan."""
+    signature = ", ".join(f"{each} DOUBLE" for each in inputs)
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({signature}) RETURN {formula}")
+
+
 def register_table(store: Store, name: str, database: str, description: str) -> str:
     """List a table that was written whole in the catalog, for all sessions; return its full name.
 
-    The catalog entry is external. A rerun points it at the new files in a single step, and column
-    descriptions come from the ``comment`` metadata of the stored schema.
+    The entry is external, so changing it touches no files. A rerun with the same columns points it
+    at the new files in a single step. Column descriptions come from the schema's ``comment``s.
     """
     spark = store.spark
     (folder,) = store.folders(name)
@@ -25,12 +31,17 @@ def register_table(store: Store, name: str, database: str, description: str) ->
     if not spark.catalog.databaseExists(database):
         home = _quoted(f"{store.root.uri}/_database")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION {home}", [database])
+    schema = store.read(name).schema
     if spark.catalog.tableExists(table):
-        spark.sql(f"ALTER TABLE IDENTIFIER(?) SET LOCATION {_quoted(folder)}", [table])
-        spark.sql(f"COMMENT ON TABLE IDENTIFIER(?) IS {_quoted(description)}", [table])
-        spark.catalog.refreshTable(table)
-    else:
-        spark.catalog.createTable(table, folder, "parquet", store.read(name).schema, description)
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} exists and owns its data; it won't be replaced")
+        if spark.table(table).schema == schema:
+            spark.sql(f"ALTER TABLE IDENTIFIER(?) SET LOCATION {_quoted(folder)}", [table])
+            spark.sql(f"COMMENT ON TABLE IDENTIFIER(?) IS {_quoted(description)}", [table])
+            spark.catalog.refreshTable(table)
+            return table
+        spark.sql("DROP TABLE IDENTIFIER(?)", [table])
+    spark.catalog.createTable(table, folder, "parquet", schema, description)
     return table
 
 

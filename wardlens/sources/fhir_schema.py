@@ -8,19 +8,24 @@ from typing import NamedTuple
 
 
 class Field(NamedTuple):
-    """A value's path in the resource and its column in the flat table."""
+    """A value's path in the resource, the column that it is read into, and its type."""
 
     path: str
     column: str
+    data_type: str = "string"
 
 
 class ResourceSchema(NamedTuple):
-    """Where a resource type keeps its code, times and patient, and which details it adds."""
+    """Where a resource type keeps its code, times, patient and ``nested`` lists and objects.
+
+    ``details`` names the further columns of its flat table, which are derived from these.
+    """
 
     code: Field
     start_time: Field
     end_time: Field | None = None
     patient_path: str = "subject.reference"
+    nested: tuple[Field, ...] = ()
     details: tuple[str, ...] = ()
 
     def fields(self) -> dict[str, Field]:
@@ -29,7 +34,16 @@ class ResourceSchema(NamedTuple):
         return {name: field for name, field in shared.items() if field}
 
 
+# Read from resources of every type. A quantity's value stays a variant, to tell 5 from "5".
+COMMON_FIELDS = (
+    Field("meta.lastUpdated", "last_updated"),
+    Field("status", "status"),
+    Field("valueQuantity", "quantity", "struct<value: variant, unit: string>"),
+)
+
 _CODE = Field("code.coding[0].code", "code")
+_ADDRESS = "struct<line: array<string>, city: string, state: string, postalCode: string>"
+_DURATION = "struct<value: double, unit: string>"
 
 RESOURCES = {
     "Patient": ResourceSchema(
@@ -37,6 +51,10 @@ RESOURCES = {
         Field("birthDate", "birth_date"),
         Field("deceasedDateTime", "deceased_date"),
         patient_path="id",
+        nested=(
+            Field("address", "address", f"array<{_ADDRESS}>"),
+            Field("extension", "extension", "array<struct<url: string, valueString: string>>"),
+        ),
         details=("birth_precision", "race", "ethnicity", "address"),
     ),
     "Encounter": ResourceSchema(
@@ -51,19 +69,19 @@ RESOURCES = {
     "MedicationRequest": ResourceSchema(
         Field("medicationCodeableConcept.coding[0].code", "medication_code"),
         Field("authoredOn", "authored_on"),
+        nested=(Field("dispenseRequest.expectedSupplyDuration", "supply_duration", _DURATION),),
         details=("supply_duration",),
     ),
     "Observation": ResourceSchema(_CODE, Field("effectiveDateTime", "effective_date")),
-    "DiagnosticReport": ResourceSchema(_CODE, Field("issued", "issued"), details=("result",)),
+    "DiagnosticReport": ResourceSchema(
+        _CODE,
+        Field("issued", "issued"),
+        nested=(Field("result", "result", "array<struct<reference: string>>"),),
+        details=("result",),
+    ),
     "Immunization": ResourceSchema(
         Field("vaccineCode.coding[0].code", "vaccine_code"),
         Field("occurrenceDateTime", "occurrence_date"),
         patient_path="patient.reference",
     ),
 }
-
-# The types of the nested details.
-ADDRESSES = "array<struct<line: array<string>, city: string, state: string, postalCode: string>>"
-EXTENSIONS = "array<struct<url: string, valueString: string>>"
-LINKS = "array<struct<reference: string>>"
-DURATION = "struct<value: double, unit: string>"

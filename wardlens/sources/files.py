@@ -10,9 +10,11 @@ class Location:
 
     def __init__(self, spark: SparkSession, uri: str) -> None:
         self.spark = spark
-        self.uri = str(uri).rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(uri))
+        self._files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        # The full form means the same place to the catalog, which has its own base folder.
+        self._path = self._files.makeQualified(path)
+        self.uri = self._path.toString()
 
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.uri}/{name}")

@@ -54,6 +54,8 @@ _COLUMNS = {
         target_code string""",
 }
 
+TABLES = tuple(_COLUMNS)
+
 # Columns beyond the standard model. A table may lack them, and they are then read as null.
 _OPTIONAL_COLUMNS = {"visit_occurrence": "hospital_id bigint"}
 

@@ -12,9 +12,10 @@ import json
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from itertools import count
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -52,6 +53,7 @@ class Store:
         self.progress: dict[str, Any] = {}
         self._tables: dict[str, _Table] = {}
         self._commits = self.root / "_commits"
+        self._writes = count()
         self.next_commit = 1
         if names := [name for name in self._commits.names() if name.endswith(".json")]:
             state = json.loads((self._commits / names[-1]).read_text())
@@ -84,7 +86,7 @@ class Store:
         key, schema = self._tables[name].key, StructType.fromJson(self._tables[name].schema)
         if not (key and later):
             return self.history(name)
-        marked = StructType(list(schema)).add(WITHDRAWN, "boolean").add(_CHANGE_NUMBER, "integer")
+        marked = StructType(list(schema)).add(WITHDRAWN, "boolean").add(_CHANGE_NUMBER, "long")
         changes = self.spark.read.schema(marked).parquet(*later)
         untouched = self.spark.read.schema(schema).parquet(first).join(changes, key, "anti")
         kept = latest(changes, key, [_CHANGE_NUMBER]).where(~F.col(WITHDRAWN).eqNullSafe(True))
@@ -120,7 +122,7 @@ class Store:
         removes that row instead if it has a ``WITHDRAWN`` column that is true.
         """
         if name in self:
-            written = rows.withColumn(_CHANGE_NUMBER, F.lit(self.next_commit))
+            written = rows.withColumn(_CHANGE_NUMBER, self._change_number())
         elif WITHDRAWN in rows.columns:
             written = rows.where(~F.col(WITHDRAWN).eqNullSafe(True)).drop(WITHDRAWN)
         else:
@@ -132,7 +134,7 @@ class Store:
     def add_each(self, rows: DataFrame, by: str, layouts: Mapping[str, Layout]) -> None:
         """Like ``add`` for several tables in one pass; column ``by`` names each row's table."""
         folder = _new_folder("tables")
-        numbered = rows.withColumn(_CHANGE_NUMBER, F.lit(self.next_commit))
+        numbered = rows.withColumn(_CHANGE_NUMBER, self._change_number())
         numbered.write.partitionBy(by).parquet(f"{self.root.uri}/{folder}")
         for name, layout in layouts.items():
             part = f"{folder}/{by}={name}"
@@ -163,6 +165,10 @@ class Store:
         data = self.root / "data"
         return [f"{data.uri}/{name}" for name in data.names() if name not in used]
 
+    def _change_number(self) -> Column:
+        """A number that grows from commit to commit, and from write to write within one."""
+        return F.lit(self.next_commit * 2**32 + next(self._writes))
+
     def _extend(self, name: str, schema: StructType, folder: str, key: Sequence[str]) -> None:
         table = self._tables.setdefault(name, _Table(schema.jsonValue(), [], []))
         table.folders.append(folder)

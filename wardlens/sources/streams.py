@@ -18,13 +18,12 @@ def stream_table(
     return reader.parquet(folder)
 
 
-def replay_table(rows: DataFrame, table: str, folder: str, batches: int = 3) -> DataFrame:
-    """Stream a stored table's rows unchanged, in several batches, by way of a new ``folder``.
+def write_batches(rows: DataFrame, folder: str, batches: int = 3) -> int:
+    """Copy a stored table into a new landing folder; return how many files make one batch.
 
-    Rows are dealt out regardless of time and id, so records come late and copies arrive apart.
-    Use it to backfill a streaming job or to compare it with its batch twin.
+    Rows are dealt out unchanged and regardless of time and id, so records come late and copies
+    arrive apart. Use it to backfill a streaming job or to compare it with its batch twin.
     """
-    spark = rows.sparkSession
-    files_per_batch = ceil(shuffle_partitions(spark) / batches)
+    files_per_batch = ceil(shuffle_partitions(rows.sparkSession) / batches)
     rows.repartition(batches * files_per_batch).write.parquet(folder)
-    return stream_table(spark, folder, table, files_per_batch)
+    return files_per_batch
