@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import column_by, rows_of
 from wardlens.functions.keys import linked_id, surrogate_key
-from wardlens.functions.numbers import finite, rounded_ratio
+from wardlens.functions.numbers import finite, rounded, rounded_ratio
 from wardlens.functions.times import fhir_time, utc_day, utc_midnight
 
 
@@ -28,6 +28,16 @@ def test_ratios_round_exact_halves_away_from_zero(spark):
         assert row["got"] == float(exact)
 
 
+def test_rounding_doubles_agrees_with_whole_number_arithmetic(spark):
+    points, discharges = F.col("id") % 5_000, F.floor(F.col("id") / 5_000) * 37 + 1
+    excess = discharges * rounded(points / 10_000 * 1.15, 12)
+    millionths = discharges * points * 115
+    agrees = (rounded(excess, 1) == rounded_ratio(millionths, F.lit(10**6), 1)) & (
+        rounded(excess * 13_500, 2) == rounded_ratio(millionths * 13_500, F.lit(10**6), 2)
+    )
+    assert spark.range(1_000_000).where(~agrees).count() == 0
+
+
 def test_a_ratio_over_zero_is_null(spark):
     assert spark.range(1).select(rounded_ratio(F.lit(1), F.col("id"), 2)).first()[0] is None
 

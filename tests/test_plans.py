@@ -90,12 +90,12 @@ def test_long_text_counts_against_the_broadcast_limit(spark):
         assert not fits_broadcast(spark.range(10).select(F.lit("long" * 500).alias("code")))
 
 
-@pytest.mark.parametrize("group_rows", ["100000", "40"])
+@pytest.mark.parametrize("group_rows", ["100000", "3"])
 def test_cooccurrence_with_an_owner_of_many_blocks(spark, group_rows):
     rng = random.Random(5)
     vocabulary = [f"c{number}" for number in range(5 * BLOCK_CODES)]
     baskets = [vocabulary, *(rng.sample(vocabulary[:12], rng.randrange(1, 6)) for _ in range(80))]
-    on_rows, on_columns = set(vocabulary[::2]), set(vocabulary[::3])
+    on_rows, on_columns = set(vocabulary[::4]), set(vocabulary[::3])
     holdings = [
         {"owner": owner, "code": code, "is_row": code in on_rows, "is_column": code in on_columns}
         for owner, basket in enumerate(baskets)

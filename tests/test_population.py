@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tests.builders import diagnosis, frame, lab_value
 from tests.helpers import assert_matches_sql, column_by, keyed, rows_of
 from wardlens.operators import associations, labs, population
-from wardlens.plans.cooccurrence import BLOCK_CODES
 from wardlens.queries import labs as lab_queries
 from wardlens.queries import population as queries
 from wardlens.queries.population_sql import EXACT_CONDITION_PREVALENCE
@@ -38,7 +37,7 @@ def test_a_pair_needs_more_than_ten_patients_and_is_ordered_as_text(spark):
 
 
 def test_the_best_pair_may_consist_of_less_common_codes(spark):
-    alone = [[f"common {number}"] for number in range(BLOCK_CODES + 5)] * 20
+    alone = [[f"common {number}"] for number in range(associations.LEADING_CODES + 5)] * 20
     together = [["common 0", "common 1"]] * 11 + [["rare a", "rare b"]] * 12
     best = associations.comorbidity_pairs(holding(spark, alone + together), count=1)
     assert column_by(best, "condition_a", "co_occurrence_count") == {"rare a": 12}
@@ -77,6 +76,15 @@ def test_percentiles_stay_within_their_rank_error(spark, dataset):
             assert ordered[low - 1] <= row[name] <= ordered[high - 1]
 
 
+def test_percentiles_of_a_large_group_are_close(spark):
+    size = 1_000_000
+    measurements = spark.range(size).selectExpr(
+        "'a' AS measurement_source_value", "'u' AS unit_source_value", "double(id) value_as_number"
+    )
+    (row,) = rows_of(labs.approx_lab_percentiles(measurements))
+    assert all(abs(row[name] / size - share) < 0.002 for name, share in labs.PERCENTILES.items())
+
+
 def test_percentiles_ignore_odd_values(spark):
     rows = [lab_value(1, "a", value) for value in (2.5, 2.5, None, math.nan, math.inf)]
     (row,) = rows_of(labs.approx_lab_percentiles(frame(spark, "measurement", rows)))

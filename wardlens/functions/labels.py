@@ -1,5 +1,6 @@
 """Small fixed mappings, compiled into the plan so that they need no join."""
 
+import json
 from collections.abc import Mapping
 from typing import Any
 
@@ -7,6 +8,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def constant(value: Any, data_type: str) -> Column:
+    """A list or dict as a single literal, which is one call to the JVM however long it is."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def first_match(cases: list[tuple[Column, Any]], default: Any = None) -> Column:
     """The value of the first case whose condition holds, else ``default``."""
     if not cases:

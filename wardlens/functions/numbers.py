@@ -6,6 +6,8 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_TIE_STRETCH = 1 + 4e-15
+
 
 def is_finite(column: str) -> Column:
     """True for ordinary numbers. Spark sorts NaN above infinity, so two bounds rule it out."""
@@ -17,9 +19,14 @@ def finite(column: str) -> Column:
     return F.when(is_finite(column), F.col(column))
 
 
-def exact(number: float) -> Column:
-    """A literal with the decimal value that ``number`` is written as."""
-    return F.lit(Decimal(str(number)))
+def rounded(value: Column | str, digits: int) -> Column:
+    """Round a double that stands for a short decimal, with halves going away from zero.
+
+    A few multiplications can leave an exact half just short, as in 28 * 0.0125. Stretching the
+    value by more than that error, and far less than its last decimal place, restores the tie.
+    """
+    value = F.col(value) if isinstance(value, str) else value
+    return F.rint(value * (10**digits * _TIE_STRETCH)) / 10**digits
 
 
 def rounded_ratio(numerator: Column, denominator: Column, digits: int) -> Column:
@@ -29,7 +36,7 @@ def rounded_ratio(numerator: Column, denominator: Column, digits: int) -> Column
     further digit by integer division, and that digit decides. A zero denominator gives null.
     """
     scale = 10 ** (digits + 1)
-    cut = F.call_function("div", numerator * exact(scale), F.when(denominator != 0, denominator))
+    cut = F.call_function("div", numerator * F.lit(Decimal(scale)), F.nullifzero(denominator))
     return F.round(cut, -1) / scale
 
 

@@ -1,79 +1,40 @@
 """Forecasts of population lab means, from an ARIMA model per series.
 
-Spark reduces the measurements to one value per series and calendar month and hands each series
-to a task. There, a few ARIMA(p, d, 0) candidates with an optional trend and yearly wave are
-fitted by least squares, and the corrected Akaike criterion picks one. The fitted models are rows
-of a table, which a column expression rolls forward.
+Spark reduces the measurements to one value per series and calendar month, which bounds a series,
+and hands each to a task to be fitted. The fitted models are rows of a table, and a column
+expression rolls them forward.
 """
 
-import math
-from itertools import product
-
-import numpy as np
-import pandas as pd
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlens.models import arima
 from wardlens.operators.labs import SERIES
 from wardlens.plans.scratch import checkpoint
 
 MODEL_NAME = "lab_trend_forecast"
 
-# A month's value is ``lag_weights`` times the three values before it, latest first, plus
-# ``time_weights`` times (1, t, sin, cos), where t counts months from ``last_month``.
 _MODEL_SCHEMA = """
-    loinc_code string, unit string, last_month date, training_rows bigint, ar_order int,
-    differences int, lag_weights array<double>, time_weights array<double>,
+    loinc_code string, unit string, last_month date, training_rows bigint, ar_order bigint,
+    differences bigint, lag_weights array<double>, time_weights array<double>,
     recent array<double>, lowest double, highest double"""
-_LAGS = 3
-_RADIANS_PER_MONTH = 2 * math.pi / 12
-_MONTHS_FOR_A_WAVE = 24
+
+# The helper travels with the tasks, so executors needn't have this package installed.
+cloudpickle.register_pickle_by_value(arima)
 
 
 def fit(series: DataFrame) -> DataFrame:
     """One fitted model per series of ``lab_monthly_series``."""
 
-    # Defined in here so that it is sent to the tasks whole, and they needn't import this package.
-    def fit_one(months: pd.DataFrame) -> pd.DataFrame:
-        months = months.sort_values("month")
-        values = months["mean_value"].to_numpy()
-        count = len(values) - _LAGS
-        t = np.arange(1.0 - count, 1)
-        angle = t * _RADIANS_PER_MONTH
-        time_terms = np.column_stack([np.ones_like(t), t, np.sin(angle), np.cos(angle)])
-        # Fitting in units of the largest value keeps squares from overflowing.
-        unit = np.abs(values).max() or 1.0
-
-        def candidate(order: int, differences: int, trend: bool, wave: bool) -> tuple | None:
-            # After differencing, the constant is the trend.
-            used = np.array([trend or not differences, trend and not differences, wave, wave])
-            parameters = order + used.sum() + 1
-            if count <= 2 * parameters or (wave and len(values) < _MONTHS_FOR_A_WAVE):
-                return None
-            target = np.diff(values / unit, differences)
-            lagged = [target[-count - lag : -lag] for lag in range(1, order + 1)]
-            design = np.column_stack([*lagged, time_terms[:, used]])
-            weights = np.linalg.lstsq(design, target[-count:], rcond=None)[0]
-            polynomial = np.r_[1, -weights[:order]]
-            if np.any(np.abs(np.roots(polynomial)) >= 1):
-                return None
-            variance = max(np.mean((target[-count:] - design @ weights) ** 2), 1e-24)
-            aicc = count * math.log(variance) + 2 * parameters * count / (count - parameters - 1)
-            lag_weights = -np.convolve(polynomial, [1, -differences])[1:]
-            time_weights = np.zeros(4)
-            time_weights[used] = weights[order:] * unit
-            padded = np.pad(lag_weights, (0, _LAGS - len(lag_weights)))
-            return aicc, order, differences, padded.tolist(), time_weights.tolist()
-
-        repeat_last = (math.inf, 0, 1, [1.0, 0.0, 0.0], [0.0] * 4)
-        shapes = product(range(_LAGS), (0, 1), (False, True), (False, True))
-        fits = [candidate(*shape) for shape in shapes] if np.isfinite(unit) else []
-        _, *best = min([repeat_last, *filter(None, fits)])
-        last, recent = months.iloc[-1], np.resize(values[::-1], _LAGS).tolist()
-        known = [last["loinc_code"], last["unit"], last["month"], len(values)]
-        return pd.DataFrame([[*known, *best, recent, values.min(), values.max()]])
-
-    return series.groupBy(*SERIES).applyInPandas(fit_one, _MODEL_SCHEMA)
+    def fit_one(months: pa.Table) -> pa.Table:
+        months = months.sort_by("month")
+        model = arima.fit(months["mean_value"].to_numpy())
+        names = {name: months[name][0].as_py() for name in SERIES}
+        return pa.Table.from_pylist([{**names, "last_month": months["month"][-1].as_py(), **model}])
+
+    return series.groupBy(*SERIES).applyInArrow(fit_one, _MODEL_SCHEMA)
 
 
 def predict(models: DataFrame, months: int = 12) -> DataFrame:
@@ -83,7 +44,7 @@ def predict(models: DataFrame, months: int = 12) -> DataFrame:
         return sum(F.col(weights)[position] * value for position, value in enumerate(values))
 
     def step(recent: Column, t: Column) -> Column:
-        lags, angle = [recent[lag] for lag in range(_LAGS)], t * _RADIANS_PER_MONTH
+        lags, angle = [recent[lag] for lag in range(arima.LAGS)], t * arima.RADIANS_PER_MONTH
         time_terms = [F.lit(1), t, F.sin(angle), F.cos(angle)]
         return F.array(dot("lag_weights", lags) + dot("time_weights", time_terms), *lags[:-1])
 

@@ -11,26 +11,32 @@ system while summing again per category. Only those few sums are collected; the
 DataFrame.
 """
 
-import json
+import warnings
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from wardlens.functions.labels import constant
 from wardlens.models.logistic import WEIGHT, weighted_cells
 from wardlens.models.readmission import LABEL, TERMS, model_rows
 from wardlens.operators.rates import HOSPITAL_CATEGORY
 from wardlens.plans.lookups import Lookup
 from wardlens.plans.scratch import checkpoint
 
-_SIZE = 1 + len(TERMS)
+_DESIGN = ["1", *TERMS]
+_SIZE = len(_DESIGN)
 _TRIANGLE = list(combinations_with_replacement(range(_SIZE), 2))
 
 # Weak normal priors on the intercept and the slopes keep a tiny or one-sided category finite.
 _PRIOR_PRECISION = np.array([0.01] + [1.0] * len(TERMS))
-_LARGEST_VARIANCE = 4.0
+
+# The variance is estimated as if two more hospitals had shown a modest spread. Among many
+# hospitals that is nothing; among few it keeps the estimate from collapsing to 0 or exploding.
+_PRIOR_HOSPITALS = 2
+_PRIOR_VARIANCE = 0.05
 
 
 @dataclass(frozen=True)
@@ -44,7 +50,7 @@ class _Estimate:
 
 
 def hierarchical_err(
-    admissions: DataFrame, max_steps: int = 30, tolerance: float = 2e-3
+    admissions: DataFrame, max_steps: int = 30, tolerance: float = 0.01
 ) -> DataFrame:
     """One row per hospital and category, from index admissions with their stay features.
 
@@ -66,6 +72,8 @@ def hierarchical_err(
         with_effects = lookup.join(cells, "inner")
         if all(estimate.change < tolerance for estimate in estimates.values()):
             break
+    else:
+        warnings.warn(f"the hierarchical model had not settled after {max_steps} steps")
 
     weight = F.col(WEIGHT)
     return (
@@ -74,8 +82,8 @@ def hierarchical_err(
         .agg(
             F.sum(weight).alias("index_admissions"),
             F.sum(weight * F.col(LABEL)).alias("observed"),
-            F.sum(weight * _risk(F.col("effect"))).alias("predicted"),
-            F.sum(weight * _risk(F.lit(0.0))).alias("expected"),
+            F.sum(weight * F.expr(_risk("effect"))).alias("predicted"),
+            F.sum(weight * F.expr(_risk("0"))).alias("expected"),
             F.max("effect").alias("hospital_effect"),
             F.max("variance").alias("effect_variance"),
         )
@@ -88,69 +96,60 @@ def _starting_estimates(cells: DataFrame) -> dict[str, _Estimate]:
     share = (F.sum(F.col(WEIGHT) * F.col(LABEL)) + 0.5) / (F.sum(WEIGHT) + 1)
     log_odds = cells.groupBy("hrrp_category").agg(F.log(share / (1 - share)))
     return {
-        name: _Estimate(np.r_[intercept, np.zeros(len(TERMS))], np.zeros(_SIZE), 0.0)
+        name: _Estimate(np.r_[intercept, np.zeros(len(TERMS))], np.zeros(_SIZE), _PRIOR_VARIANCE)
         for name, intercept in log_odds.collect()
     }
 
 
-def _per_category(values: dict[str, list[float] | float], data_type: str) -> Column:
-    """Values by category as one constant, so that every step reuses the same generated code."""
-    constant = F.from_json(F.lit(json.dumps(values)), f"map<string, {data_type}>")
-    return constant[F.col("hrrp_category")]
-
-
-def _with_estimates(cells: DataFrame, estimates: dict[str, _Estimate]) -> DataFrame:
-    coefficients = {name: each.coefficients.tolist() for name, each in estimates.items()}
-    variances = {name: each.variance for name, each in estimates.items()}
-    fixed = _dot(_per_category(coefficients, "array<double>"), _design())
-    return cells.withColumns({"fixed": fixed, "variance": _per_category(variances, "double")})
-
-
-def _design() -> list[Column]:
-    return [F.lit(1.0), *(F.col(term) for term in TERMS)]
-
-
-def _dot(weights: Column, values: list[Column]) -> Column:
-    return sum(weights[position] * value for position, value in enumerate(values))
+def _with_estimates(rows: DataFrame, estimates: dict[str, _Estimate]) -> DataFrame:
+    """Add the ``coefficients``, ``step`` and ``variance`` of each row's category."""
+    values = {
+        name: {
+            "coefficients": estimate.coefficients.tolist(),
+            "step": estimate.step.tolist(),
+            "variance": estimate.variance,
+        }
+        for name, estimate in estimates.items()
+    }
+    shape = "map<string, struct<coefficients: array<double>, step: array<double>, variance: double>>"
+    own = constant(values, shape)[F.col("hrrp_category")]
+    return rows.withColumns({name: own[name] for name in ("coefficients", "step", "variance")})
 
 
-def _risk(effect: Column) -> Column:
-    return 1 / (1 + F.exp(-F.col("fixed") - effect))
+def _risk(effect: str) -> str:
+    fixed = " + ".join(f"coefficients[{i}] * {term}" for i, term in enumerate(_DESIGN))
+    return f"1 / (1 + exp(-({fixed} + {effect})))"
 
 
 def _hospital_sums(cells: DataFrame) -> DataFrame:
     """The log-likelihood's gradient ``g<i>`` and curvature ``h<i><j>`` within each hospital."""
-    x, risk = _design(), F.col("risk")
-    residual, spread = F.col(WEIGHT) * (F.col(LABEL) - risk), F.col(WEIGHT) * risk * (1 - risk)
+    residual, spread = f"{WEIGHT} * ({LABEL} - risk)", f"{WEIGHT} * risk * (1 - risk)"
+    sums = [
+        *(f"sum({residual} * {term}) AS g{i}" for i, term in enumerate(_DESIGN)),
+        *(f"sum({spread} * {_DESIGN[i]} * {_DESIGN[j]}) AS h{i}{j}" for i, j in _TRIANGLE),
+    ]
     return (
-        cells.withColumn("risk", _risk(F.col("effect")))
+        cells.withColumn("risk", F.expr(_risk("effect")))
         .groupBy(*HOSPITAL_CATEGORY, "effect", "variance")
-        .agg(
-            *(F.sum(residual * x[i]).alias(f"g{i}") for i in range(_SIZE)),
-            *(F.sum(spread * x[i] * x[j]).alias(f"h{i}{j}") for i, j in _TRIANGLE),
-        )
-        .withColumn("damping", 1 / (1 + F.col("variance") * F.col("h00")))
-        .withColumn("evidence", F.col("g0") + F.col("h00") * F.col("effect"))
+        .agg(*map(F.expr, sums))
+        .selectExpr("*", "1 / (1 + variance * h00) AS damping", "g0 + h00 * effect AS evidence")
     )
 
 
 def _category_sums(sums: DataFrame) -> DataFrame:
     """The Newton system in the coefficients alone, and the sums that score the variance."""
-    link = [F.col(f"h0{i}") for i in range(_SIZE)]
-    pull = F.col("variance") * F.col("damping")
-    offset = F.col("effect") - pull * F.col("evidence")
-    precision = link[0] * F.col("damping")
-    return sums.groupBy("hrrp_category").agg(
-        F.array(*(F.sum(F.col(f"g{i}") + link[i] * offset) for i in range(_SIZE))).alias("gradient"),
-        F.array(
-            *(F.sum(F.col(f"h{i}{j}") - pull * link[i] * link[j]) for i, j in _TRIANGLE)
-        ).alias("curvature"),
-        F.sum((F.col("evidence") * F.col("damping")) ** 2).alias("scatter"),
-        F.sum(precision).alias("precision"),
-        F.sum(precision**2).alias("precision_squared"),
-        F.sum(link[0]).alias("information"),
-        F.count("*").alias("hospitals"),
-    )
+    pull = "variance * damping"
+    gradient = (f"sum(g{i} + h0{i} * (effect - {pull} * evidence))" for i in range(_SIZE))
+    curvature = (f"sum(h{i}{j} - {pull} * h0{i} * h0{j})" for i, j in _TRIANGLE)
+    totals = [
+        f"array({', '.join(gradient)}) AS gradient",
+        f"array({', '.join(curvature)}) AS curvature",
+        "sum(pow(evidence * damping, 2)) AS scatter",
+        "sum(h00 * damping) AS precision",
+        "sum(pow(h00 * damping, 2)) AS precision_squared",
+        "sum(h00) AS information",
+    ]
+    return sums.groupBy("hrrp_category").agg(*map(F.expr, totals))
 
 
 def _improved(estimate: _Estimate, sums: Row) -> _Estimate:
@@ -161,12 +160,12 @@ def _improved(estimate: _Estimate, sums: Row) -> _Estimate:
     gradient = np.array(sums.gradient) - _PRIOR_PRECISION * estimate.coefficients
     step = np.linalg.solve(curvature + np.diag(_PRIOR_PRECISION), gradient)
 
-    variance = 0.0
-    if sums.hospitals > 1:
-        # The last term gives back the degree of freedom that the intercept takes.
-        score = sums.scatter - sums.precision + sums.precision_squared / sums.precision
-        scored = estimate.variance + score / sums.precision_squared
-        variance = float(np.clip(scored, 0, _LARGEST_VARIANCE))
+    # The third term gives back the degree of freedom that the intercept takes.
+    score = sums.scatter - sums.precision + sums.precision_squared / sums.precision
+    prior_weight = _PRIOR_HOSPITALS / estimate.variance**2
+    score += prior_weight * (_PRIOR_VARIANCE - estimate.variance)
+    scored = estimate.variance + score / (sums.precision_squared + prior_weight)
+    variance = max(scored, estimate.variance / 2)
     log_odds_moved = np.sqrt(abs(step @ curvature @ step) / sums.information)
     change = max(log_odds_moved, abs(variance**0.5 - estimate.variance**0.5))
     return _Estimate(estimate.coefficients + step, step, variance, change)
@@ -174,9 +173,6 @@ def _improved(estimate: _Estimate, sums: Row) -> _Estimate:
 
 def _effects(sums: DataFrame, estimates: dict[str, _Estimate]) -> DataFrame:
     """Each hospital's effect under the improved estimates."""
-    steps = {name: each.step.tolist() for name, each in estimates.items()}
-    variance = _per_category({name: each.variance for name, each in estimates.items()}, "double")
-    link = [F.col(f"h0{i}") for i in range(_SIZE)]
-    unexplained = F.col("evidence") - _dot(_per_category(steps, "array<double>"), link)
-    effect = variance * unexplained / (1 + variance * link[0])
-    return sums.select(*HOSPITAL_CATEGORY, effect.alias("effect"))
+    explained = " + ".join(f"step[{i}] * h0{i}" for i in range(_SIZE))
+    effect = f"variance * (evidence - ({explained})) / (1 + variance * h00) AS effect"
+    return _with_estimates(sums, estimates).selectExpr(*HOSPITAL_CATEGORY, effect)

@@ -11,12 +11,15 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.plans.cooccurrence import BLOCK_CODES, cooccurrence
+from wardlens.plans.cooccurrence import cooccurrence
 from wardlens.plans.frames import shuffle_partitions
 from wardlens.plans.groups import per_group
 from wardlens.plans.lookups import Lookup
 from wardlens.plans.scratch import checkpoint
 
+# How many of the commonest codes the first pass of ``comorbidity_pairs`` looks at.
+LEADING_CODES = 64
+
 
 def comorbidity_pairs(conditions: DataFrame, more_than: int = 10, count: int = 20) -> DataFrame:
     """The ``count`` pairs of diagnoses that the most patients share, above ``more_than``.
@@ -38,11 +41,11 @@ def comorbidity_pairs(conditions: DataFrame, more_than: int = 10, count: int = 2
             .limit(count)
         )
 
-    commonest = support.orderBy(F.desc("patients"), "code").limit(BLOCK_CODES)
+    commonest = support.orderBy(F.desc("patients"), "code").limit(LEADING_CODES)
     leaders = checkpoint(best_pairs(held.join(F.broadcast(commonest), "code", "semi")))
     found, weakest = leaders.agg(F.count("*"), F.min("co_occurrence_count")).first()
     contenders = support.where(F.col("patients") >= (weakest if found == count else more_than + 1))
-    if contenders.count() <= BLOCK_CODES:
+    if contenders.count() <= LEADING_CODES:
         return leaders
     return best_pairs(Lookup(contenders, ["code"]).join(held, "semi"))
 

@@ -4,9 +4,8 @@ A scenario multiplies the observed rates and assumes a revenue. Discharges are s
 revenue, each category's readmissions above the national rate are priced, and the sum is capped.
 This is a planning estimate, not the official payment formula.
 
-Rates and money are decimals until they are shown, because rates of four places times round
-multipliers often land exactly on a rounding tie. Grids are exploded from literals onto the small
-baseline rows, so the visits are read once however many scenarios there are.
+Grids are exploded from literals onto the small baseline rows, so the visits are read once however
+many scenarios there are.
 """
 
 from collections.abc import Sequence
@@ -15,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.functions.numbers import exact, is_finite, rounded_ratio
+from wardlens.functions.labels import constant
+from wardlens.functions.numbers import is_finite, rounded
 from wardlens.operators.rates import HOSPITAL, category_rates, observed_rate
 from wardlens.plans.frames import shuffle_partitions
 from wardlens.program import HRRP, Program
@@ -30,10 +30,6 @@ REVENUE_RANGE = (10_000_000, 500_000_000)
 _NEAR_MULTIPLIERS = (0.95, 1.05)
 _NEAR_REVENUE = 10_000_000
 
-_MULTIPLIER = "decimal(16,12)"
-_RATE = "decimal(18,17)"
-_MONEY = "decimal(26,8)"
-
 
 @dataclass(frozen=True)
 class Grid:
@@ -63,7 +59,7 @@ DEFAULT_GRID = Grid.evenly()
 def grid_excess(
     baselines: DataFrame, by: Sequence[str] = (), grid: Grid = DEFAULT_GRID, program: Program = HRRP
 ) -> DataFrame:
-    """The unrounded figures of each baseline, category and scenario of ``grid``."""
+    """The working figures of each baseline, category and scenario of ``grid``."""
     lines = baselines.withColumn("rate_multiplier", _each(grid.multipliers))
     if by:
         # These rows look too small to spread, but each is about to become a line of the grid.
@@ -91,11 +87,11 @@ def category_detail(excess: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         "hrrp_category",
         "total_discharges",
         "discharges",
-        _shown("national_rate", 6),
+        "national_rate",
         _shown("omop_rate", 4),
         _shown("adjusted_rate", 4),
-        _shown("err", 4),
-        _shown("excess_readmissions", 1),
+        "err",
+        "excess_readmissions",
         _shown("excess_cost", 2),
     )
 
@@ -108,34 +104,33 @@ def penalties(excess: DataFrame, by: Sequence[str] = (), program: Program = HRRP
     """
     ratios = {f"err_{category.slug}": category.name for category in program.categories}
     totals = excess.groupBy(*by, *SCENARIO).agg(
-        F.max("overall_readmission_rate").cast("decimal(7,6)").alias("overall_rate"),
+        F.max("overall_readmission_rate").alias("overall_rate"),
         F.max("total_discharges").alias("total_discharges"),
-        F.sum("excess_cost").cast(_MONEY).alias("excess_cost"),
-        F.sum(F.round("excess_readmissions", 1)).alias("excess"),
-        F.sum("err").alias("err_sum"),
+        F.sum("excess_cost").alias("excess_cost"),
+        rounded(F.sum("excess_readmissions"), 1).alias("total_excess_readmissions"),
+        rounded(F.avg("err"), 4).alias("weighted_err"),
         *(
-            F.max(F.when(F.col("hrrp_category") == name, F.col("err"))).cast("double").alias(column)
+            F.max(F.when(F.col("hrrp_category") == name, F.col("err"))).alias(column)
             for column, name in ratios.items()
         ),
     )
-    revenue = F.greatest(F.col("base_drg_revenue"), F.lit(0.0)).try_cast(_MONEY)
-    withheld = F.least("excess_cost", revenue * exact(program.penalty_cap)).cast(_MONEY)
-    penalty = F.col("penalty")
-    amount = F.round(penalty, 2)
-    scenario_rate = F.col("overall_rate") * F.col("rate_multiplier").cast(_MULTIPLIER)
-    per_readmission = rounded_ratio(amount, F.greatest("excess", F.lit(1)), 2)
-    return totals.withColumn("penalty", withheld).select(
+    revenue = F.greatest("base_drg_revenue", F.lit(0.0))
+    penalty = F.least("excess_cost", revenue * program.penalty_cap)
+    amount = rounded(penalty, 2)
+    per_readmission = amount / F.greatest("total_excess_readmissions", F.lit(1.0))
+    scenario_rate = F.col("overall_rate") * F.col("rate_multiplier")
+    return totals.select(
         *by,
-        F.round(scenario_rate * 100, 2).cast("double").alias("readmission_rate_pct"),
-        F.round("rate_multiplier", 3).alias("rate_multiplier"),
+        rounded(scenario_rate * 100, 2).alias("readmission_rate_pct"),
+        _shown("rate_multiplier", 3),
         "base_drg_revenue",
         "total_discharges",
-        F.coalesce(rounded_ratio(penalty * 100, revenue, 4), F.lit(0.0)).alias("penalty_pct"),
-        amount.cast("double").alias("penalty_amount"),
-        amount.cast("double").alias("savings_if_at_national_avg"),
-        per_readmission.alias("savings_per_prevented_readmission"),
-        F.col("excess").cast("double").alias("total_excess_readmissions"),
-        rounded_ratio(F.col("err_sum"), F.lit(len(ratios)), 4).alias("weighted_err"),
+        rounded(F.zeroifnull(F.try_divide(penalty * 100, revenue)), 4).alias("penalty_pct"),
+        amount.alias("penalty_amount"),
+        amount.alias("savings_if_at_national_avg"),
+        rounded(per_readmission, 2).alias("savings_per_prevented_readmission"),
+        "total_excess_readmissions",
+        "weighted_err",
         *ratios,
     )
 
@@ -176,25 +171,27 @@ def top_penalty_scenarios(surface: DataFrame, count: int = 10) -> DataFrame:
 
 
 def _each(values: Sequence[float]) -> Column:
-    return F.explode(F.lit([float(value) for value in values]))
+    return F.explode(constant(list(values), "array<double>"))
 
 
 def _shown(column: str, digits: int) -> Column:
-    return F.round(column, digits).cast("double").alias(column)
+    return rounded(column, digits).alias(column)
 
 
 def _adjust_rates(rows: DataFrame, program: Program) -> DataFrame:
     """Apply the multiplier. A category without an observed rate is taken at the national one."""
     national, adjusted = F.col("national_rate"), F.col("adjusted_rate")
-    multiplied = F.col("omop_rate") * F.col("rate_multiplier").cast(_MULTIPLIER)
+    multiplied = F.col("omop_rate") * F.col("rate_multiplier")
+    # Subtracting close rates magnifies their binary error, which rounding far out removes again.
+    excess_rate = rounded(F.greatest(adjusted - national, F.lit(0.0)), 12)
     return (
         rows.withColumn("national_rate", program.national_rate())
         .withColumn("omop_rate", F.coalesce(observed_rate(), national))
-        .withColumn("adjusted_rate", F.least(multiplied, exact(program.rate_cap)).cast(_RATE))
+        .withColumn("adjusted_rate", F.least(multiplied, F.lit(program.rate_cap)))
         .withColumns(
             {
-                "err": rounded_ratio(adjusted, national, 4).cast("decimal(11,4)"),
-                "excess_rate": F.greatest(adjusted - national, F.lit(0)).cast(_RATE),
+                "err": rounded(adjusted / national, 4),
+                "excess_rate": excess_rate,
                 "readmission_cost": program.readmission_cost(),
             }
         )
@@ -213,7 +210,7 @@ def _scale_discharges(rows: DataFrame, program: Program) -> DataFrame:
 
 
 def _price_excess(rows: DataFrame) -> DataFrame:
-    excess = (F.col("discharges") * F.col("excess_rate")).cast("decimal(32,12)")
-    return rows.withColumn("excess_readmissions", excess).withColumn(
-        "excess_cost", F.col("excess_readmissions") * F.col("readmission_cost")
-    )
+    """The excess is rounded for display, and its cost comes from the unrounded rate."""
+    excess = F.col("discharges") * F.col("excess_rate")
+    cost = excess * F.col("readmission_cost")
+    return rows.withColumns({"excess_readmissions": rounded(excess, 1), "excess_cost": cost})

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.functions.numbers import rounded
 from wardlens.plans.frames import latest, stack
 from wardlens.program import HRRP, Program
 
@@ -27,7 +28,7 @@ def surface_matrix(surface: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Matrices are indexed ``[rate][revenue]``. Where multipliers give the same rounded rate the
     largest is shown, and a scenario that the surface lacks is 0.
     """
-    values = F.struct(*(F.round(column, digits).alias(column) for _, column, digits in MATRICES))
+    values = F.struct(*(rounded(column, digits).alias(column) for _, column, digits in MATRICES))
     points = surface.select(
         *by,
         F.col("readmission_rate_pct").alias("rate"),
@@ -62,7 +63,7 @@ def surface_matrix(surface: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         .select(
             *by,
             F.col("lines.rate").alias("rates"),
-            F.transform("revenues", lambda revenue: F.round(revenue)).alias("revenues"),
+            F.transform("revenues", lambda revenue: rounded(revenue, 0)).alias("revenues"),
             *(matrix(column).alias(column) for _, column, _ in MATRICES),
         )
     )
@@ -78,10 +79,9 @@ def chart_documents(
     conditions = []
     for position, category in enumerate(program.categories):
         figures = F.col("categories")[position]
-        rate = figures["readmission_rate"]
         shown = F.struct(
             figures["index_admissions"].alias("visits"),
-            _percent(F.when(rate != 0, rate)).alias("rate"),
+            _percent(F.nullifzero(figures["readmission_rate"])).alias("rate"),
             _percent(F.lit(category.national_rate)).alias("nationalRate"),
         )
         conditions.append(shown.alias(category.name))
@@ -89,7 +89,7 @@ def chart_documents(
         _percent(F.col("overall_readmission_rate")).alias("overallRate"),
         F.col("total_index_admissions").alias("totalVisits"),
         F.col("total_patients").alias("totalPatients"),
-        F.round("avg_los_hours").alias("avgLosHours"),
+        rounded("avg_los_hours", 0).alias("avgLosHours"),
         F.struct(*conditions).alias("conditions"),
     )
     # Stacking and merging pairs the two rows of a group even when there is no key to join on.
@@ -99,4 +99,4 @@ def chart_documents(
 
 
 def _percent(rate: Column) -> Column:
-    return F.round(rate.cast("decimal(7,6)") * 100, 1).cast("double")
+    return rounded(rate * 100, 1)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.numbers import is_finite
+from wardlens.plans.frames import merge_lane
 from wardlens.plans.lookups import Lookup
 from wardlens.plans.scratch import checkpoint
 
@@ -78,18 +79,22 @@ def abnormal_labs(
     )
 
 
-def approx_lab_percentiles(measurements: DataFrame, accuracy: int = 2_000) -> DataFrame:
+def approx_lab_percentiles(measurements: DataFrame, sketch_size: int = 4_096) -> DataFrame:
     """The central 95% range and the quartiles of every test and unit.
 
-    Mergeable summaries keep each estimate within ``1 / accuracy`` of its rank.
+    Only KLL sketches are shuffled, not values. They are exact up to ``sketch_size`` values, and by
+    default within about 0.07% of the true rank beyond that.
     """
-    estimates = F.percentile_approx(_VALUE, list(PERCENTILES.values()), accuracy)
+    sketch = F.kll_merge_agg_double("sketch", sketch_size)
+    estimates = F.kll_sketch_get_quantile_double(sketch, F.lit(list(PERCENTILES.values())))
     return (
         _readings(measurements)
         .where(F.col("loinc_code").isNotNull())
+        .groupBy(*SERIES, merge_lane())
+        .agg(F.count("*").alias("rows"), F.kll_sketch_agg_double(_VALUE, sketch_size).alias("sketch"))
         .groupBy(*SERIES)
         .agg(
-            F.count("*").alias("measurement_count"),
+            F.sum("rows").alias("measurement_count"),
             *(estimates[position].alias(name) for position, name in enumerate(PERCENTILES)),
         )
     )

@@ -11,6 +11,7 @@ from wardlens.concepts import EMERGENCY, INPATIENT, VISIT_NAMES
 from wardlens.functions.labels import band, translate
 from wardlens.functions.numbers import rounded_mean, rounded_ratio
 from wardlens.functions.times import month_label
+from wardlens.plans.frames import merge_lane
 from wardlens.plans.groups import Groups, min_before, per_group
 
 # Age bands: the age that each stays below, and the band of everyone else.
@@ -186,6 +187,7 @@ def approx_condition_prevalence(conditions: DataFrame, sketch_bits: int = 13) ->
         .groupBy(
             F.col("condition_source_value").alias("snomed_code"),
             F.year("condition_start_date").alias("year"),
+            merge_lane(),
         )
         .agg(
             F.count("*").alias("occurrences"),

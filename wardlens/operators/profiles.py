@@ -31,7 +31,7 @@ def assess(hospitals: DataFrame, condition_mix: DataFrame, program: Program = HR
     Besides ``PROFILE_COLUMNS`` the rows carry what the other functions here need to price a
     change. A missing or non-positive rate is taken at the national rate.
     """
-    reported, national = finite("readmission_rate"), program.national_rate().cast("double")
+    reported, national = finite("readmission_rate"), program.national_rate()
     rate = F.when(reported > 0, F.least(reported, F.lit(program.rate_cap))).otherwise(national)
     # A fixed order of addition makes the total the same on every run.
     whole_hospital = (
@@ -49,7 +49,7 @@ def assess(hospitals: DataFrame, condition_mix: DataFrame, program: Program = HR
             F.greatest("discharges", F.lit(0)).alias("discharges"),
             rate.alias("hospital_rate"),
             national.alias("national_rate"),
-            program.readmission_cost().cast("double").alias("readmission_cost"),
+            program.readmission_cost().alias("readmission_cost"),
         )
         .withColumn("err", F.col("hospital_rate") / F.col("national_rate"))
         .withColumn("excess_readmissions", _excess(F.col("hospital_rate")))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlens.functions.numbers import rounded_mean, rounded_ratio
+from wardlens.functions.numbers import rounded, rounded_mean
 from wardlens.functions.times import utc_day
 from wardlens.operators.stays import flagged_stays, is_index_in
 from wardlens.program import HRRP, Program
@@ -62,8 +62,8 @@ def wide_baseline(baselines: DataFrame, program: Program = HRRP) -> DataFrame:
 
 
 def observed_rate() -> Column:
-    """A category's rate as an exact decimal; a rate of 0 is taken as a lack of data, so null."""
-    return F.when(F.col("readmission_rate") != 0, F.col("readmission_rate")).cast("decimal(7,6)")
+    """A category's rate, where a rate of 0 is taken as a lack of data and so is null."""
+    return F.nullifzero("readmission_rate")
 
 
 def rates_vs_national(
@@ -75,9 +75,9 @@ def rates_vs_national(
         *by,
         "hrrp_category",
         F.col("index_admissions").alias("visits"),
-        F.round(rate * 100, 1).cast("double").alias("rate_pct"),
-        F.round(national * 100, 1).cast("double").alias("national_rate_pct"),
-        rounded_ratio(rate, national, 2).alias("err"),
+        rounded(rate * 100, 1).alias("rate_pct"),
+        rounded(national * 100, 1).alias("national_rate_pct"),
+        rounded(rate / national, 2).alias("err"),
     )
 
 

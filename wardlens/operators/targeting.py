@@ -76,7 +76,7 @@ def care_worklist(
     patients never gather in one place.
     """
     placed = _placed(admissions)
-    at_risk = F.col(_RISK) * program.readmission_cost().cast("double")
+    at_risk = F.col(_RISK) * program.readmission_cost()
     dearest_first = Window.partitionBy(*HOSPITAL).orderBy(F.desc("financial_impact"), "person_id")
     return (
         per_group(placed, HOSPITAL_CATEGORY, lambda groups: _penalized(groups, placed, program))

@@ -74,23 +74,32 @@ def coded_records(tables: Mapping[str, DataFrame]) -> DataFrame:
 def unmapped_codes(tables: Mapping[str, DataFrame], concepts: ConceptMap) -> DataFrame:
     """Rank each vocabulary's codes without a concept by the number of records they affect.
 
-    Records are counted by code before the map is consulted, so only distinct codes are joined.
+    A mapped record only adds to its vocabulary's total, so it is shuffled as a bare id.
     """
-    records = stack(
-        rows.select(rows.columns[0], "person_id", CODINGS[name].source)
-        .distinct()
-        .toDF("record_id", "person_id", "source_value")
-        .withColumn("vocabulary", F.lit(CODINGS[name].vocabulary))
-        for name, rows in tables.items()
-    )
+
+    def records(rows: DataFrame, coding: Coding) -> DataFrame:
+        lacking = F.col(coding.concept) == UNMAPPED
+        return (
+            concepts.apply(rows, *coding)
+            .select(
+                F.col(rows.columns[0]).alias("record_id"),
+                lacking.alias("lacking"),
+                F.when(lacking, F.col(coding.source)).alias("source_value"),
+                F.when(lacking, F.col("person_id")).alias("person_id"),
+            )
+            .distinct()
+            .withColumn("vocabulary", F.lit(coding.vocabulary))
+        )
+
     usage = checkpoint(
-        records.groupBy("vocabulary", "source_value").agg(
+        stack(records(rows, CODINGS[name]) for name, rows in tables.items())
+        .groupBy("vocabulary", "source_value", "lacking")
+        .agg(
             F.count("*").alias("record_count"), F.count_distinct("person_id").alias("patient_count")
         )
     )
     totals = usage.groupBy("vocabulary").agg(F.sum("record_count").alias("total"))
-    mapped = concepts.apply(usage, F.col("vocabulary"), "source_value", "concept_id")
-    unmapped = mapped.where(F.col("concept_id") == UNMAPPED)
+    unmapped = usage.where("lacking").drop("lacking")
 
     def rank(vocabularies: Groups) -> DataFrame:
         order = [F.desc("record_count"), "source_value"]
@@ -99,8 +108,8 @@ def unmapped_codes(tables: Mapping[str, DataFrame], concepts: ConceptMap) -> Dat
         )
         return vocabularies.attach(rows, totals)
 
-    return per_group(usage, ["vocabulary"], rank).select(
-        *usage.columns,
+    return per_group(unmapped, ["vocabulary"], rank).select(
+        *unmapped.columns,
         (F.col("record_count") / F.col("total")).alias("record_share"),
         (F.col("ahead") + 1).alias("code_rank"),
     )

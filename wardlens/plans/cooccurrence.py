@@ -1,19 +1,19 @@
 """Exact co-occurrence counts, as a blocked product of two sparse patient-by-code matrices.
 
 Joining the records on the patient would make one task build every pair of a patient who holds
-the whole vocabulary, and would build each common pair once per patient. Here a patient's codes
-are packed into blocks of about ``BLOCK_CODES``, so an ordinary patient is one row and a very
-large one is many small rows in different tasks. Equal blocks are merged under a weight, and each
-block's product is summed into the task's counts before anything more is shuffled.
+the whole vocabulary, and would build each common pair once per patient. Here the unit of work is
+a block of bounded size: an ordinary patient's two code lists, or about ``BLOCK_CODES`` by
+``BLOCK_CODES`` codes of a large one. Equal blocks are merged under a weight, blocks are dealt over
+all tasks, and each task sums its products before anything more is shuffled.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.plans.frames import shuffle_partitions
-from wardlens.plans.groups import Groups, per_group
+from wardlens.plans.groups import Groups, HotGroups, hot_keys
 
-BLOCK_CODES = 64
+BLOCK_CODES = 512
 
 
 def cooccurrence(holdings: DataFrame, owner: str, ascending: bool = False) -> DataFrame:
@@ -23,13 +23,15 @@ def cooccurrence(holdings: DataFrame, owner: str, ascending: bool = False) -> Da
     ``is_column``, for the axes that the code lies on. With ``ascending`` only the cells whose
     row code sorts before their column code are counted.
     """
-    blocks = per_group(holdings, [owner], lambda owners: _blocks(owners, holdings))
-    codes = ["row_codes", "column_codes"]
+    large = hot_keys(holdings, [owner], max_rows=2 * BLOCK_CODES)
+    blocks = _whole_blocks(Groups([owner], large), holdings)
+    if large is not None:
+        blocks = blocks.unionByName(_cut_blocks(HotGroups([owner], large), holdings))
     # Blocks are small in bytes for the work they cause, so their number of tasks is fixed.
     weighted = (
-        blocks.groupBy(*codes)
+        blocks.groupBy("row_codes", "column_codes")
         .count()
-        .repartition(shuffle_partitions(holdings.sparkSession), *codes)
+        .repartition(shuffle_partitions(holdings.sparkSession))
     )
     cells = weighted.select(
         "count", "column_codes", F.explode("row_codes").alias("row_code")
@@ -39,7 +41,17 @@ def cooccurrence(holdings: DataFrame, owner: str, ascending: bool = False) -> Da
     return cells.groupBy("row_code", "column_code").agg(F.sum("count").alias("owners"))
 
 
-def _blocks(owners: Groups, holdings: DataFrame) -> DataFrame:
+def _codes_on(axis: str) -> Column:
+    codes = F.collect_list(F.when(F.col(f"is_{axis}"), F.col("code")))
+    return F.sort_array(codes).alias(f"{axis}_codes")
+
+
+def _whole_blocks(owners: Groups, holdings: DataFrame) -> DataFrame:
+    by_owner = owners.rows_of(holdings).groupBy(*owners.keys)
+    return by_owner.agg(_codes_on("row"), _codes_on("column")).drop(*owners.keys)
+
+
+def _cut_blocks(owners: Groups, holdings: DataFrame) -> DataFrame:
     """Cut each owner's rows-by-columns rectangle into blocks, each with its two code lists."""
     held = owners.rows_of(holdings)
     shapes = held.groupBy(*owners.keys).agg(
@@ -51,18 +63,16 @@ def _blocks(owners: Groups, holdings: DataFrame) -> DataFrame:
     def strips(axis: str, bands: str, other_axis: str, other_bands: str) -> DataFrame:
         """An axis's codes by band, repeated for each band of the other axis."""
         band = F.pmod(F.xxhash64("code"), F.col(bands)).alias(f"{axis}_band")
+        crossing = F.explode(F.sequence(F.lit(0), F.col(other_bands) - 1))
         return (
             shaped.where(f"is_{axis}")
             .groupBy(*owners.keys, band, other_bands)
-            .agg(F.sort_array(F.collect_list("code")).alias(f"{axis}_codes"))
-            .withColumn(f"{other_axis}_band", _each_band(other_bands))
+            .agg(_codes_on(axis))
+            .withColumn(f"{other_axis}_band", crossing)
         )
 
     rows = strips("row", "height", "column", "width")
     columns = strips("column", "width", "row", "height")
-    matched = rows.join(columns, [*owners.keys, "row_band", "column_band"])
+    # Spark's size estimates overlook the repetition, so the join mustn't be left to them.
+    matched = rows.join(columns.hint("merge"), [*owners.keys, "row_band", "column_band"])
     return matched.select("row_codes", "column_codes")
-
-
-def _each_band(count: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))

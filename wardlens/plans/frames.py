@@ -6,12 +6,14 @@ from functools import reduce
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_MERGE_LANES = 256
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
@@ -40,6 +42,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def merge_lane() -> Column:
+    """An extra grouping key for aggregates with bulky partial results, such as sketches.
+
+    Every task sends one partial result per group, so a common group would bring one from each of
+    a million tasks to a single reducer. Merging within lanes first spreads that work.
+    """
+    return (F.spark_partition_id() % _MERGE_LANES).alias("_lane")
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

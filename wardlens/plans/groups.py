@@ -6,6 +6,7 @@ computation be written once and run both ways: ordinary groups share a single sh
 groups are cut into ordered slices whose running values are stitched together exactly.
 """
 
+import math
 import operator
 from collections.abc import Callable, Sequence
 from functools import reduce
@@ -53,14 +54,14 @@ def min_before(value: Column) -> Running:
     return Running(value, F.min, F.least)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys with too many rows for one task, or None if there are none.
+def hot_keys(rows: DataFrame, keys: Sequence[str], max_rows: float = math.inf) -> DataFrame | None:
+    """The keys with more rows than the session's limit or ``max_rows``; None if there are none.
 
     Sizes are estimated from a thin sample of the key columns. They choose the plan alone: every
     row is processed, and the result is the same whichever keys are listed.
     """
     spark = rows.sparkSession
-    limit = int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
+    limit = min(max_rows, int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS))))
     fraction = min(1.0, _PROBES_PER_HOT_KEY / limit)
     sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
     largest = sizes.where(F.col("count") > limit * fraction).orderBy(F.desc("count"))

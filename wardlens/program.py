@@ -86,18 +86,18 @@ class Program:
         return replace(self, categories=updated)
 
     def national_rate(self) -> Column:
-        """The row's national rate, as an exact decimal."""
+        """The row's national rate."""
         rates = {category.name: category.national_rate for category in self.categories}
-        return translate("hrrp_category", rates).cast("decimal(7,6)")
+        return translate("hrrp_category", rates).cast("double")
 
     def readmission_cost(self) -> Column:
-        """The row's cost per readmission, as an exact decimal."""
+        """The row's cost per readmission."""
         costs = {category.name: category.readmission_cost for category in self.categories}
-        return translate("hrrp_category", costs).cast("decimal(9,2)")
+        return translate("hrrp_category", costs).cast("double")
 
     def expected_readmissions(self) -> Column:
         """The row's ``index_admissions`` at the national rate; exact, so ties compare as ties."""
-        return F.col("index_admissions") * self.national_rate()
+        return F.col("index_admissions") * self.national_rate().cast("decimal(7,6)")
 
 
 HRRP = Program()
