@@ -188,7 +188,7 @@ def _messages(rng: random.Random) -> Rows:
 
     def fields(kind: str) -> dict[str, Any]:
         extensions = [{"url": f"x/{name}", "valueString": name} for name in ("race", "ethnicity")]
-        links = [{"reference": "Observation/p1"}, {"reference": "urn:uuid:p2"}, {}, {"reference": ""}]
+        links = [{}, *({"reference": each} for each in ("Observation/p1", "urn:uuid:p2", ""))]
         quantity = {"value": pick([0, 51.5, -2, 1e21, 140, "5", True, None]), "unit": "mg/dL"}
         supply = {"value": pick([7, 1.5, -1, "soon"]), "unit": pick(["d", "weeks", "tablets"])}
         return {

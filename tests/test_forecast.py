@@ -41,7 +41,8 @@ def shapes():
         "high line": [1e9 + month for month in range(40)],
         "seasonal": [wave(month) + rng.gauss(0, 0.2) for month in range(60)],
         "explosive": [2**month for month in range(30)],
-        "late spike": [1] * 29 + [1e200],
+        "late spike": [*(rng.random() for _ in range(29)), 1e200],
+        "rarely ordered": [5] * 10 + [9] + [5] * 10 + [1] + [5] * 8 + [7] * 3,
         **{f"short {size}": [rng.random() for _ in range(size)] for size in range(1, 14)},
     }
 
@@ -57,6 +58,7 @@ def forecasts(spark, shapes):
 def test_constants_and_lines_are_continued(forecasts):
     assert forecasts["constant"] == [0.1] * 12
     assert forecasts["zero"] == [0] * 12
+    assert forecasts["rarely ordered"] == [7] * 12
     assert forecasts["line"] == pytest.approx([3 - 0.7 * month for month in range(24, 36)])
     assert forecasts["high line"] == pytest.approx([1e9 + m for m in range(40, 52)], abs=0.01)
 

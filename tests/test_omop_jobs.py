@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tests.builders import at, coded, frame, link, message, resource, write_dataset
 from tests.helpers import assert_same_rows, column_by, keyed, rows_of
 from wardlens.functions.keys import surrogate_key
+from wardlens.jobs import deployment
 from wardlens.jobs import omop as jobs
-from wardlens.jobs import refresh
 from wardlens.operators import fhir, omop, patients
 from wardlens.operators.quality import DuplicateKeyError
 from wardlens.operators.vocabulary import ConceptMap
@@ -26,10 +26,11 @@ def test_a_deployment_is_replaced_whole_or_not_at_all(spark, tmp_path, monkeypat
     def deploy(*payloads):
         messages = [message(*each) for each in enumerate(payloads)]
         dataset = write_dataset(tmp_path / f"in{len(payloads)}", fhir_messages=messages)
-        return keyed(jobs.deploy_omop(spark, dataset, tmp_path / "out", "deployed"), "relation")
+        sizes = deployment.deploy_omop(spark, dataset, tmp_path / "out", "deployed")
+        return keyed(sizes, "relation")
 
     def persons():
-        return [row[0] for row in spark.sql("SELECT person_source_value FROM omop_person").collect()]
+        return list(keyed(spark.sql("SELECT * FROM omop_person"), "person_source_value"))
 
     sizes = deploy(resource("Patient", "a"), encounter("v", 1, "stranger", "2020", "2021"))
     assert len(sizes) == 9
@@ -69,9 +70,9 @@ def test_a_refresh_moves_shrinks_and_withdraws_rows(spark, tmp_path):
     first = write_dataset(tmp_path / "first", fhir_messages=messages[: len(early)])
     both, target = write_dataset(tmp_path / "both", fhir_messages=messages), tmp_path / "out"
 
-    before = keyed(refresh.refresh_omop(spark, first, target), "relation", "resource_id")
-    assert {("omop_death", "p"), ("omop_observation_period", "q")} < before.keys()
-    after = keyed(refresh.refresh_omop(spark, both, target), "relation", "resource_id")
+    before = column_by(deployment.deploy_omop(spark, first, target), "relation", "row_count")
+    assert (before["omop_death"], before["omop_observation_period"]) == (1, 2)
+    after = keyed(deployment.refresh_omop(spark, both, target), "relation", "resource_id")
     assert after.keys() == {
         ("omop_person", "p"),
         ("omop_observation_period", "p"),
@@ -83,11 +84,11 @@ def test_a_refresh_moves_shrinks_and_withdraws_rows(spark, tmp_path):
     assert (period["start_date"], period["end_date"]) == (date(2020, 1, 1), date(2020, 7, 1))
 
     store = Store(spark, target)
-    assert len(store.progress[refresh.APPLIED_LOADS]) == 2
+    assert len(store.progress[deployment.APPLIED_LOADS]) == 2
     assert store.read("fhir_quarantine").count() == 1
     feed, concept_map = read_tables(spark, both, "fhir_messages", "concept_map")
-    assert not refresh.apply_load(store, feed, ConceptMap(concept_map), at(1))
-    refresh.refresh_omop(spark, both, target)
+    assert not deployment.apply_load(store, feed, ConceptMap(concept_map), at(1))
+    deployment.refresh_omop(spark, both, target)
     assert Store(spark, target).next_commit == store.next_commit
 
 

@@ -148,7 +148,8 @@ def test_the_calculator_publishes_a_described_table_and_a_chart(spark, small_dat
 
 def test_each_hospitals_document_holds_its_matrices(spark, small_dataset):
     matrices = keyed(queries.surface_matrix(spark, small_dataset), "hospital_id")
-    exported = column_by(queries.surface_json_export(spark, small_dataset), "hospital_id", "document")
+    written = queries.surface_json_export(spark, small_dataset)
+    exported = column_by(written, "hospital_id", "document")
     assert exported.keys() == matrices.keys()
     for hospital, text in exported.items():
         document = json.loads(text)

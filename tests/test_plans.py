@@ -39,7 +39,8 @@ def test_no_key_is_hot_in_ordinary_data(spark, events):
 
 def test_hot_keys_are_found_from_a_sample(spark):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 1000)
-    assert rows_of(hot_keys(spark.range(900_000).select(key.alias("key")), ["key"])) == [{"key": -1}]
+    rows = spark.range(900_000).select(key.alias("key"))
+    assert rows_of(hot_keys(rows, ["key"]).table) == [{"key": -1}]
 
 
 @pytest.mark.parametrize("listed", [1, 100])
@@ -48,7 +49,7 @@ def test_running_values_are_exact_however_many_hot_keys_are_listed(
 ):
     monkeypatch.setattr(groups, "MAX_HOT_KEYS", listed)
     rows, value = spark.createDataFrame(events), F.col("value")
-    assert hot_keys(rows, ["key"]).count() == min(listed, 2)
+    assert hot_keys(rows, ["key"]).table.count() == min(listed, 2)
     running = {"total": sum_before(value), "high": max_before(value), "low": min_before(value)}
     result = per_group(
         rows, ["key"], lambda part: part.running(part.rows_of(rows), [F.desc("step")], **running)

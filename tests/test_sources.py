@@ -32,8 +32,8 @@ def test_standard_visits_need_no_hospital(spark):
 
 def test_timestamps_without_a_zone_are_utc(spark, tmp_path):
     received = datetime(2021, 3, 14, 2, 30)
-    columns = {"message_id": [1], "received_at": [received], "source_system": ["a"], "payload": [""]}
-    pq.write_table(pa.table(columns), tmp_path / "fhir_messages.parquet")
+    row = {"message_id": 1, "received_at": received, "source_system": "a", "payload": ""}
+    pq.write_table(pa.Table.from_pylist([row]), tmp_path / "fhir_messages.parquet")
     assert rows_of(read_table(spark, tmp_path, "fhir_messages"))[0]["received_at"] == received
 
 

@@ -122,7 +122,8 @@ def test_alerts_are_logged_once_across_crashes(spark, tmp_path, monkeypatch):
     elsewhere = [visit(10 + person, person, -50, -49, hospital=2) for person in range(9)]
     assert deliver_with_crash(False, *elsewhere) == {2: False}
     log = rows_of(feed.stored(visit_feed.ERR_ALERTS).orderBy("sequence"))
-    assert [(row["hospital_id"], row["direction"]) for row in log] == [(1, "raised"), (1, "cleared")]
+    crossings = [(row["hospital_id"], row["direction"]) for row in log]
+    assert crossings == [(1, "raised"), (1, "cleared")]
 
 
 def test_streamed_discharges_get_their_batch_scores(spark, small_dataset, tmp_path):

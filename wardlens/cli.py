@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.jobs import fhir, models, omop, penalties, refresh, streams
+from wardlens.jobs import deployment, fhir, models, omop, penalties, streams
 from wardlens.queries import all_queries
 from wardlens.session import build_session
 
@@ -47,8 +47,8 @@ def build_parser() -> argparse.ArgumentParser:
     command("quarantine", fhir.quarantine_messages)
     command("assign-keys", fhir.assign_keys)
     command("load-export", fhir.load_export, "export", "target")
-    command("deploy-omop", omop.deploy_omop)("--database")
-    command("refresh-omop", refresh.refresh_omop)("--loads", type=int)
+    command("deploy-omop", deployment.deploy_omop)("--database")
+    command("refresh-omop", deployment.refresh_omop)("--loads", type=int)
     command("upsert-patients", omop.upsert_patients)
     command("map-concepts", omop.map_concepts)
     command("audit", omop.audit_integrity)

@@ -7,7 +7,7 @@ from wardlens.operators import fhir, omop
 from wardlens.operators.quality import DuplicateKeyError
 from wardlens.plans.frames import stack
 from wardlens.sources import flat_tables, ndjson
-from wardlens.sources.datasets import read_table
+from wardlens.sources.datasets import read_messages
 from wardlens.sources.fhir_schema import RESOURCES
 from wardlens.sources.store import Layout, Store, publish
 from wardlens.streaming.batches import maintain
@@ -16,7 +16,7 @@ KEY_COLLISIONS = "key_collisions"
 REJECTED_LINES = "rejected_lines"
 
 _LINE = ["source_system", "source_file", "payload"]
-_LINE_FIELDS = ["last_updated", *(c for c in flat_tables.SUMMARY_COLUMNS if c != "message_id")]
+_LINE_FIELDS = ["last_updated", *(c for c in flat_tables.MAIN_COLUMNS if c != "message_id")]
 LINE_TABLES = {
     **{
         f"{name.lower()}_lines": Layout([*_LINE, *_LINE_FIELDS, *schema.details])
@@ -32,14 +32,14 @@ def flatten_messages(spark: SparkSession, dataset: str, target: str) -> DataFram
     Returns the main fields and the raw JSON of every stored resource.
     """
     store = Store(spark, target)
-    flat_tables.replace_flat_tables(store, fhir.parse(read_table(spark, dataset, "fhir_messages")))
+    resources = flat_tables.replace(store, fhir.parse(read_messages(spark, dataset)))
     store.commit()
-    return flat_tables.read_resources(store).select(*flat_tables.SUMMARY_COLUMNS, "raw_json")
+    return resources.select(*flat_tables.MAIN_COLUMNS, "raw_json")
 
 
 def quarantine_messages(spark: SparkSession, dataset: str, target: str) -> DataFrame:
     """Store and return the FHIR messages that can't be loaded, each with its reason."""
-    parsed = fhir.parse(read_table(spark, dataset, "fhir_messages"))
+    parsed = fhir.parse(read_messages(spark, dataset))
     return publish(target, flat_tables.QUARANTINE, fhir.quarantine(parsed))
 
 
@@ -50,7 +50,7 @@ def assign_keys(spark: SparkSession, dataset: str, target: str) -> DataFrame:
         DuplicateKeyError: Different ids share a key. Table ``key_collisions`` lists them all.
     """
     store = Store(spark, target)
-    resources = fhir.current_resources(read_table(spark, dataset, "fhir_messages"))
+    resources = fhir.current_resources(read_messages(spark, dataset))
     keys = store.replace("surrogate_keys", omop.surrogate_keys(resources))
     collisions = store.replace(KEY_COLLISIONS, omop.key_collisions(keys))
     store.commit()

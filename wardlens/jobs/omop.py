@@ -1,4 +1,4 @@
-"""Building, refreshing and checking a dataset's OMOP relations."""
+"""Opening, correcting and checking the OMOP tables that a dataset already has."""
 
 from collections.abc import Sequence
 
@@ -7,51 +7,30 @@ from pyspark.sql import functions as F
 
 from wardlens.operators import fhir, omop, patients, quality, vocabulary
 from wardlens.operators.vocabulary import CODINGS, ConceptMap
-from wardlens.plans.frames import side_by_side
 from wardlens.plans.scratch import checkpoint
-from wardlens.sources import flat_tables
-from wardlens.sources.catalog import register_table, register_views
-from wardlens.sources.datasets import read_table, read_tables
+from wardlens.sources.catalog import register_views
+from wardlens.sources.datasets import has_table, read_messages, read_tables
 from wardlens.sources.store import Store, publish
 
 WAREHOUSE_TABLES = ("person", "death", *quality.AUDITED_DATES)
 
 
-def open_omop(
-    spark: SparkSession, dataset: str, tables: Sequence[str] = WAREHOUSE_TABLES
-) -> DataFrame:
-    """Make a dataset's tables queryable in SQL as ``omop_<table>``; report what each holds."""
+def open_omop(spark: SparkSession, dataset: str, tables: Sequence[str] | None = None) -> DataFrame:
+    """Make OMOP tables queryable in SQL as ``omop_<table>``, and report what each holds.
+
+    Without ``tables``, all that the dataset has are opened.
+    """
+    if tables is None:
+        standard = (name.removeprefix("omop_") for name in omop.RELATIONS)
+        tables = [table for table in standard if has_table(spark, dataset, table)]
+    if not tables:
+        raise LookupError(f"{dataset} has no OMOP tables")
     names = [f"omop_{table}" for table in tables]
     relations = dict(zip(names, read_tables(spark, dataset, *tables)))
     register_views(relations)
     return quality.inventory(relations)
 
 
-def deploy_omop(
-    spark: SparkSession, dataset: str, target: str, database: str | None = None
-) -> DataFrame:
-    """Build the flat tables and the nine OMOP relations from raw FHIR messages.
-
-    Nothing is published unless every key is unique. The relations become views of this session,
-    and tables of ``database`` if one is named. Returns their sizes and links to ``omop_person``.
-    """
-    messages, concept_map = read_tables(spark, dataset, "fhir_messages", "concept_map")
-    store = Store(spark, target)
-    concepts, _ = side_by_side(
-        spark,
-        lambda: ConceptMap(concept_map),
-        lambda: flat_tables.replace_flat_tables(store, fhir.parse(messages)),
-    )
-    relations = store.replace_all(omop.relations(flat_tables.read_resources(store), concepts))
-    quality.require_unique_keys(relations)
-    store.commit()
-    register_views(relations)
-    if database:
-        for name, relation in omop.RELATIONS.items():
-            register_table(store, name, database, f"OMOP CDM 5.4, from {relation.resource_type}")
-    return quality.linkage(relations)
-
-
 def upsert_patients(spark: SparkSession, dataset: str, target: str) -> DataFrame:
     """Merge new and corrected Patient resources into the person and death tables.
 
@@ -60,7 +39,7 @@ def upsert_patients(spark: SparkSession, dataset: str, target: str) -> DataFrame
     """
     store = Store(spark, target)
     person, death = read_tables(spark, target if "person" in store else dataset, "person", "death")
-    messages = read_table(spark, dataset, "fhir_messages")
+    messages = read_messages(spark, dataset)
     resources = checkpoint(fhir.current_resources(messages, "Patient"))
     merged, deaths = patients.merge_patients(resources, person, death)
     stored = store.replace_all(

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.operators import calculator, charts, fhir, omop, profiles, rates
-from wardlens.operators.calculator import SCENARIO, Grid
+from wardlens.operators.calculator import Grid
 from wardlens.operators.categories import condition_categories
 from wardlens.plans.frames import side_by_side
 from wardlens.plans.scratch import checkpoint
 from wardlens.program import HRRP
 from wardlens.sources.catalog import register_table
-from wardlens.sources.datasets import conform, read_table, read_tables
+from wardlens.sources.datasets import conform, read_messages, read_tables
 from wardlens.sources.flat_tables import QUARANTINE
 from wardlens.sources.store import Store
 
@@ -48,6 +48,11 @@ def read_baselines(spark: SparkSession, dataset: str, by: Sequence[str] = ()) ->
     return rates.baseline(visits, condition_categories(conditions), by)
 
 
+def read_hospital_baselines(spark: SparkSession, dataset: str) -> DataFrame:
+    """The baseline of each hospital. Stays without a hospital count as returns but get none."""
+    return read_baselines(spark, dataset, rates.HOSPITAL).dropna(subset=rates.HOSPITAL)
+
+
 def run_savings_calculator(
     spark: SparkSession,
     dataset: str,
@@ -73,7 +78,7 @@ def run_savings_calculator(
     """
     grid = Grid.evenly(rate_steps, revenue_steps)
     by = rates.HOSPITAL if per_hospital else []
-    baselines = read_baselines(spark, dataset, by).dropna(subset=by)
+    baselines = (read_hospital_baselines if per_hospital else read_baselines)(spark, dataset)
     if dry_run:
         return calculator.savings_surface(baselines, by, grid)
 
@@ -98,7 +103,7 @@ def estimate_feed_penalty(
     Returns the document as read back, one row per category.
     """
     used = ("Encounter", "Condition")
-    parsed = fhir.parse(read_table(spark, dataset, "fhir_messages"), *used)
+    parsed = fhir.parse(read_messages(spark, dataset), *used)
     needed = parsed.where(F.col("reason").isNotNull() | F.col("resource_type").isin(*used))
     needed = checkpoint(fhir.without_accepted_payloads(needed))
     store = Store(spark, target)
@@ -111,25 +116,17 @@ def estimate_feed_penalty(
     diagnoses = condition_categories(omop.condition_occurrence(resources))
     baseline = checkpoint(rates.baseline(visits, diagnoses))
     excess = calculator.grid_excess(baseline, grid=Grid((1.0,), (revenue,)))
-
-    overall = ["total_index_admissions", "overall_readmission_rate"]
-    detail = calculator.category_detail(excess, [*overall, "index_admissions", "readmission_rate"])
-    per_category = [name for name in detail.columns if name not in [*overall, *SCENARIO]]
-    per_category.sort(key=lambda name: name != "hrrp_category")
-    nested = detail.groupBy(*SCENARIO, *overall).agg(
-        F.sort_array(F.collect_list(F.struct(*per_category))).alias("categories")
-    )
-    document = calculator.penalties(excess).join(nested, SCENARIO)
-    written = store.replace(FEED_PENALTY, document, "json")
+    written = store.replace(FEED_PENALTY, calculator.penalty_documents(excess), "json")
     store.commit()
-    return written.select(F.inline("categories"), *overall, "penalty_pct", "penalty_amount").select(
-        "hrrp_category",
-        "index_admissions",
-        "readmission_rate",
-        "discharges",
-        "err",
-        "excess_readmissions",
-        *overall,
+    return written.withColumn("category", F.explode("categories")).select(
+        "category.hrrp_category",
+        "category.index_admissions",
+        "category.readmission_rate",
+        "category.discharges",
+        "category.err",
+        "category.excess_readmissions",
+        "total_index_admissions",
+        "overall_readmission_rate",
         "penalty_pct",
         "penalty_amount",
     )

@@ -24,7 +24,7 @@ from wardlens.streaming import fhir_feed, visit_feed
 def ingest_messages(spark: SparkSession, landing: str, target: str, **pace: Any) -> DataFrame:
     """Keep the flat FHIR tables current as messages arrive."""
     store = _run(spark, landing, "fhir_messages", target, fhir_feed.ingest_messages, **pace)
-    return flat_tables.read_resources(store).select(*flat_tables.SUMMARY_COLUMNS)
+    return flat_tables.read_resources(store).select(*flat_tables.MAIN_COLUMNS)
 
 
 def track_visit_volume(spark: SparkSession, landing: str, target: str, **pace: Any) -> DataFrame:

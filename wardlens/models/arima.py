@@ -18,11 +18,13 @@ _MONTHS_FOR_A_WAVE = 24
 def fit(values: np.ndarray) -> dict[str, Any]:
     """The ARIMA(p, d, 0) with optional trend and yearly wave that has the lowest corrected AIC.
 
-    A series too short for any candidate repeats its last value.
+    A series repeats its last value if it is too short for any candidate, or if most of its months
+    do so already, as the filled gaps of a rarely ordered test.
     """
     repeat_last = (math.inf, 0, 1, [1.0, 0.0, 0.0], [0.0] * 4)
     shapes = product(range(LAGS), (0, 1), (False, True), (False, True))
-    fits = [_least_squares(values, *shape) for shape in shapes if np.isfinite(values).all()]
+    informative = np.isfinite(values).all() and 2 * np.count_nonzero(np.diff(values)) > len(values)
+    fits = [_least_squares(values, *shape) for shape in shapes] if informative else []
     _, order, differences, lag_weights, time_weights = min([repeat_last, *filter(None, fits)])
     return {
         "training_rows": len(values),

@@ -41,11 +41,12 @@ _PRIOR_VARIANCE = 0.05
 
 @dataclass(frozen=True)
 class _Estimate:
-    """One category's coefficients, their latest step, and the variance of hospital effects."""
+    """One category's coefficients and variance of hospital effects, with their latest steps."""
 
     coefficients: np.ndarray
     step: np.ndarray
-    variance: float
+    variance: float = _PRIOR_VARIANCE
+    variance_step: float = 0.0
     change: float = np.inf
 
 
@@ -96,7 +97,7 @@ def _starting_estimates(cells: DataFrame) -> dict[str, _Estimate]:
     share = (F.sum(F.col(WEIGHT) * F.col(LABEL)) + 0.5) / (F.sum(WEIGHT) + 1)
     log_odds = cells.groupBy("hrrp_category").agg(F.log(share / (1 - share)))
     return {
-        name: _Estimate(np.r_[intercept, np.zeros(len(TERMS))], np.zeros(_SIZE), _PRIOR_VARIANCE)
+        name: _Estimate(np.r_[intercept, np.zeros(len(TERMS))], np.zeros(_SIZE))
         for name, intercept in log_odds.collect()
     }
 
@@ -111,8 +112,8 @@ def _with_estimates(rows: DataFrame, estimates: dict[str, _Estimate]) -> DataFra
         }
         for name, estimate in estimates.items()
     }
-    shape = "map<string, struct<coefficients: array<double>, step: array<double>, variance: double>>"
-    own = constant(values, shape)[F.col("hrrp_category")]
+    shape = "struct<coefficients: array<double>, step: array<double>, variance: double>"
+    own = constant(values, f"map<string, {shape}>")[F.col("hrrp_category")]
     return rows.withColumns({name: own[name] for name in ("coefficients", "step", "variance")})
 
 
@@ -159,16 +160,22 @@ def _improved(estimate: _Estimate, sums: Row) -> _Estimate:
         curvature[i, j] = curvature[j, i] = value
     gradient = np.array(sums.gradient) - _PRIOR_PRECISION * estimate.coefficients
     step = np.linalg.solve(curvature + np.diag(_PRIOR_PRECISION), gradient)
+    variance_step = _variance_step(estimate, sums)
+    variance = estimate.variance + variance_step
+    log_odds_moved = np.sqrt(abs(step @ curvature @ step) / sums.information)
+    change = max(log_odds_moved, abs(variance**0.5 - estimate.variance**0.5))
+    return _Estimate(estimate.coefficients + step, step, variance, variance_step, change)
+
 
+def _variance_step(estimate: _Estimate, sums: Row) -> float:
     # The third term gives back the degree of freedom that the intercept takes.
     score = sums.scatter - sums.precision + sums.precision_squared / sums.precision
     prior_weight = _PRIOR_HOSPITALS / estimate.variance**2
     score += prior_weight * (_PRIOR_VARIANCE - estimate.variance)
-    scored = estimate.variance + score / (sums.precision_squared + prior_weight)
-    variance = max(scored, estimate.variance / 2)
-    log_odds_moved = np.sqrt(abs(step @ curvature @ step) / sums.information)
-    change = max(log_odds_moved, abs(variance**0.5 - estimate.variance**0.5))
-    return _Estimate(estimate.coefficients + step, step, variance, change)
+    step = max(score / (sums.precision_squared + prior_weight), -estimate.variance / 2)
+    # Scoring can overshoot, so a step that turns back goes half way at most.
+    turns_back = step * estimate.variance_step < 0
+    return min(step, -estimate.variance_step / 2, key=abs) if turns_back else step
 
 
 def _effects(sums: DataFrame, estimates: dict[str, _Estimate]) -> DataFrame:

@@ -135,6 +135,19 @@ def penalties(excess: DataFrame, by: Sequence[str] = (), program: Program = HRRP
     )
 
 
+def penalty_documents(
+    excess: DataFrame, by: Sequence[str] = (), program: Program = HRRP
+) -> DataFrame:
+    """The rows of ``penalties``, each with its baseline and a list of its ``categories``."""
+    overall = ["total_index_admissions", "overall_readmission_rate"]
+    detail = category_detail(excess, [*by, *overall, "index_admissions", "readmission_rate"])
+    shared = [*by, *SCENARIO, *overall]
+    figures = [name for name in detail.columns if name not in (*shared, "hrrp_category")]
+    listed = F.sort_array(F.collect_list(F.struct("hrrp_category", *figures)))
+    nested = detail.groupBy(*shared).agg(listed.alias("categories"))
+    return penalties(excess, by, program).join(nested, [*by, *SCENARIO])
+
+
 def savings_surface(
     baselines: DataFrame, by: Sequence[str] = (), grid: Grid = DEFAULT_GRID, program: Program = HRRP
 ) -> DataFrame:

@@ -48,7 +48,8 @@ def described_stays(
     """
 
     def describe(patients: Groups) -> DataFrame:
-        rows = _describe(patients, flag_stays(patients, visits, program), person, visits, conditions)
+        flagged = flag_stays(patients, visits, program)
+        rows = _describe(patients, flagged, person, visits, conditions)
         return rows if diagnoses is None else with_onsets(patients, rows, diagnoses, program)
 
     return per_group(_record_owners(visits, conditions), PATIENT, describe)

@@ -40,7 +40,6 @@ def parse(messages: DataFrame, *resource_types: str) -> DataFrame:
     )
     return (
         _with_document(messages)
-        .withColumns({"resource_type": _read("resourceType"), "resource_id": _read("id")})
         .withColumns({"reason": reason, **_as_sent(resource_types)})
         .withColumns(_interpreted(resource_types))
         .drop("document", "quantity", "extension")
@@ -165,7 +164,7 @@ def report_results(resources: DataFrame) -> DataFrame:
 
 
 def _with_document(messages: DataFrame) -> DataFrame:
-    """Add ``document``: a list that starts with the parsed payload, or null if that is malformed.
+    """Add the payload's type, id and ``document``, which is null if the payload is malformed.
 
     Spark's parser stops after the first value and ignores what follows. So the payload is put in
     a list ahead of its own hash, which is in second place only if the payload is a single value.
@@ -178,8 +177,12 @@ def _with_document(messages: DataFrame) -> DataFrame:
     is_whole = F.try_variant_get("document", "$[1]", "string") == seal
     # A generator keeps later filters from being pushed down with their own copies of its work.
     parsed = messages.withColumn("document", F.explode(F.array(sealed)))
-    checked = F.when(is_whole & is_object, F.col("document"))
-    return parsed.withColumn("document", F.explode(F.array(checked)))
+    header = F.struct(
+        F.when(is_whole & is_object, F.col("document")).alias("document"),
+        _read("resourceType").alias("resource_type"),
+        _read("id").alias("resource_id"),
+    )
+    return parsed.select(*messages.columns, F.inline(F.array(header)))
 
 
 def _read(path: str, data_type: str = "string") -> Column:

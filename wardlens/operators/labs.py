@@ -91,7 +91,9 @@ def approx_lab_percentiles(measurements: DataFrame, sketch_size: int = 4_096) ->
         _readings(measurements)
         .where(F.col("loinc_code").isNotNull())
         .groupBy(*SERIES, merge_lane())
-        .agg(F.count("*").alias("rows"), F.kll_sketch_agg_double(_VALUE, sketch_size).alias("sketch"))
+        .agg(
+            F.count("*").alias("rows"), F.kll_sketch_agg_double(_VALUE, sketch_size).alias("sketch")
+        )
         .groupBy(*SERIES)
         .agg(
             F.sum("rows").alias("measurement_count"),

@@ -1,24 +1,26 @@
 """Readmission rates, for a whole dataset or for each hospital."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlens.functions.numbers import rounded, rounded_mean
+from wardlens.functions.numbers import rounded, rounded_ratio
 from wardlens.functions.times import utc_day
-from wardlens.operators.stays import flagged_stays, is_index_in
-from wardlens.program import HRRP, Program
+from wardlens.operators.stays import PATIENT, flagged_stays, is_index_in
+from wardlens.program import HRRP, Category, Program
 
 HOSPITAL = ["hospital_id"]
 HOSPITAL_CATEGORY = ["hospital_id", "hrrp_category"]
+_ALL_CAUSE = "all_cause"
 
 
 def readmission_summary(
     visits: DataFrame, by: Sequence[str] = (), program: Program = HRRP
 ) -> DataFrame:
     """All-cause figures for each group that has a stay; zeros if none is an index admission."""
-    return flagged_stays(visits, program=program).groupBy(*by).agg(*_all_cause_figures())
+    tallies = _patient_tallies(flagged_stays(visits, program=program), by, {})
+    return tallies.groupBy(*by).agg(*_all_cause_figures())
 
 
 def baseline(
@@ -29,21 +31,20 @@ def baseline(
     It holds the columns of ``readmission_summary`` and ``categories``, which lists the index
     admissions, readmissions and rate of every category. An empty category's rate is null.
     """
-    categories = []
-    for category in program.categories:
-        flag = F.when(is_index_in(category), F.col("readmitted_30d"))
-        figures = F.struct(
+    cohorts = {category.slug: is_index_in(category) for category in program.categories}
+    tallies = _patient_tallies(flagged_stays(visits, diagnoses, program), by, cohorts)
+
+    def figures(category: Category) -> Column:
+        admitted, readmitted = _cohort_totals(category.slug)
+        return F.struct(
             F.lit(category.name).alias("hrrp_category"),
-            F.count(flag).alias("index_admissions"),
-            F.zeroifnull(F.sum(flag)).alias("readmitted"),
-            rounded_mean(flag, 4).alias("readmission_rate"),
+            admitted.alias("index_admissions"),
+            readmitted.alias("readmitted"),
+            rounded_ratio(readmitted, admitted, 4).alias("readmission_rate"),
         )
-        categories.append(figures)
-    return (
-        flagged_stays(visits, diagnoses, program)
-        .groupBy(*by)
-        .agg(*_all_cause_figures(), F.array(*categories).alias("categories"))
-    )
+
+    categories = F.array(*map(figures, program.categories)).alias("categories")
+    return tallies.groupBy(*by).agg(*_all_cause_figures(), categories)
 
 
 def category_rates(baselines: DataFrame) -> DataFrame:
@@ -129,15 +130,30 @@ def alert_direction(is_above: Column) -> Column:
     return F.when(is_above, "raised").otherwise("cleared")
 
 
-def _all_cause_figures() -> list[Column]:
-    def of_index(column: str) -> Column:
-        return F.when(F.col("is_index"), F.col(column))
+def _patient_tallies(
+    flagged: DataFrame, by: Sequence[str], cohorts: Mapping[str, Column]
+) -> DataFrame:
+    """Each patient's admissions and readmissions, for any cause and in each named cohort.
 
-    flag = of_index("readmitted_30d")
+    The stays already lie together by patient, so counting patients this way takes no shuffle.
+    """
+    sums = [F.sum(F.when(F.col("is_index"), F.col("los_hours"))).alias("los_hours")]
+    for name, belongs in {_ALL_CAUSE: F.col("is_index"), **cohorts}.items():
+        flag = F.when(belongs, F.col("readmitted_30d"))
+        sums += [F.count(flag).alias(f"{name}_admitted"), F.sum(flag).alias(f"{name}_readmitted")]
+    return flagged.groupBy(*by, *PATIENT).agg(*sums)
+
+
+def _cohort_totals(name: str) -> tuple[Column, Column]:
+    return F.zeroifnull(F.sum(f"{name}_admitted")), F.zeroifnull(F.sum(f"{name}_readmitted"))
+
+
+def _all_cause_figures() -> list[Column]:
+    admitted, readmitted = _cohort_totals(_ALL_CAUSE)
     return [
-        F.count(flag).alias("total_index_admissions"),
-        F.count_distinct(of_index("person_id")).alias("total_patients"),
-        F.zeroifnull(F.sum(flag)).alias("total_readmitted"),
-        F.zeroifnull(rounded_mean(flag, 4)).alias("overall_readmission_rate"),
-        F.zeroifnull(rounded_mean(of_index("los_hours"), 1)).alias("avg_los_hours"),
+        admitted.alias("total_index_admissions"),
+        F.count_if(F.col(f"{_ALL_CAUSE}_admitted") > 0).alias("total_patients"),
+        readmitted.alias("total_readmitted"),
+        F.zeroifnull(rounded_ratio(readmitted, admitted, 4)).alias("overall_readmission_rate"),
+        F.zeroifnull(rounded_ratio(F.sum("los_hours"), admitted, 1)).alias("avg_los_hours"),
     ]

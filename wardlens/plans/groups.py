@@ -26,7 +26,8 @@ DEFAULT_GROUP_ROWS = 100_000
 MAX_HOT_KEYS = 100_000
 
 _PROBES_PER_HOT_KEY = 100
-_SLICES_PER_PARTITION = 4
+# Parts are hashed to tasks, and several to each even out the luck of the draw.
+_PARTS_PER_TASK = 4
 _SLICE = "_slice"
 
 
@@ -54,7 +55,14 @@ def min_before(value: Column) -> Running:
     return Running(value, F.min, F.least)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], max_rows: float = math.inf) -> DataFrame | None:
+class HotKeys(NamedTuple):
+    """A table of at most ``MAX_HOT_KEYS`` keys, and into how many parts to split their rows."""
+
+    table: DataFrame
+    parts: int
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str], max_rows: float = math.inf) -> HotKeys | None:
     """The keys with more rows than the session's limit or ``max_rows``; None if there are none.
 
     Sizes are estimated from a thin sample of the key columns. They choose the plan alone: every
@@ -65,8 +73,12 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], max_rows: float = math.inf) -
     fraction = min(1.0, _PROBES_PER_HOT_KEY / limit)
     sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
     largest = sizes.where(F.col("count") > limit * fraction).orderBy(F.desc("count"))
-    found = largest.limit(MAX_HOT_KEYS).select(*keys).toArrow()
-    return spark.createDataFrame(found) if found.num_rows else None
+    found = largest.limit(MAX_HOT_KEYS).toArrow()
+    if not found.num_rows:
+        return None
+    needed = math.ceil(sum(found["count"].to_pylist()) / fraction / limit)
+    tasks = max(spark.sparkContext.defaultParallelism, min(needed, shuffle_partitions(spark)))
+    return HotKeys(spark.createDataFrame(found.drop_columns("count")), _PARTS_PER_TASK * tasks)
 
 
 def join_bounded(rows: DataFrame, bounded: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -80,14 +92,14 @@ def join_bounded(rows: DataFrame, bounded: DataFrame, keys: Sequence[str], how:
 class Groups:
     """The groups that each fit in a task: all but those in ``hot``."""
 
-    def __init__(self, keys: Sequence[str], hot: DataFrame | None = None) -> None:
+    def __init__(self, keys: Sequence[str], hot: HotKeys | None = None) -> None:
         self.keys = list(keys)
         self.hot = hot
 
     def rows_of(self, rows: DataFrame) -> DataFrame:
         """The rows of these groups, laid out so that later steps per group need no shuffle."""
         if self.hot is not None:
-            rows = join_bounded(rows, self.hot, self.keys, "anti")
+            rows = join_bounded(rows, self.hot.table, self.keys, "anti")
         return rows.repartition(*self.keys)
 
     def attach(self, rows: DataFrame, facts: DataFrame, how: str = "left") -> DataFrame:
@@ -115,7 +127,7 @@ class HotGroups(Groups):
     """The groups in ``hot``, none of which is ever brought together in one task."""
 
     def rows_of(self, rows: DataFrame) -> DataFrame:
-        return join_bounded(rows, self.hot, self.keys, "semi")
+        return join_bounded(rows, self.hot.table, self.keys, "semi")
 
     def attach(self, rows: DataFrame, facts: DataFrame, how: str = "left") -> DataFrame:
         # One row per hot key, so at most MAX_HOT_KEYS rows are broadcast.
@@ -124,8 +136,7 @@ class HotGroups(Groups):
     def running(
         self, rows: DataFrame, order: Sequence[Column | str], **columns: Running
     ) -> DataFrame:
-        slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-        in_order = rows.repartitionByRange(slices, *self.keys, *order)
+        in_order = rows.repartitionByRange(self.hot.parts, *self.keys, *order)
         # Range borders differ from run to run; the checkpoint pins them for both readers below.
         sliced = checkpoint(in_order.withColumn(_SLICE, F.spark_partition_id()))
         slice_keys = [*self.keys, _SLICE]

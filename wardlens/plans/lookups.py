@@ -6,7 +6,6 @@ from copy import copy
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.plans.frames import shuffle_partitions
 from wardlens.plans.groups import hot_keys, join_bounded
 
 BROADCAST_BYTES_SETTING = "spark.wardlens.maxBroadcastBytes"
@@ -26,10 +25,10 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
 
     Only the hot keys' rows of ``table`` are replicated. ``how`` is inner, left, semi or anti.
     """
-    hot = hot_keys(rows, keys)
-    if hot is None:
+    found = hot_keys(rows, keys)
+    if found is None:
         return rows.join(table, list(keys), how)
-    hot = hot.withColumn("_salts", F.lit(4 * shuffle_partitions(rows.sparkSession)))
+    hot = found.table.withColumn("_salts", F.lit(found.parts))
     salts = F.coalesce("_salts", F.lit(1)).cast("bigint")
     # The partition id spreads copies of one row, and a retried task still deals the same way.
     salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), salts)

@@ -6,7 +6,7 @@ from wardlens.jobs import fhir as jobs
 from wardlens.operators import fhir
 from wardlens.plans.scratch import checkpoint, scratch_folder
 from wardlens.sources import ndjson
-from wardlens.sources.datasets import read_table
+from wardlens.sources.datasets import read_messages, read_table
 
 
 def fhir_flatten(spark: SparkSession, dataset: str) -> DataFrame:
@@ -28,18 +28,18 @@ def fhir_quarantine(spark: SparkSession, dataset: str) -> DataFrame:
 
 def fhir_current_resources(spark: SparkSession, dataset: str) -> DataFrame:
     """The current version of each resource among repeated, corrected and late messages."""
-    return fhir.resource_histories(read_table(spark, dataset, "fhir_messages"))
+    return fhir.resource_histories(read_messages(spark, dataset))
 
 
 def fhir_patient_table(spark: SparkSession, dataset: str) -> DataFrame:
     """Each patient's demographics, race and first address."""
-    messages = read_table(spark, dataset, "fhir_messages")
+    messages = read_messages(spark, dataset)
     return fhir.patient_table(fhir.current_resources(messages, "Patient"))
 
 
 def fhir_report_results(spark: SparkSession, dataset: str) -> DataFrame:
     """Each result that a diagnostic report lists, with its current observation."""
-    messages = read_table(spark, dataset, "fhir_messages")
+    messages = read_messages(spark, dataset)
     resources = fhir.current_resources(messages, "DiagnosticReport", "Observation")
     return fhir.report_results(checkpoint(resources))
 

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlens.jobs import deployment
 from wardlens.jobs import omop as jobs
-from wardlens.jobs.refresh import refresh_omop
 from wardlens.operators import fhir, omop, vocabulary
 from wardlens.operators.vocabulary import CODINGS, ConceptMap
 from wardlens.plans.frames import side_by_side
 from wardlens.plans.scratch import scratch_folder
-from wardlens.sources.datasets import read_table, read_tables
+from wardlens.sources.datasets import read_messages, read_table, read_tables
 
 
 def omop_person(spark: SparkSession, dataset: str) -> DataFrame:
@@ -63,12 +63,12 @@ def immunization_concepts(spark: SparkSession, dataset: str) -> DataFrame:
 
 def omop_deploy(spark: SparkSession, dataset: str) -> DataFrame:
     """Publish all nine relations from the raw feed, and measure each."""
-    return jobs.deploy_omop(spark, dataset, scratch_folder(spark))
+    return deployment.deploy_omop(spark, dataset, scratch_folder(spark))
 
 
 def omop_incremental_refresh(spark: SparkSession, dataset: str) -> DataFrame:
     """Every row of the nine relations after the feed is merged in as three successive loads."""
-    return refresh_omop(spark, dataset, scratch_folder(spark), loads=3)
+    return deployment.refresh_omop(spark, dataset, scratch_folder(spark), loads=3)
 
 
 def patient_upsert(spark: SparkSession, dataset: str) -> DataFrame:
@@ -78,7 +78,7 @@ def patient_upsert(spark: SparkSession, dataset: str) -> DataFrame:
 
 def omop_scan(spark: SparkSession, dataset: str) -> DataFrame:
     """Open the stored OMOP tables for SQL, and report what each holds."""
-    return jobs.open_omop(spark, dataset)
+    return jobs.open_omop(spark, dataset, jobs.WAREHOUSE_TABLES)
 
 
 def omop_integrity_audit(spark: SparkSession, dataset: str) -> DataFrame:
@@ -98,7 +98,7 @@ def unmapped_codes(spark: SparkSession, dataset: str) -> DataFrame:
 
 
 def _resources(spark: SparkSession, dataset: str, resource_type: str) -> DataFrame:
-    return fhir.current_resources(read_table(spark, dataset, "fhir_messages"), resource_type)
+    return fhir.current_resources(read_messages(spark, dataset), resource_type)
 
 
 def _with_concepts(spark: SparkSession, dataset: str, resource_type: str) -> list:

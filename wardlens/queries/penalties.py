@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.jobs import penalties as jobs
-from wardlens.jobs.penalties import read_baselines
+from wardlens.jobs.penalties import read_baselines, read_hospital_baselines
 from wardlens.operators import calculator, charts, peers, profiles
 from wardlens.operators.calculator import SCENARIO
 from wardlens.operators.rates import HOSPITAL
@@ -45,7 +45,8 @@ def surface_json_export(spark: SparkSession, dataset: str) -> DataFrame:
 def scaled_discharges(spark: SparkSession, dataset: str) -> DataFrame:
     """Each hospital's discharges by category, scaled to every revenue of the grid."""
     revenues = calculator.Grid((1.0,), calculator.DEFAULT_GRID.revenues)
-    return calculator.grid_excess(_hospital_baselines(spark, dataset), HOSPITAL, revenues).select(
+    excess = calculator.grid_excess(read_hospital_baselines(spark, dataset), HOSPITAL, revenues)
+    return excess.select(
         *HOSPITAL, "base_drg_revenue", "hrrp_category", "total_discharges", "discharges"
     )
 
@@ -57,13 +58,13 @@ def condition_excess(spark: SparkSession, dataset: str) -> DataFrame:
 
 def savings_surface(spark: SparkSession, dataset: str) -> DataFrame:
     """The full grid of rate and revenue scenarios for every hospital."""
-    return calculator.savings_surface(_hospital_baselines(spark, dataset), HOSPITAL)
+    return calculator.savings_surface(read_hospital_baselines(spark, dataset), HOSPITAL)
 
 
 def hrrp_penalty(spark: SparkSession, dataset: str) -> DataFrame:
     """Each hospital's present penalty, from its own visits and its real revenue."""
     hospitals = read_table(spark, dataset, "hospitals")
-    excess = calculator.present_excess(_hospital_baselines(spark, dataset), hospitals)
+    excess = calculator.present_excess(read_hospital_baselines(spark, dataset), hospitals)
     return calculator.penalties(excess, HOSPITAL).select(
         *HOSPITAL,
         "base_drg_revenue",
@@ -76,7 +77,7 @@ def hrrp_penalty(spark: SparkSession, dataset: str) -> DataFrame:
 
 def baseline_scenario(spark: SparkSession, dataset: str) -> DataFrame:
     """Each hospital's grid scenario nearest to its actual rates at a mid-size revenue."""
-    scenario = calculator.baseline_scenario(_hospital_baselines(spark, dataset), HOSPITAL)
+    scenario = calculator.baseline_scenario(read_hospital_baselines(spark, dataset), HOSPITAL)
     return scenario.select(*HOSPITAL, *SCENARIO, "readmission_rate_pct", *_OUTCOME)
 
 
@@ -124,9 +125,5 @@ def hospital_penalty_report(spark: SparkSession, dataset: str) -> DataFrame:
     return reports.drop("hospital_name", "categories", "projections")
 
 
-def _hospital_baselines(spark: SparkSession, dataset: str) -> DataFrame:
-    return read_baselines(spark, dataset, HOSPITAL).dropna(subset=HOSPITAL)
-
-
 def _assessed(spark: SparkSession, dataset: str) -> DataFrame:
     return profiles.assess(*read_tables(spark, dataset, "hospitals", "condition_mix"))

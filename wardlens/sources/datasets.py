@@ -7,6 +7,9 @@ A dataset is one of:
 * ``catalog:<database>``, a database of the session's catalog.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
@@ -24,7 +27,15 @@ class SchemaError(ValueError):
 
 def read_table(spark: SparkSession, dataset: str, table: str) -> DataFrame:
     """A table's stored rows under its declared schema."""
-    return conform(_resolve(spark, str(dataset), table), table)
+    open_table = _find(spark, str(dataset), table)
+    if open_table is None:
+        raise LookupError(f"{dataset} has no table {table}")
+    return conform(open_table(), table)
+
+
+def has_table(spark: SparkSession, dataset: str, table: str) -> bool:
+    """Whether the dataset holds the table."""
+    return _find(spark, str(dataset), table) is not None
 
 
 def read_tables(spark: SparkSession, dataset: str, *tables: str) -> list[DataFrame]:
@@ -32,6 +43,16 @@ def read_tables(spark: SparkSession, dataset: str, *tables: str) -> list[DataFra
     return concurrently(spark, lambda table: read_table(spark, dataset, table), tables)
 
 
+def read_messages(spark: SparkSession, dataset: str) -> DataFrame:
+    """The raw FHIR messages, dealt over all cores if their files are too few to occupy them.
+
+    Parsing a payload costs far more than moving it. A feed that is large enough stays in place.
+    """
+    messages = read_table(spark, dataset, "fhir_messages")
+    cores = spark.sparkContext.defaultParallelism
+    return messages.repartition(cores) if messages.rdd.getNumPartitions() <= cores else messages
+
+
 def conform(rows: DataFrame, table: str) -> DataFrame:
     """Keep a table's declared columns, refusing it if one is missing or mistyped.
 
@@ -58,15 +79,14 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     return rows.select(*columns).toDF(*full_schema(table).names)
 
 
-def _resolve(spark: SparkSession, dataset: str, table: str) -> DataFrame:
+def _find(spark: SparkSession, dataset: str, table: str) -> Callable[[], DataFrame] | None:
+    """How to open a table, which may bear the prefix of a deployment; None if there is none."""
+    names = (f"omop_{table}", table)
     if dataset.startswith(CATALOG_PREFIX):
-        database = dataset.removeprefix(CATALOG_PREFIX)
-        deployed = f"{database}.omop_{table}"
-        return spark.table(
-            deployed if spark.catalog.tableExists(deployed) else f"{database}.{table}"
-        )
+        listed = (f"{dataset.removeprefix(CATALOG_PREFIX)}.{name}" for name in names)
+        return next((partial(spark.table, n) for n in listed if spark.catalog.tableExists(n)), None)
     store = Store(spark, dataset)
-    for name in (f"omop_{table}", table):
-        if name in store:
-            return store.read(name)
-    return spark.read.parquet(f"{dataset}/{table}.parquet")
+    if stored := [name for name in names if name in store]:
+        return partial(store.read, stored[0])
+    files = store.root / f"{table}.parquet"
+    return partial(spark.read.parquet, files.uri) if files.exists() else None

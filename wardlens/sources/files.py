@@ -1,5 +1,6 @@
 """Small file operations on any file system that the cluster can reach."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -29,6 +30,12 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name in this folder that matches a glob, without fetching the others."""
+        folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.uri)
+        in_order = self._files.globStatus(Location(self.spark, f"{folder}/{pattern}")._path)
+        return in_order[-1].getPath().getName() if in_order else None
+
     def make_folder(self) -> None:
         """Create this folder unless it exists."""
         self._files.mkdirs(self._path)

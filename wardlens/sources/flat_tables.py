@@ -1,19 +1,20 @@
 """The eight flat FHIR tables, one per resource type, and the quarantine beside them.
 
-Each table holds the resource and patient ids, the type's fields under their own names, the raw
-JSON, and where and when the message arrived.
+Each table holds the resource and patient ids, the main code and times, the type's details, the
+raw JSON, and where and when the message arrived.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.functions.labels import translate
 from wardlens.operators.fhir import QUARANTINE_COLUMNS, RESOURCE_KEY, VERSION_ORDER
 from wardlens.plans.frames import latest, stack
-from wardlens.sources.fhir_schema import RESOURCES, ResourceSchema
+from wardlens.sources.fhir_schema import RESOURCES
 from wardlens.sources.store import Layout, Store
 
 QUARANTINE = "fhir_quarantine"
-SUMMARY_COLUMNS = [
+MAIN_COLUMNS = [
     *RESOURCE_KEY,
     "patient_id",
     "message_id",
@@ -24,83 +25,60 @@ SUMMARY_COLUMNS = [
     "value",
     "unit",
 ]
-_METADATA = [*VERSION_ORDER, "source_system", "received_at"]
-
-
-def _layout(schema: ResourceSchema) -> Layout:
-    own = [*(field.column for field in schema.fields().values()), *schema.details]
-    shared = ["status", "value", "unit", "raw_json", *_METADATA]
-    return Layout(["resource_id", "patient_id", *own, *shared], ["resource_id"])
-
-
-LAYOUTS = {
-    **{name.lower(): _layout(schema) for name, schema in RESOURCES.items()},
+_ORIGIN = ["raw_json", "last_updated", "source_system", "received_at"]
+_LAYOUTS = {
+    **{
+        name.lower(): Layout([*MAIN_COLUMNS, *each.details, *_ORIGIN], RESOURCE_KEY, VERSION_ORDER)
+        for name, each in RESOURCES.items()
+    },
     QUARANTINE: Layout(QUARANTINE_COLUMNS, ["message_id"]),
 }
+_VERSION_SCHEMA = """
+    resource_type string, resource_id string, last_updated timestamp, message_id bigint,
+    patient_id string"""
 
 
-def table_rows(parsed: DataFrame) -> DataFrame:
-    """The current version of each resource together with each rejected message, once.
+def upsert(store: Store, parsed: DataFrame) -> DataFrame:
+    """Add parsed messages to the tables, and return their latest version of each resource.
 
-    A rejected message is filed as a resource of type ``QUARANTINE`` under its message id. That
-    way a single scan, parse and shuffle serves all nine tables.
+    Stored rows aren't read: versions are compared when a table is, so an older one that arrives
+    late never shows, and neither does a rejected message twice.
     """
-    rejected = F.col("reason").isNotNull()
-    message_id = F.col("message_id").cast("string")
+    rejected, message_id = F.col("reason").isNotNull(), F.col("message_id").cast("string")
+    # Filing rejected messages under their own id lets one scan and shuffle serve all nine tables.
     filed = parsed.withColumns(
         {
-            "resource_type": F.when(rejected, QUARANTINE).otherwise(F.col("resource_type")),
+            "table": F.when(rejected, QUARANTINE).otherwise(F.lower("resource_type")),
             "resource_id": F.when(rejected, message_id).otherwise(F.col("resource_id")),
+            "raw_json": F.when(~rejected, F.col("payload")),
+            "payload": F.when(rejected, F.col("payload")),
         }
     )
-    return latest(filed, RESOURCE_KEY, VERSION_ORDER)
+    rows = latest(filed, ["table", "resource_id"], VERSION_ORDER)
+    written = store.add_each(rows, "table", _LAYOUTS).where(F.col("table") != QUARANTINE)
+    # Taking the type from the folder lets a filter on it skip the other tables' files.
+    resource_type = translate("table", {name.lower(): name for name in RESOURCES})
+    return written.withColumn("resource_type", resource_type).drop("table", "reason", "payload")
 
 
-def upsert_flat_tables(store: Store, rows: DataFrame) -> None:
-    """Write ``table_rows`` to their tables in one pass, superseding stored rows with their key."""
-    owners: dict[tuple[str, str], list[str]] = {}
-    for resource_type, schema in RESOURCES.items():
-        for shared, field in schema.fields().items():
-            owners.setdefault((field.column, shared), []).append(resource_type)
-    kind = F.col("resource_type")
-    named = {
-        column: F.when(kind.isin(types), F.col(shared)) for (column, shared), types in owners.items()
-    }
-    laid_out = rows.withColumns(
-        {
-            **named,
-            "table": F.lower(kind),
-            "raw_json": F.when(kind != QUARANTINE, F.col("payload")),
-            "payload": F.when(kind == QUARANTINE, F.col("payload")),
-        }
-    )
-    store.add_each(laid_out.drop("resource_type", "start_time", "end_time"), "table", LAYOUTS)
+def replace(store: Store, parsed: DataFrame) -> DataFrame:
+    """Build the tables anew from parsed messages, and return their resources."""
+    store.forget(*_LAYOUTS)
+    return upsert(store, parsed)
 
 
-def replace_flat_tables(store: Store, parsed: DataFrame) -> None:
-    """Build the eight tables and the quarantine anew from parsed messages."""
-    store.forget(*LAYOUTS)
-    upsert_flat_tables(store, table_rows(parsed))
+def read(store: Store, resource_type: str) -> DataFrame:
+    """One type's table, with its code and times under their own names, such as ``birth_date``."""
+    names = {shared: field.column for shared, field in RESOURCES[resource_type].fields().items()}
+    return store.read(resource_type.lower()).withColumnsRenamed(names)
 
 
 def read_resources(store: Store) -> DataFrame:
-    """The eight tables as one list, with code and times under the names that all types share.
-
-    A filter on ``resource_type`` leaves the other tables unread.
-    """
-    return stack(
-        store.read(name.lower())
-        .withColumnsRenamed({field.column: shared for shared, field in schema.fields().items()})
-        .withColumn("resource_type", F.lit(name))
-        for name, schema in RESOURCES.items()
-    )
+    """The current version of every stored resource."""
+    return stack(store.read(name.lower()) for name in RESOURCES)
 
 
 def read_versions(store: Store) -> DataFrame:
-    """The key and version of every row that the eight tables were ever given."""
-    return stack(
-        store.history(name.lower()).select(
-            F.lit(name).alias("resource_type"), "resource_id", *VERSION_ORDER
-        )
-        for name in RESOURCES
-    )
+    """The key, order and patient of every stored version, superseded ones included."""
+    folders = [folder for name in RESOURCES for folder in store.folders(name.lower())]
+    return store.spark.read.schema(_VERSION_SCHEMA).parquet(*folders)

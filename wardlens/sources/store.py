@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardlens.plans.frames import concurrently, latest
+from wardlens.plans.frames import concurrently, latest, stack
 from wardlens.sources.files import Location
 
 WITHDRAWN = "_withdrawn"
@@ -27,18 +27,23 @@ _CHANGE_NUMBER = "_change_number"
 
 
 class Layout(NamedTuple):
-    """The columns and the key of one of several tables that are written together."""
+    """A table's columns and key. Of rows with one key, the greatest in ``order`` is current.
+
+    Without an order, and on ties, the row that was written last is.
+    """
 
     columns: Sequence[str]
     key: Sequence[str] = ()
+    order: Sequence[str] = ()
 
 
 @dataclass
 class _Table:
     schema: dict[str, Any]
     folders: list[str]
-    key: list[str]
     file_format: str = "parquet"
+    key: Sequence[str] = ()
+    order: Sequence[str] = ()
 
 
 class Store:
@@ -55,11 +60,11 @@ class Store:
         self._commits = self.root / "_commits"
         self._writes = count()
         self.next_commit = 1
-        if names := [name for name in self._commits.names() if name.endswith(".json")]:
-            state = json.loads((self._commits / names[-1]).read_text())
+        if last := self._commits.last_name("*.json"):
+            state = json.loads((self._commits / last).read_text())
             self.progress = state["progress"]
             self._tables = {name: _Table(**table) for name, table in state["tables"].items()}
-            self.next_commit = int(names[-1].removesuffix(".json")) + 1
+            self.next_commit = int(last.removesuffix(".json")) + 1
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -81,16 +86,19 @@ class Store:
         return self.spark.read.load(folders, table.file_format, schema).select(*schema.names)
 
     def read(self, name: str) -> DataFrame:
-        """A table's current rows. Only its later changes are aggregated, not its first write."""
+        """A table's current rows. Only the keys that changed after its first write are resolved."""
         first, *later = self.folders(name)
-        key, schema = self._tables[name].key, StructType.fromJson(self._tables[name].schema)
-        if not (key and later):
+        table = self._tables[name]
+        if not (table.key and later):
             return self.history(name)
+        key, schema = list(table.key), StructType.fromJson(table.schema)
         marked = StructType(list(schema)).add(WITHDRAWN, "boolean").add(_CHANGE_NUMBER, "long")
+        original = self.spark.read.schema(schema).parquet(first)
         changes = self.spark.read.schema(marked).parquet(*later)
-        untouched = self.spark.read.schema(schema).parquet(first).join(changes, key, "anti")
-        kept = latest(changes, key, [_CHANGE_NUMBER]).where(~F.col(WITHDRAWN).eqNullSafe(True))
-        return kept.select(*schema.names).unionByName(untouched)
+        rivals = stack([changes, original.join(changes, key, "semi")]) if table.order else changes
+        winners = latest(rivals, key, [*table.order, _CHANGE_NUMBER])
+        kept = winners.where(~F.col(WITHDRAWN).eqNullSafe(True)).select(*schema.names)
+        return kept.unionByName(original.join(changes, key, "anti"))
 
     def read_or_empty(self, name: str, like: DataFrame) -> DataFrame:
         """A table's rows, or no rows with the columns of ``like`` before its first write."""
@@ -107,7 +115,7 @@ class Store:
         folder = _new_folder(name)
         writer = rows.write.format(file_format).option("ignoreNullFields", False)
         writer.partitionBy(*partition_by).save(f"{self.root.uri}/{folder}")
-        self._tables[name] = _Table(rows.schema.jsonValue(), [folder], [], file_format)
+        self._tables[name] = _Table(rows.schema.jsonValue(), [folder], file_format)
         return self.read(name)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -129,18 +137,21 @@ class Store:
             written = rows
         folder = _new_folder(name)
         written.write.parquet(f"{self.root.uri}/{folder}")
-        self._extend(name, rows.drop(WITHDRAWN).schema, folder, key)
+        self._extend(name, rows, folder, Layout(rows.drop(WITHDRAWN).columns, key))
 
-    def add_each(self, rows: DataFrame, by: str, layouts: Mapping[str, Layout]) -> None:
-        """Like ``add`` for several tables in one pass; column ``by`` names each row's table."""
+    def add_each(self, rows: DataFrame, by: str, layouts: Mapping[str, Layout]) -> DataFrame:
+        """Add to several tables in one pass, and return the rows as written.
+
+        Column ``by`` names each row's table, which shows only the columns of its layout.
+        """
         folder = _new_folder("tables")
         numbered = rows.withColumn(_CHANGE_NUMBER, self._change_number())
         numbered.write.partitionBy(by).parquet(f"{self.root.uri}/{folder}")
         for name, layout in layouts.items():
             part = f"{folder}/{by}={name}"
             (self.root / part).make_folder()
-            schema = StructType([rows.schema[column] for column in layout.columns])
-            self._extend(name, schema, part, layout.key)
+            self._extend(name, rows, part, layout)
+        return self.spark.read.schema(rows.schema).parquet(f"{self.root.uri}/{folder}")
 
     def forget(self, *names: str) -> None:
         """Leave tables out of the next commit, so that rows added now start them afresh."""
@@ -169,10 +180,12 @@ class Store:
         """A number that grows from commit to commit, and from write to write within one."""
         return F.lit(self.next_commit * 2**32 + next(self._writes))
 
-    def _extend(self, name: str, schema: StructType, folder: str, key: Sequence[str]) -> None:
-        table = self._tables.setdefault(name, _Table(schema.jsonValue(), [], []))
-        table.folders.append(folder)
-        table.key = list(key)
+    def _extend(self, name: str, rows: DataFrame, folder: str, layout: Layout) -> None:
+        schema = StructType([rows.schema[column] for column in layout.columns])
+        earlier = self._tables[name].folders if name in self else []
+        self._tables[name] = _Table(
+            schema.jsonValue(), [*earlier, folder], key=layout.key, order=layout.order
+        )
 
 
 def _new_folder(name: str) -> str:

@@ -4,7 +4,6 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.plans.frames import shuffle_partitions
 from wardlens.sources.schemas import full_schema
 
 
@@ -24,6 +23,7 @@ def write_batches(rows: DataFrame, folder: str, batches: int = 3) -> int:
     Rows are dealt out unchanged and regardless of time and id, so records come late and copies
     arrive apart. Use it to backfill a streaming job or to compare it with its batch twin.
     """
-    files_per_batch = ceil(shuffle_partitions(rows.sparkSession) / batches)
+    tasks = max(rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism)
+    files_per_batch = ceil(tasks / batches)
     rows.repartition(batches * files_per_batch).write.parquet(folder)
     return files_per_batch

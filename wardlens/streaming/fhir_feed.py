@@ -29,14 +29,9 @@ def ingest_messages(
     """
 
     def apply_batch(batch: DataFrame, store: Store) -> None:
-        rows = flat_tables.table_rows(fhir.parse(batch))
-        if flat_tables.QUARANTINE in store:
-            rows = checkpoint(rows)
-            stored = fhir.stored_versions(rows, flat_tables.read_versions(store))
-            rows = fhir.newer_versions(rows, stored)
-        flat_tables.upsert_flat_tables(store, rows)
-
-    return maintain(messages, target, "ingest_messages", apply_batch, interval)
+        flat_tables.upsert(store, batch)
+
+    return maintain(fhir.parse(messages), target, "ingest_messages", apply_batch, interval)
 
 
 def track_visit_volume(

@@ -155,8 +155,9 @@ def _timelines(batch: DataFrame, store: Store, name: str) -> tuple[Lookup, DataF
     """The patients of a batch, and each of their visits once, marked if it ``is_new``."""
     patients = _patients_of(batch)
     known = patients.join(store.read_or_empty(name, batch), "semi")
-    both = stack([batch.withColumn("is_new", F.lit(True)), known.withColumn("is_new", F.lit(False))])
-    return patients, checkpoint(both.groupBy(*batch.columns).agg(F.min("is_new").alias("is_new")))
+    both = stack([batch, known.withColumn("known", F.lit(True))])
+    is_new = (F.count("known") == 0).alias("is_new")
+    return patients, checkpoint(both.groupBy(*batch.columns).agg(is_new))
 
 
 def _differences(before: DataFrame, after: DataFrame, key: list[str]) -> DataFrame:
