@@ -121,6 +121,21 @@ def test_logistic_models_reach_the_maximum_likelihood(deployment, scores, model,
     assert table[:, 0] == pytest.approx(newton_risks(table[:, 2:], table[:, 1]), abs=5e-4)
 
 
+def test_high_risk_stays_are_the_top_tier_under_the_stored_coefficients(deployment):
+    store = deployment[1]
+    weights = column_by(store.read(readmission.MODEL_NAME), "term", "coefficient")
+    scored = jobs.readmission_scores(store)
+    stays = rows_of(readmission.riskiest_first(scored))
+    log_odds = matrix(stays, readmission.TERMS) @ [weights[term] for term in readmission.TERMS]
+    risks = [row["readmission_risk"] for row in stays]
+    assert risks == pytest.approx(1 / (1 + np.exp(-log_odds - weights["intercept"])))
+    assert risks == sorted(risks, reverse=True)
+
+    listed = [row["visit_occurrence_id"] for row in rows_of(readmission.high_risk_stays(scored))]
+    assert listed == [row["visit_occurrence_id"] for row in stays if row["risk_tier"] == "High"]
+    assert listed
+
+
 def test_segments_are_as_tight_as_the_best_of_many_starts(deployment):
     rows = rows_of(jobs.segment_scores(deployment[1]))
     counts, assigned = matrix(rows, segments.COUNTS), matrix(rows, ["segment_id"])[:, 0] - 1

@@ -1,5 +1,7 @@
 """Streaming jobs that are stopped, restarted and fed late or repeated made-up records."""
 
+import random
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -7,6 +9,7 @@ from tests.builders import (
     HF_CODE,
     coded,
     diagnosis,
+    frame,
     lab_value,
     message,
     resource,
@@ -18,10 +21,13 @@ from tests.helpers import assert_same_rows, column_by, keyed, rows_of
 from wardlens.jobs import streams as jobs
 from wardlens.jobs.fhir import flatten_messages
 from wardlens.jobs.models import readmission_scores, train_readmission_model
+from wardlens.operators.stays import VISIT_COLUMNS, readmission_flags_all_cause
+from wardlens.program import HRRP
 from wardlens.sources.datasets import read_table
 from wardlens.sources.store import Store
 from wardlens.sources.streams import write_batches
 from wardlens.streaming import visit_feed
+from wardlens.streaming.timelines import TimelineUpdate
 
 
 class Feed:
@@ -107,6 +113,40 @@ def test_a_late_visit_sets_a_flag_and_withdraws_an_admission(spark, tmp_path):
     assert flags(feed.deliver(backward, first)) == {1: 1, 2: 0, 9: 0}
 
 
+def test_a_batch_loads_only_the_past_that_it_can_affect(spark, tmp_path):
+    history = [
+        visit(1, 1, 0, 1),
+        visit(2, 1, 200, 700),
+        visit(3, 1, 300, 301),
+        visit(4, 1, 780, 781),
+        visit(5, 2, 780, 781),
+    ]
+    feed = Feed(spark, tmp_path, "visit_occurrence", jobs.track_readmissions)
+    feed.deliver(*history)
+    arriving = visit(6, 1, 800, 801)
+    batch = frame(spark, "visit_occurrence", [arriving]).select(*VISIT_COLUMNS, "visit_concept_id")
+    store, key = Store(spark, feed.target), "visit_occurrence_id"
+    update = TimelineUpdate(batch, store, visit_feed.INDEX_ADMISSIONS, [key], HRRP)
+    assert sorted(keyed(update.visits, key)) == [2, 3, 4, 6]
+    assert column_by(feed.deliver(arriving), key, "readmitted_30d") == {1: 0, 2: 0, 4: 1, 5: 0}
+
+
+def test_odd_visits_that_arrive_roughly_in_order_give_the_batch_flags(spark, tmp_path):
+    rng, visits = random.Random(6), []
+    for number in range(400):
+        start, length = rng.randrange(1500), rng.choice([None, -40, 0, 1, 1, 5, 5, 60])
+        end = None if length is None else start + length
+        visits.append((start + rng.choice([0, 0, 45]), visit(number, number % 25, start, end)))
+    arrivals = [row for _, row in sorted(visits, key=lambda arrival: arrival[0])]
+
+    feed = Feed(spark, tmp_path, "visit_occurrence", jobs.track_readmissions)
+    for first in range(0, 400, 100):
+        result = feed.deliver(*arrivals[max(0, first - 3) : first + 100])
+    whole = readmission_flags_all_cause(frame(spark, "visit_occurrence", arrivals))
+    assert_same_rows(result, whole)
+    assert_same_rows(feed.deliver(), whole)
+
+
 def test_alerts_are_logged_once_across_crashes(spark, tmp_path, monkeypatch):
     conditions = [diagnosis(person, person, HF_CODE, -900) for person in range(9)]
     stored = write_dataset(tmp_path / "stored", condition_occurrence=conditions)

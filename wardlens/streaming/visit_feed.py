@@ -8,21 +8,19 @@ from wardlens.models import readmission
 from wardlens.models.logistic import LogisticModel
 from wardlens.operators import features, rates, stays
 from wardlens.operators.rates import HOSPITAL_CATEGORY
-from wardlens.operators.stays import PATIENT, VISIT_COLUMNS
+from wardlens.operators.stays import VISIT_COLUMNS
 from wardlens.plans.frames import side_by_side, stack
-from wardlens.plans.lookups import Lookup
 from wardlens.plans.scratch import checkpoint
 from wardlens.program import HRRP, Program
-from wardlens.sources.store import WITHDRAWN, Store
+from wardlens.sources.store import Store
 from wardlens.streaming.batches import append_unseen, maintain
+from wardlens.streaming.timelines import TimelineUpdate, patients_of
 
 INDEX_ADMISSIONS = "index_admissions"
+CATEGORY_ADMISSIONS = "category_admissions"
 ERR_RATIOS = "err_ratios"
 ERR_ALERTS = "err_alert_log"
 DISCHARGE_SCORES = "discharge_scores"
-_FLAGGED_VISITS = "flagged_visits"
-_MONITORED_VISITS = "monitored_visits"
-_PATIENT_TALLIES = "patient_tallies"
 
 SCORE_COLUMNS = [
     "visit_occurrence_id",
@@ -42,22 +40,13 @@ def track_readmissions(
 ) -> StreamingQuery:
     """Keep the all-cause index admissions and their flags current, however late visits arrive.
 
-    Only the patients of a batch are judged again. Rows that differ are inserted or updated, and
-    a stay that no longer is an index admission is withdrawn.
+    Rows that differ are inserted or updated, and a stay that no longer is an index admission is
+    withdrawn.
     """
-    key = ["visit_occurrence_id"]
 
     def apply_batch(batch: DataFrame, store: Store) -> None:
-        patients, timelines = _timelines(batch, store, _FLAGGED_VISITS)
-        flags = stays.readmission_flags_all_cause(timelines, program)
-        if INDEX_ADMISSIONS in store:
-            before = patients.join(store.read(INDEX_ADMISSIONS), "semi")
-            flags = _differences(before, flags, key).drop("before")
-        side_by_side(
-            store.spark,
-            lambda: store.add(INDEX_ADMISSIONS, flags, key),
-            lambda: store.add(_FLAGGED_VISITS, timelines.where("is_new").drop("is_new")),
-        )
+        update = TimelineUpdate(batch, store, INDEX_ADMISSIONS, ["visit_occurrence_id"], program)
+        update.write(update.changes(stays.readmission_flags_all_cause(update.visits, program)))
 
     return maintain(_acute(visits), target, "track_readmissions", apply_batch, interval)
 
@@ -72,26 +61,18 @@ def monitor_err(
 ) -> StreamingQuery:
     """Keep each hospital's excess readmission ratios current, and log every threshold crossing.
 
-    A batch takes back what its patients had added to the counts and adds what they count for now.
-    Ratios and alerts are committed together, so a restart never repeats an alert.
+    The counts move by the index admissions that a batch adds, changes or withdraws. Ratios and
+    alerts are committed together, so a restart never repeats an alert.
     """
     counts = ["index_admissions", "readmitted"]
-    tally_key = [*PATIENT, *HOSPITAL_CATEGORY]
+    key = ["visit_occurrence_id", "hrrp_category"]
 
     def apply_batch(batch: DataFrame, store: Store) -> None:
-        patients, timelines = _timelines(batch, store, _MONITORED_VISITS)
-        flags = stays.readmission_flags_by_condition(
-            timelines, patients.join(diagnoses, "semi"), program
-        )
-        placed = flags.where(F.col("hospital_id").isNotNull())
-        tallies = placed.groupBy(*tally_key).agg(*rates.admission_counts())
-        before = patients.join(store.read_or_empty(_PATIENT_TALLIES, tallies), "semi")
-        changes = checkpoint(_differences(before, tallies, tally_key))
-        steps = changes.select(
-            *HOSPITAL_CATEGORY,
-            *((F.zeroifnull(name) - F.zeroifnull(f"before.{name}")).alias(name) for name in counts),
-            F.lit(False).alias("alert_open"),
-        )
+        update = TimelineUpdate(batch, store, CATEGORY_ADMISSIONS, key, program)
+        known = update.patients.join(diagnoses, "semi")
+        flags = stays.readmission_flags_by_condition(update.visits, known, program)
+        changes = checkpoint(update.changes(flags))
+        steps = _count_steps(changes).withColumn("alert_open", F.lit(False))
         ratios = (
             stack([steps, store.read_or_empty(ERR_RATIOS, steps)])
             .groupBy(*HOSPITAL_CATEGORY)
@@ -110,8 +91,7 @@ def monitor_err(
             store.spark,
             lambda: store.replace(ERR_RATIOS, ratios.where("index_admissions > 0").drop("was")),
             lambda: store.add(ERR_ALERTS, alerts),
-            lambda: store.add(_PATIENT_TALLIES, changes.drop("before"), tally_key),
-            lambda: store.add(_MONITORED_VISITS, timelines.where("is_new").drop("is_new")),
+            lambda: update.write(changes),
         )
 
     return maintain(_acute(visits), target, "monitor_err", apply_batch, interval)
@@ -135,7 +115,7 @@ def score_discharges(
 
     def apply_batch(batch: DataFrame, store: Store) -> None:
         discharged = checkpoint(batch.distinct())
-        patients = _patients_of(discharged)
+        patients = patients_of(discharged)
         records = (patients.join(table, "semi") for table in (person, stored_visits, conditions))
         scored = readmission.score(model, features.stay_features(discharged, *records))
         append_unseen(store, DISCHARGE_SCORES, scored.select(*SCORE_COLUMNS), "visit_occurrence_id")
@@ -147,23 +127,14 @@ def _acute(visits: DataFrame) -> DataFrame:
     return stays.acute_rows(visits).select(*VISIT_COLUMNS, "visit_concept_id")
 
 
-def _patients_of(visits: DataFrame) -> Lookup:
-    return Lookup(visits.select(*PATIENT).distinct(), PATIENT)
-
-
-def _timelines(batch: DataFrame, store: Store, name: str) -> tuple[Lookup, DataFrame]:
-    """The patients of a batch, and each of their visits once, marked if it ``is_new``."""
-    patients = _patients_of(batch)
-    known = patients.join(store.read_or_empty(name, batch), "semi")
-    both = stack([batch, known.withColumn("known", F.lit(True))])
-    is_new = (F.count("known") == 0).alias("is_new")
-    return patients, checkpoint(both.groupBy(*batch.columns).agg(is_new))
-
-
-def _differences(before: DataFrame, after: DataFrame, key: list[str]) -> DataFrame:
-    """The rows to write so that ``before`` becomes ``after``, with the old values in ``before``."""
-    values = [name for name in after.columns if name not in key]
-    old = before.select(*key, F.struct(*values).alias("before"))
-    new = after.select(*key, F.struct(*values).alias("after"))
-    changed = old.join(new, key, "full").where(~F.col("before").eqNullSafe(F.col("after")))
-    return changed.select(*key, "after.*", F.col("after").isNull().alias(WITHDRAWN), "before")
+def _count_steps(changes: DataFrame) -> DataFrame:
+    """What each changed admission adds to, or takes from, its hospital's counts."""
+    before, after = F.col("before"), F.col("after")
+    admitted = after.isNotNull().cast("bigint") - before.isNotNull().cast("bigint")
+    readmitted = F.zeroifnull(after["readmitted_30d"]) - F.zeroifnull(before["readmitted_30d"])
+    return changes.select(
+        F.coalesce(after, before)["hospital_id"].alias("hospital_id"),
+        "hrrp_category",
+        admitted.alias("index_admissions"),
+        readmitted.alias("readmitted"),
+    ).where(F.col("hospital_id").isNotNull())
