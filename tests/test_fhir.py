@@ -11,7 +11,6 @@ from tests.helpers import assert_same_rows, column_by, keyed, rows_of
 from wardlens.jobs import fhir as jobs
 from wardlens.operators import fhir, omop
 from wardlens.operators.quality import DuplicateKeyError
-from wardlens.sources import flat_tables
 from wardlens.sources.store import Store
 
 
@@ -114,7 +113,10 @@ def test_flattening_writes_eight_tables_and_a_quarantine_and_can_be_rerun(spark,
     assert json.loads(stored["raw_json"]) == patient
     assert rows_of(store.read("diagnosticreport"))[0]["result"] == ["Observation/o"]
     assert column_by(store.read("fhir_quarantine"), "payload", "reason") == {"{": "malformed"}
-    assert "vaccine_code" in flat_tables.read(store, "Immunization").columns
+
+    jobs.open_flat_tables(spark, target)
+    born = spark.sql("SELECT birth_date FROM patient")
+    assert rows_of(born) == [{"birth_date": datetime(1980, 7, 9)}]
 
 
 def test_an_export_is_loaded_once_and_new_files_are_added(spark, tmp_path):

@@ -37,7 +37,7 @@ def test_no_key_is_hot_in_ordinary_data(spark, events):
     assert hot_keys(spark.createDataFrame(events), ["key"]) is None
 
 
-def test_hot_keys_are_found_from_a_sample(spark):
+def test_a_key_with_a_third_of_the_rows_is_hot(spark):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 1000)
     rows = spark.range(900_000).select(key.alias("key"))
     assert rows_of(hot_keys(rows, ["key"]).table) == [{"key": -1}]

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlens.jobs import deployment, fhir, models, omop, penalties, streams
 from wardlens.queries import all_queries
 from wardlens.session import build_session
+from wardlens.sources.datasets import CATALOG_PREFIX
 
 
 def run_query(spark: SparkSession, name: str, dataset: str) -> DataFrame:
@@ -19,8 +20,10 @@ def run_query(spark: SparkSession, name: str, dataset: str) -> DataFrame:
 
 
 def run_sql(spark: SparkSession, dataset: str, statement: str, model_store: str = "") -> DataFrame:
-    """Run SQL on a dataset's omop_* relations, and on the tables and models of a model store."""
+    """Run SQL on a dataset's omop_* relations and flat tables, and on a model store."""
     omop.open_omop(spark, dataset)
+    if not dataset.startswith(CATALOG_PREFIX):
+        fhir.open_flat_tables(spark, dataset)
     if model_store:
         models.open_models(spark, model_store)
     return spark.sql(statement)

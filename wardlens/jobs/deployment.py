@@ -60,7 +60,8 @@ def refresh_omop(spark: SparkSession, dataset: str, target: str, loads: int = 1)
     """Merge the FHIR messages that arrived since the last run into the stored OMOP relations.
 
     They are cut into ``loads`` spans of equal time, each committed on its own, so a stop costs
-    one load at most. Returns every stored row by relation and FHIR id.
+    one load at most. The session's views follow; catalog tables go on showing the deployment that
+    listed them. Returns every stored row by relation and FHIR id.
     """
     messages, concept_map = read_messages(spark, dataset), read_table(spark, dataset, "concept_map")
     concepts, store = ConceptMap(concept_map), Store(spark, target)

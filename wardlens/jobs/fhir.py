@@ -7,6 +7,7 @@ from wardlens.operators import fhir, omop
 from wardlens.operators.quality import DuplicateKeyError
 from wardlens.plans.frames import stack
 from wardlens.sources import flat_tables, ndjson
+from wardlens.sources.catalog import register_views
 from wardlens.sources.datasets import read_messages
 from wardlens.sources.fhir_schema import RESOURCES
 from wardlens.sources.store import Layout, Store, publish
@@ -37,6 +38,13 @@ def flatten_messages(spark: SparkSession, dataset: str, target: str) -> DataFram
     return resources.select(*flat_tables.MAIN_COLUMNS, "raw_json")
 
 
+def open_flat_tables(spark: SparkSession, target: str) -> None:
+    """Let SQL query the flat tables of ``target``, if it has them, as ``patient`` and so on."""
+    store = Store(spark, target)
+    present = (name for name in RESOURCES if name.lower() in store)
+    register_views({name.lower(): flat_tables.read(store, name) for name in present})
+
+
 def quarantine_messages(spark: SparkSession, dataset: str, target: str) -> DataFrame:
     """Store and return the FHIR messages that can't be loaded, each with its reason."""
     parsed = fhir.parse(read_messages(spark, dataset))

@@ -173,7 +173,7 @@ def _with_document(messages: DataFrame) -> DataFrame:
     payload = F.col("payload")
     seal = F.xxhash64(payload).cast("string")
     sealed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(","), seal, F.lit("]")))
-    is_object = F.ltrim(payload, F.lit(" \t\r\n")).startswith("{")
+    is_object = F.btrim(payload, F.lit(" \t\r\n")).startswith("{")
     is_whole = F.try_variant_get("document", "$[1]", "string") == seal
     # A generator keeps later filters from being pushed down with their own copies of its work.
     parsed = messages.withColumn("document", F.explode(F.array(sealed)))

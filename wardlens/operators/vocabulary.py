@@ -26,6 +26,7 @@ CODINGS = {
     "drug_exposure": Coding("RxNorm", "drug_source_value", "drug_concept_id"),
     "measurement": Coding("LOINC", "measurement_source_value", "measurement_concept_id"),
 }
+_CODE_KEY = ["_vocabulary", "_code"]
 
 
 class ConceptMap:
@@ -37,20 +38,27 @@ class ConceptMap:
 
     def __init__(self, concept_map: DataFrame) -> None:
         unique = concept_map.groupBy("vocabulary", "code").agg(F.min("concept_id"))
-        table = checkpoint(unique.toDF("_vocabulary", "_code", "_concept"))
-        self._lookup = Lookup(table, ["_vocabulary", "_code"])
+        self._whole = Lookup(checkpoint(unique.toDF(*_CODE_KEY, "_concept")), _CODE_KEY)
 
     def apply(
         self, records: DataFrame, vocabulary: Column | str, source: str, concept: str
     ) -> DataFrame:
         """Set or add column ``concept`` from the codes in column ``source``."""
-        keyed = records.withColumns({"_vocabulary": F.lit(vocabulary), "_code": F.col(source)})
+        keyed = records.withColumns(dict(zip(_CODE_KEY, [F.lit(vocabulary), F.col(source)])))
         return (
-            self._lookup.join(keyed)
+            self._lookup_for(keyed)
+            .join(keyed)
             .withColumn(concept, F.coalesce("_concept", F.lit(UNMAPPED)))
-            .drop("_vocabulary", "_code", "_concept")
+            .drop(*_CODE_KEY, "_concept")
         )
 
+    def _lookup_for(self, keyed: DataFrame) -> Lookup:
+        """A full vocabulary is too large to broadcast, but the part of it in use seldom is."""
+        if self._whole.small:
+            return self._whole
+        in_use = self._whole.table.join(keyed.select(*_CODE_KEY).distinct(), _CODE_KEY)
+        return Lookup(checkpoint(in_use), _CODE_KEY)
+
 
 def mapped_tables(tables: Mapping[str, DataFrame], concepts: ConceptMap) -> dict[str, DataFrame]:
     """Tables of ``CODINGS`` with each record once and its concept filled in anew."""

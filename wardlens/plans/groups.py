@@ -22,10 +22,9 @@ GROUP_ROWS_SETTING = "spark.wardlens.maxGroupRows"
 DEFAULT_GROUP_ROWS = 100_000
 
 # Bounds the broadcast list of hot keys. A key that misses the list is processed whole, which is
-# just as exact, and holds at most about 1 / MAX_HOT_KEYS of the rows.
+# just as exact, and holds at most 1 / MAX_HOT_KEYS of the rows.
 MAX_HOT_KEYS = 100_000
 
-_PROBES_PER_HOT_KEY = 100
 # Parts are hashed to tasks, and several to each even out the luck of the draw.
 _PARTS_PER_TASK = 4
 _SLICE = "_slice"
@@ -65,18 +64,17 @@ class HotKeys(NamedTuple):
 def hot_keys(rows: DataFrame, keys: Sequence[str], max_rows: float = math.inf) -> HotKeys | None:
     """The keys with more rows than the session's limit or ``max_rows``; None if there are none.
 
-    Sizes are estimated from a thin sample of the key columns. They choose the plan alone: every
-    row is processed, and the result is the same whichever keys are listed.
+    Only the key columns are read. The list chooses the plan alone: every row is processed, and
+    the result is the same whichever keys are on it.
     """
     spark = rows.sparkSession
     limit = min(max_rows, int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS))))
-    fraction = min(1.0, _PROBES_PER_HOT_KEY / limit)
-    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    largest = sizes.where(F.col("count") > limit * fraction).orderBy(F.desc("count"))
+    sizes = rows.groupBy(*keys).count()
+    largest = sizes.where(F.col("count") > limit).orderBy(F.desc("count"))
     found = largest.limit(MAX_HOT_KEYS).toArrow()
     if not found.num_rows:
         return None
-    needed = math.ceil(sum(found["count"].to_pylist()) / fraction / limit)
+    needed = math.ceil(sum(found["count"].to_pylist()) / limit)
     tasks = max(spark.sparkContext.defaultParallelism, min(needed, shuffle_partitions(spark)))
     return HotKeys(spark.createDataFrame(found.drop_columns("count")), _PARTS_PER_TASK * tasks)
 
