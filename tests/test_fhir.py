@@ -1,6 +1,7 @@
 """Parsing, rejecting and resolving FHIR messages. All payloads are made up, some corrupt."""
 
 import json
+import random
 from datetime import date, datetime
 
 import pytest
@@ -38,6 +39,43 @@ def test_the_first_reason_that_applies_is_given(spark):
     assert column_by(fhir.parse(feed(spark, *verdicts)), "payload", "reason") == verdicts
 
 
+def test_randomly_corrupted_payloads_are_malformed_exactly_when_python_says_so(spark):
+    rng = random.Random(9)
+    fields = {"code": coded("é"), "valueQuantity": {"value": 1.5}}
+    sound = json.dumps(resource("Observation", "o", 1, **fields))
+    pieces = [*'{}[]",:\\ \t\n\x00-+.e0/', "", "null", "\\u00", "\ufeff", "😀"]
+
+    def corrupted():
+        text = sound
+        for _ in range(rng.choice([1, 1, 2, 3])):
+            cut = rng.choice([0, len(text), rng.randrange(len(text)), rng.randrange(len(text))])
+            text = text[:cut] + rng.choice(pieces) + text[cut + rng.choice([0, 1, 5]) :]
+        return text
+
+    def is_malformed(text):
+        try:
+            return not isinstance(json.loads(text), dict)
+        except ValueError:
+            return True
+
+    expected = {text: is_malformed(text) for text in (corrupted() for _ in range(20_000))}
+    reasons = column_by(fhir.parse(feed(spark, *expected)), "payload", "reason")
+    assert [text for text in expected if (reasons[text] == "malformed") != expected[text]] == []
+
+
+def test_unusual_numbers_and_wide_or_deep_payloads_are_read(spark):
+    def observation(number, padding=""):
+        head = f'"resourceType": "Observation", "id": "{number}"'
+        return f'{{{padding}{head}, "valueQuantity": {{"value": {number}}}}}'
+
+    numbers = ["0", "-7", "1E2", "1e-320", "1e999", "0.1" + "0" * 40 + "1", "9" * 30, "9" * 60]
+    wide = "".join(f'"{key}{number}": 1, ' for number in range(200) for key in "aZé😀")
+    deep = '"deep": ' + "[" * 900 + "]" * 900 + ", "
+    payloads = [*map(observation, numbers), observation("2.5", wide), observation("3.5", deep)]
+    values = column_by(fhir.current_resources(feed(spark, *payloads)), "resource_id", "value")
+    assert values == {number: float(number) for number in [*numbers, "2.5", "3.5"]}
+
+
 def test_a_misshapen_field_spoils_no_other(spark):
     odd = resource(
         "Observation",

@@ -66,10 +66,12 @@ def monitor_err(
     """
     counts = ["index_admissions", "readmitted"]
     key = ["visit_occurrence_id", "hrrp_category"]
+    first_onset = F.min("condition_onset").alias("condition_onset")
+    onsets = checkpoint(diagnoses.groupBy("person_id", "hrrp_category").agg(first_onset))
 
     def apply_batch(batch: DataFrame, store: Store) -> None:
         update = TimelineUpdate(batch, store, CATEGORY_ADMISSIONS, key, program)
-        known = update.patients.join(diagnoses, "semi")
+        known = update.patients.join(onsets, "semi")
         flags = stays.readmission_flags_by_condition(update.visits, known, program)
         changes = checkpoint(update.changes(flags))
         steps = _count_steps(changes).withColumn("alert_open", F.lit(False))
