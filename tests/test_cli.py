@@ -29,6 +29,8 @@ def test_sql_sees_the_omop_relations(spark, small_dataset, capsys):
         "feed-penalty in out --revenue 5e7",
         'hospital-reports in out --national-rates {"HF":0.2} --costs {"HF":1}',
         "deploy-models in out --as-of 2025-06-01 --mortality-as-of 2024-06-01",
+        'savings in out --per-hospital --national-rates {"HF":0.2}',
+        "score in out models --as-of 2025-06-01",
         "worklists in out --size 5 --model-store models",
         "stream-discharge-risk landing out in models --files-per-batch 2",
     ],

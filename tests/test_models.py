@@ -96,6 +96,16 @@ def test_stored_models_give_the_published_scores(deployment):
         assert_same_rows(scores, store.read(f"{name}_scores"))
 
 
+def test_scoring_a_dataset_uses_the_deployed_models(spark, dataset, deployment, tmp_path):
+    models = deployment[1]
+    scored = jobs.score_dataset(spark, dataset, tmp_path, models.root.uri, jobs.MORTALITY_AS_OF)
+    published = models.read("mortality_risk_scores").drop("died")
+    assert_same_rows(scored.select(*published.columns), published)
+    assert {row["segment_id"] for row in rows_of(scored)} == {1, 2, 3, 4, 5}
+    stays = Store(spark, tmp_path).read("stay_scores")
+    assert_same_rows(stays, models.read("readmission_predictor_scores"))
+
+
 def test_stored_models_can_be_called_from_sql(spark, deployment):
     jobs.open_models(spark, deployment[1].root.uri)
     disagreements = """

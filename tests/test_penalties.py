@@ -143,7 +143,10 @@ def test_the_calculator_publishes_a_described_table_and_a_chart(spark, small_dat
     assert list(chart["baseline"]["conditions"]) == HRRP.names
     assert chart["baseline"]["conditions"]["HF"].keys() == {"visits", "rate", "nationalRate"}
 
-    assert "hospital_id" in run(rate_steps=1, revenue_steps=1, per_hospital=True).columns
+    free = dict.fromkeys(HRRP.names, 0)
+    by_hospital = rows_of(run(rate_steps=2, revenue_steps=1, per_hospital=True, costs=free))
+    assert len({row["hospital_id"] for row in by_hospital}) > 1
+    assert {row["penalty_amount"] for row in by_hospital} == {0}
 
 
 def test_each_hospitals_document_holds_its_matrices(spark, small_dataset):

@@ -76,6 +76,20 @@ def test_a_hot_group_is_spread_over_tasks(spark, skew_plans):
     assert max(Counter(row["task"] for row in placed).values()) < len(placed) / 3
 
 
+def test_sliced_results_survive_the_loss_of_all_shuffle_output(spark, skew_plans):
+    rows = spark.range(8_000).select(F.lit(1).alias("key"), "id")
+    ranked = per_group(
+        rows,
+        ["key"],
+        lambda part: part.running(part.rows_of(rows), ["id"], rank=sum_before(F.lit(1))),
+    )
+    before = sorted(ranked.collect())
+    # This is what the scheduler does when an executor is lost.
+    environment = spark.sparkContext._jsc.env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(ranked.collect()) == before == [(1, number, number) for number in range(8_000)]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, events, skew_plans, how):
     rows = spark.createDataFrame(events)

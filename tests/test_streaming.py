@@ -24,6 +24,7 @@ from wardlens.jobs.models import readmission_scores, train_readmission_model
 from wardlens.operators.stays import VISIT_COLUMNS, readmission_flags_all_cause
 from wardlens.program import HRRP
 from wardlens.sources.datasets import read_table
+from wardlens.sources.flat_tables import read_versions
 from wardlens.sources.store import Store
 from wardlens.sources.streams import write_batches
 from wardlens.streaming import visit_feed
@@ -66,7 +67,11 @@ def test_ingest_takes_over_flat_tables_and_keeps_the_newest_versions(spark, tmp_
     older, newer = resource("Patient", "a", 4, gender="stale"), resource("Patient", "b", 6)
     result = feed.deliver(message(3, older), message(4, newer), rejected)
     assert column_by(result, "resource_id", "code") == {"a": "male", "b": None}
+    store = Store(spark, feed.target)
+    store.compact(max_folders=1)
+    store.commit()
     assert_same_rows(feed.deliver(*first, rejected), result)
+    assert read_versions(Store(spark, feed.target)).count() == 4
     assert feed.stored("fhir_quarantine").count() == 1
 
 

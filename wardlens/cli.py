@@ -63,14 +63,16 @@ def build_parser() -> argparse.ArgumentParser:
     option("--revenue-steps", type=int)
     option("--per-hospital", action="store_true")
     option("--dry-run", action="store_true")
+    for priced in (option, command("hospital-reports", penalties.report_hospitals)):
+        priced("--national-rates", type=json.loads, help='such as {"HF": 0.21}')
+        priced("--costs", type=json.loads, help='such as {"HF": 14000}')
     command("feed-penalty", penalties.estimate_feed_penalty)("--revenue", type=float)
-    option = command("hospital-reports", penalties.report_hospitals)
-    option("--national-rates", type=json.loads, help='such as {"HF": 0.21}')
-    option("--costs", type=json.loads, help='such as {"HF": 14000}')
 
     option = command("deploy-models", models.deploy_models)
     option("--as-of", type=date.fromisoformat)
     option("--mortality-as-of", type=date.fromisoformat)
+    option = command("score", models.score_dataset, "dataset", "target", "model_store")
+    option("--as-of", type=date.fromisoformat)
     command("validate-model", models.validate_readmission_model)
     option = command("worklists", models.publish_worklists)
     option("--size", type=int)

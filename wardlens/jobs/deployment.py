@@ -2,7 +2,8 @@
 
 A load is the messages received after the previous load and up to a given instant. It writes only
 the rows that it changes, and leaves the tables as a full rebuild would. A deployment counts as a
-first load, so refreshes can go on from it.
+first load, so refreshes can go on from it. The feed must stamp ``received_at`` as it stores a
+message: one that turns up with an instant that a load has passed waits for the next deployment.
 """
 
 from datetime import UTC, datetime, timedelta

@@ -128,6 +128,34 @@ def deploy_models(
     return stack(summaries)
 
 
+def score_dataset(
+    spark: SparkSession, dataset: str, target: str, model_store: str, as_of: date = AS_OF
+) -> DataFrame:
+    """Apply deployed models to a dataset's stays and living patients, without fitting anything.
+
+    Publishes ``stay_scores`` and ``patient_scores``, and returns the latter: each patient's
+    segment and risk of death in the year from ``as_of``, null where a model wasn't fitted.
+    """
+    models, store = Store(spark, model_store), Store(spark, target)
+    *records, drugs, death = read_tables(spark, dataset, *STAY_TABLES, "drug_exposure", "death")
+    stay_model = LogisticModel.load(models, readmission.MODEL_NAME)
+    stay_scores = readmission.score(stay_model, features.readmission_features(*records))
+    patient_scores = mortality.alive_on(
+        features.patient_features(*records, drugs, as_of), death, as_of
+    ).select(
+        "person_id",
+        "age",
+        *segments.COUNTS,
+        F.expr(SegmentModel.load(models).formula()).alias("segment_id"),
+        LogisticModel.load(models, mortality.MODEL_NAME).risk().alias("mortality_risk"),
+    )
+    written = store.replace_all(
+        {"stay_scores": readmission.risk_tiers(stay_scores), "patient_scores": patient_scores}
+    )
+    store.commit()
+    return written["patient_scores"]
+
+
 def open_models(spark: SparkSession, model_store: str) -> None:
     """Let SQL query a model store's tables, and call its models as functions of their features.
 

@@ -63,6 +63,8 @@ def run_savings_calculator(
     revenue_steps: int = 50,
     per_hospital: bool = False,
     dry_run: bool = False,
+    national_rates: Mapping[str, float] | None = None,
+    costs: Mapping[str, float] | None = None,
 ) -> DataFrame:
     """Publish the savings surface as a described table and as a JSON chart document.
 
@@ -75,18 +77,22 @@ def run_savings_calculator(
         revenue_steps: Points on its axis of revenues.
         per_hospital: Give each hospital its own surface, instead of taking the dataset as one.
         dry_run: Return the rows and write nothing.
+        national_rates: Replaces the built-in national rates of the categories it names.
+        costs: Replaces their built-in costs per readmission.
     """
+    program = HRRP.with_benchmarks(national_rates, costs)
     grid = Grid.evenly(rate_steps, revenue_steps)
     by = rates.HOSPITAL if per_hospital else []
     baselines = (read_hospital_baselines if per_hospital else read_baselines)(spark, dataset)
     if dry_run:
-        return calculator.savings_surface(baselines, by, grid)
+        return calculator.savings_surface(baselines, by, grid, program)
 
     baselines = checkpoint(baselines)
     store = Store(spark, target)
     chart_store = store if chart_target in (None, target) else Store(spark, chart_target)
-    surface = store.replace(SURFACE, _described(calculator.savings_surface(baselines, by, grid)))
-    chart_store.replace(CHART, charts.chart_documents(surface, baselines, by), "json")
+    rows = calculator.savings_surface(baselines, by, grid, program)
+    surface = store.replace(SURFACE, _described(rows))
+    chart_store.replace(CHART, charts.chart_documents(surface, baselines, by, program), "json")
     store.commit()
     if chart_store is not store:
         chart_store.commit()

@@ -14,23 +14,28 @@ TERMS = ["age", "total_conditions", "total_visits"]
 LABEL = "died"
 
 
-def cohort(patient_features: DataFrame, death: DataFrame, as_of: date) -> DataFrame:
-    """The persons alive on ``as_of``, with whether they died in the year from that day.
+def alive_on(patient_features: DataFrame, death: DataFrame, as_of: date) -> DataFrame:
+    """The persons known to be alive on ``as_of``, with their later ``death_date`` if any.
 
     ``patient_features`` must be as of the same day. A person whose death has no date may not
     have been alive, and one without a positive age may not have been born; both are left out.
     """
-    day, died_on = date_literal(as_of), F.col("death_date")
-    deaths = death.select("person_id", died_on, F.lit(True).alias("deceased"))
-    died = F.when(died_on < F.add_months(day, 12), 1).otherwise(0).cast("bigint")
+    deaths = death.select("person_id", "death_date", F.lit(True).alias("deceased"))
     return (
         patient_features.where(F.col("age") > 0)
         .join(deaths, "person_id", "left")
-        .where(F.col("deceased").isNull() | (died_on >= day))
-        .select("person_id", *TERMS, died.alias(LABEL))
+        .where(F.col("deceased").isNull() | (F.col("death_date") >= date_literal(as_of)))
+        .drop("deceased")
     )
 
 
+def cohort(patient_features: DataFrame, death: DataFrame, as_of: date) -> DataFrame:
+    """The persons alive on ``as_of``, with whether they died in the year from that day."""
+    within_a_year = F.col("death_date") < F.add_months(date_literal(as_of), 12)
+    died = F.when(within_a_year, 1).otherwise(0).cast("bigint")
+    return alive_on(patient_features, death, as_of).select("person_id", *TERMS, died.alias(LABEL))
+
+
 def fit(persons: DataFrame) -> LogisticModel:
     """Fit the model to a whole ``cohort``."""
     return LogisticModel.fit(weighted_cells(persons, [*TERMS, LABEL]), TERMS, LABEL)
