@@ -2,15 +2,15 @@
 
 import random
 from collections import Counter
-from itertools import product
+from itertools import combinations, product
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, keyed, rows_of, settings
-from wardlens.plans import groups
+from tests.helpers import SKEW_SETTINGS, assert_same_rows, keyed, rows_of, settings
+from wardlens.plans import groups, itemsets
 from wardlens.plans.cooccurrence import BLOCK_CODES, cooccurrence
 from wardlens.plans.groups import hot_keys, max_before, min_before, per_group, sum_before
 from wardlens.plans.lookups import BROADCAST_BYTES_SETTING, Lookup, fits_broadcast
@@ -125,6 +125,27 @@ def test_cooccurrence_with_an_owner_of_many_blocks(spark, group_rows):
     assert {cell: row["owners"] for cell, row in cells.items()} == expected
 
 
+@pytest.mark.parametrize(
+    ("tree_items", "changed"),
+    [(10**6, {}), (0, {}), (0, SKEW_SETTINGS)],
+    ids=["trees", "by size", "by size, salted"],
+)
+def test_frequent_itemsets_in_memory_and_size_by_size(spark, monkeypatch, tree_items, changed):
+    monkeypatch.setattr(itemsets, "MAX_TREE_ITEMS", tree_items)
+    rng, codes = random.Random(2), ["", "10", "9", "a", "é", "\uffff", "😀"]
+    baskets = [codes, *(rng.sample(codes, rng.randrange(6)) for _ in range(150))]
+    subsets = Counter(
+        subset
+        for basket in baskets
+        for size in range(1, len(basket) + 1)
+        for subset in combinations(sorted(basket), size)
+    )
+    with settings(spark, changed):
+        found = itemsets.frequent_itemsets(spark.createDataFrame(pa.table({"items": baskets})), 9)
+        expected = [{"items": list(each), "freq": n} for each, n in subsets.items() if n >= 9]
+        assert_same_rows(found, expected)
+
+
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = scratch_folder(spark), scratch_folder(spark)
     assert first != second

@@ -7,13 +7,12 @@ codes they have.
 from fractions import Fraction
 from math import ceil
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.plans.cooccurrence import cooccurrence
-from wardlens.plans.frames import shuffle_partitions
 from wardlens.plans.groups import per_group
+from wardlens.plans.itemsets import frequent_itemsets
 from wardlens.plans.lookups import Lookup
 from wardlens.plans.scratch import checkpoint
 
@@ -53,7 +52,7 @@ def comorbidity_pairs(conditions: DataFrame, more_than: int = 10, count: int = 2
 def comorbidity_sets(
     conditions: DataFrame, more_than: int = 10, min_support: float = 0.01
 ) -> DataFrame:
-    """Every set of two or more diagnoses that enough patients have in full, by FP-growth.
+    """Every set of two or more diagnoses that enough patients have in full.
 
     A set needs over ``more_than`` patients and ``min_support`` of those with any diagnosis. Rarer
     codes are removed first, which bounds any patient's basket by the mean number of codes per
@@ -63,26 +62,16 @@ def comorbidity_sets(
     population = held.select("person_id").distinct().count()
     needed = max(more_than + 1, ceil(population * Fraction(str(min_support))))
     frequent = held.groupBy("code").count().where(F.col("count") >= needed)
-    baskets = checkpoint(
+    baskets = (
         Lookup(checkpoint(frequent), ["code"])
         .join(held, "semi")
         .groupBy("person_id")
         .agg(F.collect_list("code").alias("items"))
-        .where(F.size("items") > 1)
-        .select("items")
     )
-    basket_count = baskets.count()
-    if basket_count < needed:
-        itemsets = baskets.withColumn("freq", F.lit(0).cast("bigint")).limit(0)
-    else:
-        # FP-growth rounds its share up to a count; half a patient less keeps that count exact.
-        miner = FPGrowth(
-            minSupport=(needed - 0.5) / basket_count,
-            numPartitions=shuffle_partitions(conditions.sparkSession),
-        )
-        itemsets = miner.fit(baskets).freqItemsets
-    return itemsets.where(F.size("items") > 1).select(
-        F.sort_array("items").alias("codes"),
+    several = F.size("items") > 1
+    itemsets = frequent_itemsets(baskets.where(several), needed)
+    return itemsets.where(several).select(
+        F.col("items").alias("codes"),
         F.size("items").cast("bigint").alias("set_size"),
         F.col("freq").alias("patient_count"),
         F.try_divide("freq", F.lit(population)).alias("support"),

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from wardlens.operators.rates import HOSPITAL, HOSPITAL_CATEGORY, admission_counts, err_exceeds
 from wardlens.plans.groups import Groups, per_group, sum_before
+from wardlens.plans.lookups import Lookup
+from wardlens.plans.scratch import checkpoint
 from wardlens.program import HRRP, Program
 
 _RISK = "readmission_risk"
@@ -34,12 +36,12 @@ def intervention_targets(
     Reaching an admission prevents its risk times ``effectiveness``. If that never adds up to the
     excess, all scored admissions are listed and none has ``excess_removed``.
     """
-    placed = _placed(admissions)
+    candidates = _penalized(admissions, program)
     gain = F.col(_RISK) * effectiveness
 
     def accumulate(groups: Groups) -> DataFrame:
         return groups.running(
-            _penalized(groups, placed, program),
+            groups.rows_of(candidates),
             [F.desc(_RISK), "visit_occurrence_id"],
             ahead=sum_before(F.lit(1)),
             prevented_ahead=sum_before(gain),
@@ -50,7 +52,7 @@ def intervention_targets(
     prevented = F.col("prevented_ahead") + gain
     remaining = F.greatest(F.col("readmitted") - prevented, F.lit(0.0))
     return (
-        per_group(placed, HOSPITAL_CATEGORY, accumulate)
+        per_group(candidates, HOSPITAL_CATEGORY, accumulate)
         .where(F.col("prevented_ahead") < excess)
         .select(
             *HOSPITAL_CATEGORY,
@@ -75,11 +77,10 @@ def care_worklist(
     Spark applies the rank limit within each task before the shuffle, so a large hospital's
     patients never gather in one place.
     """
-    placed = _placed(admissions)
     at_risk = F.col(_RISK) * program.readmission_cost()
     dearest_first = Window.partitionBy(*HOSPITAL).orderBy(F.desc("financial_impact"), "person_id")
     return (
-        per_group(placed, HOSPITAL_CATEGORY, lambda groups: _penalized(groups, placed, program))
+        _penalized(admissions, program)
         .groupBy(*HOSPITAL, "person_id")
         .agg(
             F.count("*").alias("exposure_rows"),
@@ -127,8 +128,8 @@ def _placed(admissions: DataFrame) -> DataFrame:
     return admissions.where(F.col("hospital_id").isNotNull())
 
 
-def _penalized(groups: Groups, admissions: DataFrame, program: Program) -> DataFrame:
+def _penalized(admissions: DataFrame, program: Program) -> DataFrame:
     """The scored admissions of categories above the national rate, with their group's counts."""
-    counts = admissions.groupBy(*HOSPITAL_CATEGORY).agg(*admission_counts())
-    scored = groups.rows_of(admissions.where(F.col(_RISK).isNotNull()))
-    return groups.attach(scored, counts.where(err_exceeds(program=program)), "inner")
+    counts = _placed(admissions).groupBy(*HOSPITAL_CATEGORY).agg(*admission_counts())
+    above = Lookup(checkpoint(counts.where(err_exceeds(program=program))), HOSPITAL_CATEGORY)
+    return above.join(admissions.where(F.col(_RISK).isNotNull()), "inner")

@@ -10,12 +10,15 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches per lab or diagnosis code stay in a hash table instead of forcing a sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
+    # Each batch of a stream or refresh can then reuse all the code generated for the last.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Unlike the default encoding, this one lets time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a call site for every column expression triples the time to build a plan.
+    # Recording a call site for every column expression makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

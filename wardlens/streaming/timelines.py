@@ -16,7 +16,7 @@ from wardlens.sources.store import WITHDRAWN, Store
 
 def patients_of(visits: DataFrame) -> Lookup:
     """The patients of some visits, for cutting other tables down to them."""
-    return Lookup(visits.select(*PATIENT).distinct(), PATIENT)
+    return Lookup(checkpoint(visits.select(*PATIENT).distinct()), PATIENT)
 
 
 class TimelineUpdate:
@@ -33,17 +33,19 @@ class TimelineUpdate:
     ) -> None:
         self._store, self._table, self._key = store, table, list(key)
         self._seen = f"{table}_visits"
+        # The batch is used several times below, and its source should be read once.
+        batch = checkpoint(batch)
         self.patients = patients_of(batch)
         arrivals = batch.withColumn("is_new", F.lit(True))
         self._in_reach = F.lit(True)
         if self._seen in store:
             seen = self.patients.join(store.read(self._seen), "semi")
             arrivals = stack([arrivals, seen.withColumn("is_new", F.lit(False))])
-            self._in_reach = _lasts_until(_earliest(batch, START), program.return_days)
-            revised_from = _earliest(arrivals.where(self._in_reach), F.least(START, END))
+            self._in_reach = _lasts_until(earliest(batch, START), program.return_days)
+            revised_from = earliest(arrivals.where(self._in_reach), F.least(START, END))
             # A stay before this can't keep a revised one from being an index admission.
             may_wash_out = _lasts_until(revised_from, program.washout_days + 1)
-            needed_from = _earliest(arrivals.where(may_wash_out), START)
+            needed_from = earliest(arrivals.where(may_wash_out), START)
             arrivals = arrivals.where(F.col(START) >= F.timestamp_micros(needed_from))
         once = arrivals.groupBy(*batch.columns).agg(F.min("is_new").alias("is_new"))
         self.visits = checkpoint(once)
@@ -66,7 +68,7 @@ class TimelineUpdate:
         )
 
 
-def _earliest(visits: DataFrame, instant: Column | str) -> Column:
+def earliest(visits: DataFrame, instant: Column | str) -> Column:
     """The least of an instant over some visits, in microseconds, computed now as a constant."""
     return F.lit(visits.agg(F.unix_micros(F.min(instant))).first()[0]).cast("bigint")
 

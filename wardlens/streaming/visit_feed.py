@@ -4,17 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wardlens.functions.times import MICROS_PER_DAY
 from wardlens.models import readmission
 from wardlens.models.logistic import LogisticModel
 from wardlens.operators import features, rates, stays
 from wardlens.operators.rates import HOSPITAL_CATEGORY
-from wardlens.operators.stays import VISIT_COLUMNS
+from wardlens.operators.stays import START, VISIT_COLUMNS
 from wardlens.plans.frames import side_by_side, stack
 from wardlens.plans.scratch import checkpoint
 from wardlens.program import HRRP, Program
 from wardlens.sources.store import Store
 from wardlens.streaming.batches import append_unseen, maintain
-from wardlens.streaming.timelines import TimelineUpdate, patients_of
+from wardlens.streaming.timelines import TimelineUpdate, earliest, patients_of
 
 INDEX_ADMISSIONS = "index_admissions"
 CATEGORY_ADMISSIONS = "category_admissions"
@@ -118,7 +119,9 @@ def score_discharges(
     def apply_batch(batch: DataFrame, store: Store) -> None:
         discharged = checkpoint(batch.distinct())
         patients = patients_of(discharged)
-        records = (patients.join(table, "semi") for table in (person, stored_visits, conditions))
+        since = earliest(discharged, START) - features.LOOKBACK_DAYS * MICROS_PER_DAY
+        recent = stored_visits.where(F.col(START) >= F.timestamp_micros(since))
+        records = (patients.join(table, "semi") for table in (person, recent, conditions))
         scored = readmission.score(model, features.stay_features(discharged, *records))
         append_unseen(store, DISCHARGE_SCORES, scored.select(*SCORE_COLUMNS), "visit_occurrence_id")
 
