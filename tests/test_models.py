@@ -277,3 +277,17 @@ def test_hospital_effects_are_recovered_and_shrunk(spark):
     assert unlucky["effect_variance"] == pytest.approx(effects[:60].var(), rel=0.25)
     assert predicted.sum() == pytest.approx(observed.sum(), rel=0.001)
     assert unlucky["observed"] == 2 and 1 < unlucky["err"] < 1.4
+
+
+def test_an_extreme_patient_does_not_undo_the_risk_adjustment(spark):
+    stays = invented_stays(spark, 20_000).withColumn("hrrp_category", F.lit("HF"))
+    by_case_mix = stays.withColumn("hospital_id", F.least("prior_visits_1yr", F.lit(5)))
+    placeholder = stays.where("visit_occurrence_id < 10000").withColumns(
+        {
+            "hospital_id": F.col("visit_occurrence_id") % 6,
+            "prior_visits_1yr": F.lit(200_000),
+            "readmitted_30d": F.lit(1),
+        }
+    )
+    ratios = hierarchical.hierarchical_err(by_case_mix.unionByName(placeholder))
+    assert all(abs(row["hospital_effect"]) < 0.15 for row in rows_of(ratios))

@@ -14,7 +14,7 @@ from wardlens.models.logistic import LogisticModel
 from wardlens.models.segments import SegmentModel
 from wardlens.operators import associations, features, labs, stays, targeting
 from wardlens.operators.categories import condition_categories
-from wardlens.plans.frames import side_by_side, stack
+from wardlens.plans.frames import shuffle_partitions, side_by_side, stack
 from wardlens.plans.scratch import checkpoint
 from wardlens.sources.catalog import register_function, register_views
 from wardlens.sources.datasets import read_table, read_tables
@@ -213,7 +213,9 @@ def publish_worklists(
     """Store and return each hospital's care worklist, in a folder of its own."""
     admissions = scored_admissions(spark, dataset, model_store)
     worklists = targeting.care_worklist(admissions, read_table(spark, dataset, "death"), size)
-    return publish(target, "care_worklists", worklists, partition_by=["hospital_id"])
+    # The lists are so short that Spark would leave thousands of folders to a single task.
+    dealt = worklists.repartition(shuffle_partitions(spark), F.xxhash64("hospital_id"))
+    return publish(target, "care_worklists", dealt, partition_by=["hospital_id"])
 
 
 def _summary(name: str, kind: str, training_rows: Column, published: DataFrame) -> DataFrame:

@@ -26,6 +26,15 @@ from wardlens.operators.rates import HOSPITAL_CATEGORY
 from wardlens.plans.lookups import Lookup
 from wardlens.plans.scratch import checkpoint
 
+# Risk factors count from 0 up to these values. Otherwise the thousands of visits of a placeholder
+# patient, or a mistyped date, would set the slope for everyone.
+_CEILINGS = {
+    "age": 110,
+    "male": 1,
+    "length_of_stay": 60,
+    "total_conditions": 40,
+    "prior_visits_1yr": 30,
+}
 _DESIGN = ["1", *TERMS]
 _SIZE = len(_DESIGN)
 _TRIANGLE = list(combinations_with_replacement(range(_SIZE), 2))
@@ -58,7 +67,8 @@ def hierarchical_err(
     Fitting ends when no category's log-odds or spread of effects moves by ``tolerance``.
     """
     placed = model_rows(admissions).where(F.col("hospital_id").isNotNull())
-    cells = weighted_cells(placed, [*HOSPITAL_CATEGORY, *TERMS, LABEL])
+    factors = {term: F.expr(f"least(greatest({term}, 0), {_CEILINGS[term]})") for term in TERMS}
+    cells = weighted_cells(placed.withColumns(factors), [*HOSPITAL_CATEGORY, *TERMS, LABEL])
     estimates = _starting_estimates(cells)
     with_effects = cells.withColumn("effect", F.lit(0.0))
     lookup = None
