@@ -131,6 +131,7 @@ def test_the_calculator_publishes_a_described_table_and_a_chart(spark, small_dat
     assert len(documents(Store(spark, tmp_path / "web"), jobs.CHART)) == 1
     assert_same_rows(run(rate_steps=4, revenue_steps=3), planned)
     table = f"hrrp.{jobs.SURFACE}"
+    assert_same_rows(spark.table(table), planned)
     assert spark.catalog.getTable(table).description == jobs.SURFACE_DESCRIPTION
     described = {column.name: column.description for column in spark.catalog.listColumns(table)}
     assert described == {name: jobs.COLUMN_DESCRIPTIONS[name] for name in planned[0]}
@@ -144,7 +145,8 @@ def test_the_calculator_publishes_a_described_table_and_a_chart(spark, small_dat
     assert chart["baseline"]["conditions"]["HF"].keys() == {"visits", "rate", "nationalRate"}
 
     free = dict.fromkeys(HRRP.names, 0)
-    by_hospital = rows_of(run(rate_steps=2, revenue_steps=1, per_hospital=True, costs=free))
+    run(rate_steps=2, revenue_steps=1, per_hospital=True, costs=free)
+    by_hospital = rows_of(spark.table(table))
     assert len({row["hospital_id"] for row in by_hospital}) > 1
     assert {row["penalty_amount"] for row in by_hospital} == {0}
 

@@ -47,6 +47,14 @@ def test_a_dataset_can_be_a_folder_a_store_or_a_database(spark, tmp_path):
         assert rows_of(read_table(spark, dataset, "visit_occurrence")) == rows_of(visits)
 
 
+def test_a_table_that_owns_its_data_is_not_replaced(spark, tmp_path):
+    labels(spark, id=[1]).write.saveAsTable("default.owned")
+    publish(tmp_path, "owned", labels(spark, other=[2]))
+    with pytest.raises(ValueError, match="owns its data"):
+        register_table(Store(spark, tmp_path), "owned", "default", "A rival")
+    assert rows_of(spark.table("default.owned")) == [{"id": 1}]
+
+
 def test_readers_see_only_committed_tables(spark, tmp_path):
     publish(tmp_path, "t", labels(spark, id=[1]))
     stopped = Store(spark, tmp_path)

@@ -97,7 +97,7 @@ def run_savings_calculator(
     if chart_store is not store:
         chart_store.commit()
     if database:
-        return spark.table(register_table(store, SURFACE, database, SURFACE_DESCRIPTION))
+        register_table(store, SURFACE, database, SURFACE_DESCRIPTION)
     return surface
 
 

@@ -1,11 +1,14 @@
 """Making stored tables queryable by name in SQL."""
 
 from collections.abc import Mapping, Sequence
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.sources.store import Store
 
+_CATALOG_CHANGE = Lock()
+
 
 def register_views(tables: Mapping[str, DataFrame]) -> None:
     """Let this session's SQL query each table under its name."""
@@ -19,30 +22,28 @@ def register_function(spark: SparkSession, name: str, inputs: Sequence[str], for
     spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({signature}) RETURN {formula}")
 
 
-def register_table(store: Store, name: str, database: str, description: str) -> str:
-    """List a table that was written whole in the catalog, for all sessions; return its full name.
+def register_table(store: Store, name: str, database: str, description: str) -> None:
+    """List a table that was written whole in the catalog, for all sessions that share it.
 
     The entry is external, so changing it touches no files. A rerun with the same columns points it
     at the new files in a single step. Column descriptions come from the schema's ``comment``s.
     """
-    spark = store.spark
+    spark, table = store.spark, f"{database}.{name}"
     (folder,) = store.folders(name)
-    table = f"{database}.{name}"
-    if not spark.catalog.databaseExists(database):
+    schema = store.read(name).schema
+    with _CATALOG_CHANGE:
         home = _quoted(f"{store.root.uri}/_database")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION {home}", [database])
-    schema = store.read(name).schema
-    if spark.catalog.tableExists(table):
-        if spark.catalog.getTable(table).tableType != "EXTERNAL":
-            raise ValueError(f"{table} exists and owns its data; it won't be replaced")
-        if spark.table(table).schema == schema:
-            spark.sql(f"ALTER TABLE IDENTIFIER(?) SET LOCATION {_quoted(folder)}", [table])
-            spark.sql(f"COMMENT ON TABLE IDENTIFIER(?) IS {_quoted(description)}", [table])
-            spark.catalog.refreshTable(table)
-            return table
-        spark.sql("DROP TABLE IDENTIFIER(?)", [table])
-    spark.catalog.createTable(table, folder, "parquet", schema, description)
-    return table
+        if spark.catalog.tableExists(table):
+            if spark.catalog.getTable(table).tableType != "EXTERNAL":
+                raise ValueError(f"{table} exists and owns its data; it won't be replaced")
+            if spark.table(table).schema == schema:
+                spark.sql(f"ALTER TABLE IDENTIFIER(?) SET LOCATION {_quoted(folder)}", [table])
+                spark.sql(f"COMMENT ON TABLE IDENTIFIER(?) IS {_quoted(description)}", [table])
+                spark.catalog.refreshTable(table)
+                return
+            spark.sql("DROP TABLE IDENTIFIER(?)", [table])
+        spark.catalog.createTable(table, folder, "parquet", schema, description)
 
 
 def _quoted(text: str) -> str:
