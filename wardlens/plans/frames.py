@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import reduce
 from typing import Any, TypeVar
 
@@ -56,7 +57,10 @@ def concurrently(
 ) -> list[Result]:
     """Submit independent Spark actions together, so that small ones don't idle the cluster."""
     with ThreadPoolExecutor() as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        runs = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [run.result() for run in runs]
 
 

@@ -3,29 +3,36 @@
 from collections.abc import Sequence
 from copy import copy
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.plans.groups import hot_keys, join_bounded
+from wardlens.plans.groups import HotKeys, hot_keys, join_bounded
 
 BROADCAST_BYTES_SETTING = "spark.wardlens.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The size in bytes up to which every executor may hold a copy of a table."""
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table of scalars and text lists, and say if every executor may hold a copy."""
-    limit = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
     text = F.concat_ws("", *(name for name, kind in table.dtypes if "string" in kind))
     row_bytes = 16 * (len(table.columns) + 1) + F.octet_length(text)
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= int(limit)
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_limit(table.sparkSession)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, known: HotKeys | None = None
+) -> DataFrame:
     """A shuffle join in which the rows of each hot key are dealt over all tasks.
 
     Only the hot keys' rows of ``table`` are replicated. ``how`` is inner, left, semi or anti.
+    The hot keys are looked for now, unless they are ``known``.
     """
-    found = hot_keys(rows, keys)
+    found = known or hot_keys(rows, keys)
     if found is None:
         return rows.join(table, list(keys), how)
     hot = found.table.withColumn("_salts", F.lit(found.parts))

@@ -1,7 +1,13 @@
-"""Intermediate results, kept in shared storage so that they outlive any executor."""
+"""Intermediate results, kept in shared storage so that they outlive any executor.
+
+Whatever is made here is removed when the enclosing ``scratch_scope`` ends, or else when the
+application does.
+"""
 
-import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,31 +15,72 @@ from wardlens.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[Location] | None] = ContextVar("made_in_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
 
-    Only a local session, whose tasks all see the same disk, falls back on a temporary folder.
+    Only a local session, whose tasks all see the same disk, falls back on one in its warehouse.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="wardlens-")
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch"
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder in shared storage that lasts as long as this application."""
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the folders and checkpoints that a block or a decorated function makes, as it ends.
+
+    Nothing that still reads them may leave the block.
+    """
+    made: list[Location] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove_temporary()
+
+
+def application_folder(spark: SparkSession) -> Location:
+    """Make a new folder in shared storage that outlasts every scope of this application."""
     folder = Location(spark, shared_folder(spark)) / f"wardlens-{uuid.uuid4().hex}"
-    folder.make_temporary_folder()
-    return folder.uri
+    if folder.exists():
+        raise FileExistsError(folder.uri)
+    folder.make_folder()
+    return folder.mark_temporary()
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new folder in shared storage."""
+    return _hand_to_scope(application_folder(spark)).uri
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into shared storage and cut their lineage."""
+    """Compute ``rows`` once into shared storage and cut their lineage, keeping their partitions."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    saved = rows.checkpoint()
+    written = saved._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+    _hand_to_scope(Location(rows.sparkSession, written).mark_temporary())
+    return saved
+
+
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet: smaller, and readers skip the columns they don't use."""
+    folder = f"{scratch_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _hand_to_scope(folder: Location) -> Location:
+    if (made := _made_in_scope.get()) is not None:
+        made.append(folder)
+    return folder

@@ -16,10 +16,15 @@ class Location:
         # The full form means the same place to the catalog, which has its own base folder.
         self._path = self._files.makeQualified(path)
         self.uri = self._path.toString()
+        self._temporary = False
 
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.uri}/{name}")
 
+    def escaped_uri(self) -> str:
+        """The place with special characters escaped, as libraries other than Spark expect it."""
+        return self._path.toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._files.exists(self._path)
@@ -40,12 +45,18 @@ class Location:
         """Create this folder unless it exists."""
         self._files.mkdirs(self._path)
 
-    def make_temporary_folder(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self.uri)
-        self.make_folder()
+    def mark_temporary(self) -> "Location":
+        """Have a folder that this application has just made removed when the application ends."""
         self._files.deleteOnExit(self._path)
+        self._temporary = True
+        return self
+
+    def remove_temporary(self) -> None:
+        """Remove a folder that was marked as temporary, without waiting for the end."""
+        if not self._temporary:
+            raise PermissionError(f"{self.uri} wasn't made by this application")
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
@@ -55,12 +66,12 @@ class Location:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
+    def create_file(self, content: bytes) -> None:
         """Create a small file that appears whole or not at all; refuse to replace one."""
         draft = Location(self.spark, f"{self.uri}.{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._files.rename(draft._path, self._path):

@@ -167,7 +167,7 @@ class Store:
         """Publish everything written so far. Fails if another writer has committed meanwhile."""
         tables = {name: asdict(table) for name, table in self._tables.items()}
         state = json.dumps({"progress": self.progress, "tables": tables})
-        (self._commits / f"{self.next_commit:012d}.json").create_text(state)
+        (self._commits / f"{self.next_commit:012d}.json").create_file(state.encode())
         self.next_commit += 1
 
     def unused_folders(self) -> list[str]:
