@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from wardlens.llm.columns import documents, pick
-from wardlens.llm.piece_model import EMPTY_KEY, NO_PIECE, PieceModel
+from wardlens.llm.piece_model import CONTROL_BYTE, EMPTY_KEY, NO_PIECE, PieceModel
 from wardlens.llm.ragged import Ragged, bounds_of
 from wardlens.llm.tasks import CHUNK_BYTES, Batches, map_batches, map_texts, runs_of
 from wardlens.llm.words import WordCache, as_strings
@@ -83,10 +83,11 @@ class PieceCoder:
         pieces = np.where(known, ids.values, model.unknown_id).astype(np.int64)
         surfaces = Ragged.of_binary(model.surfaces.take(pieces))
         # The first piece that shows anything loses the space which encoding put in front.
-        first = np.searchsorted(surfaces.bounds, surfaces.bounds[ids.bounds[:-1]], side="right") - 1
-        skips = np.append(model.drops_first_space[pieces], False)[first].tolist()
+        shown = np.flatnonzero(~model.is_control[pieces])
+        first = np.searchsorted(shown, ids.bounds[:-1])
+        skips = np.append(model.drops_first_space[pieces[shown]], False)[first].tolist()
         contents = as_strings(surfaces.joined(ids.bounds).to_binary())
-        return pa.array([_text_of(each[skip:]) for each, skip in zip(contents, skips)], pa.string())
+        return pa.array([_text_of(each)[skip:] for each, skip in zip(contents, skips)], pa.string())
 
     @cached_property
     def _cache(self) -> WordCache:
@@ -150,4 +151,5 @@ def _text_of(content: bytes) -> str:
     try:
         return content.decode()
     except UnicodeDecodeError:
-        return _STRAY_BYTE.sub("�", content.decode(errors="surrogateescape"))
+        runs = (run.decode(errors="surrogateescape") for run in content.split(CONTROL_BYTE))
+        return _STRAY_BYTE.sub("\N{REPLACEMENT CHARACTER}", "".join(runs))

@@ -23,6 +23,8 @@ NO_PIECE = -1
 # The hash of the empty string, and the mark of a string with which no piece begins.
 EMPTY_KEY, DEAD_KEY = np.uint64(1), np.uint64(0)
 CODE_POINT_BITS = 21
+# Stands for a control piece while decoding: it shows nothing, but parts the bytes on either side.
+CONTROL_BYTE = b"\xff"
 
 _HASH_BASE = 0x9E3779B97F4A7C15
 _SPACE_MARK = "▁"
@@ -41,7 +43,7 @@ class PieceModel:
         self._library = library = SentencePieceProcessor(model_proto=content)
         model_type, kinds = _read_types(content)
         if model_type not in (_UNIGRAM, _BPE) or set(kinds) - {_NORMAL, _UNKNOWN, _CONTROL, _BYTE}:
-            raise ValueError("only unigram and BPE models without user-defined pieces are supported")
+            raise ValueError("the model must be a unigram or BPE one without user-defined pieces")
         ids = list(range(len(kinds)))
         names = [name.replace(_SPACE_MARK, " ") for name in library.id_to_piece(ids)]
         pieces = {names[each]: each for each in ids if kinds[each] == _NORMAL}
@@ -62,6 +64,7 @@ class PieceModel:
         self._index_prefixes(self._merges.reachable if self._merges else pieces)
 
         self.surfaces = pa.array(map(self._surface, ids, kinds, names), pa.large_binary())
+        self.is_control = np.array(kinds) == _CONTROL
         adds_space = library.normalize("a").startswith(_SPACE_MARK)
         self.drops_first_space = np.array([adds_space and name[0] == " " for name in names])
 
@@ -151,8 +154,11 @@ class PieceModel:
         self.longest_piece = max(map(len, pieces))
 
     def _surface(self, piece: int, kind: int, name: str) -> bytes:
+        if kind == _CONTROL:
+            return CONTROL_BYTE
         if kind == _BYTE:
-            return bytes.fromhex(name[3:5])
+            # Both are equally invalid.
+            return bytes.fromhex(name[3:5]).replace(CONTROL_BYTE, b"\xfe")
         return (name if kind == _NORMAL else self._library.decode([piece])).encode()
 
 
