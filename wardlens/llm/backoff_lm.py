@@ -43,7 +43,7 @@ _BLOCKS = """
 _NGRAMS = "part bigint, block bigint, keys binary, counts binary"
 _COUNTS = "part bigint, keys binary, counts binary"
 _ANSWERS = "block bigint, n int, part bigint, counts binary"
-_SUMMARY = "n_words bigint, parts bigint, max_order int"
+_SUMMARY = "n_words bigint, parts bigint, max_order bigint"
 _SCORES = "doc_id bigint, n_words bigint, log10_score double, hits array<bigint>"
 
 
@@ -73,7 +73,7 @@ def count_ngrams(corpus: DataFrame, folder: str, order: int = 3, min_count: int
     """
     with scratch_scope():
         tables = _Blocks(corpus).count(folder, order, min_count)
-    figures = [F.lit(tables.n_words).cast("bigint"), F.lit(tables.parts).cast("bigint"), F.lit(order)]
+    figures = (F.lit(each).cast("bigint") for each in (tables.n_words, tables.parts, order))
     summary = corpus.sparkSession.range(1, numPartitions=1).select(*figures)
     summary.toDF("n_words", "parts", "max_order").write.parquet(f"{folder}/summary")
     return tables
@@ -212,12 +212,12 @@ def _to_blocks(batches: Batches) -> Batches:
         hashes = np.fromiter(map(xxh3_64_intdigest, distinct), "<u8", len(distinct))
         # Common words get the small numbers, which take the fewest bytes.
         by_use = np.argsort(-np.bincount(words.texts.values), kind="stable")
-        numbers = np.argsort(by_use)[words.texts.values]
+        numbers, doc_ids = np.argsort(by_use)[words.texts.values], docs["doc_id"].combine_chunks()
         yield pa.record_batch(
             {
                 "block": [TaskContext.get().partitionId() << 32 | number],
                 "n_words": [len(numbers)],
-                "doc_ids": pa.ListArray.from_arrays([0, len(docs)], docs["doc_id"].combine_chunks()),
+                "doc_ids": pa.ListArray.from_arrays([0, len(docs)], doc_ids),
                 "lengths": [words.texts.sizes],
                 "vocabulary": [hashes[by_use].tobytes()],
                 "words": _pack(Ragged(numbers, np.array([0, len(numbers)]))),

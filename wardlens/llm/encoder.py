@@ -16,7 +16,7 @@ from wardlens.llm.words import WordCache, as_strings, split_at_white_space
 ID_TYPE = np.dtype("<u4")
 
 # Made up to show whether white space, or the word beside it, changes how a word is encoded.
-_PROBE = " The  end of the\tline.\n\nIt 's 1 000 ,\r\n\x0bNew York ́é 字 \x0c"
+_PROBE = " The  end of the\tline.\n\nIt 's 1 000 ,\r\n\x0bNew York \u0301é 字 \x0c"
 
 
 class Encoder:

@@ -63,7 +63,8 @@ def match_passages(
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     ratio = threshold / (2 - threshold) - _SLACK
-    wordings = _wordings(docs.sparkSession, standard_templates() if templates is None else templates)
+    templates = standard_templates() if templates is None else templates
+    wordings = _wordings(docs.sparkSession, templates)
     size = F.size("wording")
     sizes = F.explode(F.sequence(F.ceil(size * ratio), F.floor(size / ratio)))
     admitted = wordings.select("template", sizes.alias("size"))

@@ -1,6 +1,6 @@
 """Cumulative-link (proportional-odds) regression on sparse binary features.
 
-With ``z`` the summed weights of an example's features, ``P(level > k) = sigmoid(z - thresholds[k])``
+With ``z`` the sum of an example's weights, ``P(level > k) = sigmoid(z - thresholds[k])``
 (McCullagh, "Regression models for ordinal data", 1980). All levels share the weights.
 """
 
@@ -48,7 +48,8 @@ def fit_ordinal(
         by_weight = np.bincount(examples.values, np.repeat(down - up, sizes), len(prior_sd))
         by_threshold = np.bincount(levels, up)[1:] - np.bincount(levels, down)[:-1]
         from_here_on = np.cumsum(by_threshold[::-1])[::-1]
-        by_gap = (from_here_on[1:] + inner * np.exp(-gaps) / np.expm1(-gaps)) * sigmoid(point[1:cuts])
+        by_gap = from_here_on[1:] + inner * np.exp(-gaps) / np.expm1(-gaps)
+        by_gap *= sigmoid(point[1:cuts])
         return loss, np.concatenate([from_here_on[:1], by_gap, by_weight * prior_sd + point[cuts:]])
 
     weights, thresholds, _ = unfold(minimise(objective, np.zeros(cuts + len(prior_sd)), max_steps))

@@ -115,10 +115,8 @@ def assemble(placed: DataFrame) -> DataFrame:
 def _rank_by_length(items: DataFrame, histogram: dict[int, int]) -> DataFrame:
     """Number the items of each length from 0, without bringing a length together in one task."""
     total = sum(histogram.values())
-    lanes = {
-        "length": pa.array(list(histogram), pa.int64()),
-        "lanes": pa.array([1 + n * min(_LANES, total) // total for n in histogram.values()], "int64"),
-    }
+    counts = [1 + pieces * min(_LANES, total) // total for pieces in histogram.values()]
+    lanes = {"length": pa.array(list(histogram), pa.int64()), "lanes": pa.array(counts, pa.int64())}
     laned = items.join(F.broadcast(items.sparkSession.createDataFrame(pa.table(lanes))), "length")
     laned = laned.withColumn("lane", F.pmod(F.xxhash64("doc_id", "piece"), "lanes")).drop("lanes")
 

@@ -28,7 +28,7 @@ _SYMBOL = r"[#*$%&|<>]"
 
 @dataclass(frozen=True)
 class Rules:
-    """The limits. Percentages are whole numbers, so that documents at a limit are judged exactly."""
+    """The limits. Percentages are whole numbers, so that ties at a limit are judged exactly."""
 
     min_words: int = 20
     window_words: int = 8
@@ -41,7 +41,7 @@ class Rules:
 
 
 class BetaPrior(NamedTuple):
-    """A beta distribution of failure rates: ``alpha = rate * weight``, ``alpha + beta = weight``."""
+    """A beta distribution with the mean ``rate``, whose two parameters add up to ``weight``."""
 
     rate: float
     weight: float
@@ -107,7 +107,7 @@ def measure(docs: DataFrame, rules: Rules = Rules(), keep_row: bool = False) ->
 
 
 def judge_hosts(measured: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """Per ``host``: its ``documents`` and ``failures``, their posterior mean rate, and a verdict."""
+    """Per ``host``: its ``documents`` and ``failures``, its posterior mean rate and a verdict."""
     hosts = scratch_table(
         measured.where(F.col("host").isNotNull())
         .groupBy("host")

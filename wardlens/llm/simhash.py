@@ -139,7 +139,7 @@ def link_fingerprints(distinct: DataFrame, radius: int, tree_nodes: int = TREE_N
 
 
 def _least_of_component(prints: DataFrame, value: Column, radius: int, nodes: int) -> DataFrame:
-    """Per fingerprint, the least value among its ``own`` rows, and the ``least`` of its component."""
+    """Per fingerprint, the least value of its ``own`` rows and the ``least`` of its component."""
     distinct = checkpoint(prints.groupBy("fingerprint").agg(F.min(value).alias("own")))
     labels = connected_components(link_fingerprints(distinct, radius, nodes))
     labelled = distinct.join(labels.toDF("fingerprint", "label"), "fingerprint", "left")
