@@ -1,25 +1,32 @@
 """Bulk exports of FHIR resources: one payload per line, in a folder per sender.
 
-The layout is ``<export>/sender=<URL-encoded name>/<any files>``.
+The layout is ``<export>/sender=<URL-encoded name>/<any files>``. Byte order marks at the start of
+a line belong to a file, or to files that were joined, and are no part of the payload.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlens.sources.streams import file_stream
+
+_BYTE_ORDER_MARK = "\ufeff"
+
 
 def write_export(messages: DataFrame, folder: str) -> None:
     """Write each distinct message's payload as a line of a new export.
 
     Payloads that can't be a line are left out: null and blank ones, and those with a line break.
+    A payload's own byte order mark gets a space in front, so that it isn't taken for the file's.
     Every task writes to every sender's folder, so a large sender is no bottleneck.
     """
     payload = F.col("payload")
     is_line = (F.trim(payload) != "") & ~payload.contains("\n") & ~payload.contains("\r")
+    line = F.when(payload.startswith(_BYTE_ORDER_MARK), F.concat(F.lit(" "), payload))
     (
         messages.where(is_line)
         .select("message_id", "source_system", "payload")
         .distinct()
-        .select("payload", F.url_encode("source_system").alias("sender"))
+        .select(line.otherwise(payload), F.url_encode("source_system").alias("sender"))
         .write.partitionBy("sender")
         .text(folder)
     )
@@ -27,10 +34,10 @@ def write_export(messages: DataFrame, folder: str) -> None:
 
 def stream_export(spark: SparkSession, folder: str) -> DataFrame:
     """An export's lines as a stream of ``source_system``, ``source_file`` and ``payload``."""
-    lines = spark.readStream.schema("value string, sender string").text(folder)
+    lines = file_stream(spark).schema("value string, sender string").text(folder)
     sender = F.coalesce(F.try_url_decode("sender"), "sender", F.lit(""))
     return lines.select(
         sender.alias("source_system"),
         F.col("_metadata.file_path").alias("source_file"),
-        F.col("value").alias("payload"),
+        F.ltrim("value", F.lit(_BYTE_ORDER_MARK)).alias("payload"),
     )

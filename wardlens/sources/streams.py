@@ -3,15 +3,24 @@
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from wardlens.sources.schemas import full_schema
 
+# Spark would skip files that are a week older than the newest, as copied files can be.
+_NO_AGE_LIMIT = "10000000d"
+
+
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes every file it hasn't seen, whenever that was last modified."""
+    return spark.readStream.option("maxFileAge", _NO_AGE_LIMIT)
+
 
 def stream_table(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that arrive in ``folder``, read with the table's declared schema."""
-    reader = spark.readStream.schema(full_schema(table))
+    reader = file_stream(spark).schema(full_schema(table))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
