@@ -5,6 +5,8 @@ and hands each to a task to be fitted. The fitted models are rows of a table, an
 expression rolls them forward.
 """
 
+import sys
+
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +18,7 @@ from wardlens.plans.scratch import checkpoint
 
 MODEL_NAME = "lab_trend_forecast"
 
+_MONTHS_TO_SHOW_A_RANGE = 24
 _MODEL_SCHEMA = """
     loinc_code string, unit string, last_month date, training_rows bigint, ar_order bigint,
     differences bigint, lag_weights array<double>, time_weights array<double>,
@@ -38,7 +41,10 @@ def fit(series: DataFrame) -> DataFrame:
 
 
 def predict(models: DataFrame, months: int = 12) -> DataFrame:
-    """Each model's next ``months`` values, kept within one range's width of the values seen."""
+    """Each model's next ``months`` values, all finite.
+
+    A series of two years or more has shown its range, and is kept within that range's width of it.
+    """
 
     def dot(weights: str, values: list[Column]) -> Column:
         return sum(F.col(weights)[position] * value for position, value in enumerate(values))
@@ -50,12 +56,14 @@ def predict(models: DataFrame, months: int = 12) -> DataFrame:
 
     value = F.aggregate(F.sequence(F.lit(1), "horizon"), "recent", step)[0]
     lowest, highest = F.col("lowest"), F.col("highest")
-    width = highest - lowest
+    width = F.when(F.col("training_rows") >= _MONTHS_TO_SHOW_A_RANGE, highest - lowest)
+    floor = F.greatest(lowest - width, F.lit(-sys.float_info.max))
+    ceiling = F.least(highest + width, F.lit(sys.float_info.max))
     return models.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(months)))).select(
         *SERIES,
         F.col("horizon").cast("bigint"),
         F.add_months("last_month", "horizon").alias("month"),
-        F.least(F.greatest(value, lowest - width), highest + width).alias("forecast"),
+        F.least(F.greatest(value, floor), ceiling).alias("forecast"),
     )
 
 

@@ -12,6 +12,7 @@ DataFrame.
 """
 
 import warnings
+from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
@@ -26,15 +27,10 @@ from wardlens.operators.rates import HOSPITAL_CATEGORY
 from wardlens.plans.lookups import Lookup
 from wardlens.plans.scratch import checkpoint
 
-# Risk factors count from 0 up to these values. Otherwise the thousands of visits of a placeholder
-# patient, or a mistyped date, would set the slope for everyone.
-_CEILINGS = {
-    "age": 110,
-    "male": 1,
-    "length_of_stay": 60,
-    "total_conditions": 40,
-    "prior_visits_1yr": 30,
-}
+# A risk factor x enters as s * asinh(x / s) with these scales s: nearly unchanged below s, and by
+# its logarithm far above. All values stay apart, yet the thousands of visits of a placeholder
+# patient, or a mistyped date, can't set the slope for everyone.
+FACTOR_SCALES = {"age": 150, "length_of_stay": 30, "total_conditions": 20, "prior_visits_1yr": 15}
 _DESIGN = ["1", *TERMS]
 _SIZE = len(_DESIGN)
 _TRIANGLE = list(combinations_with_replacement(range(_SIZE), 2))
@@ -60,14 +56,18 @@ class _Estimate:
 
 
 def hierarchical_err(
-    admissions: DataFrame, max_steps: int = 30, tolerance: float = 0.01
+    admissions: DataFrame,
+    max_steps: int = 30,
+    tolerance: float = 0.01,
+    scales: Mapping[str, float] = FACTOR_SCALES,
 ) -> DataFrame:
     """One row per hospital and category, from index admissions with their stay features.
 
-    Fitting ends when no category's log-odds or spread of effects moves by ``tolerance``.
+    Fitting ends when no category's log-odds or spread of effects moves by ``tolerance``. Risk
+    factors without an entry in ``scales`` enter as they are.
     """
     placed = model_rows(admissions).where(F.col("hospital_id").isNotNull())
-    factors = {term: F.expr(f"least(greatest({term}, 0), {_CEILINGS[term]})") for term in TERMS}
+    factors = {term: scale * F.asinh(F.col(term) / scale) for term, scale in scales.items()}
     cells = weighted_cells(placed.withColumns(factors), [*HOSPITAL_CATEGORY, *TERMS, LABEL])
     estimates = _starting_estimates(cells)
     with_effects = cells.withColumn("effect", F.lit(0.0))

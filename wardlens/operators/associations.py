@@ -62,19 +62,26 @@ def comorbidity_sets(
     population = held.select("person_id").distinct().count()
     needed = max(more_than + 1, ceil(population * Fraction(str(min_support))))
     frequent = held.groupBy("code").count().where(F.col("count") >= needed)
+    numbered = checkpoint(frequent.select("code", F.monotonically_increasing_id().alias("item")))
     baskets = (
-        Lookup(checkpoint(frequent), ["code"])
-        .join(held, "semi")
+        Lookup(numbered, ["code"])
+        .join(held, "inner")
         .groupBy("person_id")
-        .agg(F.collect_list("code").alias("items"))
+        .agg(F.collect_list("item").alias("items"))
     )
     several = F.size("items") > 1
-    itemsets = frequent_itemsets(baskets.where(several), needed)
-    return itemsets.where(several).select(
-        F.col("items").alias("codes"),
-        F.size("items").cast("bigint").alias("set_size"),
-        F.col("freq").alias("patient_count"),
-        F.try_divide("freq", F.lit(population)).alias("support"),
+    itemsets = frequent_itemsets(baskets.where(several), needed).where(several)
+    return (
+        itemsets.withColumn("item", F.explode("items"))
+        .join(numbered, "item")
+        .groupBy("items", "freq")
+        .agg(F.sort_array(F.collect_list("code")).alias("codes"))
+        .select(
+            "codes",
+            F.size("items").cast("bigint").alias("set_size"),
+            F.col("freq").alias("patient_count"),
+            F.try_divide("freq", F.lit(population)).alias("support"),
+        )
     )
 
 

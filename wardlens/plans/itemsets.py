@@ -1,57 +1,62 @@
-"""Exact frequent itemsets, for any number of baskets.
+"""Exact frequent itemsets, one set size at a time, in steps that can all spill.
 
-Spark's FP-growth is fastest, but each of its tasks builds a tree in memory that grows with the
-baskets. Beyond ``MAX_TREE_ITEMS`` the same pattern growth runs one set size at a time on
-DataFrames, where nothing is held by a single task and everything can spill.
+A row is a frequent set, the items that may follow it in some baskets, and the number of those
+baskets. An item may follow only if every subset that it would form is frequent, so nothing is
+counted or carried on that the smaller sets have already ruled out.
 """
 
-from pyspark.ml.fpm import FPGrowth
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.plans.frames import shuffle_partitions, stack
+from wardlens.plans.frames import stack
 from wardlens.plans.lookups import Lookup
 from wardlens.plans.scratch import checkpoint
 
-# A tree has at most one node per item of the baskets.
-MAX_TREE_ITEMS = 5_000_000
-
 
 def frequent_itemsets(baskets: DataFrame, needed: int) -> DataFrame:
     """Each sorted set of ``items`` that at least ``needed`` baskets hold, with their ``freq``.
 
     A basket's ``items`` must be distinct.
     """
-    baskets = checkpoint(baskets.select(F.sort_array("items").alias("items")))
-    count, items = baskets.agg(F.count("*"), F.sum(F.size("items"))).first()
-    if count < needed:
-        return baskets.withColumn("freq", F.lit(0).cast("bigint")).limit(0)
-    if items > MAX_TREE_ITEMS:
-        return _grow_by_size(baskets, needed)
-    # FP-growth takes a share and makes a count of it; half a basket less keeps that count exact.
-    miner = FPGrowth(
-        minSupport=(needed - 0.5) / count, numPartitions=shuffle_partitions(baskets.sparkSession)
-    )
-    return miner.fit(baskets).freqItemsets.withColumn("items", F.sort_array("items"))
-
-
-def _grow_by_size(baskets: DataFrame, needed: int) -> DataFrame:
-    """Extend each frequent set by the later items of its baskets, until no set is frequent.
-
-    Baskets that agree in a set and in what may still follow it are one row with a weight.
-    """
-    growing = baskets.selectExpr("slice(items, 1, 0) AS items", "items AS later", "1L AS freq")
+    growing = baskets.selectExpr("slice(items, 1, 0) items", "sort_array(items) later", "1L freq")
     found = []
-    while True:
+    for size in count(1):
         merged = checkpoint(growing.groupBy("items", "later").agg(F.sum("freq").alias("freq")))
-        extended = merged.select("*", F.posexplode("later")).select(
-            F.array_append("items", F.col("col")).alias("items"),
-            F.slice("later", F.col("pos") + 2, F.size("later")).alias("later"),
-            "freq",
+        extended = merged.withColumn("item", F.explode("later")).select(
+            F.array_append("items", F.col("item")).alias("items"), "later", "freq"
         )
         counts = extended.groupBy("items").agg(F.sum("freq").alias("freq"))
         found.append(checkpoint(counts.where(F.col("freq") >= needed)))
-        if found[-1].isEmpty():
+
+        candidates = checkpoint(_candidates(found[-1], size))
+        if candidates.isEmpty():
             return stack(found)
-        extendable = extended.where(F.size("later") > 0)
-        growing = Lookup(found[-1].select("items"), ["items"]).join(extendable, "semi")
+        growing = (
+            Lookup(candidates, ["items"])
+            .join(extended, "inner")
+            .withColumn("later", F.array_intersect("later", "allowed"))
+            .where(F.size("later") > 0)
+        )
+
+
+def _candidates(frequent: DataFrame, size: int) -> DataFrame:
+    """The sets that can grow, each with the later items that are ``allowed`` to join it."""
+    items, last = F.col("items"), F.element_at("items", -1)
+    # No list is longer than the number of frequent items.
+    followers = frequent.groupBy(F.slice(items, 1, size - 1).alias("subset")).agg(
+        F.collect_list(last).alias("followers")
+    )
+    subsets = F.explode(F.transform(items, lambda item: F.array_remove(items, item)))
+    later = F.filter("followers", lambda item: item > last)
+    lists = F.col("lists")
+    return (
+        frequent.select(items, subsets.alias("subset"))
+        .join(followers, "subset")
+        .groupBy(items)
+        .agg(F.collect_list(later).alias("lists"))
+        .where(F.size(lists) == size)
+        .select(items, F.aggregate(lists, lists[0], F.array_intersect).alias("allowed"))
+        .where(F.size("allowed") > 0)
+    )
