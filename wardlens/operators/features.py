@@ -6,7 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.times import MICROS_PER_DAY, date_literal, utc_day, utc_midnight
-from wardlens.operators.stays import END, PATIENT, START, flag_stays, with_onsets
+from wardlens.operators.stays import (
+    END,
+    PATIENT,
+    START,
+    VISIT_COLUMNS,
+    dated_rows,
+    flag_stays,
+    is_acute,
+    with_onsets,
+)
 from wardlens.plans.frames import stack
 from wardlens.plans.groups import Groups, per_group, sum_before
 from wardlens.program import HRRP, Program
@@ -24,7 +33,7 @@ STAY_FEATURES = [
 ]
 
 # On one instant a diagnosis comes before a stay looks back, and a visit after.
-_DIAGNOSIS, _LOOK_BACK, _VISIT = range(3)
+_DIAGNOSIS, _YEAR_BEFORE, _ADMISSION, _VISIT = range(-1, 3)
 
 
 def readmission_features(
@@ -45,25 +54,32 @@ def described_stays(
     """The rows of ``flagged_stays`` with ``STAY_FEATURES`` added.
 
     One pass thus gives both the rows to fit a model on and the index admissions to apply it to.
+    The visits are read and shuffled once, for the look-backs and the flags together.
     """
+    # Other visits are only counted, so they carry less through the shuffle.
+    slimmed = {name: F.when(is_acute(), F.col(name)) for name in ("hospital_id", END)}
+    records = _records(dated_rows(visits).withColumns(slimmed), is_acute(), counted=True)
 
     def describe(patients: Groups) -> DataFrame:
-        flagged = flag_stays(patients, visits, program)
-        rows = _describe(patients, flagged, person, visits, conditions)
+        flagged = flag_stays(patients, _look_back(patients, records, conditions), program)
+        rows = _with_demographics(patients, flagged, person)
         return rows if diagnoses is None else with_onsets(patients, rows, diagnoses, program)
 
-    return per_group(_record_owners(visits, conditions), PATIENT, describe)
+    return per_group(_record_owners(records, conditions), PATIENT, describe)
 
 
 def stay_features(
     stays: DataFrame, person: DataFrame, visits: DataFrame, conditions: DataFrame
 ) -> DataFrame:
-    """``STAY_FEATURES`` for the given distinct stays, such as those that just ended."""
-    return per_group(
-        _record_owners(stays, visits, conditions),
-        PATIENT,
-        lambda patients: _describe(patients, patients.rows_of(stays), person, visits, conditions),
-    ).select(*STAY_FEATURES)
+    """``STAY_FEATURES`` for the given stays, such as those that just ended."""
+    records = _records(stays, True, counted=False).union(
+        _records(dated_rows(visits), False, counted=True)
+    )
+
+    def describe(patients: Groups) -> DataFrame:
+        return _with_demographics(patients, _look_back(patients, records, conditions), person)
+
+    return per_group(_record_owners(records, conditions), PATIENT, describe).select(*STAY_FEATURES)
 
 
 def patient_features(
@@ -96,50 +112,55 @@ def _record_owners(*tables: DataFrame) -> DataFrame:
     return stack(table.select(*PATIENT) for table in tables).where("person_id IS NOT NULL")
 
 
-def _describe(
-    patients: Groups, stays: DataFrame, person: DataFrame, visits: DataFrame, conditions: DataFrame
-) -> DataFrame:
-    """Add the features to stays, without joining a stay to its patient's other records.
+def _records(visits: DataFrame, described: Column | bool, counted: bool) -> DataFrame:
+    """Visits, marked by whether they get features and whether they count in those of others."""
+    marks = [F.lit(described).alias("described"), F.lit(counted).alias("counted")]
+    return visits.select(*VISIT_COLUMNS, *marks)
+
 
-    Visits and first diagnoses are counted along the patient's timeline. Each stay reads the two
-    running counts at its start, and the count of visits also one year earlier.
+def _look_back(patients: Groups, records: DataFrame, conditions: DataFrame) -> DataFrame:
+    """The distinct described visits with their history, which is joined to none of them.
+
+    Visits and first diagnoses are counted along the patient's timeline. Each described visit reads
+    the two running counts at its start, and the count of visits also one year earlier.
     """
-    start = F.unix_micros(START)
-
-    def dated(records: DataFrame, item: str, instant: Column, kind: int) -> DataFrame:
-        """How many of a patient's items occur for the first time at each instant."""
-        events = patients.rows_of(records.select(*PATIENT, item, instant.alias("at")).dropna())
-        firsts = events.groupBy(*PATIENT, item).agg(F.min("at").alias("instant"))
-        return firsts.groupBy(*PATIENT, "instant").count().withColumn("kind", F.lit(kind))
-
-    onset = F.unix_micros(utc_midnight("condition_start_date"))
-    look_backs = stays.withColumn(
-        "instant", F.explode(F.array(start - LOOKBACK_DAYS * MICROS_PER_DAY, start))
-    ).withColumn("kind", F.lit(_LOOK_BACK))
-    marks = stack(
-        [
-            look_backs,
-            dated(visits, "visit_occurrence_id", start, _VISIT),
-            dated(conditions, "condition_source_value", onset, _DIAGNOSIS),
-        ]
+    start, kind = F.unix_micros(START), F.col("kind")
+    admitted = F.when(F.col("described"), start)
+    instants = F.array(
+        admitted - LOOKBACK_DAYS * MICROS_PER_DAY, admitted, F.when(F.col("counted"), start)
+    )
+    visit_marks = (
+        patients.rows_of(records)
+        .distinct()
+        .select(*VISIT_COLUMNS, F.posexplode(instants).alias("kind", "instant"))
+        .where(F.col("instant").isNotNull())
+    )
+    onset = F.unix_micros(utc_midnight("condition_start_date")).alias("onset")
+    first_diagnoses = (
+        patients.rows_of(conditions.select(*PATIENT, "condition_source_value", onset).dropna())
+        .groupBy(*PATIENT, "condition_source_value")
+        .agg(F.min("onset").alias("instant"))
+        .select(*PATIENT, "instant", F.lit(_DIAGNOSIS).alias("kind"))
     )
-    kind = F.col("kind")
     timeline = patients.running(
-        marks,
+        stack([visit_marks, first_diagnoses]),
         ["instant", "kind", "visit_occurrence_id"],
-        visited=sum_before(F.when(kind == _VISIT, F.col("count"))),
-        diagnosed=sum_before(F.when(kind == _DIAGNOSIS, F.col("count"))),
+        visited=sum_before((kind == _VISIT).cast("bigint")),
+        diagnosed=sum_before((kind == _DIAGNOSIS).cast("bigint")),
     )
-    histories = (
-        timeline.where(kind == _LOOK_BACK)
-        .groupBy(*stays.columns)
+    return (
+        timeline.where(kind.isin(_YEAR_BEFORE, _ADMISSION))
+        .groupBy(*VISIT_COLUMNS)
         .agg(
             F.max("diagnosed").alias("total_conditions"),
             (F.max("visited") - F.min("visited")).alias("prior_visits_1yr"),
         )
     )
+
+
+def _with_demographics(patients: Groups, stays: DataFrame, person: DataFrame) -> DataFrame:
     born = person.select(*PATIENT, "year_of_birth", "gender_concept_id")
-    return patients.attach(histories, born).withColumns(
+    return patients.attach(stays, born).withColumns(
         {
             "age": F.year(utc_day(START)) - F.col("year_of_birth"),
             "length_of_stay": F.datediff(utc_day(END), utc_day(START)).cast("bigint"),

@@ -26,10 +26,19 @@ FLAG_COLUMNS = [*VISIT_COLUMNS, "los_hours", "readmitted_30d"]
 _STAY_ORDER = [START, END, "visit_occurrence_id"]
 
 
+def is_acute() -> Column:
+    """Whether a visit is an inpatient or emergency one."""
+    return F.col("visit_concept_id").isin(INPATIENT, EMERGENCY)
+
+
+def dated_rows(visits: DataFrame) -> DataFrame:
+    """The visits of any kind that have a patient and a start."""
+    return visits.where(F.col("person_id").isNotNull() & F.col(START).isNotNull())
+
+
 def acute_rows(visits: DataFrame) -> DataFrame:
     """The acute visits, ended or not, with any repeated rows still in place."""
-    is_acute = F.col("visit_concept_id").isin(INPATIENT, EMERGENCY)
-    return visits.where(is_acute & F.col("person_id").isNotNull() & F.col(START).isNotNull())
+    return dated_rows(visits).where(is_acute())
 
 
 def stay_rows(visits: DataFrame) -> DataFrame:
@@ -42,8 +51,10 @@ def stays(visits: DataFrame) -> DataFrame:
     return stay_rows(visits).distinct().withColumn("los_hours", _los_hours())
 
 
-def flag_stays(patients: Groups, visits: DataFrame, program: Program = HRRP) -> DataFrame:
-    """The stays of ``patients`` with ``readmitted_30d``, ``is_index`` and ``previous_start``.
+def flag_stays(patients: Groups, acute: DataFrame, program: Program = HRRP) -> DataFrame:
+    """The stays among the distinct ``acute`` visits of ``patients``, with their flags added.
+
+    Those are ``los_hours``, ``readmitted_30d``, ``is_index`` and ``previous_start``.
 
     Each acute visit puts a mark on the timeline where it starts, and each stay two more where its
     return window opens and closes. The running count of starts at those two marks tells how many
@@ -53,12 +64,8 @@ def flag_stays(patients: Groups, visits: DataFrame, program: Program = HRRP) ->
     window_end = end + program.return_days * MICROS_PER_DAY
     # On one instant windows open before visits start and close after, so both bounds count.
     opens, starts, closes = (F.col("mark") == position for position in range(3))
-    marks = (
-        patients.rows_of(acute_rows(visits).select(*VISIT_COLUMNS))
-        .distinct()
-        .select("*", F.posexplode(F.array(end, start, window_end)).alias("mark", "instant"))
-        .where(F.col("instant").isNotNull())
-    )
+    instants = F.posexplode(F.array(end, start, window_end)).alias("mark", "instant")
+    marks = acute.select("*", instants).where(F.col("instant").isNotNull())
     timeline = patients.running(
         marks,
         ["instant", "mark", END, "visit_occurrence_id"],
@@ -68,7 +75,7 @@ def flag_stays(patients: Groups, visits: DataFrame, program: Program = HRRP) ->
     started = F.col("started")
     judged = (
         timeline.where(end.isNotNull())
-        .groupBy(*VISIT_COLUMNS)
+        .groupBy(*acute.columns)
         .agg(
             F.sum(F.when(closes, started).when(opens, -started)).alias("starts_in_window"),
             F.max(F.when(starts, F.col("last_stay")[START])).alias("previous_start"),
@@ -77,13 +84,11 @@ def flag_stays(patients: Groups, visits: DataFrame, program: Program = HRRP) ->
     )
     # A stay that ends at or before its start lies in its own window, and is no return.
     own_start = start.between(end, window_end).cast("bigint")
-    gap = start - F.unix_micros("previous_end")
-    washed_out = gap >= (program.washout_days + 1) * MICROS_PER_DAY
     return judged.select(
-        *VISIT_COLUMNS,
+        *acute.columns,
         _los_hours().alias("los_hours"),
         (F.col("starts_in_window") > own_start).cast("bigint").alias("readmitted_30d"),
-        F.coalesce(washed_out, F.lit(True)).alias("is_index"),
+        _is_index(F.col("previous_end"), program).alias("is_index"),
         "previous_start",
     )
 
@@ -127,12 +132,36 @@ def flagged_stays(
     """
 
     def flag(patients: Groups) -> DataFrame:
-        flagged = flag_stays(patients, visits, program)
+        acute = patients.rows_of(acute_rows(visits).select(*VISIT_COLUMNS)).distinct()
+        flagged = flag_stays(patients, acute, program)
         return flagged if diagnoses is None else with_onsets(patients, flagged, diagnoses, program)
 
     return per_group(acute_rows(visits), PATIENT, flag)
 
 
+def index_admissions(
+    visits: DataFrame, diagnoses: DataFrame | None = None, program: Program = HRRP
+) -> DataFrame:
+    """The all-cause index admissions, or with ``diagnoses`` those of each category, unflagged."""
+    ended = stay_rows(visits)
+
+    def judge(patients: Groups) -> DataFrame:
+        before = max_before(F.struct(START, END))
+        rows = patients.running(patients.rows_of(ended).distinct(), _STAY_ORDER, before=before)
+        judged = rows.select(
+            *VISIT_COLUMNS,
+            _los_hours().alias("los_hours"),
+            _is_index(F.col("before")[END], program).alias("is_index"),
+            F.col("before")[START].alias("previous_start"),
+        )
+        return judged if diagnoses is None else with_onsets(patients, judged, diagnoses, program)
+
+    judged, (first, *others, _) = per_group(ended, PATIENT, judge), FLAG_COLUMNS
+    if diagnoses is None:
+        return judged.where("is_index").select(first, *others)
+    return category_admissions(judged, program).select(first, "hrrp_category", *others)
+
+
 def readmission_flags_all_cause(visits: DataFrame, program: Program = HRRP) -> DataFrame:
     """One row per index admission, with 1 or 0 for a return of any cause to any hospital."""
     return flagged_stays(visits, program=program).where("is_index").select(*FLAG_COLUMNS)
@@ -190,6 +219,11 @@ def readmission_episodes(visits: DataFrame, program: Program = HRRP) -> DataFram
     )
 
 
+def _is_index(previous_end: Column, program: Program) -> Column:
+    gap = F.unix_micros(START) - F.unix_micros(previous_end)
+    return F.coalesce(gap >= (program.washout_days + 1) * MICROS_PER_DAY, F.lit(True))
+
+
 def _los_hours() -> Column:
     elapsed = F.unix_micros(END) - F.unix_micros(START)
     return F.call_function("div", elapsed, F.lit(MICROS_PER_HOUR))

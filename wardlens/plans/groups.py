@@ -25,6 +25,9 @@ DEFAULT_GROUP_ROWS = 100_000
 # just as exact, and holds at most 1 / MAX_HOT_KEYS of the rows.
 MAX_HOT_KEYS = 100_000
 
+# A key at the limit has about this many rows in the sample, which tells its size within a tenth.
+_SAMPLED_ROWS = 1_000
+
 # Parts are hashed to tasks, and several to each even out the luck of the draw.
 _PARTS_PER_TASK = 4
 _SLICE = "_slice"
@@ -64,12 +67,14 @@ class HotKeys(NamedTuple):
 def hot_keys(rows: DataFrame, keys: Sequence[str], max_rows: float = math.inf) -> HotKeys | None:
     """The keys with more rows than the session's limit or ``max_rows``; None if there are none.
 
-    Only the key columns are read. The list chooses the plan alone: every row is processed, and
-    the result is the same whichever keys are on it.
+    Their sizes are estimated from a sample of the key columns. The list chooses the plan alone:
+    every row is processed, and the result is the same whichever keys are on it.
     """
     spark = rows.sparkSession
     limit = min(max_rows, int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS))))
-    sizes = rows.groupBy(*keys).count()
+    share = min(_SAMPLED_ROWS / limit, 1.0)
+    sample = rows.select(*keys).sample(share, seed=0)
+    sizes = sample.groupBy(*keys).agg((F.count("*") / share).alias("count"))
     largest = sizes.where(F.col("count") > limit).orderBy(F.desc("count"))
     found = largest.limit(MAX_HOT_KEYS).toArrow()
     if not found.num_rows:
@@ -125,11 +130,13 @@ class HotGroups(Groups):
     """The groups in ``hot``, none of which is ever brought together in one task."""
 
     def rows_of(self, rows: DataFrame) -> DataFrame:
-        return join_bounded(rows, self.hot.table, self.keys, "semi")
+        # Slicing reads its input twice, and the whole source shouldn't be scanned for that.
+        return checkpoint(join_bounded(rows, self.hot.table, self.keys, "semi"))
 
     def attach(self, rows: DataFrame, facts: DataFrame, how: str = "left") -> DataFrame:
         # One row per hot key, so at most MAX_HOT_KEYS rows are broadcast.
-        return rows.join(F.broadcast(self.rows_of(facts)), self.keys, how)
+        of_hot_keys = join_bounded(facts, self.hot.table, self.keys, "semi")
+        return rows.join(F.broadcast(of_hot_keys), self.keys, how)
 
     def running(
         self, rows: DataFrame, order: Sequence[Column | str], **columns: Running

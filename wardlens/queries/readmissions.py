@@ -31,12 +31,12 @@ def condition_visits(spark: SparkSession, dataset: str) -> DataFrame:
 
 def index_admissions_all_cause(spark: SparkSession, dataset: str) -> DataFrame:
     """The stays that follow a washout: the cohort behind the all-cause rate."""
-    return readmission_flags_all_cause(spark, dataset).drop("readmitted_30d")
+    return stays.index_admissions(_visits(spark, dataset))
 
 
 def index_admissions_by_condition(spark: SparkSession, dataset: str) -> DataFrame:
     """The stays that follow a washout within a category: the cohort behind its rate."""
-    return readmission_flags_by_condition(spark, dataset).drop("readmitted_30d")
+    return stays.index_admissions(*_visits_and_diagnoses(spark, dataset))
 
 
 def readmission_flags_all_cause(spark: SparkSession, dataset: str) -> DataFrame:
