@@ -1,28 +1,35 @@
 """Building the flat tables and OMOP relations from raw FHIR messages, whole or load by load.
 
-A load is the messages received after the previous load and up to a given instant. It writes only
-the rows that it changes, and leaves the tables as a full rebuild would. A deployment counts as a
-first load, so refreshes can go on from it. The feed must stamp ``received_at`` as it stores a
-message: one that turns up with an instant that a load has passed waits for the next deployment.
+The store remembers the id of every message that it has applied, and a load takes the others,
+whatever time they are stamped with. It writes only the rows that it changes, and leaves the tables
+as a full rebuild would. A deployment counts as a first load, so refreshes can go on from it.
+
+Keys are 63-bit fingerprints, so among billions of ids two may share one. Table ``key_collisions``
+lists such keys, and the caller chooses whether they stop the job.
 """
 
+import warnings
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlens.jobs.fhir import KEY_COLLISIONS
 from wardlens.operators import fhir, omop, quality
 from wardlens.operators.fhir import RESOURCE_KEY
+from wardlens.operators.quality import DuplicateKeyError
 from wardlens.operators.vocabulary import ConceptMap
 from wardlens.plans.frames import concurrently, side_by_side, stack
-from wardlens.plans.lookups import Lookup
-from wardlens.plans.scratch import checkpoint
+from wardlens.plans.lookups import KeySet
+from wardlens.plans.scratch import checkpoint, scratch_scope
 from wardlens.sources import flat_tables
 from wardlens.sources.catalog import register_table, register_views
 from wardlens.sources.datasets import read_messages, read_table
 from wardlens.sources.store import WITHDRAWN, Store
 
 APPLIED_LOADS = "applied_loads"
+APPLIED_MESSAGES = "applied_messages"
+_DATABASE = "database"
 _PERIODS = "omop_observation_period"
 _VISITS = "omop_visit_occurrence"
 
@@ -30,81 +37,110 @@ _VISITS = "omop_visit_occurrence"
 _SELECTIVE = ("omop_measurement", "omop_observation", "omop_death")
 
 
+@scratch_scope()
 def deploy_omop(
-    spark: SparkSession, dataset: str, target: str, database: str | None = None
+    spark: SparkSession,
+    dataset: str,
+    target: str,
+    database: str | None = None,
+    stop_on_collision: bool = False,
 ) -> DataFrame:
     """Build the flat tables and the nine OMOP relations from all raw FHIR messages.
 
-    Nothing is published unless every key is unique. The relations become views of this session,
-    and tables of ``database`` if one is named. Returns their sizes and links to ``omop_person``.
+    The relations become views of this session, and tables of ``database`` if one is named now or
+    was earlier. A key that two ids share gives a warning, or with ``stop_on_collision`` an error
+    before anything is published. Returns the relations' sizes and links to ``omop_person``.
     """
-    messages, concept_map = read_messages(spark, dataset), read_table(spark, dataset, "concept_map")
     store = Store(spark, target)
-    resources, concepts, span = side_by_side(
+    arrived, concepts = side_by_side(
         spark,
-        lambda: flat_tables.replace(store, fhir.parse(messages)),
-        lambda: ConceptMap(concept_map),
-        lambda: _arrival_span(messages),
+        lambda: flat_tables.replace(store, fhir.parse(read_messages(spark, dataset))),
+        lambda: ConceptMap(read_table(spark, dataset, "concept_map")),
     )
-    relations = store.replace_all(omop.relations(resources, concepts))
-    quality.require_unique_keys(relations)
-    store.progress[APPLIED_LOADS] = [span[-1].isoformat()] if span else []
-    store.commit()
-    register_views(relations)
-    if database:
-        for name, relation in omop.RELATIONS.items():
-            register_table(store, name, database, f"OMOP CDM 5.4, from {relation.resource_type}")
-    return quality.linkage(relations)
+    relations, span = side_by_side(
+        spark, lambda: _build(store, arrived, concepts), lambda: _arrival_span(arrived)
+    )
+    store.progress[APPLIED_LOADS] = [end.isoformat() for end in span[-1:]]
+    store.progress[_DATABASE] = database or store.progress.get(_DATABASE)
+    sizes, _ = side_by_side(
+        spark,
+        lambda: quality.linkage(relations),
+        lambda: _commit(store, quality.key_uses(relations), stop_on_collision),
+    )
+    _announce(store, relations)
+    return sizes
 
 
-def refresh_omop(spark: SparkSession, dataset: str, target: str, loads: int = 1) -> DataFrame:
-    """Merge the FHIR messages that arrived since the last run into the stored OMOP relations.
+@scratch_scope()
+def refresh_omop(
+    spark: SparkSession, dataset: str, target: str, loads: int = 1, stop_on_collision: bool = False
+) -> DataFrame:
+    """Merge the FHIR messages that weren't applied yet into the stored OMOP relations.
 
-    They are cut into ``loads`` spans of equal time, each committed on its own, so a stop costs
-    one load at most. The session's views follow; catalog tables go on showing the deployment that
-    listed them. Returns every stored row by relation and FHIR id.
+    They are cut by ``received_at`` into ``loads`` spans of equal time, each committed on its own,
+    so a stop costs one load at most. The session's views and the deployment's catalog tables
+    follow. Returns every stored row by relation and FHIR id.
     """
-    messages, concept_map = read_messages(spark, dataset), read_table(spark, dataset, "concept_map")
-    concepts, store = ConceptMap(concept_map), Store(spark, target)
-    if span := _arrival_span(_pending(messages, store)):
+    messages, store = read_messages(spark, dataset), Store(spark, target)
+    pending, concepts = side_by_side(
+        spark,
+        lambda: _pending(messages, store),
+        lambda: ConceptMap(read_table(spark, dataset, "concept_map")),
+    )
+    if span := _arrival_span(pending):
         first, last = span
-        for remaining in reversed(range(loads)):
-            apply_load(store, messages, concepts, last - (last - first) * remaining // loads)
+        for through in sorted({last - (last - first) * n // loads for n in range(loads)}):
+            in_span = F.col("received_at").between(_instant(first), _instant(through))
+            ids = KeySet(pending.where(in_span).select("message_id"), ["message_id"])
+            _load(store, ids.rows_in(messages.where(in_span)), concepts, through, stop_on_collision)
+            first = through + timedelta(microseconds=1)
     elif APPLIED_LOADS not in store.progress:
-        return omop.record_list(omop.relations(fhir.current_resources(messages), concepts))
-    relations = {name: store.read(name) for name in omop.RELATIONS}
-    register_views(relations)
+        deploy_omop(spark, dataset, target)
+    relations = dict(zip(omop.RELATIONS, concurrently(spark, store.read, omop.RELATIONS)))
+    _announce(store, relations)
     return omop.record_list(relations)
 
 
-def apply_load(store: Store, messages: DataFrame, concepts: ConceptMap, through: datetime) -> bool:
-    """Merge and commit the pending messages received up to ``through``, which needs a zone.
-
-    Returns False, having changed nothing, if an earlier load already reached that instant.
-    """
-    if through.tzinfo is None:
-        raise ValueError("the end of a load needs a time zone")
-    applied = store.progress.setdefault(APPLIED_LOADS, [])
-    if applied and through <= datetime.fromisoformat(applied[-1]):
-        return False
-    load = _pending(messages, store).where(F.col("received_at") <= _instant(through.isoformat()))
-    if applied:
-        _merge(store, fhir.parse(load), concepts)
+@scratch_scope()
+def _load(
+    store: Store, messages: DataFrame, concepts: ConceptMap, through: datetime, stop: bool
+) -> None:
+    if store.progress.get(APPLIED_LOADS):
+        uses = _merge(store, fhir.parse(messages), concepts)
     else:
-        store.replace_all(omop.relations(flat_tables.replace(store, fhir.parse(load)), concepts))
-    applied.append(through.isoformat())
+        arrived = flat_tables.replace(store, fhir.parse(messages))
+        uses = quality.key_uses(_build(store, arrived, concepts))
+    store.progress.setdefault(APPLIED_LOADS, []).append(through.isoformat())
     store.compact()
+    _commit(store, uses, stop)
+
+
+def _commit(store: Store, key_uses: DataFrame, stop_on_collision: bool) -> None:
+    if found := store.replace(KEY_COLLISIONS, quality.shared_keys(key_uses)).take(3):
+        listed = "; ".join(f"{row.relation} {row.first_id!r} and {row.last_id!r}" for row in found)
+        if stop_on_collision:
+            raise DuplicateKeyError(f"ids share a key: {listed}")
+        warnings.warn(f"ids share a key, see table {KEY_COLLISIONS}: {listed}")
     store.commit()
-    return True
 
 
-def _instant(text: str) -> Column:
-    return F.lit(text).cast("timestamp")
+def _announce(store: Store, relations: dict[str, DataFrame]) -> None:
+    register_views(relations)
+    if database := store.progress.get(_DATABASE):
+        for name, relation in omop.RELATIONS.items():
+            register_table(store, name, database, f"OMOP CDM 5.4, from {relation.resource_type}")
+
+
+def _instant(moment: datetime) -> Column:
+    return F.lit(moment.isoformat()).cast("timestamp")
 
 
 def _pending(messages: DataFrame, store: Store) -> DataFrame:
-    applied = store.progress.get(APPLIED_LOADS)
-    return messages.where(F.col("received_at") > _instant(applied[-1])) if applied else messages
+    """The id and arrival of each message that wasn't applied; no payload is read to find them."""
+    arrivals = messages.select("message_id", "received_at")
+    if APPLIED_MESSAGES in store:
+        arrivals = arrivals.join(store.read(APPLIED_MESSAGES), "message_id", "anti")
+    return checkpoint(arrivals)
 
 
 def _arrival_span(messages: DataFrame) -> list[datetime]:
@@ -115,31 +151,67 @@ def _arrival_span(messages: DataFrame) -> list[datetime]:
     return [epoch + timedelta(microseconds=end) for end in ends if end is not None]
 
 
-def _merge(store: Store, parsed: DataFrame, concepts: ConceptMap) -> None:
+def _looked_up_by(name: str, rows: DataFrame) -> list[str]:
+    """The column by which later loads search a table: visits by patient, all others by key."""
+    return ["patient_id"] if name == _VISITS else rows.columns[:1]
+
+
+def _build(store: Store, arrived: DataFrame, concepts: ConceptMap) -> dict[str, DataFrame]:
+    """Write the relations and the applied ids anew from the rows of the flat tables."""
+    builders = omop.relation_builders(flat_tables.newest(arrived), concepts)
+    builders[APPLIED_MESSAGES] = lambda: arrived.select("message_id")
+
+    def write(name: str) -> DataFrame:
+        rows = builders[name]()
+        return store.replace(name, rows, sorted_by=_looked_up_by(name, rows))
+
+    written = dict(zip(builders, concurrently(store.spark, write, builders)))
+    return {name: written[name] for name in omop.RELATIONS}
+
+
+def _merge(store: Store, parsed: DataFrame, concepts: ConceptMap) -> DataFrame:
+    """Write what a load changes. Returns all uses of the keys that it wrote or that collided."""
     earlier = flat_tables.read_versions(store)
-    arrived = flat_tables.upsert(store, parsed).drop("raw_json")
+    written = flat_tables.upsert(store, parsed)
+    arrived = checkpoint(flat_tables.newest(written))
     stored = checkpoint(fhir.stored_versions(arrived, earlier))
     changed = checkpoint(fhir.newer_versions(arrived, stored))
     replaced = stored.join(changed, RESOURCE_KEY, "semi")
-
-    rows = omop.relations(changed, concepts)
-    rows[_PERIODS] = _periods(store, rows[_VISITS], replaced)
-    for name in _SELECTIVE:
-        relation = omop.RELATIONS[name]
-        known = fhir.of_type(replaced, relation.resource_type).select("resource_id")
-        rows[name] = _or_withdrawn(rows[name], known.toDF(relation.source_id))
+    builders = omop.relation_builders(changed, concepts)
+    stored_visits = store.read(_VISITS)
 
     def write(name: str) -> None:
-        store.add(name, rows[name], [omop.RELATIONS[name].source_id])
-
-    concurrently(store.spark, write, rows)
+        if name == APPLIED_MESSAGES:
+            return store.add(name, written.select("message_id"), sorted_by=["message_id"])
+        relation = omop.RELATIONS[name]
+        if name == _PERIODS:
+            rows = _periods(stored_visits, builders[_VISITS](), replaced)
+        else:
+            rows = builders[name]()
+        if name in _SELECTIVE:
+            known = fhir.of_type(replaced, relation.resource_type).select("resource_id")
+            rows = _or_withdrawn(rows, known.toDF(relation.source_id))
+        store.add(name, rows, [relation.source_id], _looked_up_by(name, rows))
+
+    def keys_to_check() -> KeySet:
+        used = omop.surrogate_keys(changed).select(F.explode(F.array("resource_key", "person_id")))
+        keys = used.toDF("key")
+        collided = store.read_or_empty(KEY_COLLISIONS, keys).select("key")
+        return KeySet(checkpoint(keys.union(collided).dropna().distinct()), ["key"])
+
+    keys, _ = side_by_side(
+        store.spark,
+        keys_to_check,
+        lambda: concurrently(store.spark, write, [*omop.RELATIONS, APPLIED_MESSAGES]),
+    )
+    return keys.rows_in(quality.key_uses({name: store.history(name) for name in omop.RELATIONS}))
 
 
-def _periods(store: Store, new_visits: DataFrame, replaced: DataFrame) -> DataFrame:
+def _periods(stored_visits: DataFrame, new_visits: DataFrame, replaced: DataFrame) -> DataFrame:
     """The periods of every patient who gains or loses an encounter, from all their encounters."""
     owners = [new_visits, fhir.of_type(replaced, "Encounter")]
     patients = checkpoint(stack(rows.select("patient_id") for rows in owners).dropna().distinct())
-    stored = Lookup(patients, ["patient_id"]).join(store.read(_VISITS), "semi")
+    stored = KeySet(patients, ["patient_id"]).rows_in(stored_visits)
     visits = stored.join(new_visits, "resource_id", "anti").unionByName(new_visits)
     return _or_withdrawn(omop.observation_period(visits), patients)
 

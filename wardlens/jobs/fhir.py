@@ -33,9 +33,9 @@ def flatten_messages(spark: SparkSession, dataset: str, target: str) -> DataFram
     Returns the main fields and the raw JSON of every stored resource.
     """
     store = Store(spark, target)
-    resources = flat_tables.replace(store, fhir.parse(read_messages(spark, dataset)))
+    flat_tables.replace(store, fhir.parse(read_messages(spark, dataset)))
     store.commit()
-    return resources.select(*flat_tables.MAIN_COLUMNS, "raw_json")
+    return flat_tables.read_resources(store).select(*flat_tables.MAIN_COLUMNS, "raw_json")
 
 
 def open_flat_tables(spark: SparkSession, target: str) -> None:

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardlens.jobs.models import STAY_TABLES
 from wardlens.operators.categories import condition_categories
+from wardlens.plans.scratch import scratch_scope
 from wardlens.sources import flat_tables
 from wardlens.sources.datasets import read_table, read_tables
 from wardlens.sources.store import Store
@@ -74,6 +75,7 @@ def score_discharges(
     return store.read(visit_feed.DISCHARGE_SCORES)
 
 
+@scratch_scope()
 def _run(
     spark: SparkSession,
     landing: str,

@@ -1,26 +1,36 @@
 """From raw FHIR messages to the current version of each resource.
 
 A payload is parsed once, into a variant, and each declared field is then read on its own. A field
-of the wrong shape is therefore null and spoils no other, and unused fields cost nothing.
+of the wrong shape is therefore null and spoils no other, and unused fields cost nothing. Only a
+payload that looks like an object and that Spark's parser refuses is sent to Python, to be judged
+without that parser's limits.
 """
 
 import operator
 from functools import reduce
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.functions import json_repair
 from wardlens.functions.keys import linked_id
 from wardlens.functions.labels import first_match
 from wardlens.functions.times import fhir_time, utc_day
 from wardlens.plans.frames import latest
-from wardlens.plans.lookups import Lookup, salted_join
-from wardlens.sources.fhir_schema import COMMON_FIELDS, RESOURCES
+from wardlens.plans.lookups import KeySet, salted_join
+from wardlens.sources.fhir_schema import COMMON_FIELDS, RESOURCES, declared_names
 
 RESOURCE_KEY = ["resource_type", "resource_id"]
 VERSION_ORDER = ["last_updated", "message_id"]
 QUARANTINE_COLUMNS = ["message_id", "source_system", "received_at", "reason", "payload"]
 
+_TEXT_FIELDS = ("patient_id", "code", "start_time", "end_time", "last_updated", "status")
+
+# The helper travels with the tasks, so executors needn't have this package installed.
+cloudpickle.register_pickle_by_value(json_repair)
+
 
 def parse(messages: DataFrame, *resource_types: str) -> DataFrame:
     """Add to each row its payload's fields, and the ``reason`` if it must be rejected.
@@ -41,6 +51,7 @@ def parse(messages: DataFrame, *resource_types: str) -> DataFrame:
     return (
         _with_document(messages)
         .withColumns({"reason": reason, **_as_sent(resource_types)})
+        .withColumns({name: F.expr(_text(name)) for name in _TEXT_FIELDS})
         .withColumns(_interpreted(resource_types))
         .drop("document", "quantity", "extension")
     )
@@ -101,8 +112,8 @@ def resource_histories(messages: DataFrame) -> DataFrame:
 
 def stored_versions(arrived: DataFrame, history: DataFrame) -> DataFrame:
     """The latest version in ``history`` of each arrived resource; the rest isn't shuffled."""
-    wanted = Lookup(arrived.select(*RESOURCE_KEY), RESOURCE_KEY)
-    return latest(wanted.join(history, "semi"), RESOURCE_KEY, VERSION_ORDER)
+    wanted = KeySet(arrived.select(*RESOURCE_KEY), RESOURCE_KEY)
+    return latest(wanted.rows_in(history), RESOURCE_KEY, VERSION_ORDER)
 
 
 def newer_versions(versions: DataFrame, stored: DataFrame) -> DataFrame:
@@ -169,24 +180,48 @@ def _with_document(messages: DataFrame) -> DataFrame:
     Spark's parser stops after the first value and ignores what follows. So the payload is put in
     a list ahead of its own hash, which is in second place only if the payload is a single value.
     """
-    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     payload = F.col("payload")
     seal = F.xxhash64(payload).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(","), seal, F.lit("]")))
-    is_object = F.btrim(payload, F.lit(" \t\r\n")).startswith("{")
+
+    def sealed(text: Column) -> Column:
+        return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+
+    trimmed = F.btrim(payload, F.lit(" \t\r\n"))
+    is_object = trimmed.startswith("{") & trimmed.endswith("}")
     is_whole = F.try_variant_get("document", "$[1]", "string") == seal
+    refused = F.when(F.col("document").isNull() & is_object, payload)
     # A generator keeps later filters from being pushed down with their own copies of its work.
-    parsed = messages.withColumn("document", F.explode(F.array(sealed)))
+    parsed = messages.withColumn("document", F.explode(F.array(sealed(payload)))).withColumn(
+        "document", F.explode(F.array(F.coalesce("document", sealed(_abridged(refused)))))
+    )
     header = F.struct(
         F.when(is_whole & is_object, F.col("document")).alias("document"),
-        _read("resourceType").alias("resource_type"),
-        _read("id").alias("resource_id"),
+        _read("resourceType", "string").alias("resource_type"),
+        _read("id", "string").alias("resource_id"),
     )
     return parsed.select(*messages.columns, F.inline(F.array(header)))
 
 
-def _read(path: str, data_type: str = "string") -> Column:
-    return F.try_variant_get("document", f"$[0].{path}", data_type)
+def _abridged(refused: Column) -> Column:
+    """The declared fields of each well-formed payload, as JSON that Spark can read."""
+    names = declared_names()
+
+    @F.arrow_udf("string")
+    def abridge(payloads: pa.Array) -> pa.Array:
+        texts = payloads.to_numpy(zero_copy_only=False)
+        return pa.array([text and json_repair.abridged(text, names) for text in texts], pa.string())
+
+    return abridge(refused)
+
+
+def _read(path: str, data_type: str = "variant") -> Column:
+    return F.expr(f"try_variant_get(document, '$[0].{path}', '{data_type}')")
+
+
+def _text(variant: str) -> str:
+    """SQL for a variant as text; null if it is an object or a list."""
+    is_scalar = f"left(schema_of_variant({variant}), 5) NOT IN ('OBJEC', 'ARRAY')"
+    return f"CASE WHEN {is_scalar} THEN try_cast({variant} AS STRING) END"
 
 
 def _as_sent(resource_types: tuple[str, ...]) -> dict[str, Column]:
@@ -202,7 +237,7 @@ def _as_sent(resource_types: tuple[str, ...]) -> dict[str, Column]:
         for field in schema.nested:
             nested[field.column] = F.when(is_type, _read(field.path, field.data_type))
     return {
-        **{name: first_match(by_type).cast("string") for name, by_type in cases.items()},
+        **{name: first_match(by_type).cast("variant") for name, by_type in cases.items()},
         **{field.column: _read(field.path, field.data_type) for field in COMMON_FIELDS},
         **nested,
     }
@@ -211,7 +246,7 @@ def _as_sent(resource_types: tuple[str, ...]) -> dict[str, Column]:
 def _interpreted(resource_types: tuple[str, ...]) -> dict[str, Column]:
     """What the fields of ``_as_sent`` mean: ids for links, instants for text, and so on."""
     link, quantity = F.col("patient_id"), F.col("quantity.value")
-    patient_id = F.when(F.col("resource_type") == "Patient", link).when(
+    patient_id = F.when(F.col("resource_type") == "Patient", F.col("resource_id")).when(
         ~link.isin("", "Patient/", "urn:uuid:"), linked_id(link, "Patient")
     )
     is_number = F.left(F.schema_of_variant(quantity), F.lit(7)).isin("BIGINT", "DECIMAL", "DOUBLE")
@@ -219,7 +254,7 @@ def _interpreted(resource_types: tuple[str, ...]) -> dict[str, Column]:
         "patient_id": patient_id,
         **{name: fhir_time(F.col(name)) for name in ("last_updated", "start_time", "end_time")},
         "value": F.when(is_number, quantity.try_cast("double")),
-        "unit": F.col("quantity.unit"),
+        "unit": F.expr(_text("quantity.unit")),
     }
     if "Patient" in resource_types:
         length = F.length("start_time")
@@ -228,11 +263,21 @@ def _interpreted(resource_types: tuple[str, ...]) -> dict[str, Column]:
             F.col("resource_type") == "Patient", first_match(precisions)
         )
         columns |= {name: _extension(f"/{name}") for name in ("race", "ethnicity")}
+        columns["address"] = _addresses()
+    if "MedicationRequest" in resource_types:
+        unit = F.expr(_text("supply_duration.unit"))
+        columns["supply_duration"] = F.col("supply_duration").withField("unit", unit)
     if "DiagnosticReport" in resource_types:
-        columns["result"] = F.col("result.reference")
+        columns["result"] = F.expr(f"transform(result, entry -> {_text('entry.reference')})")
     return columns
 
 
 def _extension(url_ending: str) -> Column:
-    matching = F.filter("extension", lambda extension: extension["url"].endswith(url_ending))
-    return F.get(matching, 0)["valueString"]
+    matching = f"filter(extension, entry -> endswith({_text('entry.url')}, '{url_ending}'))"
+    return F.expr(f"get(transform({matching}, entry -> {_text('entry.valueString')}), 0)")
+
+
+def _addresses() -> Column:
+    lines = f"transform(place.line, line -> {_text('line')}) AS line"
+    parts = (f"{_text(f'place.{name}')} AS {name}" for name in ("city", "state", "postalCode"))
+    return F.expr(f"transform(address, place -> struct({lines}, {', '.join(parts)}))")

@@ -5,7 +5,8 @@ still join, and no record waits for its patient. After its standard columns each
 the FHIR ids that its keys came from.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from wardlens import concepts as ids
 from wardlens.functions.keys import surrogate_key
 from wardlens.functions.labels import translate
-from wardlens.functions.times import utc_day, utc_midnight
+from wardlens.functions.times import date_literal, utc_day, utc_midnight
 from wardlens.operators.fhir import RESOURCE_KEY, of_type
 from wardlens.operators.vocabulary import ConceptMap
 from wardlens.plans.frames import stack
@@ -26,7 +27,6 @@ SUPPLY_DAYS = {
     **dict.fromkeys(["wk", "week", "weeks"], 7),
     **dict.fromkeys(["mo", "month", "months"], 30),
 }
-_LONGEST_SUPPLY_DAYS = 3_650
 
 
 class Relation(NamedTuple):
@@ -166,13 +166,17 @@ def procedure_occurrence(resources: DataFrame, concepts: ConceptMap) -> DataFram
     )
 
 
-def drug_exposure(resources: DataFrame, concepts: ConceptMap, default_days: int = 30) -> DataFrame:
-    """Medication requests, with RxNorm concepts.
+def drug_exposure(
+    resources: DataFrame, concepts: ConceptMap | None = None, default_days: int = 30
+) -> DataFrame:
+    """Medication requests, with RxNorm concepts if a map is given.
 
-    An exposure lasts for the expected supply if a plausible one is stated, else ``default_days``.
+    An exposure lasts for the expected supply, however long. It lasts ``default_days`` if none is
+    stated in a unit of time, or if that is negative or would end after the year 9999.
     """
     supply = F.col("supply_duration.value") * translate("supply_duration.unit", SUPPLY_DAYS)
-    days = F.when(supply.between(0, _LONGEST_SUPPLY_DAYS), F.ceil(supply)).otherwise(default_days)
+    days_left = F.datediff(date_literal(date.max), utc_day("start_time"))
+    days = F.when(supply.between(0, days_left), F.ceil(supply)).otherwise(default_days)
     return _record(
         _coded(resources, "MedicationRequest", concepts, "RxNorm"),
         "drug_exposure",
@@ -209,19 +213,20 @@ def observation(resources: DataFrame, concepts: ConceptMap) -> DataFrame:
     )
 
 
-def relations(resources: DataFrame, concepts: ConceptMap) -> dict[str, DataFrame]:
-    """All nine relations by name."""
-    visits = visit_occurrence(resources)
+def relation_builders(
+    resources: DataFrame, concepts: ConceptMap
+) -> dict[str, Callable[[], DataFrame]]:
+    """How to make each of the nine relations, so that they can be planned side by side."""
     return {
-        "omop_person": person(resources),
-        "omop_observation_period": observation_period(visits),
-        "omop_visit_occurrence": visits,
-        "omop_condition_occurrence": condition_occurrence(resources, concepts),
-        "omop_procedure_occurrence": procedure_occurrence(resources, concepts),
-        "omop_drug_exposure": drug_exposure(resources, concepts),
-        "omop_measurement": measurement(resources, concepts),
-        "omop_observation": observation(resources, concepts),
-        "omop_death": death(resources),
+        "omop_person": lambda: person(resources),
+        "omop_observation_period": lambda: observation_period(visit_occurrence(resources)),
+        "omop_visit_occurrence": lambda: visit_occurrence(resources),
+        "omop_condition_occurrence": lambda: condition_occurrence(resources, concepts),
+        "omop_procedure_occurrence": lambda: procedure_occurrence(resources, concepts),
+        "omop_drug_exposure": lambda: drug_exposure(resources, concepts),
+        "omop_measurement": lambda: measurement(resources, concepts),
+        "omop_observation": lambda: observation(resources, concepts),
+        "omop_death": lambda: death(resources),
     }
 
 

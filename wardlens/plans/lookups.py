@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from copy import copy
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.plans.groups import HotKeys, hot_keys, join_bounded
@@ -11,6 +11,9 @@ from wardlens.plans.groups import HotKeys, hot_keys, join_bounded
 BROADCAST_BYTES_SETTING = "spark.wardlens.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
+# Up to so many keys are named one by one in the filter of a scan.
+_LISTED_KEYS = 128
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The size in bytes up to which every executor may hold a copy of a table."""
@@ -18,10 +21,15 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table of scalars and text lists, and say if every executor may hold a copy."""
+    """Measure a table of scalars and lists, and say if every executor may hold a copy."""
+    return table.agg(_total_bytes(table)).first()[0] <= broadcast_limit(table.sparkSession)
+
+
+def _total_bytes(table: DataFrame) -> Column:
     text = F.concat_ws("", *(name for name, kind in table.dtypes if "string" in kind))
-    row_bytes = 16 * (len(table.columns) + 1) + F.octet_length(text)
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_limit(table.sparkSession)
+    lists = (name for name, kind in table.dtypes if kind.startswith("array"))
+    elements = sum((F.zeroifnull(F.array_size(name)) for name in lists), F.lit(0).cast("bigint"))
+    return F.zeroifnull(F.sum(16 * (len(table.columns) + 1) + 8 * elements + F.octet_length(text)))
 
 
 def salted_join(
@@ -65,3 +73,30 @@ class Lookup:
         if self.small:
             return rows.join(F.broadcast(self.table), self.keys, how)
         return salted_join(rows, self.table, self.keys, how)
+
+
+class KeySet(Lookup):
+    """The distinct keys of a batch, for fetching their rows from a large stored table.
+
+    Besides the join, a filter on the last key column reaches the scan: the keys themselves if they
+    are few, and else their range. Files that are sorted by that column then skip the other pages.
+    """
+
+    def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
+        self.table, self.keys, key = table, list(keys), F.col(keys[-1])
+        figures = table.agg(_total_bytes(table), F.count("*"), F.min(key), F.max(key))
+        size, count, least, greatest = figures.first()
+        self.small = size <= broadcast_limit(table.sparkSession)
+        self._near = key.between(F.lit(least), F.lit(greatest))
+        if 0 < count <= _LISTED_KEYS:
+            # Parquet tests each equality against each page, but an IN list only by its range.
+            self._near = _any_of([key == F.lit(row[0]) for row in table.select(key).collect()])
+
+    def rows_in(self, stored: DataFrame, how: str = "semi") -> DataFrame:
+        """The rows of ``stored`` with one of the keys; ``how`` is semi or inner."""
+        return self.join(stored.where(self._near), how)
+
+
+def _any_of(tests: list[Column]) -> Column:
+    half = len(tests) // 2
+    return _any_of(tests[:half]) | _any_of(tests[half:]) if half else tests[0]

@@ -23,27 +23,33 @@ def register_function(spark: SparkSession, name: str, inputs: Sequence[str], for
 
 
 def register_table(store: Store, name: str, database: str, description: str) -> None:
-    """List a table that was written whole in the catalog, for all sessions that share it.
+    """List a stored table in the catalog, for all sessions that share it.
 
-    The entry is external, so changing it touches no files. A rerun with the same columns points it
-    at the new files in a single step. Column descriptions come from the schema's ``comment``s.
+    A table that was written whole is listed as an external one, and one that was changed since as
+    a view, so replacing an entry touches no files. A rerun with the same columns points it at the
+    new files in a single step. Column descriptions come from the schema's ``comment``s.
     """
-    spark, table = store.spark, f"{database}.{name}"
-    (folder,) = store.folders(name)
-    schema = store.read(name).schema
+    spark, table, comment = store.spark, f"{database}.{name}", _quoted(description)
+    first, *later = store.folders(name)
+    schema, named = store.history(name).schema, f"IDENTIFIER({_quoted(table)})"
     with _CATALOG_CHANGE:
         home = _quoted(f"{store.root.uri}/_database")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION {home}", [database])
-        if spark.catalog.tableExists(table):
-            if spark.catalog.getTable(table).tableType != "EXTERNAL":
-                raise ValueError(f"{table} exists and owns its data; it won't be replaced")
-            if spark.table(table).schema == schema:
-                spark.sql(f"ALTER TABLE IDENTIFIER(?) SET LOCATION {_quoted(folder)}", [table])
-                spark.sql(f"COMMENT ON TABLE IDENTIFIER(?) IS {_quoted(description)}", [table])
-                spark.catalog.refreshTable(table)
-                return
-            spark.sql("DROP TABLE IDENTIFIER(?)", [table])
-        spark.catalog.createTable(table, folder, "parquet", schema, description)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER({_quoted(database)}) LOCATION {home}")
+        kind = spark.catalog.getTable(table).tableType if spark.catalog.tableExists(table) else None
+        if kind not in (None, "EXTERNAL", "VIEW"):
+            raise ValueError(f"{table} exists and owns its data; it won't be replaced")
+        if kind == "EXTERNAL" and not later and spark.table(table).schema == schema:
+            spark.sql(f"ALTER TABLE {named} SET LOCATION {_quoted(first)}")
+            spark.sql(f"COMMENT ON TABLE {named} IS {comment}")
+            spark.catalog.refreshTable(table)
+            return
+        if kind == "EXTERNAL":
+            spark.sql(f"DROP TABLE {named}")
+        if later:
+            spark.sql(f"CREATE OR REPLACE VIEW {named} COMMENT {comment} AS {store.as_sql(name)}")
+        else:
+            spark.sql(f"DROP VIEW IF EXISTS {named}")
+            spark.catalog.createTable(table, first, "parquet", schema, description)
 
 
 def _quoted(text: str) -> str:

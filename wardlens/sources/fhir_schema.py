@@ -4,15 +4,19 @@ Every type has a main code, a start time and perhaps an end time. Each is declar
 in the JSON and its column in the type's flat table. Nothing is inferred from the data.
 """
 
+import re
 from typing import NamedTuple
 
 
 class Field(NamedTuple):
-    """A value's path in the resource, the column that it is read into, and its type."""
+    """A value's path in the resource, the column that it is read into, and its type.
+
+    Text is read as a variant first, to tell it from an object or list in its place.
+    """
 
     path: str
     column: str
-    data_type: str = "string"
+    data_type: str = "variant"
 
 
 class ResourceSchema(NamedTuple):
@@ -34,16 +38,16 @@ class ResourceSchema(NamedTuple):
         return {name: field for name, field in shared.items() if field}
 
 
-# Read from resources of every type. A quantity's value stays a variant, to tell 5 from "5".
+# Read from resources of every type.
 COMMON_FIELDS = (
     Field("meta.lastUpdated", "last_updated"),
     Field("status", "status"),
-    Field("valueQuantity", "quantity", "struct<value: variant, unit: string>"),
+    Field("valueQuantity", "quantity", "struct<value: variant, unit: variant>"),
 )
 
 _CODE = Field("code.coding[0].code", "code")
-_ADDRESS = "struct<line: array<string>, city: string, state: string, postalCode: string>"
-_DURATION = "struct<value: double, unit: string>"
+_ADDRESS = "struct<line: array<variant>, city: variant, state: variant, postalCode: variant>"
+_DURATION = "struct<value: double, unit: variant>"
 
 RESOURCES = {
     "Patient": ResourceSchema(
@@ -53,7 +57,7 @@ RESOURCES = {
         patient_path="id",
         nested=(
             Field("address", "address", f"array<{_ADDRESS}>"),
-            Field("extension", "extension", "array<struct<url: string, valueString: string>>"),
+            Field("extension", "extension", "array<struct<url: variant, valueString: variant>>"),
         ),
         details=("birth_precision", "race", "ethnicity", "address"),
     ),
@@ -76,7 +80,7 @@ RESOURCES = {
     "DiagnosticReport": ResourceSchema(
         _CODE,
         Field("issued", "issued"),
-        nested=(Field("result", "result", "array<struct<reference: string>>"),),
+        nested=(Field("result", "result", "array<struct<reference: variant>>"),),
         details=("result",),
     ),
     "Immunization": ResourceSchema(
@@ -85,3 +89,14 @@ RESOURCES = {
         patient_path="patient.reference",
     ),
 }
+
+
+def declared_names() -> frozenset[str]:
+    """The name of every JSON member that is read, or that lies on the way to one."""
+    paths, fields = ["resourceType", "id"], list(COMMON_FIELDS)
+    for schema in RESOURCES.values():
+        paths.append(schema.patient_path)
+        fields += [*schema.fields().values(), *schema.nested]
+    members = re.findall(r"(\w+):", " ".join(field.data_type for field in fields))
+    steps = re.findall(r"[A-Za-z]+", " ".join([*paths, *(field.path for field in fields)]))
+    return frozenset(members + steps)

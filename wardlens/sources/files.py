@@ -41,6 +41,10 @@ class Location:
         in_order = self._files.globStatus(Location(self.spark, f"{folder}/{pattern}")._path)
         return in_order[-1].getPath().getName() if in_order else None
 
+    def size(self) -> int:
+        """The bytes of all files in this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         """Create this folder unless it exists."""
         self._files.mkdirs(self._path)

@@ -6,12 +6,13 @@ raw JSON, and where and when the message arrived.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardlens.functions.labels import translate
 from wardlens.operators.fhir import QUARANTINE_COLUMNS, RESOURCE_KEY, VERSION_ORDER
-from wardlens.plans.frames import latest, stack
+from wardlens.plans.frames import latest
 from wardlens.sources.fhir_schema import RESOURCES
-from wardlens.sources.store import Layout, Store
+from wardlens.sources.store import Layout, Store, newest_versions
 
 QUARANTINE = "fhir_quarantine"
 MAIN_COLUMNS = [
@@ -31,42 +32,41 @@ _LAYOUTS = {
         name.lower(): Layout([*MAIN_COLUMNS, *each.details, *_ORIGIN], RESOURCE_KEY, VERSION_ORDER)
         for name, each in RESOURCES.items()
     },
-    QUARANTINE: Layout(QUARANTINE_COLUMNS, ["message_id"]),
+    QUARANTINE: Layout(QUARANTINE_COLUMNS, ["message_id"], ["received_at"]),
 }
-_VERSION_SCHEMA = """
-    resource_type string, resource_id string, last_updated timestamp, message_id bigint,
-    patient_id string"""
 
 
 def upsert(store: Store, parsed: DataFrame) -> DataFrame:
-    """Add parsed messages to the tables, and return their latest version of each resource.
+    """Add parsed messages to the tables, and return them as written, without their payloads.
 
-    Stored rows aren't read: versions are compared when a table is, so an older one that arrives
-    late never shows, and neither does a rejected message twice.
+    Nothing is shuffled and nothing stored is read: versions are compared when a table is, so an
+    older one that arrives late never shows, and neither does a message twice.
     """
-    rejected, message_id = F.col("reason").isNotNull(), F.col("message_id").cast("string")
-    # Filing rejected messages under their own id lets one scan and shuffle serve all nine tables.
+    rejected = F.col("reason").isNotNull()
     filed = parsed.withColumns(
         {
             "table": F.when(rejected, QUARANTINE).otherwise(F.lower("resource_type")),
-            "resource_id": F.when(rejected, message_id).otherwise(F.col("resource_id")),
             "raw_json": F.when(~rejected, F.col("payload")),
             "payload": F.when(rejected, F.col("payload")),
         }
     )
-    rows = latest(filed, ["table", "resource_id"], VERSION_ORDER)
-    written = store.add_each(rows, "table", _LAYOUTS).where(F.col("table") != QUARANTINE)
-    # Taking the type from the folder lets a filter on it skip the other tables' files.
-    resource_type = translate("table", {name.lower(): name for name in RESOURCES})
-    return written.withColumn("resource_type", resource_type).drop("table", "reason", "payload")
+    return store.add_each(filed, "table", _LAYOUTS, ["resource_id"]).drop("raw_json", "payload")
 
 
 def replace(store: Store, parsed: DataFrame) -> DataFrame:
-    """Build the tables anew from parsed messages, and return their resources."""
+    """Build the tables anew from parsed messages, and return those as ``upsert`` does."""
     store.forget(*_LAYOUTS)
     return upsert(store, parsed)
 
 
+def newest(written: DataFrame) -> DataFrame:
+    """The latest version of each resource among the messages that ``upsert`` returned."""
+    # Taking the type from the folder lets a filter on it skip the other tables' files.
+    resource_type = translate("table", {name.lower(): name for name in RESOURCES})
+    typed = written.where(F.col("table") != QUARANTINE).withColumn("resource_type", resource_type)
+    return latest(typed.drop("table", *QUARANTINE_COLUMNS[1:]), RESOURCE_KEY, VERSION_ORDER)
+
+
 def read(store: Store, resource_type: str) -> DataFrame:
     """One type's table, with its code and times under their own names, such as ``birth_date``."""
     names = {shared: field.column for shared, field in RESOURCES[resource_type].fields().items()}
@@ -74,11 +74,17 @@ def read(store: Store, resource_type: str) -> DataFrame:
 
 
 def read_resources(store: Store) -> DataFrame:
-    """The current version of every stored resource."""
-    return stack(store.read(name.lower()) for name in RESOURCES)
+    """The current version of every stored resource, with the columns that all types share."""
+    return newest_versions(_all_versions(store), RESOURCE_KEY, VERSION_ORDER)
 
 
 def read_versions(store: Store) -> DataFrame:
     """The key, order and patient of every stored version, superseded ones included."""
+    return _all_versions(store).select(*RESOURCE_KEY, *VERSION_ORDER, "patient_id")
+
+
+def _all_versions(store: Store) -> DataFrame:
     folders = [folder for name in RESOURCES for folder in store.folders(name.lower())]
-    return store.spark.read.schema(_VERSION_SCHEMA).parquet(*folders)
+    fields = store.history("patient").schema
+    shared = StructType([fields[name] for name in (*MAIN_COLUMNS, *_ORIGIN)])
+    return store.spark.read.schema(shared).parquet(*folders)

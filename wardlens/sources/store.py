@@ -25,12 +25,12 @@ from wardlens.sources.files import Location
 WITHDRAWN = "_withdrawn"
 _CHANGE_NUMBER = "_change_number"
 
+# A search for a few keys in a sorted file reads one page for each.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "2000"}
 
-class Layout(NamedTuple):
-    """A table's columns and key. Of rows with one key, the greatest in ``order`` is current.
 
-    Without an order, and on ties, the row that was written last is.
-    """
+class Layout(NamedTuple):
+    """A table's columns. With a key its rows are versions, and the greatest in ``order`` counts."""
 
     columns: Sequence[str]
     key: Sequence[str] = ()
@@ -44,6 +44,7 @@ class _Table:
     file_format: str = "parquet"
     key: Sequence[str] = ()
     order: Sequence[str] = ()
+    sorted_by: Sequence[str] = ()
 
 
 class Store:
@@ -86,20 +87,32 @@ class Store:
         return self.spark.read.load(folders, table.file_format, schema).select(*schema.names)
 
     def read(self, name: str) -> DataFrame:
-        """A table's current rows. Only the keys that changed after its first write are resolved."""
+        """A table's current rows."""
         first, *later = self.folders(name)
         table = self._tables[name]
-        if not (table.key and later):
-            return self.history(name)
         key, schema = list(table.key), StructType.fromJson(table.schema)
-        marked = StructType(list(schema)).add(WITHDRAWN, "boolean").add(_CHANGE_NUMBER, "long")
-        original = self.spark.read.schema(schema).parquet(first)
-        changes = self.spark.read.schema(marked).parquet(*later)
-        rivals = stack([changes, original.join(changes, key, "semi")]) if table.order else changes
-        winners = latest(rivals, key, [*table.order, _CHANGE_NUMBER])
+        if table.order:
+            return newest_versions(self.history(name), key, table.order)
+        if not (key and later):
+            return self.history(name)
+        changes = self._changes(name, later)
+        winners = latest(changes, key, [_CHANGE_NUMBER])
         kept = winners.where(~F.col(WITHDRAWN).eqNullSafe(True)).select(*schema.names)
+        original = self.spark.read.schema(schema).parquet(first)
         return kept.unionByName(original.join(changes, key, "anti"))
 
+    def as_sql(self, name: str) -> str:
+        """What ``read`` does for a table that was changed by key, for views to hold."""
+        first, *later = (f"parquet.`{each.replace('`', '``')}`" for each in self.folders(name))
+        columns, key = ", ".join(self.history(name).columns), ", ".join(self._tables[name].key)
+        marked = (f"SELECT {columns}, {WITHDRAWN}, {_CHANGE_NUMBER} FROM {each}" for each in later)
+        return f"""
+            WITH changes AS ({" UNION ALL ".join(marked)}), winners AS (
+                SELECT max_by(struct({columns}, {WITHDRAWN}), {_CHANGE_NUMBER}) AS winner
+                FROM changes GROUP BY {key})
+            SELECT {columns} FROM (SELECT winner.* FROM winners) WHERE {WITHDRAWN} IS NOT TRUE
+            UNION ALL SELECT {columns} FROM {first} ANTI JOIN changes USING ({key})"""
+
     def read_or_empty(self, name: str, like: DataFrame) -> DataFrame:
         """A table's rows, or no rows with the columns of ``like`` before its first write."""
         return self.read(name) if name in self else like.limit(0)
@@ -110,11 +123,13 @@ class Store:
         rows: DataFrame,
         file_format: str = "parquet",
         partition_by: Sequence[str] = (),
+        sorted_by: Sequence[str] = (),
     ) -> DataFrame:
-        """Write a table anew and return it as written."""
-        folder = _new_folder(name)
-        writer = rows.write.format(file_format).option("ignoreNullFields", False)
-        writer.partitionBy(*partition_by).save(f"{self.root.uri}/{folder}")
+        """Write a table anew and return it as written.
+
+        Each file is ``sorted_by`` the columns that will be searched, so that most can be skipped.
+        """
+        folder = self._write(name, rows, sorted_by, partition_by, file_format)
         self._tables[name] = _Table(rows.schema.jsonValue(), [folder], file_format)
         return self.read(name)
 
@@ -123,34 +138,34 @@ class Store:
         written = concurrently(self.spark, lambda item: self.replace(*item), tables.items())
         return dict(zip(tables, written))
 
-    def add(self, name: str, rows: DataFrame, key: Sequence[str] = ()) -> None:
+    def add(
+        self, name: str, rows: DataFrame, key: Sequence[str] = (), sorted_by: Sequence[str] = ()
+    ) -> None:
         """Add rows to a table, writing only those rows.
 
         With a ``key``, which must be unique and non-null, a row supersedes the stored one. It
         removes that row instead if it has a ``WITHDRAWN`` column that is true.
         """
+        withdrawn = F.col(WITHDRAWN).eqNullSafe(True) if WITHDRAWN in rows.columns else F.lit(False)
         if name in self:
-            written = rows.withColumn(_CHANGE_NUMBER, self._change_number())
-        elif WITHDRAWN in rows.columns:
-            written = rows.where(~F.col(WITHDRAWN).eqNullSafe(True)).drop(WITHDRAWN)
+            marked = rows.withColumns({WITHDRAWN: withdrawn, _CHANGE_NUMBER: self._change_number()})
         else:
-            written = rows
-        folder = _new_folder(name)
-        written.write.parquet(f"{self.root.uri}/{folder}")
-        self._extend(name, rows, folder, Layout(rows.drop(WITHDRAWN).columns, key))
+            marked = rows.where(~withdrawn).drop(WITHDRAWN)
+        layout = Layout(rows.drop(WITHDRAWN).columns, key)
+        self._extend(name, rows, self._write(name, marked, sorted_by), layout, sorted_by)
 
-    def add_each(self, rows: DataFrame, by: str, layouts: Mapping[str, Layout]) -> DataFrame:
-        """Add to several tables in one pass, and return the rows as written.
+    def add_each(
+        self, rows: DataFrame, by: str, layouts: Mapping[str, Layout], sorted_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Add to several tables in one pass without a shuffle, and return the rows as written.
 
         Column ``by`` names each row's table, which shows only the columns of its layout.
         """
-        folder = _new_folder("tables")
-        numbered = rows.withColumn(_CHANGE_NUMBER, self._change_number())
-        numbered.write.partitionBy(by).parquet(f"{self.root.uri}/{folder}")
+        folder = self._write("tables", rows, sorted_by, [by])
         for name, layout in layouts.items():
             part = f"{folder}/{by}={name}"
             (self.root / part).make_folder()
-            self._extend(name, rows, part, layout)
+            self._extend(name, rows, part, layout, sorted_by)
         return self.spark.read.schema(rows.schema).parquet(f"{self.root.uri}/{folder}")
 
     def forget(self, *names: str) -> None:
@@ -158,10 +173,13 @@ class Store:
         for name in names:
             self._tables.pop(name, None)
 
-    def compact(self, max_folders: int = 64) -> None:
-        """Rewrite whole each table on which more than ``max_folders`` writes have piled up."""
+    def compact(self, max_folders: int = 32) -> None:
+        """Merge the small, recent folders of each table that has more than ``max_folders``.
+
+        A folder is rewritten only once as much has been written after it as it holds itself.
+        """
         crowded = [name for name in self.names() if len(self.folders(name)) > max_folders]
-        self.replace_all({name: self.read(name) for name in crowded})
+        concurrently(self.spark, self._merge_recent, crowded)
 
     def commit(self) -> None:
         """Publish everything written so far. Fails if another writer has committed meanwhile."""
@@ -180,16 +198,56 @@ class Store:
         """A number that grows from commit to commit, and from write to write within one."""
         return F.lit(self.next_commit * 2**32 + next(self._writes))
 
-    def _extend(self, name: str, rows: DataFrame, folder: str, layout: Layout) -> None:
-        schema = StructType([rows.schema[column] for column in layout.columns])
-        earlier = self._tables[name].folders if name in self else []
-        self._tables[name] = _Table(
-            schema.jsonValue(), [*earlier, folder], key=layout.key, order=layout.order
-        )
+    def _changes(self, name: str, folders: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(self._tables[name].schema)
+        marked = schema.add(WITHDRAWN, "boolean").add(_CHANGE_NUMBER, "long")
+        return self.spark.read.schema(marked).parquet(*folders)
+
+    def _merge_recent(self, name: str) -> None:
+        table, folders = self._tables[name], self.folders(name)
+        sizes = [Location(self.spark, folder).size() for folder in folders]
+        outgrown = (at for at, size in enumerate(sizes[:-2]) if size <= sum(sizes[at + 1 :]))
+        if first := next(outgrown, len(sizes) - 2):
+            recent = self._changes(name, folders[first:]).hint("rebalance")
+            table.folders[first:] = [self._write(name, recent, table.sorted_by)]
+        else:
+            self.replace(name, self.read(name), sorted_by=table.sorted_by)
+
+    def _write(
+        self,
+        name: str,
+        rows: DataFrame,
+        sorted_by: Sequence[str],
+        partition_by: Sequence[str] = (),
+        file_format: str = "parquet",
+    ) -> str:
+        folder, writer = f"data/{name}-{uuid.uuid4().hex}", rows.write
+        if sorted_by:
+            in_order = rows.sortWithinPartitions(*partition_by, *sorted_by)
+            writer = in_order.write.options(**_SMALL_PAGES)
+        writer = writer.format(file_format).option("ignoreNullFields", False)
+        writer.partitionBy(*partition_by).save(f"{self.root.uri}/{folder}")
+        return folder
+
+    def _extend(
+        self, name: str, rows: DataFrame, folder: str, layout: Layout, sorted_by: Sequence[str]
+    ) -> None:
+        schema = StructType([rows.schema[column] for column in layout.columns]).jsonValue()
+        folders = [*(self._tables[name].folders if name in self else []), folder]
+        shown = [column for column in sorted_by if column in layout.columns]
+        self._tables[name] = _Table(schema, folders, "parquet", layout.key, layout.order, shown)
+
 
+def newest_versions(files: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Of rows read from Parquet, one per key: the greatest in ``order``.
 
-def _new_folder(name: str) -> str:
-    return f"data/{name}-{uuid.uuid4().hex}"
+    It is chosen on those columns alone, and then found again by its place in its file.
+    """
+    place = {"_file": F.xxhash64("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
+    rows = files.withColumns(place)
+    winners = rows.groupBy(*key).agg(F.max(F.struct(*order, *place)).alias("_winner"))
+    places = winners.select(*key, *(f"_winner.{name}" for name in place))
+    return rows.join(places, [*key, *place], "semi").select(*files.columns)
 
 
 def publish(target: str, name: str, rows: DataFrame, **options: Any) -> DataFrame:

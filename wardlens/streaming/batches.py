@@ -9,8 +9,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wardlens.plans.lookups import Lookup
-from wardlens.plans.scratch import checkpoint
+from wardlens.plans.lookups import KeySet
+from wardlens.plans.scratch import checkpoint, scratch_scope
 from wardlens.sources.store import Store
 
 
@@ -27,9 +27,11 @@ def maintain(
     through what has arrived and ends, and the next start goes on from there.
 
     The batch number is committed together with the batch's changes. So if Spark repeats a batch
-    after a stop, it either finds no trace of the first try or skips the batch.
+    after a stop, it either finds no trace of the first try or skips the batch. A batch's
+    checkpoints are removed when it ends.
     """
 
+    @scratch_scope()
     def commit_batch(batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession
         store = Store(spark, target)
@@ -59,6 +61,6 @@ def append_unseen(store: Store, name: str, rows: DataFrame, key: str) -> None:
     """
     if name in store:
         rows = checkpoint(rows)
-        seen = Lookup(rows.select(key), [key]).join(store.read(name).select(key), "semi")
+        seen = KeySet(rows.select(key), [key]).rows_in(store.read(name).select(key))
         rows = rows.join(seen, key, "anti").select(*rows.columns)
-    store.add(name, rows)
+    store.add(name, rows, sorted_by=[key])

@@ -59,7 +59,7 @@ def track_visit_volume(
         side_by_side(
             store.spark,
             lambda: store.replace(VISIT_VOLUME, months),
-            lambda: store.add(COUNTED_ENCOUNTERS, newer, RESOURCE_KEY),
+            lambda: store.add(COUNTED_ENCOUNTERS, newer, RESOURCE_KEY, ["resource_id"]),
         )
 
     encounters = fhir.accepted(messages, "Encounter").select(

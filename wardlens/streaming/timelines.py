@@ -8,72 +8,83 @@ from pyspark.sql import functions as F
 from wardlens.functions.times import MICROS_PER_DAY
 from wardlens.operators.stays import END, PATIENT, START
 from wardlens.plans.frames import side_by_side, stack
-from wardlens.plans.lookups import Lookup
+from wardlens.plans.lookups import KeySet
 from wardlens.plans.scratch import checkpoint
 from wardlens.program import Program
 from wardlens.sources.store import WITHDRAWN, Store
 
 
-def patients_of(visits: DataFrame) -> Lookup:
-    """The patients of some visits, for cutting other tables down to them."""
-    return Lookup(checkpoint(visits.select(*PATIENT).distinct()), PATIENT)
+def patients_of(visits: DataFrame) -> KeySet:
+    """The patients of some visits, each with the microsecond ``since`` which they have them."""
+    return KeySet(checkpoint(_earliest_by_patient(visits, START)), PATIENT)
 
 
 class TimelineUpdate:
     """What one batch of acute visits does to the stored admissions of ``table``.
 
     A visit can change only its patient's stays that start after it or whose return window is
-    still open at it. ``visits`` holds those stays with all that they depend on. The older past is
-    skipped by a time filter that reaches the scan, so a batch costs as much as its visits are
-    late, not as much as the history is long.
+    still open at it. ``visits`` holds those stays with all that they depend on. The stored tables
+    are sorted by patient and read once, for the batch's patients alone. How far back the work goes
+    is decided for each patient, so one late visit adds nothing to that for the others.
     """
 
     def __init__(
         self, batch: DataFrame, store: Store, table: str, key: Sequence[str], program: Program
     ) -> None:
-        self._store, self._table, self._key = store, table, list(key)
+        self._store, self._table, self._key = store, table, [*PATIENT, *key]
         self._seen = f"{table}_visits"
+        self._in_reach = _lasts_until_since(program.return_days)
         # The batch is used several times below, and its source should be read once.
         batch = checkpoint(batch)
         self.patients = patients_of(batch)
-        arrivals = batch.withColumn("is_new", F.lit(True))
-        self._in_reach = F.lit(True)
+        arrivals = [batch.withColumn("is_new", F.lit(True))]
         if self._seen in store:
-            seen = self.patients.join(store.read(self._seen), "semi")
-            arrivals = stack([arrivals, seen.withColumn("is_new", F.lit(False))])
-            self._in_reach = _lasts_until(earliest(batch, START), program.return_days)
-            revised_from = earliest(arrivals.where(self._in_reach), F.least(START, END))
-            # A stay before this can't keep a revised one from being an index admission.
-            may_wash_out = _lasts_until(revised_from, program.washout_days + 1)
-            needed_from = earliest(arrivals.where(may_wash_out), START)
-            arrivals = arrivals.where(F.col(START) >= F.timestamp_micros(needed_from))
-        once = arrivals.groupBy(*batch.columns).agg(F.min("is_new").alias("is_new"))
+            seen = self.patients.rows_in(store.read(self._seen))
+            arrivals.append(seen.withColumn("is_new", F.lit(False)))
+        once = stack(arrivals).groupBy(*batch.columns).agg(F.min("is_new").alias("is_new"))
         self.visits = checkpoint(once)
+        if self._seen in store:
+            self.visits = checkpoint(self._needed(self.visits, program))
 
     def changes(self, admissions: DataFrame) -> DataFrame:
         """Given the admissions among ``visits``, each row that differs ``before`` and ``after``."""
-        values = F.struct(*(name for name in admissions.columns if name not in self._key))
-        stored = self.patients.join(self._store.read_or_empty(self._table, admissions), "semi")
-        before = stored.where(self._in_reach).select(*self._key, values.alias("before"))
-        after = admissions.where(self._in_reach).select(*self._key, values.alias("after"))
-        return before.join(after, self._key, "full").where("before IS DISTINCT FROM after")
+
+        def revisable(rows: DataFrame, side: str) -> DataFrame:
+            in_reach = self.patients.rows_in(rows, "inner").where(self._in_reach)
+            return in_reach.select(*self._key, F.struct(*admissions.columns).alias(side))
+
+        before = revisable(self._store.read_or_empty(self._table, admissions), "before")
+        both = before.join(revisable(admissions, "after"), self._key, "full")
+        return both.where("before IS DISTINCT FROM after")
 
     def write(self, changes: DataFrame) -> None:
         """Store the changed admissions and the visits that weren't known yet."""
-        rows = changes.select(*self._key, "after.*", F.col("after").isNull().alias(WITHDRAWN))
+        withdrawn = F.col("after").isNull().alias(WITHDRAWN)
+        rows = changes.select(F.inline(F.array(F.coalesce("after", "before"))), withdrawn)
+        new_visits = self.visits.where("is_new").drop("is_new")
         side_by_side(
             self._store.spark,
-            lambda: self._store.add(self._table, rows, self._key),
-            lambda: self._store.add(self._seen, self.visits.where("is_new").drop("is_new")),
+            lambda: self._store.add(self._table, rows, self._key, PATIENT),
+            lambda: self._store.add(self._seen, new_visits, sorted_by=PATIENT),
         )
 
+    def _needed(self, history: DataFrame, program: Program) -> DataFrame:
+        def dated(bounds: DataFrame) -> DataFrame:
+            return self.patients.refilled(bounds).join(history, "inner")
+
+        revised = dated(self.patients.table).where(self._in_reach)
+        revised_from = dated(_earliest_by_patient(revised, F.least(START, END)))
+        # A stay before these can't keep a revised one from being an index admission.
+        may_wash_out = revised_from.where(_lasts_until_since(program.washout_days + 1))
+        needed_from = dated(_earliest_by_patient(may_wash_out, START))
+        return needed_from.where(F.unix_micros(START) >= F.col("since")).select(*history.columns)
+
 
-def earliest(visits: DataFrame, instant: Column | str) -> Column:
-    """The least of an instant over some visits, in microseconds, computed now as a constant."""
-    return F.lit(visits.agg(F.unix_micros(F.min(instant))).first()[0]).cast("bigint")
+def _earliest_by_patient(visits: DataFrame, instant: Column | str) -> DataFrame:
+    return visits.groupBy(*PATIENT).agg(F.unix_micros(F.min(instant)).alias("since"))
 
 
-def _lasts_until(micros: Column, days_after_end: int) -> Column:
-    """Whether a visit starts at or after an instant, or ends at most some days before it."""
-    ended_since = F.timestamp_micros(micros - days_after_end * MICROS_PER_DAY)
-    return (F.col(START) >= F.timestamp_micros(micros)) | (F.col(END) >= ended_since)
+def _lasts_until_since(days_after_end: int) -> Column:
+    """Whether a visit starts at or after ``since``, or ends at most some days before it."""
+    reach = F.greatest(F.unix_micros(START), F.unix_micros(END) + days_after_end * MICROS_PER_DAY)
+    return reach >= F.col("since")

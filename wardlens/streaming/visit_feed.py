@@ -11,11 +11,11 @@ from wardlens.operators import features, rates, stays
 from wardlens.operators.rates import HOSPITAL_CATEGORY
 from wardlens.operators.stays import START, VISIT_COLUMNS
 from wardlens.plans.frames import side_by_side, stack
-from wardlens.plans.scratch import checkpoint
+from wardlens.plans.scratch import checkpoint, scratch_table
 from wardlens.program import HRRP, Program
 from wardlens.sources.store import Store
 from wardlens.streaming.batches import append_unseen, maintain
-from wardlens.streaming.timelines import TimelineUpdate, earliest, patients_of
+from wardlens.streaming.timelines import TimelineUpdate, patients_of
 
 INDEX_ADMISSIONS = "index_admissions"
 CATEGORY_ADMISSIONS = "category_admissions"
@@ -68,11 +68,12 @@ def monitor_err(
     counts = ["index_admissions", "readmitted"]
     key = ["visit_occurrence_id", "hrrp_category"]
     first_onset = F.min("condition_onset").alias("condition_onset")
-    onsets = checkpoint(diagnoses.groupBy("person_id", "hrrp_category").agg(first_onset))
+    first_onsets = diagnoses.groupBy("person_id", "hrrp_category").agg(first_onset)
+    onsets = scratch_table(first_onsets.sortWithinPartitions("person_id"))
 
     def apply_batch(batch: DataFrame, store: Store) -> None:
         update = TimelineUpdate(batch, store, CATEGORY_ADMISSIONS, key, program)
-        known = update.patients.join(onsets, "semi")
+        known = update.patients.rows_in(onsets)
         flags = stays.readmission_flags_by_condition(update.visits, known, program)
         changes = checkpoint(update.changes(flags))
         steps = _count_steps(changes).withColumn("alert_open", F.lit(False))
@@ -119,9 +120,10 @@ def score_discharges(
     def apply_batch(batch: DataFrame, store: Store) -> None:
         discharged = checkpoint(batch.distinct())
         patients = patients_of(discharged)
-        since = earliest(discharged, START) - features.LOOKBACK_DAYS * MICROS_PER_DAY
+        earliest = F.lit(patients.table.agg(F.min("since")).first()[0]).cast("bigint")
+        since = earliest - features.LOOKBACK_DAYS * MICROS_PER_DAY
         recent = stored_visits.where(F.col(START) >= F.timestamp_micros(since))
-        records = (patients.join(table, "semi") for table in (person, recent, conditions))
+        records = map(patients.rows_in, (person, recent, conditions))
         scored = readmission.score(model, features.stay_features(discharged, *records))
         append_unseen(store, DISCHARGE_SCORES, scored.select(*SCORE_COLUMNS), "visit_occurrence_id")
 
