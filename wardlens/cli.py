@@ -50,11 +50,19 @@ def build_parser() -> argparse.ArgumentParser:
     command("quarantine", fhir.quarantine_messages)
     command("assign-keys", fhir.assign_keys)
     command("load-export", fhir.load_export, "export", "target")
-    command("deploy-omop", deployment.deploy_omop)("--database")
-    command("refresh-omop", deployment.refresh_omop)("--loads", type=int)
+    option = command("deploy-omop", deployment.deploy_omop)
+    option("--database")
+    option("--stop-on-collision", action="store_true")
+    option = command("refresh-omop", deployment.refresh_omop)
+    option("--loads", type=int)
+    option("--stop-on-collision", action="store_true")
     command("upsert-patients", omop.upsert_patients)
     command("map-concepts", omop.map_concepts)
     command("audit", omop.audit_integrity)
+    command("characterize", omop.characterize)
+    option = command("eras", omop.publish_eras)
+    option("--gap-days", type=int)
+    option("--database")
 
     option = command("savings", penalties.run_savings_calculator)
     option("--chart-target")
@@ -67,12 +75,24 @@ def build_parser() -> argparse.ArgumentParser:
         priced("--national-rates", type=json.loads, help='such as {"HF": 0.21}')
         priced("--costs", type=json.loads, help='such as {"HF": 14000}')
     command("feed-penalty", penalties.estimate_feed_penalty)("--revenue", type=float)
+    command("surfaces", penalties.publish_hospital_surfaces, "dataset", "target", "database")
+    option = command("annual-penalties", penalties.publish_annual_penalties)
+    option("--year", type=int)
+    option("--national-rates", type=json.loads, help='such as {"2024": {"HF": 0.21}}')
+    command("icd10-penalties", penalties.publish_crosswalk_penalties)("--crosswalk")
+    command("peer-penalties", penalties.publish_peer_penalties)("--borders", type=float, nargs="+")
+    option = command("plan-savings", penalties.publish_plan_savings)
+    option("--plans", type=json.loads, help='scenario ids by plan, such as {"1": [3, 7]}')
 
     option = command("deploy-models", models.deploy_models)
     option("--as-of", type=date.fromisoformat)
     option("--mortality-as-of", type=date.fromisoformat)
     option = command("score", models.score_dataset, "dataset", "target", "model_store")
     option("--as-of", type=date.fromisoformat)
+    option = command("score-feed", models.score_feed, "dataset", "target", "model_store")
+    option("--as-of", type=date.fromisoformat)
+    places = "dataset", "target", "model_store"
+    command("projected-alerts", models.publish_projected_alerts, *places)("--threshold", type=float)
     command("validate-model", models.validate_readmission_model)
     option = command("worklists", models.publish_worklists)
     option("--size", type=int)

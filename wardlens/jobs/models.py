@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from wardlens.models import forecast, mortality, readmission, segments
 from wardlens.models.logistic import LogisticModel
 from wardlens.models.segments import SegmentModel
-from wardlens.operators import associations, features, labs, stays, targeting
+from wardlens.operators import associations, features, fhir, labs, omop, stays, targeting
 from wardlens.operators.categories import condition_categories
-from wardlens.plans.frames import shuffle_partitions, side_by_side, stack
-from wardlens.plans.scratch import checkpoint
+from wardlens.plans.frames import latest, shuffle_partitions, side_by_side, stack
+from wardlens.plans.scratch import checkpoint, scratch_scope, scratch_table
 from wardlens.sources.catalog import register_function, register_views
-from wardlens.sources.datasets import read_table, read_tables
+from wardlens.sources.datasets import conform, read_messages, read_table, read_tables
+from wardlens.sources.flat_tables import QUARANTINE
 from wardlens.sources.store import Store, publish
 
 STAY_TABLES = ("person", "visit_occurrence", "condition_occurrence")
@@ -25,12 +26,16 @@ READMISSION_FEATURES = "readmission_features"
 PATIENT_FEATURES = "patient_features"
 MORTALITY_FEATURES = "mortality_features"
 DRUG_CONDITION_MATRIX = "drug_condition_matrix"
+FEED_SCORES = "feed_patient_scores"
+PROJECTED_RATIOS = "projected_err"
+PROJECTED_ALERTS = "projected_err_alerts"
 
 # Patients are described as of this day; mortality is learned from the full year before it.
 AS_OF = date(2025, 1, 1)
 MORTALITY_AS_OF = date(2024, 1, 1)
 
 
+@scratch_scope()
 def train_readmission_model(store: Store, dataset: str) -> DataFrame:
     """Fit and store the readmission model; return its table of coefficients."""
     rows = features.readmission_features(*read_tables(store.spark, dataset, *STAY_TABLES))
@@ -44,6 +49,7 @@ def readmission_scores(store: Store) -> DataFrame:
     return readmission.score(model, store.read(READMISSION_FEATURES))
 
 
+@scratch_scope()
 def train_mortality_model(store: Store, dataset: str, as_of: date = MORTALITY_AS_OF) -> DataFrame:
     """Fit and store the model of death in the year from ``as_of``; return its coefficients."""
     *records, death = read_tables(store.spark, dataset, *STAY_TABLES, "death")
@@ -58,6 +64,7 @@ def mortality_scores(store: Store) -> DataFrame:
     return mortality.score(model, store.read(MORTALITY_FEATURES))
 
 
+@scratch_scope()
 def train_segment_model(store: Store, dataset: str, as_of: date = AS_OF) -> DataFrame:
     """Fit and store the patient segments with their scaling; return the table of centres."""
     records = read_tables(store.spark, dataset, *STAY_TABLES, "drug_exposure")
@@ -81,6 +88,7 @@ def forecast_scores(store: Store) -> DataFrame:
     return forecast.predict(store.read(forecast.MODEL_NAME))
 
 
+@scratch_scope()
 def deploy_models(
     spark: SparkSession,
     dataset: str,
@@ -128,6 +136,7 @@ def deploy_models(
     return stack(summaries)
 
 
+@scratch_scope()
 def score_dataset(
     spark: SparkSession, dataset: str, target: str, model_store: str, as_of: date = AS_OF
 ) -> DataFrame:
@@ -156,6 +165,56 @@ def score_dataset(
     return written["patient_scores"]
 
 
+@scratch_scope()
+def score_feed(
+    spark: SparkSession, dataset: str, target: str, model_store: str, as_of: date = AS_OF
+) -> DataFrame:
+    """Score the living patients of raw FHIR messages with models that were trained elsewhere.
+
+    Publishes the quarantine and a row per patient: their totals as of ``as_of``, their mortality
+    risk and segment, and the readmission risk of the stay that ended last. A score is null if the
+    patient's age is unknown or its model wasn't fitted.
+    """
+    models, store = Store(spark, model_store), Store(spark, target)
+    parsed = fhir.parse(read_messages(spark, dataset))
+    parsed = scratch_table(fhir.without_accepted_payloads(parsed))
+    resources, stay_model, death_model, segment_model, _ = side_by_side(
+        spark,
+        lambda: scratch_table(fhir.current_versions(parsed)),
+        lambda: LogisticModel.load(models, readmission.MODEL_NAME),
+        lambda: LogisticModel.load(models, mortality.MODEL_NAME),
+        lambda: SegmentModel.load(models),
+        lambda: store.replace(QUARANTINE, fhir.quarantine(parsed)),
+    )
+    living = omop.person(resources.where(F.col("end_time").isNull()))
+    encounters, conditions = omop.visit_occurrence(resources), omop.condition_occurrence(resources)
+    records = (living, conform(encounters, "visit_occurrence"), conditions)
+
+    ended = stays.acute_rows(encounters).where(F.col(stays.END).isNotNull())
+    last_stays = checkpoint(latest(ended, stays.PATIENT, [stays.END, "resource_id"]))
+    described = features.stay_features(conform(last_stays, "visit_occurrence"), *records)
+    risks = readmission.with_risk(stay_model, described).select("person_id", "readmission_risk")
+    scores = (
+        features.patient_features(*records, omop.drug_exposure(resources), as_of)
+        .join(living, "person_id")
+        .join(last_stays, "person_id", "left")
+        .join(risks, "person_id", "left")
+        .select(
+            F.col("person_source_value").alias("patient_id"),
+            "age",
+            *segments.COUNTS,
+            death_model.risk().alias("mortality_risk"),
+            F.when(F.col("age").isNotNull(), F.expr(segment_model.formula())).alias("segment_id"),
+            F.col("resource_id").alias("last_stay_id"),
+            "readmission_risk",
+            readmission.risk_tier(F.col("readmission_risk")).alias("risk_tier"),
+        )
+    )
+    written = store.replace(FEED_SCORES, scores)
+    store.commit()
+    return written
+
+
 def open_models(spark: SparkSession, model_store: str) -> None:
     """Let SQL query a model store's tables, and call its models as functions of their features.
 
@@ -172,6 +231,7 @@ def open_models(spark: SparkSession, model_store: str) -> None:
             register_function(spark, name, inputs, kind.load(store, name).formula())
 
 
+@scratch_scope()
 def validate_readmission_model(spark: SparkSession, dataset: str, target: str) -> DataFrame:
     """Cross-validate the readmission model by patient, and return each stay's held-out risk.
 
@@ -207,6 +267,7 @@ def scored_admissions(
     return stays.category_admissions(readmission.with_risk(model, described))
 
 
+@scratch_scope()
 def publish_worklists(
     spark: SparkSession, dataset: str, target: str, size: int = 25, model_store: str | None = None
 ) -> DataFrame:
@@ -218,6 +279,23 @@ def publish_worklists(
     return publish(target, "care_worklists", dealt, partition_by=["hospital_id"])
 
 
+@scratch_scope()
+def publish_projected_alerts(
+    spark: SparkSession, dataset: str, target: str, model_store: str, threshold: float = 1.0
+) -> DataFrame:
+    """Log the months in which a hospital's projected excess readmission ratio crosses a threshold.
+
+    Discharges whose return window is still open count at the risk that the stored model gives
+    them. Publishes the alerts and the ratios of all months, and returns the latter.
+    """
+    store = Store(spark, target)
+    admissions = scored_admissions(spark, dataset, model_store)
+    ratios = store.replace(PROJECTED_RATIOS, targeting.projected_err(admissions, threshold))
+    store.replace(PROJECTED_ALERTS, ratios.where(F.col("direction").isNotNull()))
+    store.commit()
+    return ratios
+
+
 def _summary(name: str, kind: str, training_rows: Column, published: DataFrame) -> DataFrame:
     return published.agg(F.count("*").alias("output_rows")).select(
         F.lit(name).alias("model_name"),

@@ -1,14 +1,15 @@
-"""Opening, correcting and checking the OMOP tables that a dataset already has."""
+"""Opening, correcting, checking and summarizing the OMOP tables that a dataset already has."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.operators import fhir, omop, patients, quality, vocabulary
+from wardlens.operators import fhir, omop, patients, quality, research, vocabulary
 from wardlens.operators.vocabulary import CODINGS, ConceptMap
-from wardlens.plans.scratch import checkpoint
-from wardlens.sources.catalog import register_views
+from wardlens.plans.frames import stack
+from wardlens.plans.scratch import checkpoint, scratch_scope
+from wardlens.sources.catalog import register_table, register_views
 from wardlens.sources.datasets import has_table, read_messages, read_tables
 from wardlens.sources.store import Store, publish
 
@@ -31,6 +32,7 @@ def open_omop(spark: SparkSession, dataset: str, tables: Sequence[str] | None =
     return quality.inventory(relations)
 
 
+@scratch_scope()
 def upsert_patients(spark: SparkSession, dataset: str, target: str) -> DataFrame:
     """Merge new and corrected Patient resources into the person and death tables.
 
@@ -69,6 +71,7 @@ def upsert_patients(spark: SparkSession, dataset: str, target: str) -> DataFrame
     )
 
 
+@scratch_scope()
 def audit_integrity(spark: SparkSession, dataset: str, target: str) -> DataFrame:
     """Store and return the records that break the model's keys, person links or date order."""
     person, death, *audited = read_tables(spark, dataset, *WAREHOUSE_TABLES)
@@ -76,6 +79,7 @@ def audit_integrity(spark: SparkSession, dataset: str, target: str) -> DataFrame
     return publish(target, "integrity_findings", findings)
 
 
+@scratch_scope()
 def map_concepts(spark: SparkSession, dataset: str, target: str) -> DataFrame:
     """Write diagnoses, prescriptions and lab values anew with their standard concepts.
 
@@ -87,3 +91,39 @@ def map_concepts(spark: SparkSession, dataset: str, target: str) -> DataFrame:
     written = store.replace_all(mapped)
     store.commit()
     return vocabulary.coded_records(written)
+
+
+@scratch_scope()
+def publish_eras(
+    spark: SparkSession, dataset: str, target: str, gap_days: int = 30, database: str | None = None
+) -> DataFrame:
+    """Publish ``condition_era`` and ``drug_era``: each patient's unbroken spans of one concept.
+
+    They become views of this session, and tables of ``database`` if one is named. Returns both.
+    """
+    sources = research.ERA_SOURCES
+    concept_map, *coded = read_tables(spark, dataset, "concept_map", *sources.values())
+    store, concepts = Store(spark, target), ConceptMap(concept_map)
+    written = store.replace_all(
+        {
+            name: research.eras(rows, sources[name], concepts, gap_days)
+            for name, rows in zip(sources, coded)
+        }
+    )
+    store.commit()
+    register_views(written)
+    if database:
+        for name, source in sources.items():
+            register_table(store, name, database, f"Spans of {source}, gaps up to {gap_days} days")
+    return stack(rows.select(F.lit(name).alias("relation"), "*") for name, rows in written.items())
+
+
+@scratch_scope()
+def characterize(spark: SparkSession, dataset: str, target: str) -> DataFrame:
+    """Store and return every concept's yearly prevalence by gender and age."""
+    person, visits, concept_map, *coded = read_tables(
+        spark, dataset, "person", "visit_occurrence", "concept_map", *CODINGS
+    )
+    tables, concepts = dict(zip(CODINGS, coded)), ConceptMap(concept_map)
+    profile = research.yearly_prevalence(person, visits, tables, concepts)
+    return publish(target, "concept_prevalence", profile)

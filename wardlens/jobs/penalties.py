@@ -1,26 +1,35 @@
-"""Publishing penalty estimates: the savings surface, a feed's penalty, and hospital reports."""
+"""Publishing penalty estimates: savings surfaces, penalties by year or peer group, and reports."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.operators import calculator, charts, fhir, omop, profiles, rates
+from wardlens.operators import action_plans, calculator, charts, fhir, omop, peers, profiles, rates
 from wardlens.operators.calculator import Grid
-from wardlens.operators.categories import condition_categories
+from wardlens.operators.categories import condition_categories, condition_categories_icd10
+from wardlens.operators.stays import readmission_flags_by_condition
 from wardlens.plans.frames import side_by_side
-from wardlens.plans.scratch import checkpoint
+from wardlens.plans.scratch import checkpoint, scratch_scope
 from wardlens.program import HRRP
 from wardlens.sources.catalog import register_table
-from wardlens.sources.datasets import conform, read_messages, read_tables
+from wardlens.sources.datasets import conform, read_messages, read_table, read_tables
 from wardlens.sources.flat_tables import QUARANTINE
-from wardlens.sources.store import Store
+from wardlens.sources.store import Layout, Store, publish
 
 SURFACE = "hrrp_savings_surface"
 CHART = "hrrp_savings_chart"
 FEED_PENALTY = "hrrp_penalty"
 REPORTS = "hospital_reports"
 SET_ASIDE = "unusable_reports"
+HOSPITAL_SURFACES = "hrrp_hospital_surfaces"
+CROSSWALK_PENALTIES = "icd10_penalties"
+PEER_PENALTIES = "peer_group_penalties"
+PLAN_SAVINGS = "plan_savings"
+# Followed by the year.
+ANNUAL_PENALTIES = "annual_penalties_"
+
+_VISIT_TABLES = ("visit_occurrence", "condition_occurrence")
 
 SURFACE_DESCRIPTION = (
     "Estimated readmission penalties, one row per what-if scenario. Rates and case mix are "
@@ -44,7 +53,7 @@ COLUMN_DESCRIPTIONS = {
 
 def read_baselines(spark: SparkSession, dataset: str, by: Sequence[str] = ()) -> DataFrame:
     """The readmission baseline of a whole dataset, or of each of its groups."""
-    visits, conditions = read_tables(spark, dataset, "visit_occurrence", "condition_occurrence")
+    visits, conditions = read_tables(spark, dataset, *_VISIT_TABLES)
     return rates.baseline(visits, condition_categories(conditions), by)
 
 
@@ -83,16 +92,17 @@ def run_savings_calculator(
     program = HRRP.with_benchmarks(national_rates, costs)
     grid = Grid.evenly(rate_steps, revenue_steps)
     by = rates.HOSPITAL if per_hospital else []
-    baselines = (read_hospital_baselines if per_hospital else read_baselines)(spark, dataset)
+    read = read_hospital_baselines if per_hospital else read_baselines
     if dry_run:
-        return calculator.savings_surface(baselines, by, grid, program)
+        return calculator.savings_surface(read(spark, dataset), by, grid, program)
 
-    baselines = checkpoint(baselines)
     store = Store(spark, target)
     chart_store = store if chart_target in (None, target) else Store(spark, chart_target)
-    rows = calculator.savings_surface(baselines, by, grid, program)
-    surface = store.replace(SURFACE, _described(rows))
-    chart_store.replace(CHART, charts.chart_documents(surface, baselines, by, program), "json")
+    with scratch_scope():
+        baselines = checkpoint(read(spark, dataset))
+        rows = calculator.savings_surface(baselines, by, grid, program)
+        surface = store.replace(SURFACE, _described(rows))
+        chart_store.replace(CHART, charts.chart_documents(surface, baselines, by, program), "json")
     store.commit()
     if chart_store is not store:
         chart_store.commit()
@@ -101,6 +111,114 @@ def run_savings_calculator(
     return surface
 
 
+@scratch_scope()
+def publish_hospital_surfaces(
+    spark: SparkSession, dataset: str, target: str, database: str
+) -> DataFrame:
+    """Replace the table of all hospitals' savings surfaces, described in the catalog."""
+    rows = calculator.savings_surface(read_hospital_baselines(spark, dataset), rates.HOSPITAL)
+    store = Store(spark, target)
+    surfaces = store.replace(HOSPITAL_SURFACES, _described(rows))
+    store.commit()
+    register_table(store, HOSPITAL_SURFACES, database, SURFACE_DESCRIPTION)
+    return surfaces
+
+
+@scratch_scope()
+def publish_annual_penalties(
+    spark: SparkSession,
+    dataset: str,
+    target: str,
+    year: int | None = None,
+    national_rates: Mapping[int, Mapping[str, float]] | None = None,
+) -> DataFrame:
+    """Publish each hospital's penalty and category detail, in a table per year of discharge.
+
+    With a ``year`` that one alone is restated, and the other years' tables stay as they are.
+    ``national_rates`` maps years to the rates that replace the built-in ones. Returns all years.
+    """
+    visits, conditions, hospitals = read_tables(spark, dataset, *_VISIT_TABLES, "hospitals")
+    flags = readmission_flags_by_condition(visits, condition_categories(conditions))
+    rows, store = profiles.annual_penalties(hospitals, flags, national_rates), Store(spark, target)
+
+    def stored_years() -> list[str]:
+        return [name for name in store.names() if name.startswith(ANNUAL_PENALTIES)]
+
+    if year is None:
+        store.forget(*stored_years())
+    else:
+        store.forget(f"{ANNUAL_PENALTIES}{year}")
+        rows = rows.where(F.col(profiles.YEAR) == year)
+    filed = checkpoint(rows.withColumn("table", F.concat(F.lit(ANNUAL_PENALTIES), profiles.YEAR)))
+    names = [name for (name,) in filed.select("table").distinct().collect()]
+    store.add_each(filed, "table", dict.fromkeys(names, Layout(rows.columns)))
+    store.commit()
+    folders = [folder for name in stored_years() for folder in store.folders(name)]
+    return spark.read.load(folders, "parquet", rows.schema)
+
+
+@scratch_scope()
+def publish_crosswalk_penalties(
+    spark: SparkSession, dataset: str, target: str, crosswalk: str | None = None
+) -> DataFrame:
+    """Write a JSON record of each hospital's penalty, with categories reached through ICD-10.
+
+    ``crosswalk`` is the dataset that holds ``code_crosswalk``, by default the same one. Returns
+    the records as read back, one row per hospital and category.
+    """
+    visits, conditions, hospitals = read_tables(spark, dataset, *_VISIT_TABLES, "hospitals")
+    links = read_table(spark, crosswalk or dataset, "code_crosswalk")
+    diagnoses = condition_categories_icd10(conditions, links)
+    baselines = checkpoint(rates.baseline(visits, diagnoses, rates.HOSPITAL))
+    excess = calculator.present_excess(baselines, hospitals)
+    records = calculator.penalty_documents(excess, rates.HOSPITAL)
+    written = publish(target, CROSSWALK_PENALTIES, records, file_format="json")
+    return written.select("*", F.inline("categories")).select(
+        *rates.HOSPITAL_CATEGORY,
+        "index_admissions",
+        "readmitted",
+        "readmission_rate",
+        "discharges",
+        "err",
+        "excess_readmissions",
+        "penalty_pct",
+        "penalty_amount",
+    )
+
+
+@scratch_scope()
+def publish_peer_penalties(
+    spark: SparkSession, dataset: str, target: str, borders: Sequence[float] | None = None
+) -> DataFrame:
+    """Store and return each hospital's penalty when it is judged against its peer group.
+
+    ``borders`` are the published dual-eligible shares at which the second and later groups begin;
+    without them the groups are the hospitals' own quintiles.
+    """
+    hospitals, reported = read_tables(spark, dataset, "hospitals", "condition_mix")
+    assessed = profiles.assess(hospitals, reported)
+    return publish(target, PEER_PENALTIES, peers.peer_group_penalty(hospitals, assessed, borders))
+
+
+@scratch_scope()
+def publish_plan_savings(
+    spark: SparkSession, dataset: str, target: str, plans: Mapping[int, Sequence[int]] | None = None
+) -> DataFrame:
+    """Store and return what each hospital saves under plans of several interventions.
+
+    ``plans`` maps each plan's id to its scenario ids. By default the scenarios are rolled out one
+    after another, and each step is a plan.
+    """
+    *profile, scenarios = read_tables(spark, dataset, "hospitals", "condition_mix", "interventions")
+    if plans is None:
+        effects = action_plans.rollout_effects(scenarios)
+    else:
+        effects = action_plans.plan_effects(scenarios, plans)
+    savings = action_plans.combined_savings(profiles.assess(*profile), effects)
+    return publish(target, PLAN_SAVINGS, savings)
+
+
+@scratch_scope()
 def estimate_feed_penalty(
     spark: SparkSession, dataset: str, target: str, revenue: float = HRRP.mid_size_revenue
 ) -> DataFrame:
@@ -138,6 +256,7 @@ def estimate_feed_penalty(
     )
 
 
+@scratch_scope()
 def report_hospitals(
     spark: SparkSession,
     dataset: str,

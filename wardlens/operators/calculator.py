@@ -140,7 +140,8 @@ def penalty_documents(
 ) -> DataFrame:
     """The rows of ``penalties``, each with its baseline and a list of its ``categories``."""
     overall = ["total_index_admissions", "overall_readmission_rate"]
-    detail = category_detail(excess, [*by, *overall, "index_admissions", "readmission_rate"])
+    observed = ["index_admissions", "readmitted", "readmission_rate"]
+    detail = category_detail(excess, [*by, *overall, *observed])
     shared = [*by, *SCENARIO, *overall]
     figures = [name for name in detail.columns if name not in (*shared, "hrrp_category")]
     listed = F.sort_array(F.collect_list(F.struct("hrrp_category", *figures)))

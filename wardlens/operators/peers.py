@@ -4,15 +4,18 @@ Quantile borders and medians are exact. They come from running counts over disti
 no task has to hold all hospitals, as ``ntile`` and ``median`` would need.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.numbers import is_finite
+from wardlens.operators import profiles
 from wardlens.operators.rates import HOSPITAL, HOSPITAL_CATEGORY
 from wardlens.plans.groups import Groups, per_group, sum_before
 from wardlens.plans.scratch import checkpoint
+from wardlens.program import HRRP, Program
 
 _SHARE = "dual_eligible_pct"
 _PEERS = ["peer_group", "hrrp_category"]
@@ -38,12 +41,55 @@ def peer_group_err(
     ``borders`` are published group limits; by default they are the hospitals' own quintiles.
     Hospitals whose share is unknown have no peers and give no row.
     """
+    ratios = assessed.select(*HOSPITAL_CATEGORY, "err")
+    return _with_peer_medians(hospitals, ratios, borders).select(
+        *HOSPITAL_CATEGORY,
+        "peer_group",
+        "err",
+        "peer_count",
+        "peer_median_err",
+        (F.col("err") / F.col("peer_median_err")).alias("peer_err"),
+    )
+
+
+def peer_group_penalty(
+    hospitals: DataFrame,
+    assessed: DataFrame,
+    lower_borders: Sequence[float] | None = None,
+    program: Program = HRRP,
+) -> DataFrame:
+    """The penalty when only the ratio above the peer median is excess, beside the national one.
+
+    Each of the published ``lower_borders`` is the least share of the group above it. Without them
+    the groups are the quintiles of ``peer_group_err``.
+    """
+    highest_below = lower_borders and [math.nextafter(each, -math.inf) for each in lower_borders]
+    national = assessed.withColumnRenamed("penalty_amount", "national_penalty_amount")
+    above_peers = F.greatest(F.col("err") - F.col("peer_median_err"), F.lit(0.0))
+    excess = F.col("discharges") * F.col("national_rate") * above_peers
+    compared = _with_peer_medians(hospitals, national, highest_below)
+    return profiles.price(compared, excess, program).select(
+        *HOSPITAL_CATEGORY,
+        "peer_group",
+        "err",
+        "peer_median_err",
+        "excess_readmissions",
+        "excess_cost",
+        "penalty_amount",
+        "penalty_pct",
+        "national_penalty_amount",
+    )
+
+
+def _with_peer_medians(
+    hospitals: DataFrame, assessed: DataFrame, borders: Sequence[float] | None
+) -> DataFrame:
     borders = peer_borders(hospitals) if borders is None else borders
     group = sum(((F.col(_SHARE) > border).cast("bigint") for border in borders), F.lit(1))
     placed = hospitals.where(is_finite(_SHARE)).select(
         *HOSPITAL, group.cast("bigint").alias("peer_group")
     )
-    ratios = checkpoint(assessed.select(*HOSPITAL_CATEGORY, "err").join(placed, HOSPITAL))
+    ratios = checkpoint(assessed.join(placed, HOSPITAL))
 
     twice_below, total, err = 2 * F.col("below"), F.col("total"), F.col("err")
     middles = F.max(F.when(twice_below < total, err)) + F.max(F.when(twice_below <= total, err))
@@ -53,14 +99,7 @@ def peer_group_err(
         .agg(F.max(total).alias("peer_count"), (middles / 2).alias("peer_median_err"))
     )
     # The medians have one row per peer group and category, whatever the number of hospitals.
-    return ratios.join(F.broadcast(medians), _PEERS).select(
-        *HOSPITAL_CATEGORY,
-        "peer_group",
-        "err",
-        "peer_count",
-        "peer_median_err",
-        (err / F.col("peer_median_err")).alias("peer_err"),
-    )
+    return ratios.join(F.broadcast(medians), _PEERS)
 
 
 def _ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

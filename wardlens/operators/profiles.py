@@ -4,14 +4,19 @@ Unlike the calculator these take discharges as reported and round nothing. After
 are merged a hospital has at most one row per category, which bounds every window here.
 """
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlens.functions.labels import translate
 from wardlens.functions.numbers import finite
-from wardlens.operators.rates import HOSPITAL, HOSPITAL_CATEGORY
+from wardlens.functions.times import utc_day
+from wardlens.operators.rates import HOSPITAL, HOSPITAL_CATEGORY, admission_counts
 from wardlens.plans.lookups import Lookup
 from wardlens.program import HRRP, Program
 
+YEAR = "discharge_year"
 PROFILE_COLUMNS = [
     *HOSPITAL_CATEGORY,
     "discharges",
@@ -25,41 +30,86 @@ PROFILE_COLUMNS = [
 ]
 
 
-def assess(hospitals: DataFrame, condition_mix: DataFrame, program: Program = HRRP) -> DataFrame:
+def assess(
+    hospitals: DataFrame,
+    condition_mix: DataFrame,
+    program: Program = HRRP,
+    by: Sequence[str] = (),
+    national: Column | None = None,
+) -> DataFrame:
     """One row per known hospital and category it reports, with its excess and the penalty.
 
     Besides ``PROFILE_COLUMNS`` the rows carry what the other functions here need to price a
-    change. A missing or non-positive rate is taken at the national rate.
+    change. A missing or non-positive rate is taken at the national rate. With ``by``, such as a
+    year, a hospital has a profile for each value, and ``national`` may give each row's own rate.
     """
-    reported, national = finite("readmission_rate"), program.national_rate()
+    reported = finite("readmission_rate")
+    national = program.national_rate() if national is None else national
     rate = F.when(reported > 0, F.least(reported, F.lit(program.rate_cap))).otherwise(national)
+    ratios = (
+        condition_mix.where(F.col("hrrp_category").isin(program.names))
+        .distinct()
+        .join(_revenues(hospitals), HOSPITAL)
+        .withColumns(
+            {
+                "discharges": F.greatest("discharges", F.lit(0)),
+                "hospital_rate": rate,
+                "national_rate": national,
+                "readmission_cost": program.readmission_cost(),
+            }
+        )
+        .withColumn("err", F.col("hospital_rate") / F.col("national_rate"))
+    )
+    return price(ratios, excess_at(F.col("hospital_rate")), program, by)
+
+
+def price(
+    assessed: DataFrame, excess: Column, program: Program = HRRP, by: Sequence[str] = ()
+) -> DataFrame:
+    """Set each row's excess readmissions, their cost, and its hospital's capped penalty."""
     # A fixed order of addition makes the total the same on every run.
     whole_hospital = (
-        Window.partitionBy(*HOSPITAL)
+        Window.partitionBy(*HOSPITAL, *by)
         .orderBy("hrrp_category")
         .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
     return (
-        condition_mix.where(F.col("hrrp_category").isin(program.names))
-        .distinct()
-        .join(_revenues(hospitals), HOSPITAL)
-        .select(
-            *HOSPITAL_CATEGORY,
-            "revenue",
-            F.greatest("discharges", F.lit(0)).alias("discharges"),
-            rate.alias("hospital_rate"),
-            national.alias("national_rate"),
-            program.readmission_cost().alias("readmission_cost"),
-        )
-        .withColumn("err", F.col("hospital_rate") / F.col("national_rate"))
-        .withColumn("excess_readmissions", _excess(F.col("hospital_rate")))
+        assessed.withColumn("excess_readmissions", excess)
         .withColumn("excess_cost", F.col("excess_readmissions") * F.col("readmission_cost"))
         .withColumn("hospital_cost", F.sum("excess_cost").over(whole_hospital))
-        .withColumn("penalty_amount", _capped(F.col("hospital_cost"), program))
+        .withColumn("penalty_amount", capped(F.col("hospital_cost"), program))
         .withColumn("penalty_pct", _penalty_pct(program))
     )
 
 
+def annual_penalties(
+    hospitals: DataFrame,
+    flags: DataFrame,
+    national_rates: Mapping[int, Mapping[str, float]] | None = None,
+    program: Program = HRRP,
+) -> DataFrame:
+    """Each hospital's penalty for each UTC year of discharge, with the cap applied to each.
+
+    ``flags`` are index admissions by category, so a return in January counts for the December
+    before it. ``national_rates`` replaces the program's for the years and categories it names.
+    """
+    year = F.year(utc_day("visit_end_datetime")).cast("bigint").alias(YEAR)
+    observed = (
+        flags.groupBy(*HOSPITAL_CATEGORY, year)
+        .agg(*admission_counts())
+        .withColumnRenamed("index_admissions", "discharges")
+        .withColumn("readmission_rate", F.col("readmitted") / F.col("discharges"))
+    )
+    by_year = {
+        int(each): program.with_benchmarks(rates).national_rate()
+        for each, rates in (national_rates or {}).items()
+    }
+    national = translate(YEAR, by_year, program.national_rate())
+    return assess(hospitals, observed, program, [YEAR], national).select(
+        *HOSPITAL, YEAR, "hrrp_category", "discharges", "readmitted", *PROFILE_COLUMNS[3:]
+    )
+
+
 def unusable_reports(
     hospitals: DataFrame, condition_mix: DataFrame, program: Program = HRRP
 ) -> DataFrame:
@@ -155,7 +205,7 @@ def hospital_reports(
         _revenues(hospitals, "hospital_name")
         .join(categories, HOSPITAL, "left")
         .join(projections, HOSPITAL, "left")
-        .withColumn("penalty_amount", _capped(F.zeroifnull("hospital_cost"), program))
+        .withColumn("penalty_amount", capped(F.zeroifnull("hospital_cost"), program))
         .select(
             "hospital_id",
             "hospital_name",
@@ -173,20 +223,21 @@ def hospital_reports(
     )
 
 
-def _revenues(hospitals: DataFrame, *others: str) -> DataFrame:
-    return hospitals.select(*HOSPITAL, *others, finite("base_drg_revenue").alias("revenue"))
-
-
-def _excess(rate: Column) -> Column:
+def excess_at(rate: Column) -> Column:
+    """The readmissions above the national rate that a row would have at ``rate``."""
     return F.col("discharges") * F.greatest(rate - F.col("national_rate"), F.lit(0.0))
 
 
-def _capped(cost: Column, program: Program) -> Column:
+def capped(cost: Column, program: Program) -> Column:
     """The penalty for a cost: null if revenue is unknown, and 0 if there is none."""
     revenue = F.col("revenue")
     return F.when(revenue > 0, F.least(cost, revenue * program.penalty_cap)).when(revenue <= 0, 0.0)
 
 
+def _revenues(hospitals: DataFrame, *others: str) -> DataFrame:
+    return hospitals.select(*HOSPITAL, *others, finite("base_drg_revenue").alias("revenue"))
+
+
 def _penalty_pct(program: Program) -> Column:
     revenue = F.col("revenue")
     share = F.least(F.col("penalty_amount") / revenue, F.lit(program.penalty_cap))
@@ -200,12 +251,12 @@ def _to_prevent() -> Column:
 
 def _lower_rate(assessed: DataFrame, new_rate: Column, program: Program) -> DataFrame:
     """Price each row's category at ``new_rate`` while the hospital's others stay as they are."""
-    cost_drop = F.col("excess_cost") - _excess(F.col("new_rate")) * F.col("readmission_cost")
+    cost_drop = F.col("excess_cost") - excess_at(F.col("new_rate")) * F.col("readmission_cost")
     prevented = F.col("discharges") * (F.col("hospital_rate") - F.col("new_rate"))
     return (
         assessed.withColumn("new_rate", new_rate)
         .withColumn("prevented_readmissions", prevented)
-        .withColumn("new_penalty", _capped(F.col("hospital_cost") - cost_drop, program))
+        .withColumn("new_penalty", capped(F.col("hospital_cost") - cost_drop, program))
         .withColumn("saving", F.col("penalty_amount") - F.col("new_penalty"))
         .withColumn("saving_per_prevented", F.try_divide("saving", "prevented_readmissions"))
     )

@@ -7,13 +7,22 @@ hospital, patient, flag and ``readmission_risk``. The risk is null where the mod
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlens.operators.rates import HOSPITAL, HOSPITAL_CATEGORY, admission_counts, err_exceeds
+from wardlens.functions.times import utc_day
+from wardlens.operators.rates import (
+    HOSPITAL,
+    HOSPITAL_CATEGORY,
+    admission_counts,
+    alert_direction,
+    err_exceeds,
+)
 from wardlens.plans.groups import Groups, per_group, sum_before
 from wardlens.plans.lookups import Lookup
 from wardlens.plans.scratch import checkpoint
 from wardlens.program import HRRP, Program
 
 _RISK = "readmission_risk"
+# A ratio must pass a threshold by more than the rounding errors of its sum.
+_LEAST_CROSSING = 1e-9
 
 
 def risk_adjusted_err(admissions: DataFrame) -> DataFrame:
@@ -28,6 +37,46 @@ def risk_adjusted_err(admissions: DataFrame) -> DataFrame:
     )
 
 
+def projected_err(
+    admissions: DataFrame, threshold: float = 1.0, program: Program = HRRP
+) -> DataFrame:
+    """Each hospital's projected ratios at the close of every month in which they move.
+
+    An admission settles when its return window closes. Until then it counts at its risk, or at the
+    national rate if it has none, and from then on as what happened. ``direction`` marks the months
+    in which the ratio crosses ``threshold``. The windows hold one row per calendar month.
+    """
+    end, month = F.col("visit_end_datetime"), F.col("month")
+    settles = F.date_add(utc_day(end), program.return_days)
+    first, last = (F.trunc(day, "month") for day in (utc_day(end), settles))
+    steps = F.sequence(F.lit(0), F.months_between(last, first).cast("int"))
+    expected = F.coalesce(_RISK, program.national_rate())
+    months = Window.partitionBy(*HOSPITAL_CATEGORY).orderBy("month")
+    so_far = {name: F.sum(name).over(months) for name in ("index_admissions", "readmitted")}
+    projected = F.col("readmitted") + F.col("pending_risk")
+    ratio = projected / (F.col("index_admissions") * program.national_rate())
+    above = F.col("projected_err") - threshold > _LEAST_CROSSING
+    crossed = above != F.lag(above, default=False).over(months)
+    return (
+        _placed(admissions)
+        .withColumn("step", F.explode(steps))
+        .withColumn("month", F.add_months(first, "step"))
+        .groupBy(*HOSPITAL_CATEGORY, month)
+        .agg(
+            F.count_if(month == first).alias("index_admissions"),
+            F.count_if(month < last).alias("pending"),
+            F.count_if((month == last) & (F.col("readmitted_30d") == 1)).alias("readmitted"),
+            F.count_if(month == last).alias("settled"),
+            F.sum(F.when(month < last, expected).otherwise(0.0)).alias("pending_risk"),
+        )
+        .where("index_admissions + settled > 0")
+        .withColumns(so_far)
+        .withColumns({"projected_readmissions": projected, "projected_err": ratio})
+        .withColumn("direction", F.when(crossed, alert_direction(above)))
+        .drop("settled", "pending_risk")
+    )
+
+
 def intervention_targets(
     admissions: DataFrame, effectiveness: float = 0.5, program: Program = HRRP
 ) -> DataFrame:

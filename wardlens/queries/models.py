@@ -10,6 +10,7 @@ from wardlens.jobs.models import STAY_TABLES
 from wardlens.models import hierarchical, mortality, readmission, segments
 from wardlens.operators import features, stays, targeting
 from wardlens.operators.categories import condition_categories
+from wardlens.plans.frames import concurrently
 from wardlens.plans.scratch import scratch_folder
 from wardlens.queries.readmissions import readmission_flags_by_condition
 from wardlens.sources.datasets import read_table, read_tables
@@ -107,9 +108,22 @@ def care_worklist(spark: SparkSession, dataset: str, size: int = 25) -> DataFram
     return jobs.publish_worklists(spark, dataset, scratch_folder(spark), size)
 
 
-def _trained(spark: SparkSession, dataset: str, train: Callable[[Store, str], DataFrame]) -> Store:
+def projected_err_alerts(spark: SparkSession, dataset: str, threshold: float = 1.0) -> DataFrame:
+    """Each hospital's monthly ratios with open discharges at their risk, and the alerts on them."""
+    models = _trained(spark, dataset, jobs.train_readmission_model).root.uri
+    return jobs.publish_projected_alerts(spark, dataset, scratch_folder(spark), models, threshold)
+
+
+def fhir_to_risk_scores(spark: SparkSession, dataset: str) -> DataFrame:
+    """The living patients of the raw feed, scored by models of the stored OMOP tables."""
+    trainers = jobs.train_readmission_model, jobs.train_mortality_model, jobs.train_segment_model
+    models = _trained(spark, dataset, *trainers).root.uri
+    return jobs.score_feed(spark, dataset, scratch_folder(spark), models)
+
+
+def _trained(spark: SparkSession, dataset: str, *trainers: Callable[..., DataFrame]) -> Store:
     store = Store(spark, scratch_folder(spark))
-    train(store, dataset)
+    concurrently(spark, lambda train: train(store, dataset), trainers)
     store.commit()
     return store
 

@@ -97,6 +97,16 @@ def unmapped_codes(spark: SparkSession, dataset: str) -> DataFrame:
     return vocabulary.unmapped_codes(dict(zip(CODINGS, coded)), ConceptMap(concept_map))
 
 
+def omop_eras(spark: SparkSession, dataset: str) -> DataFrame:
+    """Each patient's published spans of one illness or treatment."""
+    return jobs.publish_eras(spark, dataset, scratch_folder(spark))
+
+
+def omop_characterization(spark: SparkSession, dataset: str) -> DataFrame:
+    """Each concept's yearly prevalence among the patients then observed, by gender and age."""
+    return jobs.characterize(spark, dataset, scratch_folder(spark))
+
+
 def _resources(spark: SparkSession, dataset: str, resource_type: str) -> DataFrame:
     return fhir.current_resources(read_messages(spark, dataset), resource_type)
 

@@ -71,8 +71,8 @@ supplies AS (
 omop_drug_exposure AS (
     SELECT id AS drug_exposure_id, person_id, concept_id AS drug_concept_id,
         start_day AS drug_exposure_start_date,
-        start_day + CASE WHEN supply BETWEEN 0 AND 3650 THEN ceil(supply) ELSE 30 END::INTEGER
-            AS drug_exposure_end_date,
+        start_day + CASE WHEN supply BETWEEN 0 AND DATE '9999-12-31' - start_day
+            THEN ceil(supply) ELSE 30 END::INTEGER AS drug_exposure_end_date,
         38000177::BIGINT AS drug_type_concept_id, code AS drug_source_value,
         resource_id, patient_id
     FROM supplies
@@ -233,3 +233,54 @@ SELECT vocabulary, source_value, count(*) AS record_count,
         AS code_rank
 FROM mapped m WHERE concept_id = 0
 GROUP BY vocabulary, source_value"""
+
+_DATED_STEPS = f"""{_MAPPING_STEPS},
+dates (relation, record_id, first_day, last_day) AS (
+    SELECT 'condition_occurrence', condition_occurrence_id, condition_start_date, condition_end_date
+    FROM condition_occurrence
+    UNION SELECT 'drug_exposure', drug_exposure_id, drug_exposure_start_date, drug_exposure_end_date
+    FROM drug_exposure
+    UNION SELECT 'measurement', measurement_id, measurement_date, NULL FROM measurement
+),
+dated AS (SELECT * FROM mapped JOIN dates USING (relation, record_id))"""
+
+OMOP_ERAS = f"""
+WITH {_DATED_STEPS},
+used AS (
+    SELECT *, if(last_day >= first_day, last_day, first_day + 1) AS ends FROM dated
+    WHERE relation <> 'measurement' AND concept_id <> 0
+        AND person_id IS NOT NULL AND first_day IS NOT NULL
+),
+openings AS (
+    SELECT DISTINCT relation, person_id, concept_id, first_day FROM used a
+    WHERE NOT EXISTS (
+        SELECT 1 FROM used b
+        WHERE b.relation = a.relation AND b.person_id = a.person_id AND b.concept_id = a.concept_id
+            AND b.first_day < a.first_day AND a.first_day - b.ends <= 30)
+)
+SELECT split_part(relation, '_', 1) || '_era' AS relation, person_id, concept_id,
+    openings.first_day AS era_start_date, max(ends) AS era_end_date, count(*) AS record_count
+FROM used ASOF JOIN openings USING (relation, person_id, concept_id, first_day)
+GROUP BY ALL"""
+
+OMOP_CHARACTERIZATION = f"""
+WITH {_DATED_STEPS},
+observed AS (
+    SELECT person_id, min(visit_start_date) AS since, max(visit_end_date) AS until
+    FROM visit_occurrence GROUP BY person_id HAVING since <= until
+),
+person_years AS (
+    SELECT *, floor((calendar_year - year_of_birth) / 10)::BIGINT AS age_decade
+    FROM (SELECT *, unnest(range(year(since), year(until) + 1)) AS calendar_year FROM observed)
+    JOIN person USING (person_id)
+),
+strata AS (
+    SELECT *, count(*) OVER (PARTITION BY calendar_year, gender_concept_id, age_decade) AS persons
+    FROM person_years
+)
+SELECT relation, concept_id, calendar_year, gender_concept_id, age_decade, count(*) AS record_count,
+    count(DISTINCT person_id) AS person_count, max(persons) AS observed_persons,
+    count(DISTINCT person_id) / max(persons) AS prevalence
+FROM dated JOIN strata USING (person_id)
+WHERE first_day BETWEEN since AND until AND year(first_day) = calendar_year
+GROUP BY ALL"""

@@ -1,5 +1,7 @@
 """Queries on penalties, from visits or from what hospitals report."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ def hrrp_savings_run(spark: SparkSession, dataset: str) -> DataFrame:
 
 def surface_table_sink(spark: SparkSession, dataset: str) -> DataFrame:
     """Every hospital's savings surface, read back from the described table it is written to."""
-    return jobs.run_savings_calculator(spark, dataset, scratch_folder(spark), per_hospital=True)
+    return jobs.publish_hospital_surfaces(spark, dataset, scratch_folder(spark), SCRATCH_DATABASE)
 
 
 def surface_matrix(spark: SparkSession, dataset: str) -> DataFrame:
@@ -92,6 +94,16 @@ def fhir_to_penalty(spark: SparkSession, dataset: str) -> DataFrame:
     return jobs.estimate_feed_penalty(spark, dataset, scratch_folder(spark))
 
 
+def annual_penalty_run(spark: SparkSession, dataset: str) -> DataFrame:
+    """Each hospital's published penalty for every year of discharge, by category."""
+    return jobs.publish_annual_penalties(spark, dataset, scratch_folder(spark))
+
+
+def icd10_penalty_run(spark: SparkSession, dataset: str) -> DataFrame:
+    """Each hospital's rates and penalty when the ICD-10 crosswalk decides the categories."""
+    return jobs.publish_crosswalk_penalties(spark, dataset, scratch_folder(spark))
+
+
 def penalty_from_profile(spark: SparkSession, dataset: str) -> DataFrame:
     """Excess readmission ratios and the penalty from each hospital's reported figures."""
     return _assessed(spark, dataset).select(*profiles.PROFILE_COLUMNS)
@@ -103,6 +115,11 @@ def projected_savings(spark: SparkSession, dataset: str) -> DataFrame:
     return profiles.projected_savings(_assessed(spark, dataset), scenarios)
 
 
+def combined_savings(spark: SparkSession, dataset: str) -> DataFrame:
+    """What each hospital saves at each step as the what-if scenarios are rolled out together."""
+    return jobs.publish_plan_savings(spark, dataset, scratch_folder(spark))
+
+
 def breakeven(spark: SparkSession, dataset: str) -> DataFrame:
     """The rates and prevented readmissions that would remove each hospital's penalty."""
     return profiles.breakeven(_assessed(spark, dataset))
@@ -119,6 +136,13 @@ def peer_group_err(spark: SparkSession, dataset: str) -> DataFrame:
     return peers.peer_group_err(hospitals, profiles.assess(hospitals, reported))
 
 
+def peer_group_penalty(
+    spark: SparkSession, dataset: str, borders: Sequence[float] | None = (10, 20, 30, 40)
+) -> DataFrame:
+    """Each hospital's penalty against the peers between published dual-eligible shares."""
+    return jobs.publish_peer_penalties(spark, dataset, scratch_folder(spark), borders)
+
+
 def hospital_penalty_report(spark: SparkSession, dataset: str) -> DataFrame:
     """The headline figures of every hospital's written report."""
     reports = jobs.report_hospitals(spark, dataset, scratch_folder(spark))

@@ -8,6 +8,8 @@ from wardlens.queries.omop_sql import OMOP_CONDITION_OCCURRENCE, OMOP_VISIT_OCCU
 from wardlens.queries.readmissions_sql import (
     CATEGORY_NAMES,
     CATEGORY_STEP,
+    COHORT_STEPS,
+    CONDITION_CATEGORIES_ICD10,
     DATASET_RATE_STEPS,
     HOSPITAL_RATE_STEPS,
     rounded,
@@ -145,6 +147,44 @@ SELECT hrrp_category, index_admissions, readmission_rate, discharges, err, exces
     total_index_admissions, overall_readmission_rate, penalty_pct, penalty_amount
 FROM detail JOIN surface USING (hospital_id)"""
 
+# Each diagnosis stands in with a listed code of every category that the crosswalk gives it.
+ICD10_PENALTY_RUN = f"""
+WITH recoded AS (
+    WITH {CATEGORY_STEP}
+    SELECT *, condition_onset::DATE AS condition_start_date, codes[1] AS condition_source_value
+    FROM ({CONDITION_CATEGORIES_ICD10}) JOIN program USING (hrrp_category)
+)
+SELECT * FROM (
+    WITH condition_occurrence AS (SELECT * EXCLUDE (hrrp_category, codes) FROM recoded),
+    {_calculator_steps(HOSPITAL_RATE_STEPS, _AT_REAL_REVENUE)}
+    SELECT hospital_id, hrrp_category, index_admissions, readmitted, readmission_rate, discharges,
+        err, excess_readmissions, penalty_pct, penalty_amount
+    FROM detail JOIN surface USING (hospital_id)
+)"""
+
+ANNUAL_PENALTY_RUN = f"""
+WITH {COHORT_STEPS},
+counted AS (
+    SELECT hospital_id, year(visit_end_datetime) AS discharge_year, hrrp_category,
+        count(*) AS discharges, sum(readmitted_30d)::BIGINT AS readmitted
+    FROM by_category GROUP BY ALL
+),
+priced AS (
+    SELECT counted.*,
+        if(readmitted > 0, least(readmitted / discharges, 0.5), national / 1000) AS hospital_rate,
+        national / 1000 AS national_rate, hospital_rate / national_rate AS err,
+        greatest(0, discharges * (hospital_rate - national_rate)) AS excess_readmissions,
+        excess_readmissions * cost AS excess_cost,
+        CASE WHEN isfinite(base_drg_revenue) THEN greatest(base_drg_revenue, 0) END AS revenue
+    FROM counted JOIN program USING (hrrp_category) JOIN hospitals USING (hospital_id)
+)
+SELECT * EXCLUDE (revenue),
+    CASE WHEN revenue IS NOT NULL THEN least(
+        sum(excess_cost) OVER (PARTITION BY hospital_id, discharge_year), 0.03 * revenue)
+    END AS penalty_amount,
+    CASE WHEN revenue = 0 THEN 0 ELSE 100 * penalty_amount / revenue END AS penalty_pct
+FROM priced"""
+
 _PROFILE_STEPS = f"""{CATEGORY_STEP},
 funded AS (
     SELECT hospital_id, CASE WHEN isfinite(base_drg_revenue) THEN greatest(base_drg_revenue, 0) END
@@ -247,6 +287,51 @@ SELECT hospital_id, hrrp_category, peer_group, err, count(*) OVER peers AS peer_
 FROM profile JOIN placed USING (hospital_id)
 WINDOW peers AS (PARTITION BY peer_group, hrrp_category)"""
 
+PEER_GROUP_PENALTY = f"""
+WITH {_PROFILE_STEPS},
+placed AS (
+    SELECT hospital_id,
+        1 + greatest(least(floor(dual_eligible_pct / 10), 4), 0)::BIGINT AS peer_group
+    FROM hospitals WHERE isfinite(dual_eligible_pct)
+),
+compared AS (
+    SELECT *, median(err) OVER (PARTITION BY peer_group, hrrp_category) AS peer_median_err,
+        discharges * national_rate * greatest(err - peer_median_err, 0) AS above
+    FROM profile JOIN placed USING (hospital_id)
+),
+summed AS (
+    SELECT *, CASE WHEN revenue IS NOT NULL THEN
+        least(sum(above * cost) OVER (PARTITION BY hospital_id), 0.03 * revenue) END AS amount
+    FROM compared
+)
+SELECT hospital_id, hrrp_category, peer_group, err, peer_median_err, above AS excess_readmissions,
+    above * cost AS excess_cost, amount AS penalty_amount,
+    CASE WHEN revenue = 0 THEN 0 ELSE 100 * amount / revenue END AS penalty_pct,
+    summed.penalty_amount AS national_penalty_amount
+FROM summed"""
+
+COMBINED_SAVINGS = f"""
+WITH {_PROFILE_STEPS},
+changes AS ({_INTERVENTIONS}),
+planned AS (
+    SELECT *, unnest((SELECT list(scenario_id) FROM interventions)) AS plan_id FROM profile
+),
+lowered AS (
+    SELECT *, least(hospital_rate, (
+        SELECT min(new_rate) FROM changes c
+        WHERE c.hospital_id = p.hospital_id AND c.hrrp_category = p.hrrp_category
+            AND c.scenario_id <= p.plan_id)) AS lowest
+    FROM planned p
+)
+SELECT hospital_id, plan_id, count(*) FILTER (lowest < hospital_rate) AS categories_lowered,
+    sum(discharges * (hospital_rate - lowest)) AS prevented_readmissions,
+    penalty_amount AS current_penalty,
+    CASE WHEN revenue IS NOT NULL THEN least(0.03 * revenue, sum(
+        cost * greatest(0, discharges * (lowest - national_rate)) ORDER BY hrrp_category))
+    END AS new_penalty,
+    current_penalty - new_penalty AS saving
+FROM lowered GROUP BY hospital_id, plan_id, penalty_amount, revenue"""
+
 HOSPITAL_PENALTY_REPORT = f"""
 WITH {_what_if_steps(_INTERVENTIONS)},
 best AS (
