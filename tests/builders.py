@@ -1,6 +1,7 @@
 """Small tables for tests. Every patient, message and figure here is made up."""
 
 import json
+import os
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 from typing import Any
@@ -130,6 +131,12 @@ def write_table(path: Path, table: str, rows: Rows) -> None:
     pq.write_table(_arrow(table, rows), path)
 
 
+def backdate(path: Path, years: int = 1) -> None:
+    """Make a file look as old as a copy that kept its times."""
+    modified = path.stat().st_mtime - years * 365 * 86_400
+    os.utime(path, (modified, modified))
+
+
 def write_dataset(folder: Path, **tables: Rows) -> str:
     """Write a dataset in which the tables that aren't given are empty."""
     for table in TABLES:

@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timezone
+from itertools import takewhile
 from pathlib import Path
 from typing import Any
 
@@ -80,6 +81,24 @@ def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def stage_inputs(spark: SparkSession) -> Iterator[list[int]]:
+    """Gives a list that, after the block, holds the rows each of its stages read from files."""
+    context, counts = spark.sparkContext._jsc.sc(), []
+
+    def stages_newest_first() -> Iterator[Any]:
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+        while stages.hasNext():
+            yield stages.next()
+
+    last = next((stage.stageId() for stage in stages_newest_first()), -1)
+    yield counts
+    since = takewhile(lambda stage: stage.stageId() > last, stages_newest_first())
+    counts.extend(stage.inputRecords() for stage in since)
+
+
 def _plain(value: Any) -> Any:
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(timezone.utc).replace(tzinfo=None)

@@ -25,11 +25,14 @@ SQL = {
 }
 SKEW_AWARE = [
     "abnormal_labs",
+    "combined_savings",
     "comorbidity_pairs",
     "concept_mapping",
     "condition_categories_icd10",
     "drug_condition_lift",
     "fhir_report_results",
+    "index_admissions_by_condition",
+    "omop_characterization",
     "omop_integrity_audit",
     "peer_group_err",
     "projected_savings",
@@ -40,6 +43,7 @@ SKEW_AWARE = [
     "unmapped_codes",
 ]
 DEFINED_WHEN_EMPTY = [
+    "annual_penalty_run",
     "comorbidity_sets",
     "fhir_ndjson_load",
     "fhir_to_penalty",

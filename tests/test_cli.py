@@ -24,8 +24,17 @@ def test_sql_sees_the_omop_relations(spark, small_dataset, capsys):
         "flatten in out",
         "load-export in out",
         "deploy-omop in out --database omop",
-        "refresh-omop in out --loads 4",
+        "refresh-omop in out --loads 4 --stop-on-collision",
         "savings in out --chart-target web --rate-steps 3 --revenue-steps 2 --dry-run",
+        "eras in out --gap-days 60 --database omop",
+        "characterize in out",
+        "surfaces in out penalties",
+        'annual-penalties in out --year 2024 --national-rates {"2024":{"HF":0.2}}',
+        "icd10-penalties in out --crosswalk codes",
+        "peer-penalties in out --borders 12 24.5",
+        'plan-savings in out --plans {"1":[3,7]}',
+        "score-feed in out models --as-of 2025-06-01",
+        "projected-alerts in out models --threshold 1.1",
         "feed-penalty in out --revenue 5e7",
         'hospital-reports in out --national-rates {"HF":0.2} --costs {"HF":1}',
         "deploy-models in out --as-of 2025-06-01 --mortality-as-of 2024-06-01",

@@ -7,11 +7,12 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import coded, frame, link, message, resource, write_dataset
+from tests.builders import backdate, coded, frame, link, message, resource, write_dataset
 from tests.helpers import assert_same_rows, column_by, keyed, rows_of
 from wardlens.jobs import fhir as jobs
 from wardlens.operators import fhir, omop
 from wardlens.operators.quality import DuplicateKeyError
+from wardlens.queries import fhir as queries
 from wardlens.sources.store import Store
 
 
@@ -76,6 +77,54 @@ def test_unusual_numbers_and_wide_or_deep_payloads_are_read(spark):
     assert values == {number: float(number) for number in [*numbers, "2.5", "3.5"]}
 
 
+def test_payloads_beyond_the_limits_of_sparks_parser_keep_their_fields(spark):
+    def report(name, extra):
+        fields = resource("DiagnosticReport", name, code=coded("é"), result=[link("o")])
+        return f'{{"form": {extra}, "status": 1, "status": "final", {json.dumps(fields)[1:]}'
+
+    extras = {
+        "long text": '"' + "x" * 21_000_000 + '"',
+        "deep": "[" * 1001 + "]" * 1001,
+        "deeper": '{"a]": [' * 30_000 + "]}" * 30_000,
+        "long number": "9" * 5000,
+    }
+    broken = [report("bad", "[" * 1001 + inner + "]" * 1001) for inner in ("1,", "NaN", "]", "}{")]
+    parsed = fhir.parse(feed(spark, *map(report, extras, extras.values()), *broken)).drop("payload")
+    columns = ["resource_id", "reason", "code", "status", "result"]
+    found = [[row[name] for name in columns] for row in rows_of(parsed)]
+    assert found[:4] == [[name, None, "é", "final", ["Patient/o"]] for name in extras]
+    assert [row[1] for row in found[4:]] == ["malformed"] * 4
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
+@pytest.mark.parametrize("sent", [{"a": 1}, ["a"], '{"a":1}'], ids=["object", "list", "text"])
+def test_an_object_or_list_in_place_of_text_is_null(spark, sent):
+    messages = feed(
+        spark,
+        resource(
+            "Patient",
+            "p",
+            gender=sent,
+            address=[{"city": sent, "state": "ZH", "postalCode": sent}],
+            extension=[{"url": "https://terms.example/race", "valueString": sent}],
+        ),
+        resource(
+            "Observation",
+            "o",
+            status=sent,
+            code=coded(sent),
+            subject={"reference": sent},
+            valueQuantity={"value": 1, "unit": sent},
+        ),
+    )
+    resources, text = fhir.current_resources(messages), sent if isinstance(sent, str) else None
+    (patient,) = rows_of(fhir.patient_table(resources))
+    observation = keyed(resources, "resource_id")["o"]
+    assert [patient[name] for name in ("gender", "city", "postal_code", "race")] == [text] * 4
+    assert [observation[name] for name in ("status", "code", "patient_id", "unit")] == [text] * 4
+    assert (patient["state"], observation["value"]) == ("ZH", 1)
+
+
 def test_a_misshapen_field_spoils_no_other(spark):
     odd = resource(
         "Observation",
@@ -170,12 +219,26 @@ def test_an_export_is_loaded_once_and_new_files_are_added(spark, tmp_path):
 
     assert load() == load() == {"Condition": (3, 2), "malformed": (1, 0)}
     (sender / "b.ndjson").write_text(line)
+    backdate(sender / "b.ndjson")
     assert load()["Condition"] == (4, 2)
     (rejected,) = rows_of(Store(spark, target).read(jobs.REJECTED_LINES))
     assert rejected["payload"] == line[:20]
     assert rejected["source_file"].endswith("sender=north/a.ndjson")
 
 
+def test_a_byte_order_mark_has_the_same_effect_on_any_line(spark, tmp_path):
+    marked = "\ufeff" + json.dumps(resource("Patient", "p"))
+    sender = tmp_path / "export" / "sender=north"
+    sender.mkdir(parents=True)
+    (sender / "joined.ndjson").write_text(f"{marked}\n{marked}\n", encoding="utf-8")
+    loaded = jobs.load_export(spark, str(sender.parent), str(tmp_path / "loaded"))
+    assert column_by(loaded, "outcome", "line_count") == {"Patient": 2}
+
+    dataset = write_dataset(tmp_path / "in", fhir_messages=[message(n, marked) for n in range(2)])
+    exported = queries.fhir_ndjson_load(spark, dataset)
+    assert column_by(exported, "outcome", "line_count") == {"malformed": 2}
+
+
 def test_ids_that_share_a_key_are_reported(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(omop, "surrogate_key", lambda text: F.length(text).cast("bigint"))
     messages = [

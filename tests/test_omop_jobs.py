@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, coded, frame, link, message, resource, write_dataset
+from tests.builders import coded, frame, link, message, resource, write_dataset
 from tests.helpers import assert_same_rows, column_by, keyed, rows_of
 from wardlens.functions.keys import surrogate_key
 from wardlens.jobs import deployment
@@ -13,7 +13,6 @@ from wardlens.jobs import omop as jobs
 from wardlens.operators import fhir, omop, patients
 from wardlens.operators.quality import DuplicateKeyError
 from wardlens.operators.vocabulary import ConceptMap
-from wardlens.sources.datasets import read_tables
 from wardlens.sources.store import Store
 
 
@@ -26,7 +25,7 @@ def test_a_deployment_is_replaced_whole_or_not_at_all(spark, tmp_path, monkeypat
     def deploy(*payloads):
         messages = [message(*each) for each in enumerate(payloads)]
         dataset = write_dataset(tmp_path / f"in{len(payloads)}", fhir_messages=messages)
-        sizes = deployment.deploy_omop(spark, dataset, tmp_path / "out", "deployed")
+        sizes = deployment.deploy_omop(spark, dataset, tmp_path / "out", "deployed", True)
         return keyed(sizes, "relation")
 
     def persons():
@@ -70,7 +69,8 @@ def test_a_refresh_moves_shrinks_and_withdraws_rows(spark, tmp_path):
     first = write_dataset(tmp_path / "first", fhir_messages=messages[: len(early)])
     both, target = write_dataset(tmp_path / "both", fhir_messages=messages), tmp_path / "out"
 
-    before = column_by(deployment.deploy_omop(spark, first, target), "relation", "row_count")
+    sizes = deployment.deploy_omop(spark, first, target, "refreshed")
+    before = column_by(sizes, "relation", "row_count")
     assert (before["omop_death"], before["omop_observation_period"]) == (1, 2)
     after = keyed(deployment.refresh_omop(spark, both, target), "relation", "resource_id")
     assert after.keys() == {
@@ -86,10 +86,51 @@ def test_a_refresh_moves_shrinks_and_withdraws_rows(spark, tmp_path):
     store = Store(spark, target)
     assert len(store.progress[deployment.APPLIED_LOADS]) == 2
     assert store.read("fhir_quarantine").count() == 1
-    feed, concept_map = read_tables(spark, both, "fhir_messages", "concept_map")
-    assert not deployment.apply_load(store, feed, ConceptMap(concept_map), at(1))
     deployment.refresh_omop(spark, both, target)
     assert Store(spark, target).next_commit == store.next_commit
+    for name in omop.RELATIONS:
+        assert_same_rows(spark.newSession().table(f"refreshed.{name}"), store.read(name))
+
+    store.compact(max_folders=1)
+    store.commit()
+    deployment.refresh_omop(spark, both, target)
+    (folder,) = store.folders("omop_person")
+    listed = spark.newSession().table("refreshed.omop_person").inputFiles()
+    assert all(folder.split("/")[-1] in name for name in listed)
+
+
+def test_a_refresh_takes_messages_stamped_before_or_at_the_last_loads_end(spark, tmp_path):
+    days = [1, 10, 5, 10, 11]
+    messages = [message(9 - n, resource("Patient", f"p{n}"), day) for n, day in enumerate(days)]
+    first = write_dataset(tmp_path / "first", fhir_messages=messages[:2])
+    deployment.deploy_omop(spark, first, tmp_path / "out")
+    every = write_dataset(tmp_path / "every", fhir_messages=messages)
+    refreshed = deployment.refresh_omop(spark, every, tmp_path / "out")
+    assert sorted(keyed(refreshed, "resource_id")) == [f"p{n}" for n in range(5)]
+    assert Store(spark, tmp_path / "out").history("patient").count() == 5
+
+
+def test_deploy_and_refresh_report_collisions_and_go_on(spark, tmp_path, monkeypatch):
+    def run(job, names, **options):
+        messages = [message(n, resource("Patient", name)) for n, name in enumerate(names)]
+        dataset = write_dataset(tmp_path / "in", fhir_messages=messages)
+        job(spark, dataset, tmp_path / "out", **options)
+
+    def stored():
+        store = Store(spark, tmp_path / "out")
+        collisions = keyed(store.read("key_collisions"), "first_id", "last_id")
+        return store.read("omop_person").count(), sorted(collisions)
+
+    monkeypatch.setattr(omop, "surrogate_key", lambda text: F.length(text).cast("bigint"))
+    names = ["a", "b", "cc", "dd", "eee"]
+    with pytest.warns(UserWarning, match="omop_person 'a' and 'b'"):
+        run(deployment.deploy_omop, names[:3])
+    with pytest.raises(DuplicateKeyError):
+        run(deployment.refresh_omop, names, stop_on_collision=True)
+    assert stored() == (3, [("a", "b")])
+    with pytest.warns(UserWarning, match="'cc' and 'dd'"):
+        run(deployment.refresh_omop, names)
+    assert stored() == (5, [("a", "b"), ("cc", "dd")])
 
 
 def test_merging_patients_again_changes_nothing(spark, tmp_path):
@@ -140,7 +181,7 @@ def test_new_persons_whose_keys_collide_draw_again(spark, monkeypatch):
 
 
 def test_an_exposure_lasts_for_its_supply(spark):
-    supplies = {"10 d": 10, "2 weeks": 14, "-1 d": 30, "1e30 d": 30, "5 tablets": 30}
+    supplies = {"10 d": 10, "2 wk": 14, "4000 d": 4000, "-1 d": 30, "1e30 d": 30, "5 tablets": 30}
     requests = []
     for supply in supplies:
         value, unit = supply.split()

@@ -1,6 +1,7 @@
 """The skew-safe building blocks against brute force, and the shape of the plans they give."""
 
 import random
+import re
 from collections import Counter
 from itertools import combinations, product
 from pathlib import Path
@@ -9,14 +10,17 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import SKEW_SETTINGS, assert_same_rows, keyed, rows_of, settings
+from tests.builders import visit, write_dataset
+from tests.helpers import SKEW_SETTINGS, assert_same_rows, keyed, rows_of, settings, stage_inputs
 from wardlens.plans import groups, itemsets
 from wardlens.plans.cooccurrence import BLOCK_CODES, cooccurrence
+from wardlens.plans.frames import side_by_side
 from wardlens.plans.groups import hot_keys, max_before, min_before, per_group, sum_before
-from wardlens.plans.lookups import BROADCAST_BYTES_SETTING, Lookup, fits_broadcast
-from wardlens.plans.scratch import scratch_folder, shared_folder
-from wardlens.queries import omop, penalties, readmissions
+from wardlens.plans.lookups import BROADCAST_BYTES_SETTING, KeySet, Lookup, fits_broadcast
+from wardlens.plans.scratch import checkpoint, scratch_folder, scratch_scope, shared_folder
+from wardlens.queries import fhir, models, omop, penalties, readmissions
 from wardlens.sources.files import Location
+from wardlens.sources.store import Store
 
 
 @pytest.fixture(scope="module")
@@ -125,13 +129,8 @@ def test_cooccurrence_with_an_owner_of_many_blocks(spark, group_rows):
     assert {cell: row["owners"] for cell, row in cells.items()} == expected
 
 
-@pytest.mark.parametrize(
-    ("tree_items", "changed"),
-    [(10**6, {}), (0, {}), (0, SKEW_SETTINGS)],
-    ids=["trees", "by size", "by size, salted"],
-)
-def test_frequent_itemsets_in_memory_and_size_by_size(spark, monkeypatch, tree_items, changed):
-    monkeypatch.setattr(itemsets, "MAX_TREE_ITEMS", tree_items)
+@pytest.mark.parametrize("changed", [{}, SKEW_SETTINGS], ids=["broadcast", "salted"])
+def test_frequent_itemsets_against_counting_every_subset(spark, changed):
     rng, codes = random.Random(2), ["", "10", "9", "a", "é", "\uffff", "😀"]
     baskets = [codes, *(rng.sample(codes, rng.randrange(6)) for _ in range(150))]
     subsets = Counter(
@@ -152,12 +151,47 @@ def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     assert Path(first).name in Location(spark, shared_folder(spark)).names()
 
 
-def test_flags_take_one_scan_and_one_shuffle_of_the_visits(spark, small_dataset, capsys):
+def test_a_scope_removes_what_its_threads_made_and_nothing_else(spark, tmp_path):
+    def checkpoints():
+        return set(Location(spark, spark.sparkContext.getCheckpointDir()).names())
+
+    kept, before = scratch_folder(spark), checkpoints()
+    with pytest.raises(ZeroDivisionError), scratch_scope():
+        folder, rows = side_by_side(
+            spark, lambda: scratch_folder(spark), lambda: checkpoint(spark.range(3))
+        )
+        assert Location(spark, folder).exists() and checkpoints() - before
+        rows.count() / 0
+    assert not Location(spark, folder).exists() and not checkpoints() - before
+    assert Location(spark, kept).exists()
+    with pytest.raises(PermissionError):
+        Location(spark, tmp_path).remove_temporary()
+
+
+def test_once_hot_keys_are_known_flags_take_one_scan_and_shuffle(spark, small_dataset, capsys):
     plan = plan_of(readmissions.readmission_flags_all_cause(spark, small_dataset), capsys)
     assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Join")) == (1, 1, 0)
     assert "visit_source_value" not in plan
 
 
+@pytest.mark.parametrize(("group_rows", "scans"), [("100000", 2), ("100", 3)], ids=["even", "hot"])
+def test_how_often_the_features_read_the_visits(spark, tmp_path, group_rows, scans):
+    visits = [visit(n, n % 200 if n % 3 else -1, n, n + 1) for n in range(997)]
+    dataset = write_dataset(tmp_path, visit_occurrence=visits)
+    with settings(spark, {groups.GROUP_ROWS_SETTING: group_rows}), stage_inputs(spark) as counts:
+        assert len(rows_of(models.readmission_features(spark, dataset))) == len(visits)
+    assert counts.count(len(visits)) == scans
+
+
+@pytest.mark.parametrize("wanted", [[], [3, 70_000], range(500, 800)], ids=["none", "few", "many"])
+def test_a_key_set_reads_little_of_a_sorted_table(spark, tmp_path, wanted):
+    stored = Store(spark, tmp_path).replace("t", spark.range(200_000), sorted_by=["id"])
+    keys = KeySet(spark.createDataFrame(pa.table({"id": pa.array(wanted, pa.int64())})), ["id"])
+    with stage_inputs(spark) as counts:
+        assert sorted(keyed(keys.rows_in(stored), "id")) == list(wanted)
+    assert sum(counts) <= 5_000
+
+
 def test_category_codes_are_filtered_in_the_scan(spark, small_dataset, capsys):
     plan = plan_of(readmissions.condition_categories(spark, small_dataset), capsys)
     assert "PushedFilters: [In(condition_source_value" in plan
@@ -169,5 +203,15 @@ def test_the_surface_reads_each_table_once_and_joins_no_grid(spark, small_datase
     assert not any(node in plan for node in ("Cartesian", "NestedLoop", "Python"))
 
 
-def test_a_payload_is_parsed_once(spark, small_dataset, capsys):
-    assert plan_of(omop.omop_visit_occurrence(spark, small_dataset), capsys).count("parseJson") == 1
+def test_a_payload_is_parsed_once_unless_it_is_refused(spark, small_dataset, capsys):
+    plan = plan_of(omop.omop_visit_occurrence(spark, small_dataset), capsys)
+    second_try, _ = (line for line in plan.splitlines() if "parseJson" in line)
+    assert plan.count("parseJson") == 2
+    assert "coalesce(document" in second_try
+    assert re.search(r"ArrowEvalPython \[abridge\(CASE WHEN \(isnull\(document", plan)
+
+
+def test_versions_are_chosen_without_their_payloads(spark, small_dataset, capsys):
+    plan = plan_of(fhir.fhir_flatten(spark, small_dataset), capsys)
+    aggregates = [line for line in plan.splitlines() if "Aggregate" in line]
+    assert aggregates and not any("raw_json" in line for line in aggregates)

@@ -89,6 +89,19 @@ def test_changes_supersede_withdraw_and_restore_rows_also_across_compaction(spar
     assert change([1], ["gone"], [True]) == {2: "back", 4: "z"}
 
 
+def test_many_small_changes_never_rewrite_a_large_table(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    store.add("t", spark.range(200_000).selectExpr("id", "0L AS value"), ["id"])
+    (base,) = store.folders("t")
+    for number in range(70):
+        change = {"id": [number % 50], "value": [number], WITHDRAWN: [number == 30]}
+        store.add("t", labels(spark, **change), ["id"])
+        store.compact(max_folders=16)
+    assert store.folders("t")[0] == base and len(store.folders("t")) <= 16
+    expected = {number % 50: number for number in range(70) if number != 30}
+    assert column_by(store.read("t").where("id < 50"), "id", "value") == expected
+
+
 def test_the_later_of_two_changes_in_one_commit_wins(spark, tmp_path):
     store = Store(spark, tmp_path)
     for value in "bca":

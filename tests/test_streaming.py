@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.builders import (
     HF_CODE,
+    backdate,
     coded,
     diagnosis,
     frame,
@@ -17,13 +18,14 @@ from tests.builders import (
     write_dataset,
     write_table,
 )
-from tests.helpers import assert_same_rows, column_by, keyed, rows_of
+from tests.helpers import assert_same_rows, column_by, keyed, rows_of, stage_inputs
 from wardlens.jobs import streams as jobs
 from wardlens.jobs.fhir import flatten_messages
 from wardlens.jobs.models import readmission_scores, train_readmission_model
 from wardlens.operators.stays import VISIT_COLUMNS, readmission_flags_all_cause
 from wardlens.program import HRRP
 from wardlens.sources.datasets import read_table
+from wardlens.sources.files import Location
 from wardlens.sources.flat_tables import read_versions
 from wardlens.sources.store import Store
 from wardlens.sources.streams import write_batches
@@ -32,7 +34,7 @@ from wardlens.streaming.timelines import TimelineUpdate
 
 
 class Feed:
-    """A landing folder whose job is started anew for every delivery."""
+    """A landing folder whose job is started anew for every delivery, each older than the last."""
 
     def __init__(self, spark, folder, table, job, *places):
         self.landing, self.target = folder / "landing", str(folder / "target")
@@ -42,7 +44,9 @@ class Feed:
 
     def deliver(self, *rows):
         self.deliveries += 1
-        write_table(self.landing / f"{self.deliveries}.parquet", self.table, list(rows))
+        path = self.landing / f"{self.deliveries}.parquet"
+        write_table(path, self.table, list(rows))
+        backdate(path, years=self.deliveries - 1)
         return self.resume()
 
 
@@ -129,13 +133,28 @@ def test_a_batch_loads_only_the_past_that_it_can_affect(spark, tmp_path):
     feed = Feed(spark, tmp_path, "visit_occurrence", jobs.track_readmissions)
     feed.deliver(*history)
     arriving = visit(6, 1, 800, 801)
-    batch = frame(spark, "visit_occurrence", [arriving]).select(*VISIT_COLUMNS, "visit_concept_id")
+    with_an_old_one = frame(spark, "visit_occurrence", [arriving, visit(7, 3, -900, -899)])
+    batch = with_an_old_one.select(*VISIT_COLUMNS, "visit_concept_id")
     store, key = Store(spark, feed.target), "visit_occurrence_id"
     update = TimelineUpdate(batch, store, visit_feed.INDEX_ADMISSIONS, [key], HRRP)
-    assert sorted(keyed(update.visits, key)) == [2, 3, 4, 6]
+    assert sorted(keyed(update.visits, key)) == [2, 3, 4, 6, 7]
     assert column_by(feed.deliver(arriving), key, "readmitted_30d") == {1: 0, 2: 0, 4: 1, 5: 0}
 
 
+def test_a_small_batch_reads_little_of_a_long_history_and_leaves_no_scratch(spark, tmp_path):
+    def scratch():
+        return set(Location(spark, spark.sparkContext.getCheckpointDir()).names())
+
+    feed = Feed(spark, tmp_path, "visit_occurrence", jobs.track_readmissions)
+    feed.deliver(*(visit(n, n, 0, 1) for n in range(150_000)))
+    before = scratch()
+    with stage_inputs(spark) as counts:
+        result = feed.deliver(visit(-1, 70_000, 9, 10))
+    assert sum(counts) < 50_000
+    assert not scratch() - before
+    assert list(keyed(result.where("readmitted_30d = 1"), "person_id")) == [70_000]
+
+
 def test_odd_visits_that_arrive_roughly_in_order_give_the_batch_flags(spark, tmp_path):
     rng, visits = random.Random(6), []
     for number in range(400):
