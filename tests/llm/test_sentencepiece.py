@@ -64,7 +64,7 @@ def assert_as_library(content, model, texts):
     assert PieceCoder(model).encode(pa.array(texts)).to_lists().to_pylist() == expected
 
     words = model.split_words(pa.array(texts))
-    pre_tokens, bounds = model.pre_tokens(as_strings(words.distinct))
+    pre_tokens, bounds = piece_coding.pre_tokens(model, as_strings(words.distinct))
     per_word = Ragged(token_counts.terminal_counts(model, pre_tokens), bounds).sums()
     counts = Ragged(per_word[words.texts.values], words.texts.bounds).sums()
     assert counts.tolist() == [len(ids) for ids in expected]
@@ -78,6 +78,12 @@ def test_strings_of_random_pieces_get_the_librarys_ids(content, model, library):
     assert_as_library(content, model, [*texts, *spaces, "▁ a▁b", *ODD_TEXTS[1:]])
 
 
+def test_unbroken_runs_of_any_length(content, model):
+    genes = "".join(random.Random(5).choices("acgt", k=3000))
+    runs = ["x" * 1_000_001, "ha" * 9001 + "t", " " * 5003 + "a", "=" * 20_001, "abc" * 7000, genes]
+    assert_as_library(content, model, runs)
+
+
 @pytest.mark.parametrize("byte_fallback", [False, True])
 @pytest.mark.parametrize("seed", range(3))
 def test_a_unigram_model_with_many_ties_gets_the_librarys_ids(seed, byte_fallback):
@@ -108,7 +114,7 @@ def test_any_ids_decode_as_in_the_library(model, library):
 
 
 def test_a_shared_prefix_is_scored_once(model):
-    pre_tokens, _ = model.pre_tokens([" inter", " intern", " internal", " interest"])
+    pre_tokens, _ = model.cut_words([" inter", " intern", " internal", " interest"])
     with patch.object(model, "advance", wraps=model.advance) as advance:
         assert token_counts.terminal_counts(model, pre_tokens).tolist() == [1, 1, 1, 1]
     nodes = sum(len(call.args[0]) for call in advance.call_args_list)

@@ -7,7 +7,7 @@ No row is shuffled.
 """
 
 import re
-from functools import cached_property
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,8 @@ from wardlens.llm.tasks import CHUNK_BYTES, Batches, map_batches, map_texts, run
 from wardlens.llm.words import WordCache, as_strings
 
 _MATRIX_CHARACTERS = 2**16
+# An unbroken run is searched in windows, and cut about a margin before the end of each.
+_WINDOW, _MARGIN = 256, 48
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -95,7 +97,7 @@ class PieceCoder:
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         model = self.model
-        parts, word_bounds = model.pre_tokens(words)
+        parts, word_bounds = pre_tokens(model, words)
         codes, lengths = parts.values, parts.sizes
         ending = np.full(len(codes), NO_PIECE, np.int32)
         for length in np.unique(lengths):
@@ -112,6 +114,15 @@ class PieceCoder:
         return as_strings(Ragged(ids, bounds_of(tokens)[parts.bounds[word_bounds]]).to_binary())
 
 
+def pre_tokens(model: PieceModel, words: list[str]) -> tuple[Ragged, np.ndarray]:
+    """Short parts of words that are encoded independently, and each word's bounds among them."""
+    parts, word_bounds = model.cut_words(words)
+    long_ones = np.flatnonzero(parts.sizes > 2 * _WINDOW) if model.merges else []
+    cuts = [parts.bounds[part] + _borders_within(model, parts[part]) for part in long_ones]
+    bounds = np.sort(np.concatenate([parts.bounds, *cuts]))
+    return Ragged(parts.values, bounds), np.searchsorted(bounds, parts.bounds[word_bounds])
+
+
 def viterbi(model: PieceModel, codes: np.ndarray) -> np.ndarray:
     """For words in the rows of a matrix, the piece of the best path that ends at each character."""
     count, length = codes.shape
@@ -147,6 +158,31 @@ def _lattice(model: PieceModel, codes: np.ndarray) -> np.ndarray:
     return lattice
 
 
+def _borders_within(model: PieceModel, codes: np.ndarray) -> np.ndarray:
+    """Some borders of the BPE encoding of a long run, such as a million times one letter.
+
+    Each window proposes one, and equal windows are searched once. The proposals are right if BPE
+    keeps the pieces on both sides of each apart; otherwise the run stays whole.
+    """
+
+    @cache
+    def search(window: bytes) -> tuple[np.ndarray, np.ndarray]:
+        ending = viterbi(model, np.frombuffer(window, codes.dtype)[None])[0]
+        return ending[ending != NO_PIECE], np.flatnonzero(ending != NO_PIECE) + 1
+
+    starts, firsts, lasts = [0], [], []
+    while True:
+        pieces, ends = search(codes[starts[-1] : starts[-1] + _WINDOW].tobytes())
+        firsts.append(pieces[0])
+        if starts[-1] + _WINDOW >= len(codes):
+            break
+        last = np.searchsorted(ends, _WINDOW - _MARGIN)
+        lasts.append(pieces[last])
+        starts.append(starts[-1] + ends[last])
+    proven = model.merges.keeps_apart(np.array(lasts), np.array(firsts[1:])).all()
+    return np.array(starts[1:] if proven else [], np.int64)
+
+
 def _text_of(content: bytes) -> str:
     try:
         return content.decode()

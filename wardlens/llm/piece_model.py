@@ -37,7 +37,10 @@ _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 
 
 class PieceModel:
-    """A unigram or BPE model without user-defined pieces. Its size follows the vocabulary's."""
+    """A unigram or BPE model without user-defined pieces; only the latter has ``merges``.
+
+    Its size follows that of the vocabulary alone, so it can be broadcast.
+    """
 
     def __init__(self, content: bytes) -> None:
         self._library = library = SentencePieceProcessor(model_proto=content)
@@ -60,8 +63,8 @@ class PieceModel:
             [ord(a) << CODE_POINT_BITS | ord(b) for name in pieces for a, b in zip(name, name[1:])]
         ).astype(np.int64)
         self._characters = np.array(sorted(ord(name) for name in pieces if len(name) == 1))
-        self._merges = _Merges(pieces, -self._scores) if model_type == _BPE else None
-        self._index_prefixes(self._merges.reachable if self._merges else pieces)
+        self.merges = _Merges(pieces, -self._scores) if model_type == _BPE else None
+        self._index_prefixes(self.merges.reachable if self.merges else pieces)
 
         self.surfaces = pa.array(map(self._surface, ids, kinds, names), pa.large_binary())
         self.is_control = np.array(kinds) == _CONTROL
@@ -78,7 +81,7 @@ class PieceModel:
         normal = pa.array(map(self._library.normalize, as_strings(texts)), pa.large_string())
         return split_before_spaces(pc.replace_substring(normal, _SPACE_MARK, " "))
 
-    def pre_tokens(self, words: list[str]) -> tuple[Ragged, np.ndarray]:
+    def cut_words(self, words: list[str]) -> tuple[Ragged, np.ndarray]:
         """Cut words between characters that no piece joins, which changes no encoding.
 
         Gives the code points of the parts, and the bounds of each word among the parts.
@@ -127,9 +130,9 @@ class PieceModel:
         the longest piece.
         """
         totals = scores + self._scores[pieces]
-        if self._merges:
+        if self.merges:
             pairs = np.nonzero((pieces != NO_PIECE) & (previous != NO_PIECE))
-            allowed = self._merges.keeps_apart(previous[pairs], pieces[pairs])
+            allowed = self.merges.keeps_apart(previous[pairs], pieces[pairs])
             totals[pairs] = np.where(allowed, totals[pairs], -np.inf)
         rows, best = np.arange(len(totals)), totals.argmax(axis=1)
         return best, pieces[rows, best], totals[rows, best]

@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.llm import piece_coding
 from wardlens.llm.columns import documents
 from wardlens.llm.piece_model import CODE_POINT_BITS, EMPTY_KEY, NO_PIECE, PieceModel
 from wardlens.llm.ragged import Ragged
@@ -32,8 +33,8 @@ def count_tokens(docs: DataFrame, model: PieceModel, labels: tuple[str, ...] = (
 
     def count(chunk: pa.RecordBatch) -> dict:
         words = shared.value.split_words(chunk["text"])
-        pre_tokens, word_bounds = shared.value.pre_tokens(as_strings(words.distinct))
-        per_word = Ragged(terminal_counts(shared.value, pre_tokens), word_bounds).sums()
+        parts, word_bounds = piece_coding.pre_tokens(shared.value, as_strings(words.distinct))
+        per_word = Ragged(terminal_counts(shared.value, parts), word_bounds).sums()
         return {
             **{name: chunk[name] for name in ("doc_id", *labels)},
             "n_tokens": Ragged(per_word[words.texts.values], words.texts.bounds).sums(),
