@@ -1,5 +1,6 @@
 """Token ids of whole documents, from a vocabulary file of the ``tokenizers`` library."""
 
+import os
 from collections.abc import Iterator
 from functools import cached_property
 from itertools import batched
@@ -17,6 +18,7 @@ ID_TYPE = np.dtype("<u4")
 
 # Made up to show whether white space, or the word beside it, changes how a word is encoded.
 _PROBE = " The  end of the\tline.\n\nIt 's 1 000 ,\r\n\x0bNew York \u0301é 字 \x0c"
+_MARK = "~"
 
 
 class Encoder:
@@ -52,6 +54,8 @@ class Encoder:
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         definition, _, literal_specials = self._arguments
+        # A task has one core, on which the library's own threads would only wait for each other.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -65,7 +69,21 @@ class Encoder:
 
     @cached_property
     def _cache(self) -> WordCache:
-        return WordCache(self._encode_each)
+        return WordCache(self._encode_words)
+
+    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+        """Encode many words as one line, at half the cost, and cut its ids at a mark between."""
+        mark = np.frombuffer(next(self._encode_each([_MARK])), ID_TYPE)
+        for some in batched(words, 64):
+            line = np.frombuffer(next(self._encode_each([f" {_MARK} ".join(some)])), ID_TYPE)
+            cuts = np.flatnonzero(np.isin(line, mark))
+            if len(mark) == 1 and len(cuts) == len(some) - 1:
+                bounds = np.append(cuts, len(line)) - np.arange(len(some))
+                each = Ragged(np.delete(line, cuts), np.append(0, bounds))
+                yield from as_strings(each.to_binary())
+            else:
+                # A word holds the mark itself.
+                yield from self._encode_each(some)
 
     def _encode_each(self, texts: list[str]) -> Iterator[bytes]:
         for some in batched(texts, 256):
