@@ -64,7 +64,8 @@ def deploy_omop(
     store.progress[_DATABASE] = database or store.progress.get(_DATABASE)
     sizes, _ = side_by_side(
         spark,
-        lambda: quality.linkage(relations),
+        # These are nine rows.
+        lambda: spark.createDataFrame(quality.linkage(relations).toArrow()),
         lambda: _commit(store, quality.key_uses(relations), stop_on_collision),
     )
     _announce(store, relations)

@@ -7,7 +7,7 @@ without that parser's limits.
 """
 
 import operator
-from functools import reduce
+from functools import cache, reduce
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -224,6 +224,7 @@ def _text(variant: str) -> str:
     return f"CASE WHEN {is_scalar} THEN try_cast({variant} AS STRING) END"
 
 
+@cache
 def _as_sent(resource_types: tuple[str, ...]) -> dict[str, Column]:
     """Each declared field, read from the document exactly once."""
     kind = F.col("resource_type")
@@ -243,6 +244,7 @@ def _as_sent(resource_types: tuple[str, ...]) -> dict[str, Column]:
     }
 
 
+@cache
 def _interpreted(resource_types: tuple[str, ...]) -> dict[str, Column]:
     """What the fields of ``_as_sent`` mean: ids for links, instants for text, and so on."""
     link, quantity = F.col("patient_id"), F.col("quantity.value")

@@ -145,7 +145,7 @@ def index_admissions(
     """The all-cause index admissions, or with ``diagnoses`` those of each category, unflagged."""
     ended = stay_rows(visits)
 
-    def judge(patients: Groups) -> DataFrame:
+    def wash_out(patients: Groups) -> DataFrame:
         before = max_before(F.struct(START, END))
         rows = patients.running(patients.rows_of(ended).distinct(), _STAY_ORDER, before=before)
         judged = rows.select(
@@ -156,7 +156,7 @@ def index_admissions(
         )
         return judged if diagnoses is None else with_onsets(patients, judged, diagnoses, program)
 
-    judged, (first, *others, _) = per_group(ended, PATIENT, judge), FLAG_COLUMNS
+    judged, (first, *others, _) = per_group(ended, PATIENT, wash_out), FLAG_COLUMNS
     if diagnoses is None:
         return judged.where("is_index").select(first, *others)
     return category_admissions(judged, program).select(first, "hrrp_category", *others)
