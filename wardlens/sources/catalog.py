@@ -5,7 +5,7 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.sources.store import Store
+from wardlens.sources.store import CHANGE_NUMBER, WITHDRAWN, Store
 
 _CATALOG_CHANGE = Lock()
 
@@ -46,11 +46,25 @@ def register_table(store: Store, name: str, database: str, description: str) ->
         if kind == "EXTERNAL":
             spark.sql(f"DROP TABLE {named}")
         if later:
-            spark.sql(f"CREATE OR REPLACE VIEW {named} COMMENT {comment} AS {store.as_sql(name)}")
+            query = _current_rows(store, name)
+            spark.sql(f"CREATE OR REPLACE VIEW {named} COMMENT {comment} AS {query}")
         else:
             spark.sql(f"DROP VIEW IF EXISTS {named}")
             spark.catalog.createTable(table, first, "parquet", schema, description)
 
 
+def _current_rows(store: Store, name: str) -> str:
+    """SQL for what ``Store.read`` gives of a table that was changed by key."""
+    first, *later = (f"parquet.`{folder.replace('`', '``')}`" for folder in store.folders(name))
+    columns, key = ", ".join(store.history(name).columns), ", ".join(store.key(name))
+    marked = (f"SELECT {columns}, {WITHDRAWN}, {CHANGE_NUMBER} FROM {files}" for files in later)
+    return f"""
+        WITH changes AS ({" UNION ALL ".join(marked)}), winners AS (
+            SELECT max_by(struct({columns}, {WITHDRAWN}), {CHANGE_NUMBER}) AS winner
+            FROM changes GROUP BY {key})
+        SELECT {columns} FROM (SELECT winner.* FROM winners) WHERE {WITHDRAWN} IS NOT TRUE
+        UNION ALL SELECT {columns} FROM {first} ANTI JOIN changes USING ({key})"""
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -10,9 +10,9 @@ from pyspark.sql.types import StructType
 
 from wardlens.functions.labels import translate
 from wardlens.operators.fhir import QUARANTINE_COLUMNS, RESOURCE_KEY, VERSION_ORDER
-from wardlens.plans.frames import latest
+from wardlens.plans.frames import latest, newest_versions
 from wardlens.sources.fhir_schema import RESOURCES
-from wardlens.sources.store import Layout, Store, newest_versions
+from wardlens.sources.store import Layout, Store
 
 QUARANTINE = "fhir_quarantine"
 MAIN_COLUMNS = [

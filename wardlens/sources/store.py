@@ -19,11 +19,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardlens.plans.frames import concurrently, latest, stack
+from wardlens.plans.frames import concurrently, latest, newest_versions
 from wardlens.sources.files import Location
 
 WITHDRAWN = "_withdrawn"
-_CHANGE_NUMBER = "_change_number"
+CHANGE_NUMBER = "_change_number"
 
 # A search for a few keys in a sorted file reads one page for each.
 _SMALL_PAGES = {"parquet.page.row.count.limit": "2000"}
@@ -80,6 +80,10 @@ class Store:
             raise LookupError(f"{self.root.uri} has no table {name}")
         return [f"{self.root.uri}/{folder}" for folder in self._tables[name].folders]
 
+    def key(self, name: str) -> Sequence[str]:
+        """The columns by which a table's later rows supersede its earlier ones."""
+        return self._tables[name].key
+
     def history(self, name: str) -> DataFrame:
         """Every row written to a table since it was last whole, superseded ones included."""
         folders, table = self.folders(name), self._tables[name]
@@ -96,23 +100,11 @@ class Store:
         if not (key and later):
             return self.history(name)
         changes = self._changes(name, later)
-        winners = latest(changes, key, [_CHANGE_NUMBER])
+        winners = latest(changes, key, [CHANGE_NUMBER])
         kept = winners.where(~F.col(WITHDRAWN).eqNullSafe(True)).select(*schema.names)
         original = self.spark.read.schema(schema).parquet(first)
         return kept.unionByName(original.join(changes, key, "anti"))
 
-    def as_sql(self, name: str) -> str:
-        """What ``read`` does for a table that was changed by key, for views to hold."""
-        first, *later = (f"parquet.`{each.replace('`', '``')}`" for each in self.folders(name))
-        columns, key = ", ".join(self.history(name).columns), ", ".join(self._tables[name].key)
-        marked = (f"SELECT {columns}, {WITHDRAWN}, {_CHANGE_NUMBER} FROM {each}" for each in later)
-        return f"""
-            WITH changes AS ({" UNION ALL ".join(marked)}), winners AS (
-                SELECT max_by(struct({columns}, {WITHDRAWN}), {_CHANGE_NUMBER}) AS winner
-                FROM changes GROUP BY {key})
-            SELECT {columns} FROM (SELECT winner.* FROM winners) WHERE {WITHDRAWN} IS NOT TRUE
-            UNION ALL SELECT {columns} FROM {first} ANTI JOIN changes USING ({key})"""
-
     def read_or_empty(self, name: str, like: DataFrame) -> DataFrame:
         """A table's rows, or no rows with the columns of ``like`` before its first write."""
         return self.read(name) if name in self else like.limit(0)
@@ -148,7 +140,7 @@ class Store:
         """
         withdrawn = F.col(WITHDRAWN).eqNullSafe(True) if WITHDRAWN in rows.columns else F.lit(False)
         if name in self:
-            marked = rows.withColumns({WITHDRAWN: withdrawn, _CHANGE_NUMBER: self._change_number()})
+            marked = rows.withColumns({WITHDRAWN: withdrawn, CHANGE_NUMBER: self._change_number()})
         else:
             marked = rows.where(~withdrawn).drop(WITHDRAWN)
         layout = Layout(rows.drop(WITHDRAWN).columns, key)
@@ -200,7 +192,7 @@ class Store:
 
     def _changes(self, name: str, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(self._tables[name].schema)
-        marked = schema.add(WITHDRAWN, "boolean").add(_CHANGE_NUMBER, "long")
+        marked = schema.add(WITHDRAWN, "boolean").add(CHANGE_NUMBER, "long")
         return self.spark.read.schema(marked).parquet(*folders)
 
     def _merge_recent(self, name: str) -> None:
@@ -238,18 +230,6 @@ class Store:
         self._tables[name] = _Table(schema, folders, "parquet", layout.key, layout.order, shown)
 
 
-def newest_versions(files: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Of rows read from Parquet, one per key: the greatest in ``order``.
-
-    It is chosen on those columns alone, and then found again by its place in its file.
-    """
-    place = {"_file": F.xxhash64("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
-    rows = files.withColumns(place)
-    winners = rows.groupBy(*key).agg(F.max(F.struct(*order, *place)).alias("_winner"))
-    places = winners.select(*key, *(f"_winner.{name}" for name in place))
-    return rows.join(places, [*key, *place], "semi").select(*files.columns)
-
-
 def publish(target: str, name: str, rows: DataFrame, **options: Any) -> DataFrame:
     """Replace a single table of the store at ``target``, commit, and return it as written."""
     store = Store(rows.sparkSession, target)
