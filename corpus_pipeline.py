@@ -2,8 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the dataset's folder, and works on
 all that the stage before it kept. The filters return their input's columns, whatever those are.
-Null texts count as empty, rows with null ids or sources are judged like any other, and an empty
-table passes through every stage; the operators' docstrings give the details.
+In every stage a null text counts as empty, a text of any length is read whole, other columns are
+ignored whatever their names, and an empty table gives an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,22 +13,38 @@ from wardlens.plans.scratch import scratch_folder
 
 
 def keep_well_graded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that a classifier fitted on the dataset's labels takes to be clean."""
+    """Keep the documents that a classifier fitted on the dataset's labels takes to be clean.
+
+    Each row is graded by its text alone, so repeated rows share their fate and ids may be null. A
+    row that is exactly as likely clean as not stays, and so do all rows if no grades differ.
+    """
     return quality_classifier.keep_graded(docs, queries.fit_grade_model(spark, sf_dir))
 
 
 def keep_rule_abiding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short and repetitive documents, and all those of hosts that mostly break the rules."""
+    """Drop short and repetitive documents, and all those of hosts that mostly break the rules.
+
+    Empty texts go. A row without a source has no host to answer for, repeated rows each count
+    towards theirs, ids may be null, and a figure exactly at a limit passes.
+    """
     return quality_rules.keep_passing(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of copies and near copies, keep the document with the least id, once."""
+    """Of each group of copies and near copies, keep the document with the least id.
+
+    Null ids come last, rows with one id are decided by a hash of their text, and of repeated rows
+    one stays. Texts without words form one group.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, radius=3)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of 4,096 tokens."""
+    """Give every piece of every document its place in a sequence of 4,096 tokens.
+
+    Every row is packed, also a repeated one or one with a null id. An empty text is its end id
+    alone, a longer one than fits is cut, and pieces of equal length are placed by their ids.
+    """
     return queries.place_pieces(docs)
 
 
