@@ -67,9 +67,9 @@ def test_the_frame_layout_and_that_every_damaged_byte_is_noticed():
 @pytest.mark.parametrize("literal_specials", [False, True])
 def test_the_encoder_gives_the_ids_of_whole_texts(name, literal_specials):
     rng = random.Random(3)
-    parts = [*"aAΣİ'sé1.!~́ͅ \n\t\x1c\x85\xa0字", "'ll", "<|endoftext|>", "ᄒ", "ᅡ"]
-    plain = [part for part in parts if part != "~"]
-    drawn = ("".join(rng.choices(plain if n < 900 else parts, k=12)) for n in range(1000))
+    parts = [*"aAΣİ'sé1.!\x01́ͅ \n\t\x1c\x85\xa0字", "'ll", "<|endoftext|>", "ᄒ", "ᅡ"]
+    plain = [part for part in parts if part != "\x01"]
+    drawn = ("".join(rng.choices(plain if n < 4000 else parts, k=12)) for n in range(4100))
     texts = [*ODD_TEXTS[1:], *drawn]
     tokenizer = Tokenizer.from_file(vocabulary_file(name))
     tokenizer.encode_special_tokens = literal_specials

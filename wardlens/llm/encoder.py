@@ -18,7 +18,8 @@ ID_TYPE = np.dtype("<u4")
 
 # Made up to show whether white space, or the word beside it, changes how a word is encoded.
 _PROBE = " The  end of the\tline.\n\nIt 's 1 000 ,\r\n\x0bNew York \u0301é 字 \x0c"
-_MARK = "~"
+# A character that texts rarely hold, and that byte-level vocabularies have as one token.
+_MARK = "\x01"
 
 
 class Encoder:
@@ -72,17 +73,17 @@ class Encoder:
         return WordCache(self._encode_words)
 
     def _encode_words(self, words: list[str]) -> Iterator[bytes]:
-        """Encode many words as one line, at half the cost, and cut its ids at a mark between."""
+        """Encode words in lines, at half the cost, and cut the ids at a mark after each word."""
         mark = np.frombuffer(next(self._encode_each([_MARK])), ID_TYPE)
-        for some in batched(words, 64):
-            line = np.frombuffer(next(self._encode_each([f" {_MARK} ".join(some)])), ID_TYPE)
-            cuts = np.flatnonzero(np.isin(line, mark))
-            if len(mark) == 1 and len(cuts) == len(some) - 1:
-                bounds = np.append(cuts, len(line)) - np.arange(len(some))
-                each = Ragged(np.delete(line, cuts), np.append(0, bounds))
-                yield from as_strings(each.to_binary())
+        for some in batched(words, 4096):
+            lines = [f" {_MARK} ".join([*line, ""]) for line in batched(some, 48)]
+            ids = np.frombuffer(b"".join(self._encode_each(lines)), ID_TYPE)
+            marks = np.flatnonzero(np.isin(ids, mark))
+            if len(mark) == 1 and len(marks) == len(some):
+                ends = marks - np.arange(len(marks))
+                yield from as_strings(Ragged(np.delete(ids, marks), np.append(0, ends)).to_binary())
             else:
-                # A word holds the mark itself.
+                # A word holds the mark itself, or the vocabulary lacks it.
                 yield from self._encode_each(some)
 
     def _encode_each(self, texts: list[str]) -> Iterator[bytes]:
