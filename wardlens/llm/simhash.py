@@ -65,8 +65,9 @@ def drop_near_duplicates(
     """
 
     def identity(text_hash: Column) -> Column:
-        no_id = F.col("doc_id").isNull().alias("no_id")
-        return F.struct(no_id, F.zeroifnull("doc_id").alias("doc_id"), text_hash.alias("text_hash"))
+        parts = F.struct(F.col("doc_id").isNull(), F.zeroifnull("doc_id"), text_hash)
+        # With one type on both sides, the join below reuses the window's shuffle of the texts.
+        return parts.cast("struct<no_id: boolean, doc_id: bigint, text_hash: bigint>")
 
     prints = checkpoint(fingerprints(docs, shingle_words))
     components = _least_of_component(prints, identity(F.col("text_hash")), radius, tree_nodes)
