@@ -2,7 +2,9 @@
 
 import random
 import re
+import textwrap
 from fractions import Fraction
+from itertools import groupby
 
 import pytest
 
@@ -23,6 +25,21 @@ def bigrams(text):
     return set(zip(words, words[1:]))
 
 
+def passages(text, in_any_template):
+    def is_likely(numbered):
+        own = bigrams(numbered[1])
+        return 3 * len(own & in_any_template) >= 2 * len(own)
+
+    yield "text", 0, text
+    paragraphs, sentences = re.split(r"\n[ \t\r]*\n", text), re.split(r"\n|[.!?] (?!\d)", text)
+    for scope, parts in (("paragraph", paragraphs), ("sentence", sentences)):
+        yield from ((scope, *numbered) for numbered in enumerate(parts) if len(parts) > 1)
+    for likely, run in groupby(enumerate(sentences), is_likely):
+        positions, parts = zip(*run)
+        if likely and sum(bool(bigrams(part)) for part in parts) > 1:
+            yield "run", positions[0], " ".join(parts)
+
+
 def test_pruning_loses_no_match(spark):
     rng, rows = random.Random(4), []
     for number, template in enumerate(rng.sample(TEMPLATES, 60) + TEMPLATES[:1]):
@@ -34,18 +51,37 @@ def test_pruning_loses_no_match(spark):
     rows += [doc(100 + cut, longest("MIT")[: -60 * cut]) for cut in range(1, 9)]
 
     wordings, expected = [bigrams(each.text) for each in TEMPLATES], []
+    names = [bigrams(each.name) for each in TEMPLATES]
     for row in rows:
-        for scope, pattern in zip(licenses.SCOPES, [None, r"\n[ \t\r]*\n", r"\n|[.!?] (?!\d)"]):
-            parts = re.split(pattern, row["text"]) if pattern else [row["text"]]
-            for position, own in enumerate(map(bigrams, parts)):
-                dice = max(Fraction(2 * len(own & w), len(own) + len(w)) for w in wordings)
-                if dice >= Fraction(4, 5) and (len(parts) > 1 or not pattern):
-                    expected.append((row["doc_id"], scope, position, float(dice)))
+        for scope, position, passage in passages(row["text"], set().union(*wordings)):
+            own = bigrams(passage)
+            named = [w for w, name in zip(wordings, names) if own & name or not name]
+            dice = max(Fraction(2 * len(own & w), len(own) + len(w)) for w in named)
+            if dice >= Fraction(4, 5):
+                expected.append((row["doc_id"], scope, position, float(dice)))
     matches = licenses.match_passages(corpus(spark, rows))
     found = tally(matches, "doc_id", "scope", "position", "dice")
     assert sorted(found.elements()) == sorted(expected)
     assert 20 < len({each[0] for each in expected}) < len(rows)
     assert any(each[3] == 0.8 for each in expected)
+    assert {each[1] for each in expected} == set(licenses.SCOPES)
+
+
+def test_wrapped_and_embedded_licences_are_found(spark):
+    header = textwrap.indent(longest("BSD-2-Clause"), " * ", lambda line: True)
+    notice = "This work is licensed under the GNU General Public License, version 2."
+    inside = {
+        "BSD-3-Clause": f"\n\n{longest('BSD-3-Clause')}\n\n",
+        "BSD-2-Clause": f"\n/*\n{header}\n */\n",
+        "GPL-2.0": f"{textwrap.fill(notice, 28)} ",
+        "GPL-3.0": f"{textwrap.fill(notice.replace('2', '3'), 60)} ",
+        "ISC": f"{textwrap.fill(longest('ISC'), 40)} ",
+    }
+    rows = [doc(n, f"{prose(n, 400)}. {it}{prose(9, 400)}") for n, it in enumerate(inside.values())]
+    unknown = doc(99, "This work is licensed under the EUPL.")
+    scan = keyed(licenses.scan_licenses(corpus(spark, [*rows, unknown])), "doc_id")
+    assert [scan[n]["licenses"] for n in range(len(rows))] == [[name] for name in inside]
+    assert scan[99]["licenses"] == []
 
 
 def test_notices_headers_and_files_are_found_among_odd_rows(spark):

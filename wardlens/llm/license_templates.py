@@ -7,11 +7,16 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """Wording that stands for a licence, and the ``terms`` that the licence sets for reuse."""
+    """Wording that stands for a licence, and the ``terms`` that the licence sets for reuse.
+
+    If it has a ``name``, a passage must share a bigram with that part of the text. Else the opening
+    of a short notice would match it alone, whichever licence followed.
+    """
 
     license_id: str
     terms: str
     text: str
+    name: str = ""
 
 
 # From the most to the least open.
@@ -168,8 +173,9 @@ def standard_templates() -> list[Template]:
 
     templates = [Template("All-Rights-Reserved", "reserved", "All rights reserved.")]
     for license_id, (terms, *names) in licenses.items():
-        texts = [f"{opening} {name}." for opening in _NOTICE_OPENINGS for name in names]
-        texts.append(f"SPDX-License-Identifier: {license_id}")
+        for opening in _NOTICE_OPENINGS:
+            templates += [Template(license_id, terms, f"{opening} {name}.", name) for name in names]
+        texts = [f"SPDX-License-Identifier: {license_id}"]
         if wording := _WORDINGS.get(license_id):
             texts += [wording[0], "\n\n".join(wording)]
         templates += [Template(license_id, terms, text) for text in texts]

@@ -1,9 +1,10 @@
 """Finding licence texts and notices by their Dice coefficient to templates.
 
-A licence may be a whole file, one paragraph of it, or a single sentence of a page, so every text
-is compared at those three scopes. A passage is normalised (lower case, no punctuation, one
-spelling of "license") and taken as its set of word bigrams. With ``a`` bigrams, ``b`` in the
-template and ``shared`` in both, the coefficient is ``2 * shared / (a + b)``.
+A licence may be a whole file, one paragraph of it, a single sentence of a page, or a run of lines
+and sentences amid other text, so every text is compared at those four scopes. A passage is
+normalised (lower case, no punctuation, one spelling of "license") and taken as its set of word
+bigrams. With ``a`` bigrams, ``b`` in the template and ``shared`` in both, the coefficient is
+``2 * shared / (a + b)``.
 
 It can reach a threshold ``t`` only if ``a`` lies between ``b * t / (2 - t)`` and
 ``b * (2 - t) / t``. So each template is listed under the sizes that it admits, and a passage is
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from wardlens.llm.columns import bind, documents
 from wardlens.llm.license_templates import TERMS, Template, standard_templates
 
-SCOPES = ("text", "paragraph", "sentence")
+SCOPES = ("text", "paragraph", "sentence", "run")
 
 _PARAGRAPH_BREAK = r"\n[ \t\r]*\n"
 _SENTENCE_BREAK = r"\n|[.!?] (?![0-9])"
@@ -57,8 +58,11 @@ def match_passages(
 
     Gives ``doc_id``, ``scope``, ``position`` (from 0, among the passages of that scope), the
     ``passage``, ``license_id``, ``terms`` and ``dice``. Paragraphs end at blank lines, and
-    sentences also at line breaks. Null and empty texts match nothing, and repeated rows give their
-    matches once. The templates, by default ``standard_templates()``, are broadcast.
+    sentences also at line breaks. A run joins neighbouring sentences of which the templates hold a
+    share of ``threshold / (2 - threshold)`` of the bigrams, and has the position of its first.
+    A sentence that matches less closely than its run is a fragment, and is left out.
+    Null and empty texts match nothing, and repeated rows give their matches once. The templates,
+    by default ``standard_templates()``, are broadcast.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
@@ -77,17 +81,22 @@ def match_passages(
     )
     dice = 2 * F.size(F.array_intersect("bigrams", "wording")) / (F.col("size") + size)
     passage = ["doc_id", "scope", "position", "passage"]
-    closest_first = Window.partitionBy(*passage).orderBy(*_preference())
-    return (
-        candidates.select(*passage, "license_id", "terms", dice.alias("dice"))
+    closest_first = Window.partitionBy(*passage).orderBy(*_preference(), "run")
+    closest = (
+        candidates.where((F.size("name") == 0) | F.arrays_overlap("bigrams", "name"))
+        .select(*passage, "license_id", "terms", dice.alias("dice"), "run")
         .where(F.col("dice") >= threshold)
         .withColumn("place", F.row_number().over(closest_first))
         .where("place = 1")
-        .drop("place")
     )
+    # A passage outside runs is a group of its own.
+    together = Window.partitionBy("doc_id", F.coalesce("run", F.xxhash64(*passage)))
+    of_run = F.max(F.when(F.col("scope") == "run", F.col("dice")).otherwise(0)).over(together)
+    whole = closest.withColumn("of_run", of_run).where("dice >= of_run")
+    return whole.drop("place", "run", "of_run")
 
 
-def _bigrams(text: str) -> Column:
+def _bigrams(text: Column | str) -> Column:
     """The distinct pairs of neighbouring words of a normalised text, as 64-bit hashes."""
     spelled = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
 
@@ -99,40 +108,82 @@ def _bigrams(text: str) -> Column:
 
 
 def _wordings(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
-    """The templates that have a bigram, numbered, with their bigrams as ``wording``."""
+    """The templates that have a bigram, numbered, with the bigrams of ``wording`` and ``name``."""
     listed = F.from_json(
         F.lit(json.dumps([template._asdict() for template in templates])),
-        "array<struct<license_id: string, terms: string, text: string>>",
+        "array<struct<license_id: string, terms: string, text: string, name: string>>",
     )
     numbered = spark.range(1, numPartitions=1).select(F.posexplode(listed).alias("template", "of"))
-    wording = _bigrams("of.text").alias("wording")
-    return numbered.select("template", "of.license_id", "of.terms", wording).where(
+    hashed = [_bigrams("of.text").alias("wording"), _bigrams("of.name").alias("name")]
+    return numbered.select("template", "of.license_id", "of.terms", *hashed).where(
         F.size("wording") > 0
     )
 
 
 def _passages(docs: DataFrame) -> DataFrame:
-    """A row per passage. A scope that doesn't divide the text is left to the whole text."""
+    """A row per scope with its ``passages``. One that doesn't divide the text is left out."""
 
     def parts(pattern: str) -> Column:
         return bind(F.split("text", pattern), lambda found: F.when(F.size(found) > 1, found))
 
+    def described(text: Column, position: Column) -> Column:
+        return _passage(F.lit(list(SCOPES))[F.col("level")], position, text)
+
     by_scope = F.array(F.array("text"), parts(_PARAGRAPH_BREAK), parts(_SENTENCE_BREAK))
-    scoped = docs.select("doc_id", F.posexplode(by_scope).alias("level", "passages"))
-    scope = F.lit(list(SCOPES))[F.col("level")].alias("scope")
-    return scoped.select("doc_id", scope, F.posexplode("passages").alias("position", "passage"))
+    scoped = docs.select("doc_id", F.posexplode(by_scope).alias("level", "parts"))
+    return scoped.select("doc_id", "level", F.transform("parts", described).alias("passages"))
+
+
+def _passage(scope: Column, position: Column, text: Column) -> Column:
+    fields = {"scope": scope, "position": position, "passage": text, "bigrams": _bigrams(text)}
+    fields["run"] = F.lit(None).cast("bigint")
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
-def _possible_matches(passages: DataFrame, in_any_template: list[int], ratio: float) -> DataFrame:
-    """The passages that share enough bigrams with all templates together to match one of them."""
+def _possible_matches(scopes: DataFrame, in_any_template: list[int], ratio: float) -> DataFrame:
+    """A row per passage that shares enough bigrams with all templates together, and per run."""
     listed = ", ".join(f"{bigram}L" for bigram in in_any_template) or "NULL"
-    shared_at_most = F.expr(f"size(filter(bigrams, bigram -> bigram IN ({listed})))")
+    shared = f"size(filter(part.bigrams, bigram -> bigram IN ({listed})))"
+    likely = F.expr(f"filter(passages, part -> {shared} >= {ratio}D * size(part.bigrams))")
+
+    def completed(found: Column) -> Column:
+        of_sentences = F.col("level") == SCOPES.index("sentence")
+        return F.when(of_sentences, _with_runs(found)).otherwise(found)
+
     # Behind a generator the bigrams are computed once, and not again for each filter.
-    return (
-        passages.select("*", F.explode(F.array(_bigrams("passage"))).alias("bigrams"))
-        .withColumn("size", F.size("bigrams").cast("bigint"))
-        .where(shared_at_most >= ratio * F.col("size"))
-    )
+    passages = scopes.select("doc_id", F.inline(bind(likely, completed)))
+    return passages.withColumn("size", F.size("bigrams").cast("bigint"))
+
+
+def _with_runs(sentences: Column) -> Column:
+    """The sentences, and each stretch of neighbours as one more passage if two have bigrams.
+
+    A run and its sentences bear the same hash as ``run``.
+    """
+
+    def end_at(sentence: Column, place: Column) -> Column:
+        following = F.get(sentences, place + 1)["position"]
+        return F.when(~following.eqNullSafe(sentence["position"] + 1), place + 1)
+
+    def cut_at(ends: Column) -> Column:
+        def stretch(end: Column, place: Column) -> Column:
+            start = F.coalesce(F.get(ends, place - 1), F.lit(0))
+            return F.slice(sentences, start + 1, end - start)
+
+        return F.transform(ends, stretch)
+
+    def with_whole(parts: Column) -> Column:
+        position, text = parts[0]["position"], F.array_join(parts["passage"], "\n")
+        every = F.array_append(parts, _passage(F.lit("run"), position, text))
+
+        def marked(run: Column) -> Column:
+            return F.transform(every, lambda part: part.withField("run", run))
+
+        worded = F.filter(parts["bigrams"], lambda bigrams: F.size(bigrams) > 0)
+        return F.when(F.size(worded) > 1, bind(F.xxhash64(position, text), marked)).otherwise(parts)
+
+    ends = F.filter(F.transform(sentences, end_at), lambda end: end.isNotNull())
+    return F.flatten(F.transform(bind(ends, cut_at), with_whole))
 
 
 def _strictness() -> Column:
