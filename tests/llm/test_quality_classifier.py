@@ -50,11 +50,24 @@ def test_a_word_at_the_end_of_a_long_text_counts():
     texts = pa.array([prose(1, 50_000), prose(1, 50_000) + " Nitwit!", "nitwit", ""])
     features = Featurizer(2**22).features(texts)
     without, with_it, alone, empty = (set(features[row]) for row in range(4))
-    assert len(with_it - without) == 1
+    assert len(with_it - without) == 2
     assert with_it - without < alone
     assert not empty
 
 
+def test_forms_of_a_word_share_a_stem_and_repeats_count_twice():
+    texts = ["nitwit", "Nitwits", *(f"{prose(1, 200)}{' nitwit and' * n}" for n in (1, 2, 5))]
+    features = Featurizer(2**22).features(pa.array(texts))
+    (stem,) = set(features[0]) & set(features[1])
+    assert [list(features[row]).count(stem) for row in (2, 3, 4)] == [1, 2, 2]
+
+
+def test_ratings_that_no_feature_explains_give_their_own_shares():
+    features = Featurizer(BUCKETS).features(pa.array(["", "same words"] * 4))
+    model = quality_classifier.fit_examples(features, np.repeat([1, 2, 2, 2], 2), BUCKETS)
+    assert model.tails(features)[:, 1] == pytest.approx(0.75, abs=0.01)
+
+
 def test_new_texts_get_their_grade_from_a_stored_model(spark, model, tmp_path):
     model.save(spark, str(tmp_path / "model"))
     stored = GradeModel.load(spark, str(tmp_path / "model"))
@@ -107,7 +120,7 @@ def test_held_out_accuracy_on_the_sample(spark, dataset):
     graded = quality_classifier.grade_documents(docs.join(held_out, "doc_id"), model)
     verdicts = tally(graded.join(held_out, "doc_id"), "grade", "kept")
     kept = [verdicts[g, True] / (verdicts[g, True] + verdicts[g, False]) for g in range(3)]
-    assert kept[0] < 0.05 and kept[1] < 0.4 and kept[2] > 0.99
+    assert kept[0] < 0.05 and kept[1] < 0.2 and kept[2] > 0.99
 
 
 def test_the_query_grades_every_sample_document(spark, dataset):

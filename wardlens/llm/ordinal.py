@@ -1,4 +1,4 @@
-"""Cumulative-link (proportional-odds) regression on sparse binary features.
+"""Cumulative-link (proportional-odds) regression on sparse counts of features.
 
 With ``z`` the sum of an example's weights, ``P(level > k) = sigmoid(z - thresholds[k])``
 (McCullagh, "Regression models for ordinal data", 1980). All levels share the weights.
@@ -27,7 +27,8 @@ def fit_ordinal(
     ``examples`` holds the numbers of each example's features, and ``levels`` must take every value
     from 0 to some maximum above 0.
     """
-    owners, sizes, cuts = examples.owners(), examples.sizes, int(levels.max())
+    sizes, cuts = examples.sizes, int(levels.max())
+    filled = np.flatnonzero(sizes)
 
     def unfold(point: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         # Gaps between thresholds are a softplus of free numbers, which keeps them positive.
@@ -36,7 +37,8 @@ def fit_ordinal(
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, thresholds, gaps = unfold(point)
-        z = np.bincount(owners, weights[examples.values], len(levels))
+        z = np.zeros(len(levels))
+        z[filled] = np.add.reduceat(weights[examples.values], examples.bounds[filled])
         borders = np.concatenate([[-np.inf], thresholds, [np.inf]])
         above, below = z - borders[levels], borders[levels + 1] - z
         # A level's probability is sigmoid(above) * sigmoid(below) * (1 - exp(-its gap)).

@@ -19,9 +19,9 @@ from wardlens.llm.ragged import Ragged, bounds_of
 from wardlens.llm.tasks import map_texts, ship_package, text_chunks
 from wardlens.llm.text_features import Featurizer
 
-# The range of the weights' prior standard deviations, and how often those are re-estimated.
+# The range of the weights' prior standard deviations; a feature that falls below it is dropped.
 _LEAST_SD, _GREATEST_SD = 0.02, 8.0
-_REFITS = 4
+_FITS = 5
 _STORED = "grades array<bigint>, thresholds array<double>, weights array<float>"
 
 
@@ -79,15 +79,25 @@ def fit_grades(
 
 
 def fit_examples(features: Ragged, rated: np.ndarray, buckets: int) -> GradeModel:
-    """Fit a model on a sample of hashed texts and their grades."""
+    """Fit a model on a sample of hashed texts and their grades.
+
+    Most words are noise, and together they could explain any small sample, so only the telling
+    ones get weights. Those are fitted a few times, each with its last weight as its leeway, which
+    leaves it to the few that are needed and not to the many that merely go along with them.
+    """
     grades, levels = np.unique(rated, return_inverse=True)
     weights = np.zeros(buckets, np.float32)
     if len(grades) < 2:
         return GradeModel(grades if len(grades) else np.zeros(1, np.int64), np.empty(0), weights)
     # A feature of a single example can say nothing about another text.
-    is_shared = np.bincount(features.values, minlength=buckets) > 1
-    examples = _restricted(features, is_shared)
-    weights[is_shared], thresholds = fit_ordinal(examples, levels, _prior_sd(examples, levels))
+    used = np.bincount(_distinct(features).values, minlength=buckets) > 1
+    used[used] = _beyond_chance(_restricted(_distinct(features), used), levels)
+    weights[used] = 1
+    for _ in range(_FITS):
+        used = np.abs(weights) > _LEAST_SD
+        leeway = np.abs(weights[used]).clip(max=_GREATEST_SD)
+        weights[:] = 0
+        weights[used], thresholds = fit_ordinal(_restricted(features, used), levels, leeway)
     return GradeModel(grades, thresholds, weights)
 
 
@@ -133,30 +143,23 @@ def _graded(
     return rows.withColumn("verdict", judge("text"))
 
 
+def _distinct(examples: Ragged) -> Ragged:
+    """The examples with each of their sorted features once."""
+    is_first = np.ones(len(examples.values) + 1, bool)
+    is_first[1:-1] = examples.values[1:] != examples.values[:-1]
+    is_first[examples.bounds] = True
+    return Ragged(examples.values[is_first[:-1]], bounds_of(is_first)[examples.bounds])
+
+
 def _restricted(examples: Ragged, wanted: np.ndarray) -> Ragged:
     """The examples with only the wanted features, numbered anew."""
     kept = wanted[examples.values]
-    return Ragged((np.cumsum(wanted) - 1)[examples.values[kept]], bounds_of(kept)[examples.bounds])
-
-
-def _prior_sd(examples: Ragged, levels: np.ndarray) -> np.ndarray:
-    """How far each weight may stray from 0.
-
-    Most words are noise, and together they could explain any small sample, so they are shrunk
-    hard. The telling ones are refitted a few times, each with its last weight as its leeway, which
-    leaves it to the few that are needed and not to the many that merely go along with them.
-    """
-    telling = _beyond_chance(examples, levels)
-    narrowed, leeway = _restricted(examples, telling), np.ones(telling.sum())
-    for _ in range(_REFITS):
-        leeway = np.abs(fit_ordinal(narrowed, levels, leeway)[0]).clip(_LEAST_SD, _GREATEST_SD)
-    prior_sd = np.full(len(telling), _LEAST_SD)
-    prior_sd[telling] = leeway
-    return prior_sd
+    numbers = np.cumsum(wanted, dtype=np.int32) - 1
+    return Ragged(numbers[examples.values[kept]], bounds_of(kept)[examples.bounds])
 
 
 def _beyond_chance(examples: Ragged, levels: np.ndarray) -> np.ndarray:
-    """The features whose G statistic exceeds what so many unrelated ones would reach."""
+    """The features whose G statistic few of so many unrelated ones would reach."""
     per_level, features = np.bincount(levels), examples.values.max(initial=-1) + 1
     cells = examples.values * len(per_level) + levels[examples.owners()]
     present = np.bincount(cells, minlength=features * len(per_level)).reshape(-1, len(per_level))
@@ -164,4 +167,4 @@ def _beyond_chance(examples: Ragged, levels: np.ndarray) -> np.ndarray:
     for seen in (present, per_level - present):
         expected = np.outer(seen.sum(axis=1), per_level / len(levels))
         statistic += 2 * (seen * np.log(seen.clip(1) / expected.clip(1e-9))).sum(axis=1)
-    return statistic > 2 * np.log(max(features, 1)) + len(per_level) - 3
+    return statistic > np.log(max(features, 1)) + len(per_level) - 3

@@ -1,4 +1,7 @@
-"""Hashed binary features of whole texts: which words occur, and how common each shape of word is.
+"""Hashed features of whole texts: their words and stems, and how common each shape of word is.
+
+A stem is the first four letters of a word. It needs no dictionary, and lets the rare forms of a
+word share what is learned from the others, which matters most in languages with few ratings.
 
 A shape is a word with its runs of capitals, small letters and digits cut to ``A``, ``a`` and ``0``,
 such as ``Aa,`` or ``A!!``. Shapes carry over between languages and topics, as words don't.
@@ -6,6 +9,7 @@ such as ``Aa,`` or ``A!!``. Shapes carry over between languages and topics, as w
 
 import struct
 from functools import cached_property
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -21,23 +25,26 @@ _SHARES = (1 / 16, 1 / 8, 1 / 4, 1 / 2)
 _EXTRA_WORDS = 8
 # Stands in as the shape of a word that repeats the one before it.
 _ECHO = 0
+_STEM_LETTERS = 4
+# A second use tells a habit from a mention; more would let long texts outweigh all else.
+_MOST_TIMES = 2
 
 _SHAPE_RULES = ((r"[^\PL\p{Lu}][\p{Ll}\p{Lo}\pM]*", "a"), (r"\p{Lu}+", "A"), (r"\pN+", "0"))
 _PUNCTUATION = r"^[^\pL\pN]+|[^\pL\pN]+$"
-_PAIR = struct.Struct("<II")
+_HASHES = struct.Struct("<III")
 
 
 class Featurizer:
-    """Turns texts into the sorted, distinct numbers of their features, all below ``buckets``."""
+    """Turns texts into sorted feature numbers below ``buckets``; a repeated word's come twice."""
 
     def __init__(self, buckets: int) -> None:
         self.buckets = buckets
 
     def features(self, texts: pa.Array) -> Ragged:
         """A row per non-null text; one without words has no features."""
-        pairs = self._cache.expand(split_at_white_space(texts), "<u4")
-        words = Ragged(pairs.values[0::2], pairs.bounds // 2)
-        doc, shapes = words.owners(), pairs.values[1::2]
+        hashes = self._cache.expand(split_at_white_space(texts), "<u4")
+        words = Ragged(hashes.values[0::3], hashes.bounds // 3)
+        doc, stems, shapes = words.owners(), hashes.values[1::3], hashes.values[2::3]
 
         echoes = doc[1:][(words.values[1:] == words.values[:-1]) & (doc[1:] == doc[:-1])]
         shaped = np.concatenate([doc << 32 | shapes, echoes << 32 | _ECHO])
@@ -46,10 +53,13 @@ class Featurizer:
         shares = counts / (words.sizes[owner] + _EXTRA_WORDS)
 
         found = [doc * self.buckets + words.values % self.buckets]
+        found.append((doc * self.buckets + stems % self.buckets)[stems != words.values])
         for level, share in enumerate(_SHARES):
             found.append((owner * self.buckets + (shape + level) % self.buckets)[shares >= share])
         in_order = np.sort(np.concatenate(found))
-        owner, bucket = np.divmod(in_order[np.diff(in_order, prepend=-1) > 0], self.buckets)
+        counted = np.ones(len(in_order), bool)
+        counted[_MOST_TIMES:] = in_order[_MOST_TIMES:] != in_order[:-_MOST_TIMES]
+        owner, bucket = np.divmod(in_order[counted], self.buckets)
         return Ragged(bucket.astype(np.int32), np.searchsorted(owner, np.arange(len(words) + 1)))
 
     @cached_property
@@ -58,10 +68,17 @@ class Featurizer:
 
 
 def _hash_words(words: list[str]) -> list[bytes]:
-    """The hashes of each word, lowered and without punctuation around it, and of its shape."""
+    """The hashes of each word, lowered and without punctuation around it, its stem and its shape.
+
+    A short word is its own stem, and so gives one feature.
+    """
     shapes = written = pa.array(words, pa.large_string())
     for pattern, mark in _SHAPE_RULES:
         shapes = pc.replace_substring_regex(shapes, pattern, mark)
-    stems = pc.replace_substring_regex(pc.utf8_lower(written), _PUNCTUATION, "")
-    stems, shapes = (as_strings(each.cast(pa.large_binary())) for each in (stems, shapes))
-    return [_PAIR.pack(xxh32_intdigest(a), xxh32_intdigest(b, 1)) for a, b in zip(stems, shapes)]
+    bare = pc.replace_substring_regex(pc.utf8_lower(written), _PUNCTUATION, "")
+    stems = pc.utf8_slice_codeunits(bare, 0, _STEM_LETTERS)
+    hashes = (
+        map(xxh32_intdigest, as_strings(each.cast(pa.large_binary())), repeat(seed))
+        for each, seed in ((bare, 0), (stems, 0), (shapes, 1))
+    )
+    return list(map(_HASHES.pack, *hashes))
