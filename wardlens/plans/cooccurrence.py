@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.plans.frames import shuffle_partitions
-from wardlens.plans.groups import Groups, HotGroups, hot_keys
+from wardlens.plans.groups import Groups, HotGroups, key_sizes
 
 BLOCK_CODES = 512
 
@@ -23,8 +23,8 @@ def cooccurrence(holdings: DataFrame, owner: str, ascending: bool = False) -> Da
     ``is_column``, for the axes that the code lies on. With ``ascending`` only the cells whose
     row code sorts before their column code are counted.
     """
-    large = hot_keys(holdings, [owner], max_rows=2 * BLOCK_CODES)
-    blocks = _whole_blocks(Groups([owner], large), holdings)
+    large, ordinary_rows = key_sizes(holdings, [owner], max_rows=2 * BLOCK_CODES)
+    blocks = _whole_blocks(Groups([owner], large, ordinary_rows), holdings)
     if large is not None:
         blocks = blocks.unionByName(_cut_blocks(HotGroups([owner], large), holdings))
     # Blocks are small in bytes for the work they cause, so their number of tasks is fixed.
