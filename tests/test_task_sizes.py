@@ -1,13 +1,16 @@
 """More rows make more tasks, not larger ones. All patients and records are made up."""
 
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import frame, lab_value
+from tests.builders import frame, lab_value, visit
 from tests.helpers import rows_of, settings
 from wardlens.operators.quality import integrity_findings
+from wardlens.operators.research import yearly_prevalence
+from wardlens.operators.vocabulary import ConceptMap
 from wardlens.plans import groups
 
 TASK_ROWS = 200
@@ -57,3 +60,23 @@ def test_the_audit_counts_copies_in_tasks_of_bounded_size(spark, patients):
         *(("unknown_person", n, copies.get(n, 1)) for n in range(len(labs))),
     ]
     assert largest_task(found) < 2 * TASK_ROWS
+
+
+@pytest.mark.parametrize("patients", [2_000, 1], ids=["even", "hot"])
+def test_prevalence_counts_records_in_tasks_of_bounded_size(spark, capsys, patients):
+    labs = [lab_value(n, "a", 1.0, person_id=n % patients) for n in range(6_000)]
+    unobserved = [lab_value(-1, "a", 1.0, 11, person_id=0), lab_value(-2, "a", 1.0)]
+    stored = [*labs, labs[1], *[labs[2]] * 900, *unobserved]
+    profile = yearly_prevalence(
+        frame(spark, "person", [{"person_id": n, "year_of_birth": 1980} for n in range(4_000)]),
+        frame(spark, "visit_occurrence", [visit(n, n, 0, 10) for n in range(4_000)]),
+        {"measurement": frame(spark, "measurement", stored)},
+        ConceptMap(frame(spark, "concept_map", [])),
+    )
+    profile.explain()
+    assert [tuple(row.values()) for row in rows_of(profile)] == [
+        ("measurement", 0, 2021, None, 4, len(labs), patients, 4_000, patients / 4_000)
+    ]
+    # Spark may merge the partitions of any shuffle but one whose number is given.
+    tasks = re.findall(r"_id#\w+, (\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)
+    assert sum(map(int, tasks)) >= len(labs) / TASK_ROWS

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardlens.concepts import UNMAPPED
 from wardlens.operators.vocabulary import CODINGS, ConceptMap
 from wardlens.plans.frames import stack
+from wardlens.plans.groups import Groups, per_group
 from wardlens.plans.lookups import Lookup
 from wardlens.plans.scratch import checkpoint
 
@@ -69,7 +70,8 @@ def yearly_prevalence(
     """Each concept's share of the persons under observation, by year, gender and decade of age.
 
     Only records from a day on which their patient was observed count. An unknown gender or age is
-    a stratum of its own, and unmapped codes count together as concept 0.
+    a stratum of its own, and unmapped codes count together as concept 0. One shuffle by patient
+    meets the observed spans, drops copies and counts each patient's records.
     """
     observed = checkpoint(observed_persons(person, visits))
     years = F.explode(F.sequence(F.year("first_day"), F.year("last_day")))
@@ -87,15 +89,28 @@ def yearly_prevalence(
             F.col(RECORD_DATES[table][0]).alias("day"),
         )
         for table, rows in coded.items()
-    )
+    ).dropna(subset="person_id")
     cell = ["relation", "concept_id", "stratum"]
+
+    def count_records(patients: Groups) -> DataFrame:
+        def observed_once(rows: DataFrame) -> DataFrame:
+            return (
+                patients.attach(rows, observed, "inner")
+                .where(F.col("day").between(F.col("first_day"), F.col("last_day")))
+                .withColumn("stratum", _stratum(F.year("day")))
+                .select(*cell, "person_id", "record_id")
+                .distinct()
+            )
+
+        return (
+            patients.per_record(records, "record_id", observed_once)
+            .groupBy(*cell, "person_id")
+            .agg(F.count("record_id").alias("records"))
+        )
+
+    owners = stack(rows.select("person_id") for rows in coded.values()).dropna()
     counts = (
-        Lookup(observed, ["person_id"])
-        .join(records, "inner")
-        .where(F.col("day").between(F.col("first_day"), F.col("last_day")))
-        .withColumn("stratum", _stratum(F.year("day")))
-        .groupBy(*cell, "person_id")
-        .agg(F.count_distinct("record_id").alias("records"))
+        per_group(owners, ["person_id"], count_records)
         .groupBy(*cell)
         .agg(F.sum("records").alias("record_count"), F.count("*").alias("person_count"))
     )
